@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starload.baskets.cooccurrence import Baskets, Giants, both_directions
 from starload.operators.components import connected_components
-from starload.operators.lookup import fixed_width_bytes, lookup_join
+from starload.operators.lookup import fixed_width_bytes, lookup_join, repeated_lookup
 from starload.runtime import materialize
 from starload.schemas import BIGINT, INT, columns
 from starload.sources.literals import literal_rows
@@ -45,22 +45,21 @@ def product_copurchase_rank(
     even_share = 1 / max(product_count, 1)
     size_bytes = fixed_width_bytes(product_count, 3)
 
-    shares = materialize(
-        lookup_join(links, products, ["product_code"], table_bytes=size_bytes).selectExpr(
-            "product_code", "partner", "pair_orders / weight AS share"
-        )
+    shares = lookup_join(links, products, ["product_code"], table_bytes=size_bytes).selectExpr(
+        "product_code", "partner", "(pair_orders - giant_orders) / weight AS share"
     )
     scores = products.select("product_code", F.lit(even_share).alias("score"))
-    for iteration in range(1, iterations + 1):
-        handed = lookup_join(shares, scores, ["product_code"], table_bytes=size_bytes).selectExpr(
-            "partner AS product_code", "score * share AS received"
-        )
-        if giants:
-            handed = handed.unionByName(_handed_in_giants(giants, products, scores))
-        new_score = (1 - damping) * even_share + damping * F.sum("received")
-        scores = handed.groupBy("product_code").agg(new_score.alias("score"))
-        if giants or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+    new_score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
+    with repeated_lookup(shares, ["product_code"], size_bytes) as with_shares:
+        for remaining in reversed(range(iterations)):
+            handed = with_shares(scores).selectExpr(
+                "partner AS product_code", "score * share AS received"
+            )
+            if giants:
+                handed = handed.unionByName(_handed_in_giants(giants, products, scores))
+            scores = handed.groupBy("product_code").agg(new_score)
+            if giants or remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
     return products.join(scores, "product_code").drop("weight")
 
 

@@ -43,8 +43,8 @@ class OrderImport:
         folder = root / "staging"
         staged_schema = schemas.columns(schemas.SALES_ORDER, import_run=schemas.INT)
         self.staging = AppendTable(folder, "sales_order", staged_schema, TAB_TEXT)
-        mark_schema = schemas.columns(entry_date=schemas.MOMENT)
-        self.marks = VersionedTable(folder, "sales_order_mark", mark_schema, TAB_TEXT)
+        mark_schema = schemas.columns(run=schemas.TEXT, mark=schemas.MOMENT)
+        self.marks = VersionedTable(folder, "sales_order_marks", mark_schema, TAB_TEXT)
         self._ranges = ranges
 
     def run(self, source: SourceTable) -> None:
@@ -61,14 +61,20 @@ class OrderImport:
 
     def mark(self) -> datetime:
         """The saved mark: the greatest entry time staged."""
-        saved = self.marks.read().first()
-        return saved.entry_date if saved else FIRST_MARK
+        return max(self._marks_by_run().values(), default=FIRST_MARK)
+
+    def entered_since(self, day: date) -> DataFrame:
+        """The staged lines entered on ``day`` or later. Runs that end before it are not read."""
+        runs = [run for run, mark in self._marks_by_run().items() if mark.date() >= day]
+        return self.staging.read(runs).where(F.col("entry_date") >= moment(day)).drop("import_run")
+
+    def _marks_by_run(self) -> dict[str, datetime]:
+        return dict(self.marks.read().dropna().collect())
 
     def _save_mark(self, run: str) -> None:
         # The mark comes from the staged rows, since the source may have grown in the meantime.
-        entered = self.staging.read([run]).select("entry_date").union(self.marks.read())
-        mark = F.coalesce(F.max("entry_date"), moment(FIRST_MARK))
-        self.marks.publish(entered.agg(mark.alias("entry_date")), run)
+        reached = self.staging.read([run]).agg(F.lit(run), F.max("entry_date"))
+        self.marks.publish(self.marks.read().union(reached).coalesce(1), run)
 
 
 def customer_snapshot_import(

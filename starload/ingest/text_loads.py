@@ -56,7 +56,9 @@ class OrderFiles:
     """
 
     def __init__(self, folder: Folder) -> None:
-        staged_schema = schemas.columns(schemas.SALES_ORDER, line_id=schemas.BIGINT)
+        staged_schema = schemas.columns(
+            schemas.SALES_ORDER, file_name=schemas.TEXT, line_id=schemas.BIGINT
+        )
         self.staging = AppendTable(folder, "sales_order", staged_schema)
         self.quarantine = AppendTable(folder, "sales_order_quarantine", schemas.REJECTED_TEXT_LINES)
         self.ledger = AppendTable(folder, "loaded_files", schemas.columns(file_name=schemas.TEXT))
@@ -75,12 +77,12 @@ class OrderFiles:
 
     def rows(self) -> DataFrame:
         """All staged order lines."""
-        return self.staging.read(self.ledger.labels()).drop("line_id")
+        return self.staging.read(self.ledger.labels()).select(schemas.SALES_ORDER.names)
 
     def outcome(self) -> DataFrame:
         """Every loaded line with its status and, if it was accepted, its values."""
         loads = self.ledger.labels()
-        return _outcome(self.staging.read(loads), self.quarantine.read(loads))
+        return _outcome(self.staging.read(loads).drop("file_name"), self.quarantine.read(loads))
 
 
 class TextStaging:

@@ -38,17 +38,13 @@ from starload.maintenance.orders import (
 from starload.models.customers import customer_segments, repeat_purchase_scores
 from starload.models.products import category_demand_forecast, product_category_suggestions
 from starload.models.recommendations import product_recommendations
-from starload.plans.daily import (
-    daily_load_from_text,
-    daily_load_restart,
-    daily_warehouse_load,
-    missed_days_catch_up,
-)
+from starload.plans.daily import daily_load_restart, daily_warehouse_load, missed_days_catch_up
 from starload.plans.dimensions import (
     configured_dimension_merge,
     customer_dimension_load,
     customer_history_from_snapshots,
     inferred_customer_members,
+    inferred_product_members,
     order_dimension_load,
     product_dimension_load,
     product_history_from_snapshots,
@@ -61,6 +57,7 @@ from starload.plans.facts import (
     pair_history_backfill,
 )
 from starload.plans.initial import warehouse_initial_load
+from starload.plans.nightly import daily_load_from_source, daily_load_from_text
 from starload.plans.summary import sales_summary_upsert
 from starload.plans.window import cdc_window_extract
 from starload.quality.addresses import customer_address_clusters
@@ -81,6 +78,7 @@ from starload.quality.orders import (
     order_dimension_reconciliation,
     order_number_gaps,
 )
+from starload.quality.previews import customer_merge_preview, product_merge_preview
 from starload.reports.customers import (
     customer_cohort_retention,
     customer_moves_between_states,
@@ -100,6 +98,7 @@ from starload.reports.sales import (
     sales_state_category_cube,
     top_products_by_category_month,
 )
+from starload.reports.star_queries import city_sales_from_catalog
 from starload.streaming.dimensions import stream_customer_dimension, stream_order_dimension
 from starload.streaming.facts import stream_fact_load, stream_hourly_sales, stream_product_pairs
 from starload.streaming.staging import stream_order_staging
@@ -121,7 +120,6 @@ JOBS = {
         # Warehouse loads
         daily_warehouse_load,
         daily_load_restart,
-        daily_load_from_text,
         missed_days_catch_up,
         customer_dimension_load,
         product_dimension_load,
@@ -130,12 +128,15 @@ JOBS = {
         customer_history_from_snapshots,
         product_history_from_snapshots,
         inferred_customer_members,
+        inferred_product_members,
         daily_sales_fact_load,
         daily_product_pair_load,
         fact_history_backfill,
         pair_history_backfill,
         late_order_restatement,
         warehouse_initial_load,
+        daily_load_from_text,
+        daily_load_from_source,
         sales_summary_upsert,
         cdc_window_extract,
         # Maintenance
@@ -161,6 +162,8 @@ JOBS = {
         dropped_lines_report,
         daily_load_reconciliation,
         order_dimension_reconciliation,
+        customer_merge_preview,
+        product_merge_preview,
         # Reports
         customer_rfm_scores,
         customer_cohort_retention,
@@ -176,6 +179,7 @@ JOBS = {
         top_products_by_category_month,
         product_monthly_snapshot_fact,
         category_daily_trend,
+        city_sales_from_catalog,
         # Bought-together analysis
         product_bundle_groups,
         product_copurchase_rank,

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.functions.dates import calendar
+from starload.operators.copies import repeat_rows
 from starload.operators.dimension import Dimension
 from starload.operators.history import repair_intervals
 from starload.operators.ordering import number_rows
-from starload.operators.point_in_time import with_versions
+from starload.operators.point_in_time import Timeline, with_versions
 from starload.plans import star
 from starload.plans.warehouse import Warehouse
 from starload.runtime import materialize, run_together
 from starload.schemas import CUSTOMERS, PRODUCTS
-from starload.sources.tables import Table
+from starload.sources.tables import Table, VersionedTable
 
 _LABEL = "migration"
 _FACT_IDENTITY = ["order_number", "customer_number", "product_code", "order_day", "order_amount"]
@@ -59,19 +60,18 @@ def sound_dimension(legacy: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def facts_without_reruns(legacy_facts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The legacy facts under natural keys, each as often as it was really ordered.
+    """The legacy facts under natural keys, each with the number of ``copies`` really ordered.
 
-    Equal facts may be reruns or repeated order lines, and only staging can tell: every staged
-    line with a matching fact is kept. A fact that staging no longer holds is kept once.
+    Equal facts may be reruns or repeated order lines, and only staging can tell: a fact counts as
+    often as it is staged, at most as often as it was loaded, and once if staging has lost it.
     """
     loaded = legacy_facts.selectExpr(
         "order_sk", "customer_sk", "product_sk", "try_cast(order_date AS DATE)", "order_amount"
-    )
-    loaded = materialize(loaded.toDF(*_FACT_IDENTITY).distinct()).alias("loaded")
-    staged = star.with_order_day(lines.where(star.is_timely())).select(_FACT_IDENTITY).alias("staged")
-    same_fact = F.expr(" AND ".join(f"loaded.{name} <=> staged.{name}" for name in _FACT_IDENTITY))
-    confirmed = staged.join(loaded, same_fact, "left_semi")
-    return confirmed.union(loaded.join(staged.distinct(), same_fact, "left_anti"))
+    ).toDF(*_FACT_IDENTITY)
+    staged = star.with_order_day(lines.where(star.is_timely())).select(_FACT_IDENTITY)
+    both = loaded.withColumn("is_fact", F.lit(True)).union(staged.withColumn("is_fact", F.lit(False)))
+    copies = F.expr("least(count_if(is_fact), greatest(count_if(NOT is_fact), 1)) AS copies")
+    return both.groupBy(_FACT_IDENTITY).agg(copies).where("copies > 0")
 
 
 def unresolved_facts(warehouse: Warehouse) -> Table:
@@ -80,22 +80,33 @@ def unresolved_facts(warehouse: Warehouse) -> Table:
 
 
 def migrate(legacy: LegacyWarehouse, warehouse: Warehouse) -> None:
-    """Fill ``warehouse`` with sound dimensions, rekeyed sales facts and their pairs."""
-    ordered = legacy.dim_order.selectExpr("order_number", "effective_date AS order_date")
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.dim_customer.publish(sound_dimension(legacy.dim_customer, CUSTOMERS), _LABEL),
-        lambda: warehouse.dim_product.publish(sound_dimension(legacy.dim_product, PRODUCTS), _LABEL),
-        lambda: warehouse.dim_order.append(star.order_rows(ordered), _LABEL),
-        lambda: warehouse.dim_date.replace(calendar(warehouse.spark)),
+    """Fill ``warehouse`` with sound dimensions, rekeyed sales facts and their pairs.
+
+    The order dimension gains any order that facts name but it has missed.
+    """
+    spark = warehouse.spark
+
+    def convert(table: VersionedTable, versions: DataFrame, dimension: Dimension) -> Timeline:
+        table.publish(sound_dimension(versions, dimension), _LABEL)
+        return Timeline.of(table.read(), dimension)
+
+    facts, *dimensions = run_together(
+        spark,
+        lambda: materialize(facts_without_reruns(legacy.fact_sales_order, legacy.sales_order)),
+        lambda: convert(warehouse.dim_customer, legacy.dim_customer, CUSTOMERS),
+        lambda: convert(warehouse.dim_product, legacy.dim_product, PRODUCTS),
     )
-    dimensions = star.timelines(warehouse.dim_customer.read(), warehouse.dim_product.read())
-    facts = facts_without_reruns(legacy.fact_sales_order, legacy.sales_order)
-    rekeyed = materialize(with_versions(facts, "order_day", dimensions, "left"))
+    lines = repeat_rows(facts, "copies")
+    rekeyed = materialize(with_versions(lines, "order_day", dimensions, "left"))
     is_resolved = F.isnotnull("customer_sk") & F.isnotnull("product_sk")
     sales = star.sales_facts(rekeyed.where(is_resolved))
+    ordered = legacy.dim_order.selectExpr("order_number", "effective_date AS order_date").union(
+        facts.select("order_number", "order_day")
+    )
     run_together(
-        warehouse.spark,
+        spark,
+        lambda: warehouse.dim_order.append(star.order_rows(ordered), _LABEL),
+        lambda: warehouse.dim_date.replace(calendar(spark)),
         lambda: unresolved_facts(warehouse).replace(rekeyed.where(~is_resolved)),
         lambda: warehouse.fact_sales_order.replace(sales),
         lambda: warehouse.com_sales_order.replace(star.pair_facts(sales)),

@@ -1,6 +1,5 @@
 """Reorganising the staged order lines, and finding those whose keys have gone stale."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +8,14 @@ from pyspark.sql import functions as F
 from starload import schemas
 from starload.functions.dates import moment
 from starload.functions.money import total
+from starload.operators.lookup import HotKeys
 from starload.operators.ordering import number_rows
 from starload.operators.point_in_time import Timeline, with_versions
 from starload.operators.scd import merge_extract
 from starload.plans.star import with_order_day
 from starload.runtime import materialize, run_together
 from starload.schemas import CUSTOMERS
-from starload.sources.catalog import create_bucketed_table, create_database
+from starload.sources.catalog import Database
 from starload.sources.folders import work_folder
 from starload.sources.inputs import extract_of, read_input
 from starload.sources.tables import VersionedTable
@@ -64,20 +64,23 @@ def bucketed_order_tables(
 
     By default there is one bucket per shuffle partition, in a database of the run's own.
     """
-    folder = work_folder(spark, root) / "bucketed"
-    database = database or f"starload_{uuid.uuid5(uuid.NAMESPACE_URL, folder.path).hex}"
-    create_database(database, folder)
-
-    def store(name: str, key: str) -> DataFrame:
-        rows = read_input(spark, data_dir, name)
-        return create_bucketed_table(rows, folder, database, name, key, buckets)
-
-    lines, orders = run_together(
-        spark, lambda: store("sales_order", "order_number"), lambda: store("dim_order", "order_sk")
+    catalog = Database.create(work_folder(spark, root) / "bucketed", database)
+    staged = read_input(spark, data_dir, "sales_order")
+    dim_order = read_input(spark, data_dir, "dim_order")
+    lines, orders, hot_orders = run_together(
+        spark,
+        lambda: catalog.replace_bucketed_table("sales_order", staged, "order_number", buckets),
+        lambda: catalog.replace_bucketed_table("dim_order", dim_order, "order_sk", buckets),
+        lambda: HotKeys.of(staged, ["order_number"]).salts,
     )
-    totals = lines.groupBy(F.col("order_number").alias("order_sk")).agg(
+    # One task reads a whole bucket. If an order swells its bucket, grouping on a derived key makes
+    # Spark read ordinary file splits instead, and shuffle only their partial totals.
+    order = F.struct("order_number") if hot_orders else F.col("order_number")
+    totals = lines.groupBy(order.alias("order_sk")).agg(
         F.count("*").alias("line_count"), total("order_amount").alias("amount")
     )
+    if hot_orders:
+        totals = totals.withColumn("order_sk", F.col("order_sk.order_number"))
     return orders.select("order_sk", "effective_date").join(totals.hint("merge"), "order_sk")
 
 

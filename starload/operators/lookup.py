@@ -1,20 +1,26 @@
-"""Joining a large, skewed table to a table that has few rows per key."""
+"""Joining a large, skewed table to a table that has few rows per key.
+
+A table within the broadcast limit is broadcast, and the large side is not shuffled at all. Beyond
+that limit both sides are shuffled: the rows of each hot key are salted over as many tasks as its
+share calls for, and only the table rows of those keys are copied.
+"""
 
 import math
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from starload import limits
+from starload.runtime import cached
 from starload.sources.literals import literal_rows
 
 # The share of rows inspected to find hot keys. It steers the plan only; every row is joined.
 _INSPECTED_SHARE = 0.01
-_HOT_KEYS = StructType().add("_key_hash", LongType()).add("_salts", IntegerType())
+_SALT_COUNTS = StructType().add("_key_hash", LongType()).add("_salts", IntegerType())
 
 
 def fixed_width_bytes(row_count: int, column_count: int) -> int:
@@ -30,6 +36,43 @@ def measure_bytes(rows: DataFrame) -> int:
     return fixed_width_bytes(row_count, len(rows.columns)) + sum(text_bytes)
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that would overfill a task, by hash, each with the number of salts it needs."""
+
+    key_hash: Column
+    salts: dict[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Find the keys with over half a task's share of rows: fewer than two per task."""
+        half_tasks = 2 * limits.shuffle_partitions(rows.sparkSession)
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        inspected = rows.select(key_hash.alias("hash")).sample(_INSPECTED_SHARE, seed=0)
+        counts = inspected.rollup("hash").count().orderBy(F.desc("count"), "hash")
+        frequent = dict(counts.take(half_tasks + 1))
+        row_count = frequent.pop(None, 0)
+        salts = {key: math.ceil(half_tasks * count / row_count) for key, count in frequent.items()}
+        return cls(key_hash, {key: count for key, count in salts.items() if count > 1})
+
+    def with_one_salt(self, rows: DataFrame) -> DataFrame:
+        """Give each row one ``_salt`` of its key.
+
+        It follows from the input partition. That is the same when a task is retried, unlike a
+        random number, and it separates exact copies of a row, unlike a hash of the row.
+        """
+        return self._with_salt(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+
+    def with_every_salt(self, table: DataFrame) -> DataFrame:
+        """Copy each row once for every ``_salt`` of its key."""
+        return self._with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+
+    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+        counts = F.broadcast(literal_rows(rows.sparkSession, self.salts.items(), _SALT_COUNTS))
+        marked = rows.join(counts, self.key_hash == F.col("_key_hash"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop(*_SALT_COUNTS.names)
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -42,10 +85,6 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys`` without sending a hot key to a single task.
 
-    A table within the broadcast limit is broadcast and ``rows`` are not shuffled at all. Beyond
-    it both sides are shuffled: the rows of each hot key are salted over as many tasks as its
-    share calls for, and only the table rows of those keys are copied.
-
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         where: a further join condition.
@@ -54,54 +93,50 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    aliases = {key: f"_table_{key}" for key in keys}
-    conditions = [F.expr(f"`{key}` = `{alias}`") for key, alias in aliases.items()]
-    if where is not None:
-        conditions.append(where)
-
     size = measure_bytes(table) if table_bytes is None else table_bytes
     if size <= limits.broadcast_bytes(rows.sparkSession):
-        table = F.broadcast(table)
-    else:
-        hot_keys = _hot_keys(rows if keys_like is None else keys_like, keys)
-        rows, table = _salt(rows, table, keys, hot_keys)
-        conditions.append(F.expr("_salt = _table_salt"))
-    joined = rows.join(table.withColumnsRenamed(aliases), reduce(and_, conditions), how)
-    return joined.drop("_salt", "_table_salt", *aliases.values())
+        return _join(rows, F.broadcast(table), keys, how, where)
+    hot = HotKeys.of(rows if keys_like is None else keys_like, keys)
+    return _join(hot.with_one_salt(rows), _unbroadcast(hot, table), [*keys, "_salt"], how, where)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would fill over half a task, each with the number of salts it needs.
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, keys: Sequence[str], table_bytes: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup_join`` of the same rows to one table after another, as iterations need.
 
-    Fewer than two keys per shuffle partition can be that frequent, which bounds the result.
+    The rows are laid out for the join and cached once, so that only the tables move.
     """
     spark = rows.sparkSession
-    half_tasks = 2 * limits.shuffle_partitions(spark)
-    inspected = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(_INSPECTED_SHARE, seed=0)
-    counts = inspected.rollup("_key_hash").count()
-    frequent = dict(counts.orderBy(F.desc("count"), "_key_hash").take(half_tasks + 1))
-    row_count = frequent.pop(None, 0)
-    salts = {key: math.ceil(half_tasks * count / row_count) for key, count in frequent.items()}
-    return literal_rows(spark, [hot for hot in salts.items() if hot[1] > 1], _HOT_KEYS)
-
-
-def _salt(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot_keys: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Give every row one salt of its key, and every table row all of them."""
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt(side: DataFrame, name: str, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_key_hash"), "left")
-        return marked.withColumn(name, salt).drop(*hot_keys.columns)
-
-    # The input partition is the same when a task is retried, unlike a random number, and it
-    # separates exact copies of a row, unlike a hash of the row.
-    return (
-        with_salt(rows, "_salt", F.pmod(F.spark_partition_id(), salts)),
-        with_salt(table, "_table_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    if table_bytes <= limits.broadcast_bytes(spark):
+        with cached(rows):
+            yield lambda table: _join(rows, F.broadcast(table), keys)
+        return
+    hot, salted_keys = HotKeys.of(rows, keys), [*keys, "_salt"]
+    spread = hot.with_one_salt(rows).repartition(limits.shuffle_partitions(spark), *salted_keys)
+    with cached(spread.sortWithinPartitions(*salted_keys)) as laid_out:
+        yield lambda table: _join(laid_out, _unbroadcast(hot, table), salted_keys)
+
+
+def _unbroadcast(hot: HotKeys, table: DataFrame) -> DataFrame:
+    # The table is known to be large, whatever Spark estimates from its compressed files.
+    return hot.with_every_salt(table).hint("merge")
+
+
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    aliases = {key: f"_table_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"`{key}` = `{alias}`" for key, alias in aliases.items()))
+    if where is not None:
+        condition &= where
+    joined = rows.join(table.withColumnsRenamed(aliases), condition, how)
+    return joined.drop("_salt", *aliases.values())
 
 
 def in_key_range_of(table: DataFrame, table_key: str, rows: DataFrame, key: str) -> DataFrame:

@@ -54,7 +54,7 @@ def _side(rows: DataFrame, shared: Sequence[str], suffix: int) -> DataFrame:
 
 
 def _pair_directly(rows: DataFrame, group: Sequence[str], item: str) -> DataFrame:
-    # As a merge join, both sides read one and the same shuffle.
+    # As a merge join, both sides read the same shuffle, if the same columns are used of each.
     pairs = _side(rows, group, 1).join(_side(rows, group, 2).hint("merge"), list(group))
     return pairs.where(f"`{item}1` < `{item}2`")
 

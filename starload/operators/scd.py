@@ -28,7 +28,7 @@ def merge_extract(
     if load_day >= OPEN_END:
         raise LoadOrderError(f"the load day must be before {OPEN_END}, not {load_day}")
     members = extract.distinct()
-    added = next_versions(versions, members, dimension, load_day)
+    added = next_versions(versions, members, dimension, load_day).drop("is_new_member")
     _, keyed = run_together(
         versions.sparkSession,
         lambda: check_members(members, dimension),
@@ -37,6 +37,29 @@ def merge_extract(
     return revise_versions(versions, members, dimension, load_day).unionByName(keyed)
 
 
+def merge_actions(
+    versions: DataFrame, extract: DataFrame, dimension: Dimension, load_day: date
+) -> DataFrame:
+    """What ``merge_extract`` would do: one row per version and ``action``.
+
+    Stored versions get ``expire_deleted``, ``expire_changed`` or ``overwrite``. Rows to come get
+    ``add_member`` or ``add_version``, and have no surrogate key yet.
+    """
+    key, members = dimension.key, extract.distinct()
+    check_members(members, dimension)
+    is_present = _agrees_with_source([key])
+    expiry = F.when(is_present, "expire_changed").otherwise("expire_deleted")
+    is_renamed = is_present & ~_agrees_with_source([key, *dimension.overwritten])
+    actions = F.array(F.when(_is_outdated(dimension), expiry), F.when(is_renamed, "overwrite"))
+    on_stored = _beside_source(versions, members, dimension).select(
+        key, "version", dimension.surrogate_key, F.explode(F.array_compact(actions)).alias("action")
+    )
+    added = next_versions(versions, members, dimension, load_day).selectExpr(
+        key, "version", "if(is_new_member, 'add_member', 'add_version') AS action"
+    )
+    return on_stored.unionByName(added, allowMissingColumns=True)
+
+
 def check_members(members: DataFrame, dimension: Dimension) -> None:
     """Refuse the distinct rows of an extract unless each has a key of its own."""
     key = dimension.key
@@ -52,15 +75,17 @@ def check_members(members: DataFrame, dimension: Dimension) -> None:
 def revise_versions(
     versions: DataFrame, members: DataFrame, dimension: Dimension, load_day: date
 ) -> DataFrame:
-    """The stored rows after a load: outdated ones expired, overwritten columns brought up to date."""
-    outdated = is_open() & ~_agrees_with_source([dimension.key, *dimension.versioned])
-    expiry = F.when(outdated, F.lit(load_day)).otherwise(F.col("expiry_date"))
+    """The stored rows after a load: outdated ones expired, overwritten columns updated."""
+    expiry = F.when(_is_outdated(dimension), F.lit(load_day)).otherwise(F.col("expiry_date"))
     changes = {"expiry_date": expiry, **_overwrites(dimension)}
-    return _beside_source(versions, members, dimension).withColumns(changes).select(versions.columns)
+    revised = _beside_source(versions, members, dimension).withColumns(changes)
+    return revised.select(versions.columns)
 
 
-def overwrite_attributes(versions: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The stored rows with only the overwritten columns brought up to date, on every version."""
+def overwrite_attributes(
+    versions: DataFrame, members: DataFrame, dimension: Dimension
+) -> DataFrame:
+    """The stored rows with only the overwritten columns updated, on every version."""
     revised = _beside_source(versions, members, dimension).withColumns(_overwrites(dimension))
     return revised.select(versions.columns)
 
@@ -75,6 +100,7 @@ def next_versions(
     highest = versions.groupBy(dimension.key).agg(F.max("version").alias("version"))
     return unmatched.join(highest, dimension.key, "left").withColumns(
         {
+            "is_new_member": F.isnull("version"),
             "version": F.expr("coalesce(version, 0) + 1"),
             "effective_date": F.lit(load_day),
             "expiry_date": F.lit(OPEN_END),
@@ -110,6 +136,10 @@ def _agrees_with_source(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` <=> `_source_{name}`" for name in names))
 
 
+def _is_outdated(dimension: Dimension) -> Column:
+    return is_open() & ~_agrees_with_source([dimension.key, *dimension.versioned])
+
+
 def _overwrites(dimension: Dimension) -> dict[str, Column]:
     return {
         name: F.expr(f"if(`_source_{dimension.key}` IS NULL, `{name}`, `_source_{name}`)")

@@ -1,7 +1,7 @@
 """The daily load: yesterday's warehouse and today's staging tables become today's warehouse."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import StrEnum
 from functools import partial, reduce
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starload.errors import LoadOrderError
 from starload.functions.dates import days_from, load_day_of
 from starload.functions.money import as_total, total
-from starload.ingest.text_loads import TextStaging
 from starload.operators.dimension import is_open
 from starload.plans import star
 from starload.plans.dimensions import latest_load_day, load_dimension, load_orders
@@ -24,7 +23,7 @@ from starload.schemas import CUSTOMERS, PRODUCTS
 from starload.sources.folders import Folder
 from starload.sources.inputs import extract_of, read_input
 
-_DIMENSIONS = ("dim_customer", "dim_product", "dim_order")
+DIMENSIONS = ("dim_customer", "dim_product", "dim_order")
 
 
 class Step(StrEnum):
@@ -90,7 +89,7 @@ class DailyLoad:
 
     def redo(self) -> None:
         """Run every step again, for instance to take in orders that were staged since."""
-        self._refuse_earlier_day()
+        self._check_day_order()
         (self._log / str(self._attempt() + 1)).touch("started")
         self.run()
 
@@ -98,9 +97,10 @@ class DailyLoad:
         """Run one step on its own.
 
         Raises:
-            LoadOrderError: a step it needs has not finished, or a later day has been loaded.
+            LoadOrderError: a step it needs or the load before has not finished, or a later day
+                has been loaded.
         """
-        self._refuse_earlier_day()
+        self._check_day_order()
         finished = self.finished_steps()
         for stage in STAGES:
             if step in stage:
@@ -122,28 +122,38 @@ class DailyLoad:
     def _attempt(self) -> int:
         return max((int(name) for (name,) in self._log.find("[0-9]*")), default=1)
 
-    def _refuse_earlier_day(self) -> None:
+    def _check_day_order(self) -> None:
         for table in (self.warehouse.dim_customer, self.warehouse.dim_product):
             latest = latest_load_day(table)
-            if latest and self.load_day < latest:
+            if latest is None or latest == self.load_day:
+                continue
+            if latest > self.load_day:
                 raise LoadOrderError(f"{latest} has been loaded; cannot load {self.load_day}")
+            # Moving on would leave that day without its facts, as it could never be resumed.
+            if 0 < len(replace(self, load_day=latest).finished_steps()) < len(Step):
+                raise LoadOrderError(f"finish the load of {latest} before that of {self.load_day}")
+
+    def _stored_window(self) -> ChangeWindow:
+        window = ChangeWindow.from_control(self.warehouse.cdc_time.read())
+        if window is None or window.load_day != self.load_day:
+            raise LoadOrderError(f"the control table is not set to {self.load_day}; redo that day")
+        return window
 
     def _write(self, step: Step) -> None:
         warehouse, staged, day = self.warehouse, self.staged, self.load_day
-        window = ChangeWindow(day)
         match step:
             case Step.WINDOW:
-                window.store(warehouse)
+                ChangeWindow(day).store(warehouse)
             case Step.CUSTOMERS:
                 load_dimension(warehouse.dim_customer, CUSTOMERS, staged.customers, day)
             case Step.PRODUCTS:
                 load_dimension(warehouse.dim_product, PRODUCTS, staged.products, day)
             case Step.ORDERS:
-                load_orders(warehouse.dim_order, window.select(staged.orders))
+                load_orders(warehouse.dim_order, self._stored_window().select(staged.orders))
             case Step.KEYS:
                 facts = facts_of_day(
                     staged.orders,
-                    window,
+                    self._stored_window(),
                     warehouse.dim_order.read(),
                     warehouse.dim_customer.read(),
                     warehouse.dim_product.read(),
@@ -157,13 +167,6 @@ class DailyLoad:
                 warehouse.com_sales_order.replace_partition(str(day), pairs)
 
 
-def load_night(warehouse: Warehouse, staged: StagedData, run_date: date | None = None) -> date:
-    """Load the day before ``run_date``, by default yesterday, and return that day."""
-    load_day = load_day_of(run_date)
-    DailyLoad(warehouse, staged, load_day).run()
-    return load_day
-
-
 def catch_up(
     warehouse: Warehouse, staged_on: Callable[[date], StagedData], first_day: date, last_day: date
 ) -> None:
@@ -206,7 +209,7 @@ def daily_warehouse_load(
 
     ``None`` stands for today.
     """
-    warehouse = open_warehouse(spark, data_dir, root, *_DIMENSIONS)
+    warehouse = open_warehouse(spark, data_dir, root, *DIMENSIONS)
     load_day = load_day_of(run_date)
     DailyLoad(warehouse, StagedData.from_inputs(spark, data_dir, load_day), load_day).run()
     return warehouse.fact_sales_order.read([str(load_day)])
@@ -220,7 +223,7 @@ def daily_load_restart(
     The load stops after the customer dimension and again between the two facts, is finished,
     and is started once more. Each start knows only what is stored.
     """
-    folder = open_warehouse(spark, data_dir, root, *_DIMENSIONS).root
+    folder = open_warehouse(spark, data_dir, root, *DIMENSIONS).root
 
     def restart() -> DailyLoad:
         staged = StagedData.from_inputs(spark, data_dir, load_day)
@@ -233,26 +236,6 @@ def daily_load_restart(
     return warehouse_totals(Warehouse(folder))
 
 
-def daily_load_from_text(
-    spark: SparkSession, data_dir: str, *, load_day: date = date(2024, 3, 6), root: str | None = None
-) -> DataFrame:
-    """Run a night from raw import files to the facts, and return the day's sales facts.
-
-    Rejected lines are quarantined. A member without an accepted line counts as deleted.
-    """
-    warehouse = open_warehouse(spark, data_dir, root, *_DIMENSIONS)
-    staging = TextStaging(warehouse.root)
-    run_together(
-        spark,
-        lambda: staging.customers.load(read_input(spark, data_dir, "customer_text")),
-        lambda: staging.products.load(read_input(spark, data_dir, "product_text")),
-        lambda: staging.orders.load(read_input(spark, data_dir, "order_text")),
-    )
-    staged = StagedData(staging.customers.rows(), staging.products.rows(), staging.orders.rows())
-    DailyLoad(warehouse, staged, load_day).run()
-    return warehouse.fact_sales_order.read([str(load_day)])
-
-
 def missed_days_catch_up(
     spark: SparkSession,
     data_dir: str,
@@ -262,6 +245,6 @@ def missed_days_catch_up(
     root: str | None = None,
 ) -> DataFrame:
     """Run the daily loads missed during an outage, and return the sales facts of those days."""
-    warehouse = open_warehouse(spark, data_dir, root, *_DIMENSIONS)
+    warehouse = open_warehouse(spark, data_dir, root, *DIMENSIONS)
     catch_up(warehouse, partial(StagedData.from_inputs, spark, data_dir), first_day, last_day)
     return warehouse.fact_sales_order.read([str(day) for day in days_from(first_day, last_day)])

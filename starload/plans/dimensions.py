@@ -63,20 +63,20 @@ def load_orders(dim_order: AppendTable, lines: DataFrame) -> None:
     dim_order.append(order_rows(lines).join(known.select("order_sk"), "order_sk", "left_anti"))
 
 
-def inferred_members(lines: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
-    """Placeholder versions for members that order lines name but the dimension has never held.
+def add_inferred_members(table: VersionedTable, dimension: Dimension, lines: DataFrame) -> DataFrame:
+    """Add placeholders for the members that order lines name but the dimension has never held.
 
-    Each is valid from the member's first order day, so that all its lines find a version.
-    ``line_count`` tells how many lines were waiting for it.
+    Each is valid from the member's first order day, so that all its lines find a version, and
+    has null attributes. Returns them, with the ``line_count`` that was waiting for each.
     """
-    key = dimension.key
+    key, stored = dimension.key, table.read()
     waiting = (
         lines.where(F.col(key).isNotNull() & within("order_date", CALENDAR_START, OPEN_END))
         .groupBy(key)
         .agg(F.min(day_of("order_date")).alias("effective_date"), F.count("*").alias("line_count"))
-        .join(versions.select(key).distinct(), key, "left_anti")
+        .join(stored.select(key).distinct(), key, "left_anti")
     )
-    return assign_keys(waiting, versions, dimension).selectExpr(
+    placeholders = assign_keys(waiting, stored, dimension).selectExpr(
         dimension.surrogate_key,
         key,
         "1 AS version",
@@ -84,6 +84,9 @@ def inferred_members(lines: DataFrame, versions: DataFrame, dimension: Dimension
         f"DATE '{OPEN_END}' AS expiry_date",
         "line_count",
     )
+    if not placeholders.isEmpty():
+        table.publish(stored.unionByName(placeholders, allowMissingColumns=True), "inferred")
+    return placeholders
 
 
 def customer_dimension_load(
@@ -169,13 +172,14 @@ def _rebuild(table: VersionedTable, dimension: Dimension, snapshots: DataFrame)
 def inferred_customer_members(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
-    """Add placeholder rows for customers whose orders arrived before they did; return those.
-
-    Their attributes stay null until an extract brings the customer.
-    """
+    """Add placeholder rows for customers whose orders arrived before they did; return those."""
     table = open_warehouse(spark, data_dir, root, "dim_customer").dim_customer
-    stored = table.read()
-    placeholders = inferred_members(read_input(spark, data_dir, "sales_order"), stored, CUSTOMERS)
-    if not placeholders.isEmpty():
-        table.publish(stored.unionByName(placeholders, allowMissingColumns=True), "inferred")
-    return placeholders
+    return add_inferred_members(table, CUSTOMERS, read_input(spark, data_dir, "sales_order"))
+
+
+def inferred_product_members(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
+    """Add placeholder rows for products that were ordered before any extract held them."""
+    table = open_warehouse(spark, data_dir, root, "dim_product").dim_product
+    return add_inferred_members(table, PRODUCTS, read_input(spark, data_dir, "sales_order"))

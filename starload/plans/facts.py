@@ -1,6 +1,6 @@
 """Loading the sales fact and the bought-together fact: one day, chosen days, or all history."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from starload.plans.warehouse import Warehouse, open_warehouse
 from starload.plans.window import ChangeWindow
 from starload.runtime import materialize, run_together
 from starload.sources.inputs import read_input
+from starload.sources.tables import PartitionedTable
 
 
 def facts_of_day(
@@ -63,28 +64,64 @@ def days_gaining_facts(lines: DataFrame, dimensions: Sequence[Timeline], since:
     return sorted(day for (day,) in late_facts.select("order_day").distinct().collect())
 
 
+def restate_late_orders(
+    warehouse: Warehouse, lines: DataFrame, dimensions: Sequence[Timeline], since: date
+) -> DataFrame:
+    """Rebuild the days before ``since`` that gain a fact from the lines entered since then.
+
+    Returns each rebuilt day with its stored row counts before and after.
+    """
+    days = days_gaining_facts(lines, dimensions, since)
+    before = materialize(_measure_days(warehouse, days, "before").drop("amount_before"))
+    rebuild_days(warehouse, lines, dimensions, days)
+    compared = _measure_days(warehouse, days, "after").join(before, "order_date", "left")
+    return compared.fillna(0, ["facts_before", "pairs_before"]).select(
+        "order_date", "facts_before", "facts_after", "pairs_before", "pairs_after", "amount_after"
+    )
+
+
+def _measure_days(warehouse: Warehouse, days: Collection[date], when: str) -> DataFrame:
+    partitions = [str(day) for day in days]
+    facts = warehouse.fact_sales_order.read(partitions)
+    pairs = warehouse.com_sales_order.read(partitions)
+    return (
+        facts.unionByName(pairs, allowMissingColumns=True)
+        .groupBy("order_date")
+        .agg(
+            F.count("product_sk").alias(f"facts_{when}"),
+            F.count("product_sk1").alias(f"pairs_{when}"),
+            total("order_amount").alias(f"amount_{when}"),
+        )
+    )
+
+
 def daily_sales_fact_load(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
     """Write the sales fact partition of the day in the control table, and return it."""
-    day, facts = _facts_of_controlled_day(spark, data_dir)
     table = open_warehouse(spark, data_dir, root).fact_sales_order
-    table.replace_partition(day, facts)
-    return table.read([day])
+    return _load_controlled_day(spark, data_dir, table, lambda facts: facts)
 
 
 def daily_product_pair_load(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
     """Write the bought-together partition of the day in the control table, and return it."""
-    day, facts = _facts_of_controlled_day(spark, data_dir)
     table = open_warehouse(spark, data_dir, root).com_sales_order
-    table.replace_partition(day, star.pair_facts(materialize(facts)))
-    return table.read([day])
+    return _load_controlled_day(
+        spark, data_dir, table, lambda facts: star.pair_facts(materialize(facts))
+    )
 
 
-def _facts_of_controlled_day(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+def _load_controlled_day(
+    spark: SparkSession,
+    data_dir: str,
+    table: PartitionedTable,
+    rows_from_facts: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     window = ChangeWindow.from_control(read_input(spark, data_dir, "cdc_time"))
+    if window is None:
+        return table.read([])
     facts = facts_of_day(
         read_input(spark, data_dir, "sales_order"),
         window,
@@ -92,7 +129,8 @@ def _facts_of_controlled_day(spark: SparkSession, data_dir: str) -> tuple[str, D
         read_input(spark, data_dir, "dim_customer"),
         read_input(spark, data_dir, "dim_product"),
     )
-    return str(window.load_day), facts
+    table.replace_partition(str(window.load_day), rows_from_facts(facts))
+    return table.read([str(window.load_day)])
 
 
 def fact_history_backfill(
@@ -128,28 +166,10 @@ def late_order_restatement(
         read_input(spark, data_dir, "dim_customer"), read_input(spark, data_dir, "dim_product")
     )
     dimensions = run_together(spark, *(timeline.materialized for timeline in dimensions))
-    if not warehouse.fact_sales_order.partitions():
-        rebuild_all_days(warehouse, lines.where(F.col("entry_date") < moment(since)), dimensions)
-
-    days = days_gaining_facts(lines, dimensions, since)
-    before = materialize(_measure_days(warehouse, days, "before").drop("amount_before"))
-    rebuild_days(warehouse, lines, dimensions, days)
-    compared = _measure_days(warehouse, days, "after").join(before, "order_date", "left")
-    return compared.fillna(0, ["facts_before", "pairs_before"]).select(
-        "order_date", "facts_before", "facts_after", "pairs_before", "pairs_after", "amount_after"
-    )
-
-
-def _measure_days(warehouse: Warehouse, days: Collection[date], when: str) -> DataFrame:
-    partitions = [str(day) for day in days]
-    facts = warehouse.fact_sales_order.read(partitions)
-    pairs = warehouse.com_sales_order.read(partitions)
-    return (
-        facts.unionByName(pairs, allowMissingColumns=True)
-        .groupBy("order_date")
-        .agg(
-            F.count("product_sk").alias(f"facts_{when}"),
-            F.count("product_sk1").alias(f"pairs_{when}"),
-            total("order_amount").alias(f"amount_{when}"),
-        )
-    )
+    sales, pairs = warehouse.fact_sales_order, warehouse.com_sales_order
+    if not sales.partitions():
+        on_time = lines.where(F.col("entry_date") < moment(since))
+        sales.replace(star.sales_facts(star.resolve_lines(on_time, dimensions)))
+    if not pairs.partitions():
+        pairs.replace(star.pair_facts(sales.read()))
+    return restate_late_orders(warehouse, lines, dimensions, since)

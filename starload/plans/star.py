@@ -137,7 +137,8 @@ def pair_facts(facts: DataFrame) -> DataFrame:
     pairs = line_pairs(facts.drop("order_date"), ["order_sk", "order_date_sk"], "product_sk")
     return pairs.selectExpr(
         "order_date_sk AS date_sk",
-        "customer_sk1 AS customer_sk",
+        # Always the first. Naming both keeps the join's sides alike, so they share one shuffle.
+        "if(product_sk1 < product_sk2, customer_sk1, customer_sk2) AS customer_sk",
         "order_sk",
         "product_sk1",
         "order_amount1 AS amount1",

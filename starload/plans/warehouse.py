@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload import schemas
 from starload.runtime import run_together
+from starload.sources.catalog import Database
 from starload.sources.folders import Folder, work_folder
 from starload.sources.formats import COMMA_TEXT, CONTROL_A_TEXT
 from starload.sources.inputs import read_input
-from starload.sources.tables import AppendTable, PartitionedTable, Table, VersionedTable
+from starload.sources.tables import (
+    AppendTable,
+    PartitionedTable,
+    StoredTable,
+    Table,
+    VersionedTable,
+)
 
 
 class Warehouse:
@@ -36,6 +43,33 @@ class Warehouse:
         copies = [partial(getattr(self, name).start_from, dimensions[name]) for name in dimensions]
         run_together(self.spark, *copies)
 
+    def publish_in(self, database: Database) -> None:
+        """Make the dimensions and facts queryable in SQL, as views of ``database``.
+
+        A view of a dimension shows the version that is current now, so publish after each load.
+        """
+        stored_as_orc = (
+            self.dim_customer,
+            self.dim_product,
+            self.dim_order,
+            self.fact_sales_order,
+            self.com_sales_order,
+        )
+        for table in stored_as_orc:
+            database.replace_view(table.name, _view_of(table, "orc.`{}`"))
+        names = ", ".join(self.dim_date.schema.names)
+        database.replace_view("dim_date", _view_of(self.dim_date, f"csv.`{{}}` AS days ({names})"))
+
+
+def _view_of(table: StoredTable, files: str) -> str:
+    """A query of a table's current files with its declared types; without files, of no rows."""
+    location = table.location()
+    values = ", ".join(
+        f"CAST({field.name if location else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
+        for field in table.schema
+    )
+    return f"SELECT {values} " + (f"FROM {files.format(location)}" if location else "WHERE false")
+
 
 def open_warehouse(
     spark: SparkSession, data_dir: str, root: str | None, *adopting: str

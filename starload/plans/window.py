@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.errors import IncompleteTableError
 from starload.functions.dates import OPEN_END, load_day_of, within
 from starload.plans.warehouse import Warehouse
 from starload.sources.folders import work_folder
@@ -24,12 +23,10 @@ class ChangeWindow:
     end: date = OPEN_END
 
     @classmethod
-    def from_control(cls, cdc_time: DataFrame) -> "ChangeWindow":
-        """The window that a control table holds."""
+    def from_control(cls, cdc_time: DataFrame) -> "ChangeWindow | None":
+        """The window that a control table holds; none if it is empty."""
         load_day, end = cdc_time.agg(F.max("current_load"), F.max("last_load")).first()
-        if load_day is None or end is None:
-            raise IncompleteTableError("the control table holds no change window")
-        return cls(load_day, end)
+        return cls(load_day, end) if load_day and end else None
 
     def store(self, warehouse: Warehouse) -> None:
         """Make this window the only row of the warehouse's control table."""

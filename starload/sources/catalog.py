@@ -1,4 +1,7 @@
-"""Tables that are known by name in Spark's catalog."""
+"""Tables and views that are known by name in Spark's catalog."""
+
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,33 +10,45 @@ from starload import limits
 from starload.sources.folders import Folder
 
 
-def qualified_name(*parts: str) -> str:
-    """A database or table name that is safe to put into SQL."""
-    for part in parts:
-        if not part.isidentifier():
-            raise ValueError(f"{part!r} is not a plain identifier")
-    return ".".join(f"`{part}`" for part in parts)
-
-
-def create_database(name: str, folder: Folder) -> None:
-    """Create a database whose tables lie in ``folder``, unless it exists."""
-    location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
-    folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified_name(name)} LOCATION '{location}'")
-
-
-def create_bucketed_table(
-    rows: DataFrame, folder: Folder, database: str, name: str, key: str, buckets: int | None = None
-) -> DataFrame:
-    """Drop and recreate an ORC table from ``rows``, hashed on ``key``; return it by name.
-
-    Two tables with the same number of buckets join and group on their keys without a shuffle.
-    """
-    spark = rows.sparkSession
-    table_name = qualified_name(database, name)
-    buckets = buckets or limits.shuffle_partitions(spark)
-    # Gathering each bucket first gives few files; a rebalance still splits an oversized bucket.
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-    writer = gathered.write.bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(table_name, format="orc", mode="overwrite", path=(folder / name).path)
-    return spark.table(table_name)
+def _plain(name: str) -> str:
+    if not name.isidentifier():
+        raise ValueError(f"{name!r} is not a plain identifier")
+    return name
+
+
+@dataclass(frozen=True)
+class Database:
+    """A catalog database whose tables lie in ``folder``."""
+
+    name: str
+    folder: Folder
+
+    @classmethod
+    def create(cls, folder: Folder, name: str | None = None) -> "Database":
+        """Create the database unless it exists. By default its name is derived from the folder."""
+        name = _plain(name or f"starload_{uuid.uuid5(uuid.NAMESPACE_URL, folder.path).hex}")
+        location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
+        folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+        return cls(name, folder)
+
+    def replace_view(self, name: str, query: str) -> None:
+        """Make ``query`` available under ``name``."""
+        self.folder.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{_plain(name)} AS {query}")
+
+    def replace_bucketed_table(
+        self, name: str, rows: DataFrame, key: str, buckets: int | None = None
+    ) -> DataFrame:
+        """Drop and recreate an ORC table from ``rows``, hashed on ``key``; return it by name.
+
+        Tables with the same number of buckets, by default one per shuffle partition, join and
+        group on their keys without a shuffle.
+        """
+        spark = self.folder.spark
+        table = f"{self.name}.{_plain(name)}"
+        buckets = buckets or limits.shuffle_partitions(spark)
+        # Gathering each bucket first gives few files; a rebalance still splits an oversized one.
+        bucket = F.pmod(F.hash(key), F.lit(buckets))
+        gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        writer = gathered.write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(table, format="orc", mode="overwrite", path=(self.folder / name).path)
+        return spark.table(table)

@@ -80,6 +80,7 @@ class QuotedCsv:
     ROWS_PER_FILE = 1_000_000
     OPTIONS = {
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

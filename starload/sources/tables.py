@@ -7,6 +7,7 @@ A table has one writer at a time.
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,7 +26,9 @@ SUCCESS = "_SUCCESS"
 
 
 @dataclass(frozen=True)
-class _StoredTable:
+class StoredTable(ABC):
+    """What all kinds of table share: a folder under ``root``, a schema and a file format."""
+
     root: Folder
     name: str
     schema: StructType
@@ -41,6 +44,22 @@ class _StoredTable:
         """The table's own folder. Nothing outside it is ever written."""
         return self.root / self.name
 
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self._current())
+
+    def location(self) -> str | None:
+        """A path or glob by which other readers find the current rows, if any are stored."""
+        paths = [folder.path for folder in self._current()]
+        if len(paths) < 2:
+            return paths[0] if paths else None
+        names = ",".join(path.removeprefix(f"{self.folder.path}/") for path in paths)
+        return f"{self.folder.path}/{{{names}}}"
+
+    @abstractmethod
+    def _current(self) -> list[Folder]:
+        """The folders that hold the current rows."""
+
     def _read(self, folders: Collection[Folder]) -> DataFrame:
         spark = self.root.spark
         if not folders:
@@ -48,27 +67,27 @@ class _StoredTable:
         reader = spark.read.option("basePath", self.folder.path)
         return self.file_format.read(reader, [folder.path for folder in folders], self.schema)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """The declared columns and types, with partitions gathered into well-sized files."""
-        typed = rows.selectExpr(
+    def _writer(self, rows: DataFrame, one_partition: bool = False) -> DataFrameWriter:
+        """A writer of the declared columns and types."""
+        rows = rows.selectExpr(
             *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         )
-        # Unlike a repartition, a rebalance spreads an oversized partition over several tasks.
-        return typed.hint("rebalance", self.partition_by) if self.partition_by else typed
+        if one_partition:
+            writer = self.file_format.writer(rows.drop(self.partition_by))
+        elif self.partition_by:
+            # Unlike a repartition, a rebalance spreads an oversized partition over several tasks.
+            gathered = rows.hint("rebalance", self.partition_by)
+            writer = self.file_format.writer(gathered).partitionBy(self.partition_by)
+        else:
+            writer = self.file_format.writer(rows)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        return writer.option("partitionOverwriteMode", "static")
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {str(value) for (value,) in rows.select(self.partition_by).distinct().collect()}
 
-    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
-        writer = self.file_format.writer(arranged)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.option("partitionOverwriteMode", "static")
-        if self.partition_by in arranged.columns:
-            writer.partitionBy(self.partition_by)
-        return writer
-
 
-class Table(_StoredTable):
+class Table(StoredTable):
     """A table that is replaced as a whole."""
 
     def exists(self) -> bool:
@@ -83,10 +102,13 @@ class Table(_StoredTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the table with ``rows``, which must not be read from it."""
-        self._writer(self._arrange(rows)).save(self.folder.path, mode="overwrite")
+        self._writer(rows).save(self.folder.path, mode="overwrite")
+
+    def _current(self) -> list[Folder]:
+        return [self.folder] if self.exists() else []
 
 
-class PartitionedTable(_StoredTable):
+class PartitionedTable(StoredTable):
     """A table whose partitions can be replaced one by one."""
 
     def partitions(self) -> list[str]:
@@ -102,20 +124,19 @@ class PartitionedTable(_StoredTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the whole table with ``rows``."""
-        self._writer(self._arrange(rows)).save(self.folder.path, mode="overwrite")
+        self._writer(rows).save(self.folder.path, mode="overwrite")
 
     def replace_partition(self, partition: str, rows: DataFrame) -> None:
         """Overwrite one partition with ``rows``, also if there are none."""
-        values = self._arrange(rows).drop(self.partition_by)
         target = self.folder / self._folder_name(partition)
-        self._writer(values).save(target.path, mode="overwrite")
+        self._writer(rows, one_partition=True).save(target.path, mode="overwrite")
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Overwrite exactly ``partitions``; those for which ``rows`` has nothing become empty."""
         if not partitions:
             return
         rows = rows.where(F.col(self.partition_by).isin(*partitions))
-        writer = self._writer(self._arrange(rows)).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         _, filled = run_together(
             self.root.spark,
             lambda: writer.save(self.folder.path, mode="overwrite"),
@@ -126,6 +147,9 @@ class PartitionedTable(_StoredTable):
             if self.folder.has(self._folder_name(partition)):
                 self.replace_partition(partition, no_rows(self.root.spark, self.schema))
 
+    def _current(self) -> list[Folder]:
+        return [self.folder] if self.partitions() else []
+
     def _folder_name(self, partition: str) -> str:
         if not partition.replace("-", "").isalnum():
             raise ValueError(f"{partition!r} is not a plain partition value")
@@ -146,7 +170,7 @@ class _Commit(NamedTuple):
         return f"commit={self.number:06d}_{self.label}"
 
 
-class _CommittedTable(_StoredTable):
+class _CommittedTable(StoredTable):
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
         return [commit.label for commit in self._commits()]
@@ -160,40 +184,48 @@ class _CommittedTable(_StoredTable):
         return sorted(_Commit.parse(names[0]) for names in self.folder.find(pattern))
 
     def _commit(self, rows: DataFrame, label: str) -> None:
+        if not label.replace("-", "").isalnum():
+            raise ValueError(f"a label consists of letters, digits and hyphens, unlike {label!r}")
         # Unfinished writes keep their number, so nothing is ever overwritten.
         number = 1 + max((commit.number for commit in self._commits("commit=*")), default=0)
         target = self.folder / _Commit(number, label).folder_name
-        self._writer(self._arrange(rows)).save(target.path, mode="errorifexists")
+        self._writer(rows).save(target.path, mode="errorifexists")
 
 
 class VersionedTable(_CommittedTable):
     """A table that is rewritten from itself. Readers see the newest finished version."""
 
-    def read(self) -> DataFrame:
-        """The newest version; empty before the first."""
-        return self._read([self.folder / commit.folder_name for commit in self._commits()[-1:]])
-
     def publish(self, rows: DataFrame, label: str) -> None:
         """Store ``rows`` as the next version. A stop midway leaves the previous one in force."""
         self._commit(rows, label)
 
+    def _current(self) -> list[Folder]:
+        return [self.folder / commit.folder_name for commit in self._commits()[-1:]]
+
 
 class AppendTable(_CommittedTable):
     """A table that grows by whole batches."""
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """All batches, or those with the given labels."""
-        newest = {commit.label: self.folder / commit.folder_name for commit in self._commits()}
-        return self._read([newest[label] for label in newest if labels is None or label in labels])
+        batches = self._batches()
+        wanted = batches.keys() if labels is None else batches.keys() & set(labels)
+        return self._read([batches[label] for label in sorted(wanted)])
 
     def read_except(self, label: str) -> DataFrame:
         """All other batches: what a retry of the batch ``label`` must compare itself with."""
-        return self.read(set(self.labels()) - {label})
+        return self._read([folder for name, folder in self._batches().items() if name != label])
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a batch. It supersedes an earlier one of the same label, so a retry adds nothing."""
         self._commit(rows, label or uuid.uuid4().hex)
 
+    def _batches(self) -> dict[str, Folder]:
+        return {commit.label: self.folder / commit.folder_name for commit in self._commits()}
+
+    def _current(self) -> list[Folder]:
+        return list(self._batches().values())
+
 
 class UpsertTable(_CommittedTable):
     """A partitioned table that takes changes by rewriting only the partitions they touch.
@@ -201,10 +233,6 @@ class UpsertTable(_CommittedTable):
     The partition column must have a bounded set of plain, non-null values, such as months.
     """
 
-    def read(self) -> DataFrame:
-        """The newest version of every partition."""
-        return self._read(self._partition_folders().values())
-
     def upsert(
         self, changes: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -215,13 +243,12 @@ class UpsertTable(_CommittedTable):
         """
         if label in self.labels():
             return
-        stored = self._partition_folders()
-        if stored:
+        if stored := self._newest_partitions():
             touched = [stored[value] for value in self._partitions_of(changes) if value in stored]
             changes = changes.unionByName(self._read(touched))
         self._commit(combine(changes), label)
 
-    def _partition_folders(self) -> dict[str, Folder]:
+    def _newest_partitions(self) -> dict[str, Folder]:
         finished = set(self._commits())
         found = self.folder.find(f"commit=*/{self.partition_by}=*")
         return {
@@ -229,3 +256,6 @@ class UpsertTable(_CommittedTable):
             for commit, partition in sorted((_Commit.parse(name), part) for name, part in found)
             if commit in finished
         }
+
+    def _current(self) -> list[Folder]:
+        return list(self._newest_partitions().values())

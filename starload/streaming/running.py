@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from starload.functions.dates import day_of
 from starload.sources.folders import Folder
+from starload.sources.tables import SUCCESS
 
 # Takes a micro-batch and a label that stays the same if the batch is replayed.
 BatchSink = Callable[[DataFrame, str], None]
@@ -18,15 +19,17 @@ BatchSink = Callable[[DataFrame, str], None]
 
 @dataclass(frozen=True)
 class FileStream:
-    """Parquet files that land in ``<folder>/inbox``. Progress is saved in ``<folder>/progress``."""
+    """Parquet files that land under ``<folder>/inbox``, with progress in ``<folder>/progress``."""
 
     folder: Folder
     schema: StructType
     files_per_batch: int | None = None
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Land ``rows`` in the inbox as new files."""
-        rows.select(self.schema.names).write.mode("append").parquet((self.folder / "inbox").path)
+    def deliver(self, rows: DataFrame, name: str) -> None:
+        """Land ``rows`` in the inbox, unless a delivery of that name has landed before."""
+        target = self.folder / "inbox" / name
+        if not target.has(SUCCESS):
+            rows.select(self.schema.names).write.parquet(target.path, mode="errorifexists")
 
     def start(self, sink: BatchSink, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress.
@@ -38,7 +41,7 @@ class FileStream:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return (
-            reader.parquet((self.folder / "inbox").path)
+            reader.parquet((self.folder / "inbox" / "*").path)
             .writeStream.foreachBatch(lambda batch, number: sink(batch, f"batch-{number}"))
             .option("checkpointLocation", (self.folder / "progress").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -47,8 +50,8 @@ class FileStream:
 
     def replay(self, deliveries: Iterable[DataFrame], sink: BatchSink) -> None:
         """Land each delivery in turn; the stream stops after each and restarts for the next."""
-        for delivery in deliveries:
-            self.deliver(delivery)
+        for number, delivery in enumerate(deliveries):
+            self.deliver(delivery, f"replay-{number}")
             self.start(sink).awaitTermination()
 
 
