@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starload import schemas
 from starload.functions.dates import day_of
 from starload.operators import history
-from starload.operators.scd import check_members, overwrite_attributes
+from starload.operators.scd import Differences
 from starload.plans.dimensions import load_label
 from starload.plans.warehouse import open_warehouse
 from starload.runtime import materialize
@@ -37,13 +37,16 @@ def customer_name_overwrite(
 ) -> DataFrame:
     """Push the latest extract's customer names through all history; list the rewritten versions."""
     table = open_warehouse(spark, data_dir, root, "dim_customer").dim_customer
-    members = latest_extract(read_input(spark, data_dir, "customer_snapshot")).distinct()
-    check_members(members, CUSTOMERS)
-    before = table.read()
-    table.publish(overwrite_attributes(before, members, CUSTOMERS), "names")
-    old = before.selectExpr("customer_sk", "customer_number", "version", "customer_name AS old_name")
-    new = table.read().selectExpr("customer_sk", "customer_name AS new_name")
-    return old.join(new, "customer_sk").where("NOT old_name <=> new_name")
+    extract = latest_extract(read_input(spark, data_dir, "customer_snapshot"))
+    differences = Differences.between(table.read(), extract, CUSTOMERS)
+    table.publish(differences.overwritten_versions(), "names")
+    return differences.stale_versions().selectExpr(
+        "customer_sk",
+        "customer_number",
+        "version",
+        "customer_name AS old_name",
+        "new_customer_name AS new_name",
+    )
 
 
 def unused_version_purge(

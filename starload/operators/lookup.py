@@ -28,12 +28,16 @@ def fixed_width_bytes(row_count: int, column_count: int) -> int:
     return row_count * 8 * (column_count + 1)
 
 
-def measure_bytes(rows: DataFrame) -> int:
-    """The size in memory of flat rows, counted in one pass over them."""
+def bytes_of(rows: DataFrame) -> Column:
+    """An aggregate for the size in memory of flat rows."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     lengths = [f"coalesce(sum(octet_length(`{name}`)), 0)" for name in texts]
-    row_count, *text_bytes = rows.selectExpr("count(*)", *lengths).first()
-    return fixed_width_bytes(row_count, len(rows.columns)) + sum(text_bytes)
+    return F.expr(" + ".join([f"count(*) * {fixed_width_bytes(1, len(rows.columns))}", *lengths]))
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """The size in memory of flat rows, counted in one pass over them."""
+    return rows.select(bytes_of(rows)).first()[0]
 
 
 @dataclass(frozen=True)

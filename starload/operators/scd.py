@@ -2,9 +2,14 @@
 
 An extract is complete, so a missing key is a deletion. Values are compared exactly, and null
 equals only null.
+
+Dimension and extract meet in one aggregation, which reduces a hot member or a much repeated row
+before the shuffle. Only the members that differ come out of it. They are usually few, so the
+dimension is then rewritten in a scan, without being shuffled again.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +18,9 @@ from pyspark.sql import functions as F
 from starload.errors import InvalidExtractError, LoadOrderError
 from starload.functions.dates import OPEN_END
 from starload.operators.dimension import Dimension, KeyMode, is_open
+from starload.operators.lookup import bytes_of, lookup_join
 from starload.operators.ordering import greatest_key, number_rows
-from starload.runtime import run_together
+from starload.runtime import materialize, run_together
 
 
 def merge_extract(
@@ -27,85 +33,9 @@ def merge_extract(
     """
     if load_day >= OPEN_END:
         raise LoadOrderError(f"the load day must be before {OPEN_END}, not {load_day}")
-    members = extract.distinct()
-    added = next_versions(versions, members, dimension, load_day).drop("is_new_member")
-    _, keyed = run_together(
-        versions.sparkSession,
-        lambda: check_members(members, dimension),
-        lambda: assign_keys(added, versions, dimension),
-    )
-    return revise_versions(versions, members, dimension, load_day).unionByName(keyed)
-
-
-def merge_actions(
-    versions: DataFrame, extract: DataFrame, dimension: Dimension, load_day: date
-) -> DataFrame:
-    """What ``merge_extract`` would do: one row per version and ``action``.
-
-    Stored versions get ``expire_deleted``, ``expire_changed`` or ``overwrite``. Rows to come get
-    ``add_member`` or ``add_version``, and have no surrogate key yet.
-    """
-    key, members = dimension.key, extract.distinct()
-    check_members(members, dimension)
-    is_present = _agrees_with_source([key])
-    expiry = F.when(is_present, "expire_changed").otherwise("expire_deleted")
-    is_renamed = is_present & ~_agrees_with_source([key, *dimension.overwritten])
-    actions = F.array(F.when(_is_outdated(dimension), expiry), F.when(is_renamed, "overwrite"))
-    on_stored = _beside_source(versions, members, dimension).select(
-        key, "version", dimension.surrogate_key, F.explode(F.array_compact(actions)).alias("action")
-    )
-    added = next_versions(versions, members, dimension, load_day).selectExpr(
-        key, "version", "if(is_new_member, 'add_member', 'add_version') AS action"
-    )
-    return on_stored.unionByName(added, allowMissingColumns=True)
-
-
-def check_members(members: DataFrame, dimension: Dimension) -> None:
-    """Refuse the distinct rows of an extract unless each has a key of its own."""
-    key = dimension.key
-    offenders = members.groupBy(key).count().where(f"`{key}` IS NULL OR count > 1")
-    offender_count, example = offenders.agg(F.count("*"), F.min(key)).first()
-    if offender_count:
-        raise InvalidExtractError(
-            f"the {dimension.name} extract has {offender_count} null or conflicting "
-            f"value(s) of {key}, such as {example}"
-        )
-
-
-def revise_versions(
-    versions: DataFrame, members: DataFrame, dimension: Dimension, load_day: date
-) -> DataFrame:
-    """The stored rows after a load: outdated ones expired, overwritten columns updated."""
-    expiry = F.when(_is_outdated(dimension), F.lit(load_day)).otherwise(F.col("expiry_date"))
-    changes = {"expiry_date": expiry, **_overwrites(dimension)}
-    revised = _beside_source(versions, members, dimension).withColumns(changes)
-    return revised.select(versions.columns)
-
-
-def overwrite_attributes(
-    versions: DataFrame, members: DataFrame, dimension: Dimension
-) -> DataFrame:
-    """The stored rows with only the overwritten columns updated, on every version."""
-    revised = _beside_source(versions, members, dimension).withColumns(_overwrites(dimension))
-    return revised.select(versions.columns)
-
-
-def next_versions(
-    versions: DataFrame, members: DataFrame, dimension: Dimension, load_day: date
-) -> DataFrame:
-    """The rows that a load adds for new, changed and returning members, not yet keyed."""
-    identity = [dimension.key, *dimension.versioned]
-    open_rows = _as_source(versions.where(is_open()).select(*identity).distinct())
-    unmatched = members.join(open_rows, _agrees_with_source(identity), "left_anti")
-    highest = versions.groupBy(dimension.key).agg(F.max("version").alias("version"))
-    return unmatched.join(highest, dimension.key, "left").withColumns(
-        {
-            "is_new_member": F.isnull("version"),
-            "version": F.expr("coalesce(version, 0) + 1"),
-            "effective_date": F.lit(load_day),
-            "expiry_date": F.lit(OPEN_END),
-        }
-    )
+    differences = Differences.between(versions, extract, dimension)
+    added = assign_keys(differences.next_versions(load_day), versions, dimension)
+    return differences.revised_versions(load_day).unionByName(added.select(versions.columns))
 
 
 def assign_keys(added: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
@@ -121,27 +51,167 @@ def assign_keys(added: DataFrame, versions: DataFrame, dimension: Dimension) ->
     return numbered.withColumn(surrogate_key, F.col(surrogate_key) + greatest)
 
 
-def _as_source(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"_source_{name}" for name in rows.columns))
+@dataclass(frozen=True)
+class Differences:
+    """The members on which a dimension and an extract disagree.
+
+    ``members`` has one row for each: the extract's values as ``_source_<column>`` (null if the
+    member is absent), its ``_highest`` stored version, and whether it ``_needs_version``.
+    """
+
+    versions: DataFrame
+    dimension: Dimension
+    members: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def between(cls, versions: DataFrame, extract: DataFrame, dimension: Dimension) -> "Differences":
+        """Compare the two, and refuse an extract with null or conflicting keys."""
+        key = dimension.key
+        members = materialize(_differing_members(versions, extract, dimension))
+        invalid_count, example, undecided_count, size_bytes = members.select(
+            F.expr("count_if(_is_invalid)"),
+            F.expr(f"min(`{key}`) FILTER (WHERE _is_invalid)"),
+            F.expr("count_if(_needs_version IS NULL)"),
+            bytes_of(members),
+        ).first()
+        if invalid_count:
+            raise InvalidExtractError(
+                f"the {dimension.name} extract has {invalid_count} null or conflicting "
+                f"value(s) of {key}, such as {example}"
+            )
+        if undecided_count:
+            members = cls(versions, dimension, members, size_bytes)._decide_by_open_rows()
+        return cls(versions, dimension, members, size_bytes)
+
+    def next_versions(self, load_day: date) -> DataFrame:
+        """The rows to add for new, changed and returning members, without surrogate keys."""
+        copied = [name for name in self.members.columns if name.startswith("_source_")]
+        return self.members.where("_needs_version").selectExpr(
+            *(f"`{name}` AS `{name.removeprefix('_source_')}`" for name in copied),
+            "coalesce(_highest, 0) + 1 AS version",
+            f"DATE '{load_day}' AS effective_date",
+            f"DATE '{OPEN_END}' AS expiry_date",
+            "_highest IS NULL AS is_new_member",
+        )
+
+    def revised_versions(self, load_day: date) -> DataFrame:
+        """All stored rows: outdated ones expired, and overwritten columns updated."""
+        expiry = F.when(self._is_outdated(), F.lit(load_day)).otherwise(F.col("expiry_date"))
+        return self._updated({"expiry_date": expiry, **self._overwrites()})
+
+    def overwritten_versions(self) -> DataFrame:
+        """All stored rows, with only the overwritten columns updated."""
+        return self._updated(self._overwrites())
+
+    def stale_versions(self) -> DataFrame:
+        """The stored rows that an overwrite changes, with each new value as ``new_<column>``."""
+        overwritten = self.dimension.overwritten
+        stale = self._beside_source(self.versions, "inner").where(self._is_stale())
+        new_values = [f"`_source_{name}` AS `new_{name}`" for name in overwritten]
+        return stale.selectExpr(*self.versions.columns, *new_values)
+
+    def actions(self, load_day: date) -> DataFrame:
+        """What a merge would do: one row per version and ``action``.
+
+        Stored versions get ``expire_deleted``, ``expire_changed`` or ``overwrite``. Rows to come
+        get ``add_member`` or ``add_version``, and have no surrogate key yet.
+        """
+        key, surrogate_key = self.dimension.key, self.dimension.surrogate_key
+        expiry = F.when(_agrees_on([key]), "expire_changed").otherwise("expire_deleted")
+        actions = F.array(F.when(self._is_outdated(), expiry), F.when(self._is_stale(), "overwrite"))
+        on_stored = self._beside_source(self.versions, "inner").select(
+            key, "version", surrogate_key, F.explode(F.array_compact(actions)).alias("action")
+        )
+        added = self.next_versions(load_day).selectExpr(
+            key, "version", "if(is_new_member, 'add_member', 'add_version') AS action"
+        )
+        return on_stored.unionByName(added, allowMissingColumns=True)
+
+    def _beside_source(self, versions: DataFrame, how: str) -> DataFrame:
+        keys = [self.dimension.key]
+        return lookup_join(versions, self.members, keys, how, table_bytes=self.size_bytes)
+
+    def _updated(self, changes: dict[str, Column]) -> DataFrame:
+        updated = self._beside_source(self.versions, "left").withColumns(changes)
+        return updated.selectExpr(*self.versions.columns)
 
+    def _is_outdated(self) -> Column:
+        identity = [self.dimension.key, *self.dimension.versioned]
+        return is_open() & F.isnotnull("_highest") & ~_agrees_on(identity)
 
-def _beside_source(versions: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    # Neither side is partitioned by the key already, so adaptive execution can split a member
-    # with very many versions over several tasks.
-    same_member = F.expr(f"`{dimension.key}` = `_source_{dimension.key}`")
-    return versions.join(_as_source(members), same_member, "left")
+    def _is_stale(self) -> Column:
+        key = self.dimension.key
+        return _agrees_on([key]) & ~_agrees_on([key, *self.dimension.overwritten])
+
+    def _overwrites(self) -> dict[str, Column]:
+        return {
+            name: F.expr(f"if(`_source_{self.dimension.key}` IS NULL, `{name}`, `_source_{name}`)")
+            for name in self.dimension.overwritten
+        }
+
+    def _decide_by_open_rows(self) -> DataFrame:
+        """``members``, with the undecided ones checked against each of their open rows."""
+        key = self.dimension.key
+        open_rows = self._beside_source(self.versions.where(is_open()), "inner")
+        matched = open_rows.where(~self._is_outdated()).selectExpr(key, "true AS _is_matched")
+        needs_version = F.expr("coalesce(_needs_version, _is_matched IS NULL)")
+        decided = self.members.join(matched.distinct(), key, "left")
+        return materialize(decided.withColumn("_needs_version", needs_version).drop("_is_matched"))
 
 
-def _agrees_with_source(names: Sequence[str]) -> Column:
+def _agrees_on(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{name}` <=> `_source_{name}`" for name in names))
 
 
-def _is_outdated(dimension: Dimension) -> Column:
-    return is_open() & ~_agrees_with_source([dimension.key, *dimension.versioned])
+def _differing_members(versions: DataFrame, extract: DataFrame, dimension: Dimension) -> DataFrame:
+    """Reduce each member to its least and greatest values, and keep those that differ.
 
+    A member's rows are all alike exactly if their least and greatest are. That leaves one case
+    open, in which ``_needs_version`` is null: damage has left the member several different open
+    rows, and the extract's values lie between the least and the greatest of them.
+    """
+
+    def values(names: Sequence[str], of: str = "") -> str:
+        return f"struct({', '.join(f'{of}`{name}`' for name in names)})"
 
-def _overwrites(dimension: Dimension) -> dict[str, Column]:
-    return {
-        name: F.expr(f"if(`_source_{dimension.key}` IS NULL, `{name}`, `_source_{name}`)")
-        for name in dimension.overwritten
-    }
+    key = dimension.key
+    stored = versions.select(
+        key,
+        "version",
+        F.when(is_open(), F.expr(values(dimension.versioned))).alias("open"),
+        F.expr(values(dimension.overwritten)).alias("overwritten"),
+    )
+    arrived = extract.selectExpr(f"`{key}`", f"{values(extract.columns)} AS source")
+    extremes = [
+        F.expr(f"{extreme}({name}) AS {extreme}_{name}")
+        for name in ("open", "overwritten", "source")
+        for extreme in ("min", "max")
+    ]
+    members = (
+        stored.unionByName(arrived, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.max("version").alias("_highest"), *extremes)
+    )
+    wanted = values(dimension.versioned, of="max_source.")
+    newest = values(dimension.overwritten, of="max_source.")
+    is_up_to_date = f"""
+        if(max_source IS NULL, max_open IS NULL,
+            `{key}` IS NOT NULL AND min_source = max_source
+            AND min_open <=> {wanted} AND max_open <=> {wanted}
+            AND min_overwritten <=> {newest} AND max_overwritten <=> {newest})
+    """
+    needs_version = f"""
+        CASE
+            WHEN max_source IS NULL OR min_open = {wanted} OR max_open = {wanted} THEN false
+            WHEN min_open < {wanted} AND {wanted} < max_open THEN NULL
+            ELSE true
+        END
+    """
+    return members.where(f"NOT {is_up_to_date}").selectExpr(
+        f"`{key}`",
+        *(f"max_source.`{name}` AS `_source_{name}`" for name in extract.columns),
+        "_highest",
+        f"{needs_version} AS _needs_version",
+        f"`{key}` IS NULL OR min_source <> max_source AS _is_invalid",
+    )

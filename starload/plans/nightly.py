@@ -9,7 +9,7 @@ from starload.ingest.imports import OrderImport, customer_staging, import_snapsh
 from starload.ingest.text_loads import TextStaging
 from starload.plans.daily import DIMENSIONS, DailyLoad, StagedData
 from starload.plans.warehouse import open_warehouse
-from starload.runtime import run_together
+from starload.runtime import materialize, run_together
 from starload.sources.folders import Folder
 from starload.sources.inputs import read_input
 from starload.sources.relational import FrameSource, SourceTable
@@ -32,7 +32,9 @@ class SourceDatabase:
             lambda: import_snapshot(self.product, products),
             lambda: orders.run(self.sales_order),
         )
-        return StagedData(customers.read(), products.read(), orders.entered_since(entered_since))
+        # The load scans its orders several times, and text is slow to parse.
+        recent_orders = materialize(orders.entered_since(entered_since))
+        return StagedData(customers.read(), products.read(), recent_orders)
 
 
 @dataclass(frozen=True)

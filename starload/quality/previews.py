@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.operators.scd import merge_actions
+from starload.operators.scd import Differences
 from starload.schemas import CUSTOMERS, PRODUCTS
 from starload.sources.inputs import extract_of, read_input
 
@@ -14,7 +14,8 @@ def customer_merge_preview(
 ) -> DataFrame:
     """List the customer versions that a day's merge would expire, rename or add."""
     extract = extract_of(read_input(spark, data_dir, "customer_snapshot"), load_day)
-    return merge_actions(read_input(spark, data_dir, "dim_customer"), extract, CUSTOMERS, load_day)
+    versions = read_input(spark, data_dir, "dim_customer")
+    return Differences.between(versions, extract, CUSTOMERS).actions(load_day)
 
 
 def product_merge_preview(
@@ -22,4 +23,5 @@ def product_merge_preview(
 ) -> DataFrame:
     """List the product versions that a day's merge would expire or add."""
     extract = extract_of(read_input(spark, data_dir, "product_snapshot"), load_day)
-    return merge_actions(read_input(spark, data_dir, "dim_product"), extract, PRODUCTS, load_day)
+    versions = read_input(spark, data_dir, "dim_product")
+    return Differences.between(versions, extract, PRODUCTS).actions(load_day)

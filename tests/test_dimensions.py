@@ -57,6 +57,17 @@ def test_merges_keep_the_invariants_and_equal_a_rebuild(spark, members_by_day):
     assert bag(history_from_extracts(snapshots, CUSTOMERS, DAYS)) == bag(stored)
 
 
+@pytest.mark.parametrize("name", ["a", "b", "c", "e", None])
+def test_of_several_open_rows_exactly_those_that_match_stay_open(any_spark, name):
+    stored = [(key, 1, text, None, 1, DAYS[0], OPEN_END) for key, text in enumerate("acce", start=1)]
+    extract = frame(any_spark, schemas.PRODUCT, [(1, name, None)])
+    versions = frame(any_spark, schemas.DIM_PRODUCT, stored)
+    expected = [row if row[2] == name else (*row[:-1], DAYS[1]) for row in stored]
+    if name in ("b", None):
+        expected.append((5, 1, name, None, 2, DAYS[1], OPEN_END))
+    assert bag(merge_extract(versions, extract, PRODUCTS, DAYS[1])) == bag(expected)
+
+
 @pytest.mark.parametrize("bad_row", [(None, "Lamp", "Lighting"), (1, "Lamp", None)])
 def test_an_extract_with_null_or_conflicting_keys_changes_nothing(spark, folder, bad_row):
     table = Warehouse(folder).dim_product
