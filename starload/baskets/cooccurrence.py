@@ -6,13 +6,14 @@ mask of the giants holding it, and two masks tell how many giants a pair shares.
 """
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import limits
 from starload.operators.lookup import lookup_join, measure_bytes
-from starload.operators.pairs import item_pairs
+from starload.operators.pairs import pairs_within
 from starload.runtime import materialize
 from starload.sources.inputs import read_input
 
@@ -38,7 +39,7 @@ class Baskets:
     pair_total: int
 
     @classmethod
-    def of(cls, lines: DataFrame) -> "Baskets":
+    def of(cls, lines: DataFrame) -> Self:
         """The baskets of order lines. Repeated lines count once, and null products not at all."""
         items = materialize(lines.select("order_number", "product_code").dropna().distinct())
         sizes = items.groupBy("order_number").agg(F.count("*").alias("n"))
@@ -46,7 +47,7 @@ class Baskets:
         return cls(items, *(value or 0 for value in totals))
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Baskets":
+    def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """The baskets of all staged orders."""
         return cls.of(read_input(spark, data_dir, "sales_order"))
 
@@ -62,8 +63,8 @@ class Baskets:
             return None
         bits = ", ".join(f"{order}L, {1 << place}" for place, order in enumerate(orders))
         held = self.items.where(F.col("order_number").isin(*orders))
-        masks = held.groupBy("product_code").agg(F.expr(f"bit_or(map({bits})[order_number]) AS mask"))
-        return Giants(orders, materialize(masks))
+        mask = F.expr(f"bit_or(map({bits})[order_number]) AS mask")
+        return Giants(orders, materialize(held.groupBy("product_code").agg(mask)))
 
     def pairs_beside(self, giants: Giants | None) -> DataFrame:
         """The pairs that share a basket other than the giants, with ``product_code1`` the smaller.
@@ -74,7 +75,7 @@ class Baskets:
         if giants:
             items = items.where(~F.col("order_number").isin(*giants.orders))
         pairs = (
-            item_pairs(items, ["order_number"], "product_code", None if giants else self.largest)
+            pairs_within(items, ["order_number"], "product_code", None if giants else self.largest)
             .groupBy("product_code1", "product_code2")
             .agg(F.count("*").alias("pair_orders"))
         )
@@ -97,7 +98,8 @@ class Baskets:
         """
         products = self.items.groupBy("product_code").agg(F.count("*").alias("orders"))
         frequent = materialize(products.where(F.col("orders") >= min_orders))
-        pruned = replace(self, items=lookup_join(self.items, frequent, ["product_code"], "left_semi"))
+        items = lookup_join(self.items, frequent, ["product_code"], "left_semi")
+        pruned = replace(self, items=items)
         pairs = pruned.pairs_beside(pruned.giants(at_most=min_orders - 1)).drop("giant_orders")
         kept = materialize(pairs.where(F.col("pair_orders") >= min_orders))
         return with_both_products(kept, frequent)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starload.baskets.cooccurrence import Baskets, Giants, both_directions
 from starload.operators.components import connected_components
 from starload.operators.lookup import fixed_width_bytes, lookup_join, repeated_lookup
-from starload.runtime import materialize
+from starload.runtime import materialize, materialize_as_table
 from starload.schemas import BIGINT, INT, columns
 from starload.sources.literals import literal_rows
 
@@ -50,16 +50,17 @@ def product_copurchase_rank(
     )
     scores = products.select("product_code", F.lit(even_share).alias("score"))
     new_score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
-    with repeated_lookup(shares, ["product_code"], size_bytes) as with_shares:
+    members = materialize(_members_of(giants, products)) if giants else None
+    with repeated_lookup(shares, ["product_code"], size_bytes, "partner") as with_shares:
         for remaining in reversed(range(iterations)):
             handed = with_shares(scores).selectExpr(
                 "partner AS product_code", "score * share AS received"
             )
             if giants:
-                handed = handed.unionByName(_handed_in_giants(giants, products, scores))
+                handed = handed.unionByName(_handed_in_giants(members, scores))
             scores = handed.groupBy("product_code").agg(new_score)
             if giants or remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize(scores)
+                scores = materialize_as_table(scores)
     return products.join(scores, "product_code").drop("weight")
 
 
@@ -89,14 +90,19 @@ def _connections(links: DataFrame, giants: Giants | None) -> DataFrame:
     )
 
 
-def _handed_in_giants(giants: Giants, products: DataFrame, scores: DataFrame) -> DataFrame:
-    """What products receive through each giant: all that its members offer, less their own offer."""
-    offers = (
+def _members_of(giants: Giants, products: DataFrame) -> DataFrame:
+    """One row per ``giant`` and product in it, with the product's ``weight``."""
+    return (
         giants.masks.join(products, "product_code")
-        .join(scores, "product_code")
         .withColumn("giant", F.explode(F.lit(list(range(len(giants.orders))))))
         .where("getbit(mask, giant) = 1")
-        .selectExpr("giant", "product_code", "score / weight AS offer")
+        .select("giant", "product_code", "weight")
     )
-    pots = F.broadcast(offers.groupBy("giant").agg(F.sum("offer").alias("pot")))
-    return offers.join(pots, "giant").selectExpr("product_code", "pot - offer AS received")
+
+
+def _handed_in_giants(members: DataFrame, scores: DataFrame) -> DataFrame:
+    """What a product receives in each giant: all that its members offer, less its own offer."""
+    offers = members.join(scores, "product_code").withColumn("offer", F.expr("score / weight"))
+    one_pot_per_giant = F.broadcast(offers.groupBy("giant").agg(F.sum("offer").alias("pot")))
+    shared_out = offers.join(one_pot_per_giant, "giant")
+    return shared_out.selectExpr("product_code", "pot - offer AS received")

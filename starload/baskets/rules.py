@@ -8,7 +8,7 @@ from starload.functions.dates import month_of
 from starload.functions.money import total
 from starload.operators.lookup import lookup_join
 from starload.operators.ordering import top_per_group
-from starload.operators.pairs import item_pairs
+from starload.operators.pairs import pairs_within
 from starload.plans.star import read_categorised_sales
 from starload.runtime import materialize
 from starload.schemas import BIGINT, INT, columns
@@ -82,7 +82,8 @@ def frequent_sets(baskets: Baskets, min_orders: int, max_size: int) -> DataFrame
         .selectExpr("order_number", "array(product_code) AS stem", "last")
     )
     for _ in range(2, max_size):
-        extended = item_pairs(materialize(occurrences), ["order_number", "stem"], "last").selectExpr(
+        siblings = pairs_within(materialize(occurrences), ["order_number", "stem"], "last")
+        extended = siblings.selectExpr(
             "order_number", "array_append(stem, last1) AS stem", "last2 AS last"
         )
         counts = extended.groupBy("stem", "last").agg(F.count("*").alias("order_count"))
@@ -158,7 +159,7 @@ def category_pair_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         "(CAST(lines AS DECIMAL(18)) * lines - same_product_pairs) div 2 AS pairs",
         "lines * amount - same_product_amount AS amount",
     )
-    across_categories = item_pairs(
+    across_categories = pairs_within(
         categories.select(*basket, "category", "lines", "amount"), basket, "category"
     ).selectExpr(
         *basket,

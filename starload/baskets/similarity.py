@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.lookup import lookup_join
 from starload.operators.ordering import OrderedGroups
-from starload.operators.pairs import item_pairs
+from starload.operators.pairs import pairs_within
 from starload.runtime import materialize, run_together
 from starload.sources.inputs import read_input
 
@@ -36,7 +36,7 @@ def similar_products(purchases: DataFrame, min_buyers: int, min_similarity: floa
     needed = f"({part} * (buyers1 + buyers2) + {part + whole - 1}) div {part + whole}"
     pair = ["product_code1", "product_code2", "buyers1", "buyers2"]
     candidates = (
-        item_pairs(prefixes, ["customer_number"], "product_code")
+        pairs_within(prefixes, ["customer_number"], "product_code")
         .where(f"least(buyers1, buyers2) >= {needed}")
         .where(f"least(remaining1, remaining2) + {_WITNESSES - 1} >= {needed}")
         .groupBy(*pair)

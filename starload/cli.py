@@ -119,8 +119,8 @@ def _load_warehouse(options: argparse.Namespace) -> None:
 
 def _stage(options: argparse.Namespace, root: Folder, load_day: date) -> StagedData:
     if options.files:
-        lines = {name: read_text_lines(root.spark, f"{options.files}/{name}") for name in _SOURCE_KEYS}
-        return ImportFiles(**lines).stage(root)
+        lines = [read_text_lines(root.spark, f"{options.files}/{name}") for name in _SOURCE_KEYS]
+        return ImportFiles(*lines).stage(root)
     return _source_database(root.spark, Path(options.jdbc)).stage(root, load_day)
 
 
@@ -128,5 +128,5 @@ def _source_database(spark: SparkSession, settings_file: Path) -> SourceDatabase
     # The options come from a file so that no password shows in the list of processes.
     settings = json.loads(settings_file.read_text(encoding="utf-8"))
     url = settings.pop("url")
-    tables = {name: JdbcSource(spark, url, name, settings, key) for name, key in _SOURCE_KEYS.items()}
-    return SourceDatabase(**tables)
+    tables = [JdbcSource(spark, url, name, settings, key) for name, key in _SOURCE_KEYS.items()]
+    return SourceDatabase(*tables)

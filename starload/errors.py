@@ -13,5 +13,9 @@ class LoadOrderError(StarloadError):
     """A load day or a step was started out of order."""
 
 
+class ForeignTableError(StarloadError):
+    """A table would replace a folder or catalog table that this library did not create."""
+
+
 class IncompleteTableError(StarloadError):
     """A table was never written, or its last write did not finish."""

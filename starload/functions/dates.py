@@ -69,7 +69,7 @@ def date_key(day: str) -> Column:
 
 def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = OPEN_END) -> DataFrame:
     """The date dimension from ``first`` through ``last``; empty if ``first`` is later."""
-    offsets = spark.range(max((last - first).days + 1, 0))
+    offsets = spark.range(max((last - first).days + 1, 0), numPartitions=1)
     days = offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
     return days.select(
         date_key("date").alias("date_sk"),

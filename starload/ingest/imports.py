@@ -12,9 +12,10 @@ from starload.sources.formats import CONTROL_A_TEXT, TAB_TEXT
 from starload.sources.inputs import extract_days, extract_of, read_input
 from starload.sources.literals import literal_rows
 from starload.sources.relational import FrameSource, SourceTable
-from starload.sources.tables import AppendTable, Table, VersionedTable
+from starload.sources.tables import AppendTable, Table
 
 FIRST_MARK = datetime(1900, 1, 1)
+_MARK_FORMAT = "%Y-%m-%dT%H-%M-%S.%f"
 
 
 def customer_staging(root: Folder) -> Table:
@@ -37,20 +38,19 @@ class OrderImport:
 
     Only lines entered strictly after the mark are fetched. A line that reaches the source later
     with an entry time at or below the mark is therefore missed; ``order_number_gaps`` shows that.
+    Each run's mark is the name of an empty file, which makes saving it atomic.
     """
 
     def __init__(self, root: Folder, ranges: int = 8) -> None:
-        folder = root / "staging"
-        staged_schema = schemas.columns(schemas.SALES_ORDER, import_run=schemas.INT)
-        self.staging = AppendTable(folder, "sales_order", staged_schema, TAB_TEXT)
-        mark_schema = schemas.columns(run=schemas.TEXT, mark=schemas.MOMENT)
-        self.marks = VersionedTable(folder, "sales_order_marks", mark_schema, TAB_TEXT)
+        schema = schemas.columns(schemas.SALES_ORDER, import_run=schemas.INT)
+        self.staging = AppendTable(root / "staging", "sales_order", schema, TAB_TEXT)
+        self._marks = root / "staging" / "sales_order_marks"
         self._ranges = ranges
 
     def run(self, source: SourceTable) -> None:
         """Import what the source has gained since the last run."""
         runs = self.staging.labels()
-        if runs and runs[-1] not in self.marks.labels():
+        if runs and runs[-1] not in self._marks_by_run():
             # The last run stopped between its append and saving its mark.
             self._save_mark(runs[-1])
         is_new = F.col("entry_date") > moment(self.mark())
@@ -69,12 +69,13 @@ class OrderImport:
         return self.staging.read(runs).where(F.col("entry_date") >= moment(day)).drop("import_run")
 
     def _marks_by_run(self) -> dict[str, datetime]:
-        return dict(self.marks.read().dropna().collect())
+        saved = self._marks.find("run-*/[0-9]*")
+        return {run: datetime.strptime(mark, _MARK_FORMAT) for run, mark in saved}
 
     def _save_mark(self, run: str) -> None:
         # The mark comes from the staged rows, since the source may have grown in the meantime.
-        reached = self.staging.read([run]).agg(F.lit(run), F.max("entry_date"))
-        self.marks.publish(self.marks.read().union(reached).coalesce(1), run)
+        reached = self.staging.read([run]).agg(F.max("entry_date")).first()[0] or FIRST_MARK
+        (self._marks / run).touch(reached.strftime(_MARK_FORMAT))
 
 
 def customer_snapshot_import(

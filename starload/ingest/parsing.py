@@ -45,7 +45,7 @@ def split_lines(lines: DataFrame, separator: str, record: StructType) -> DataFra
 
 
 def parse_orders(lines: DataFrame) -> DataFrame:
-    """Order lines, with the status ``field_count``, ``bad_value``, ``missing_value`` or ``ok``."""
+    """Order lines, judged ``field_count``, ``bad_value``, ``missing_value`` or ``ok``."""
     record = schemas.SALES_ORDER
     malformed = [~has_form(name, form) for name, form in ORDER_FORMS.items()]
     impossible = [
@@ -61,7 +61,7 @@ def parse_orders(lines: DataFrame) -> DataFrame:
 
 
 def parse_customers(lines: DataFrame) -> DataFrame:
-    """Customer lines, with the status ``field_count``, ``bad_key``, ``bad_zip`` or ``ok``."""
+    """Customer lines, judged ``field_count``, ``bad_key``, ``bad_zip`` or ``ok``."""
     record = schemas.CUSTOMER
     problems = {
         "field_count": ~F.col("has_all_fields"),
@@ -72,7 +72,7 @@ def parse_customers(lines: DataFrame) -> DataFrame:
 
 
 def parse_products(lines: DataFrame) -> DataFrame:
-    """Product lines, with the status ``wrong_separator``, ``field_count``, ``bad_key`` or ``ok``."""
+    """Product lines, judged ``wrong_separator``, ``field_count``, ``bad_key`` or ``ok``."""
     record = schemas.PRODUCT
     fits_with_tabs = F.array_size(split_fields("line_text", TAB)) == len(record)
     problems = {
@@ -84,7 +84,7 @@ def parse_products(lines: DataFrame) -> DataFrame:
 
 
 def reject_repeated_keys(parsed: DataFrame, record: StructType) -> DataFrame:
-    """Keep the first ``ok`` line of each key, the record's first column; mark others ``duplicate``."""
+    """Mark as ``duplicate`` all but the first ``ok`` line of a key, the record's first column."""
     accepted = parsed.where(F.col("status") == OK)
     first_lines = accepted.groupBy(record.names[0]).agg(F.min("line_id").alias("line_id"))
     # Joining back on the unique line id, not on the key, keeps a much repeated key harmless.

@@ -12,6 +12,7 @@ from starload.functions.dates import moment, parse_day
 from starload.functions.draws import uniform_draw
 from starload.functions.text import TAB, has_form
 from starload.ingest.parsing import OK, ZIP_FORM, first_problem, split_lines
+from starload.operators.copies import READ_POSITION, with_read_position
 from starload.operators.ordering import greatest_key, number_rows
 from starload.runtime import run_together
 from starload.sources.folders import Folder, work_folder
@@ -62,13 +63,11 @@ class OrderGenerator:
 
 
 def top_up_orders(orders: DataFrame, added: DataFrame) -> DataFrame:
-    """Both sets of rows, the added ones last, with every row renumbered from 1."""
+    """Stored ``orders`` and then the added ones, with every row renumbered from 1."""
     names = schemas.SALES_ORDER.names
-    both = orders.withColumn("is_added", F.lit(False)).unionByName(
-        added.withColumn("is_added", F.lit(True))
-    )
-    numbered = number_rows(both, ["is_added", *names], "new_number")
-    return numbered.withColumn("order_number", F.col("new_number")).select(names)
+    both = orders.selectExpr(*names, "false AS is_added").union(added.selectExpr(*names, "true"))
+    numbered = number_rows(with_read_position(both), ["is_added", *names, READ_POSITION], "number")
+    return numbered.withColumn("order_number", F.col("number")).select(names)
 
 
 class CustomerInserts:
@@ -109,7 +108,8 @@ class CustomerInserts:
             lambda: greatest_key(taken, "customer_number"),
         )
         accepted = checked.where(F.col("status") == OK)
-        self.customers.append(number_rows(accepted, ["line_id"], "customer_number", greatest), label)
+        numbered = number_rows(accepted, ["line_id"], "customer_number", after=greatest)
+        self.customers.append(numbered, label)
 
 
 def _listed(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

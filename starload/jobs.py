@@ -29,6 +29,7 @@ from starload.maintenance.dimensions import (
     dimension_version_compaction,
     unused_version_purge,
 )
+from starload.maintenance.facts import fact_rekey_after_compaction
 from starload.maintenance.orders import (
     bucketed_order_tables,
     fact_rekey_after_late_extract,
@@ -72,7 +73,9 @@ from starload.quality.extracts import (
     product_snapshot_diff,
     snapshot_column_profile,
 )
+from starload.quality.facts import fact_integrity_audit
 from starload.quality.orders import (
+    calendar_coverage,
     daily_load_reconciliation,
     dropped_lines_report,
     order_dimension_reconciliation,
@@ -145,6 +148,7 @@ JOBS = {
         dimension_interval_repair,
         dimension_version_compaction,
         dimension_rollback,
+        fact_rekey_after_compaction,
         order_row_sequence,
         order_staging_dedup,
         bucketed_order_tables,
@@ -158,7 +162,9 @@ JOBS = {
         snapshot_column_profile,
         customer_snapshot_diff,
         product_snapshot_diff,
+        fact_integrity_audit,
         order_number_gaps,
+        calendar_coverage,
         dropped_lines_report,
         daily_load_reconciliation,
         order_dimension_reconciliation,

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starload import schemas
 from starload.functions.dates import day_of
 from starload.operators import history
+from starload.operators.lookup import lookup_join
 from starload.operators.scd import Differences
 from starload.plans.dimensions import load_label
 from starload.plans.warehouse import open_warehouse
 from starload.runtime import materialize
 from starload.schemas import CUSTOMERS, PRODUCTS
+from starload.sources.folders import Folder
 from starload.sources.inputs import latest_extract, read_input
 from starload.sources.tables import AppendTable, VersionedTable
 
@@ -29,7 +31,25 @@ def _next_change(table: VersionedTable, kind: str) -> str:
 
     A side table written under it beforehand is thus superseded, not doubled, after a stop.
     """
-    return f"{kind}-{len(table.labels())}"
+    return f"{kind}-{table.version()}"
+
+
+def product_key_maps(root: Folder) -> AppendTable:
+    """For each compaction, the surviving key of every product version."""
+    return AppendTable(root, "dim_product_key_map", PRODUCT_KEY_MAP)
+
+
+def compact_products(table: VersionedTable) -> DataFrame:
+    """Store the product dimension with one row per run of equal versions; return the key map."""
+    label = _next_change(table, "compaction")
+    runs = materialize(history.number_runs(table.read(), PRODUCTS))
+    compacted = materialize(history.merge_runs(runs, PRODUCTS))
+    run = ["product_code", "version"]
+    kept = compacted.selectExpr(*run, "product_sk AS kept_sk", "effective_date", "expiry_date")
+    key_maps = product_key_maps(table.root)
+    key_maps.append(lookup_join(runs.select("product_sk", *run), kept, run), label)
+    table.publish(compacted, label)
+    return key_maps.read([label])
 
 
 def customer_name_overwrite(
@@ -54,7 +74,8 @@ def unused_version_purge(
 ) -> DataFrame:
     """Delete the closed customer versions that no order line refers to; return what remains."""
     table = open_warehouse(spark, data_dir, root, "dim_customer").dim_customer
-    uses = read_input(spark, data_dir, "sales_order").select("customer_number", day_of("order_date"))
+    lines = read_input(spark, data_dir, "sales_order")
+    uses = lines.select("customer_number", day_of("order_date"))
     table.publish(history.purge_unused(table.read(), CUSTOMERS, uses), "purge")
     return table.read()
 
@@ -83,15 +104,7 @@ def dimension_version_compaction(
     The map is stored in ``dim_product_key_map`` for rekeying the facts.
     """
     table = open_warehouse(spark, data_dir, root, "dim_product").dim_product
-    label = _next_change(table, "compaction")
-    runs = materialize(history.number_runs(table.read(), PRODUCTS))
-    compacted = materialize(history.merge_runs(runs, PRODUCTS))
-    run = ["product_code", "version"]
-    kept = compacted.withColumnRenamed("product_sk", "kept_sk")
-    key_maps = AppendTable(table.root, "dim_product_key_map", PRODUCT_KEY_MAP)
-    key_maps.append(runs.select("product_sk", *run).join(kept, run), label)
-    table.publish(compacted, label)
-    return key_maps.read([label])
+    return compact_products(table)
 
 
 def dimension_rollback(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.functions.dates import calendar
-from starload.operators.copies import repeat_rows
+from starload.operators.copies import numbered_copies
 from starload.operators.dimension import Dimension
 from starload.operators.history import repair_intervals
 from starload.operators.ordering import number_rows
@@ -69,7 +69,7 @@ def facts_without_reruns(legacy_facts: DataFrame, lines: DataFrame) -> DataFrame
         "order_sk", "customer_sk", "product_sk", "try_cast(order_date AS DATE)", "order_amount"
     ).toDF(*_FACT_IDENTITY)
     staged = star.with_order_day(lines.where(star.is_timely())).select(_FACT_IDENTITY)
-    both = loaded.withColumn("is_fact", F.lit(True)).union(staged.withColumn("is_fact", F.lit(False)))
+    both = loaded.selectExpr("*", "true AS is_fact").union(staged.selectExpr("*", "false"))
     copies = F.expr("least(count_if(is_fact), greatest(count_if(NOT is_fact), 1)) AS copies")
     return both.groupBy(_FACT_IDENTITY).agg(copies).where("copies > 0")
 
@@ -96,7 +96,8 @@ def migrate(legacy: LegacyWarehouse, warehouse: Warehouse) -> None:
         lambda: convert(warehouse.dim_customer, legacy.dim_customer, CUSTOMERS),
         lambda: convert(warehouse.dim_product, legacy.dim_product, PRODUCTS),
     )
-    lines = repeat_rows(facts, "copies")
+    repeats = numbered_copies(facts.withColumn("copies", F.col("copies") - 1), "copies", "copy")
+    lines = facts.select(_FACT_IDENTITY).union(repeats.select(_FACT_IDENTITY))
     rekeyed = materialize(with_versions(lines, "order_day", dimensions, "left"))
     is_resolved = F.isnotnull("customer_sk") & F.isnotnull("product_sk")
     sales = star.sales_facts(rekeyed.where(is_resolved))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starload import schemas
 from starload.functions.dates import moment
 from starload.functions.money import total
+from starload.operators.copies import READ_POSITION, with_read_position
 from starload.operators.lookup import HotKeys
 from starload.operators.ordering import number_rows
 from starload.operators.point_in_time import Timeline, with_versions
@@ -33,7 +34,8 @@ ARRIVAL_ORDER = (
 def order_row_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all staged order lines in arrival order, from 1, without gaps and repeatably."""
     lines = read_input(spark, data_dir, "sales_order")
-    numbered = number_rows(lines, [F.asc_nulls_last(name) for name in ARRIVAL_ORDER], "row_seq")
+    order = [*map(F.asc_nulls_last, ARRIVAL_ORDER), READ_POSITION]
+    numbered = number_rows(with_read_position(lines), order, "row_seq")
     return numbered.select("row_seq", *lines.columns)
 
 
@@ -96,7 +98,8 @@ def fact_rekey_after_late_extract(
         lambda: Timeline.of(stored, CUSTOMERS).renamed("old_customer_sk"),
         lambda: Timeline.of(materialize(merged), CUSTOMERS).renamed("new_customer_sk"),
     )
+    lines = read_input(spark, data_dir, "sales_order")
     # A merge changes nothing before its load day, so earlier lines need not be read.
-    lines = read_input(spark, data_dir, "sales_order").where(F.col("order_date") >= moment(load_day))
-    keyed = with_versions(with_order_day(lines), "order_day", dimensions, "left")
+    recent = with_order_day(lines.where(F.col("order_date") >= moment(load_day)))
+    keyed = with_versions(recent, "order_day", dimensions, "left")
     return keyed.where("NOT old_customer_sk <=> new_customer_sk").drop("entry_date", "order_day")

@@ -64,7 +64,8 @@ def category_demand_forecast(
     training = demand.where(F.col("order_day") <= last_day)
     daily = training.groupBy("order_day").agg(F.sum("actual_lines"), recent_lines).collect()
     totals = {day: line_count for day, line_count, _ in daily}
-    projected = project_totals([totals.get(day, 0) for day in days_from(first_day, last_day)], horizon)
+    history = [totals.get(day, 0) for day in days_from(first_day, last_day)]
+    projected = project_totals(history, horizon)
     share = recent_lines.cast("double") / float(sum(recent for _, _, recent in daily) or 1)
 
     forecasts = (
@@ -105,7 +106,8 @@ def suggest_categories(products: DataFrame, training: DataFrame) -> DataFrame:
     sizes = training.groupBy("product_category").count()
     most_common = sizes.selectExpr("min(struct(-count, product_category)).product_category").first()
     suggestion = F.coalesce("suggested_category", F.lit(most_common[0]))
-    return products.join(elected, "product_code", "left").withColumn("suggested_category", suggestion)
+    suggested = products.join(elected, "product_code", "left")
+    return suggested.withColumn("suggested_category", suggestion)
 
 
 def _words(products: DataFrame) -> DataFrame:
@@ -127,6 +129,7 @@ def product_category_suggestions(spark: SparkSession, data_dir: str) -> DataFram
         END
     """
     latest = latest_versions(read_input(spark, data_dir, "dim_product"), PRODUCTS)
-    named = materialize(latest.where("product_name <> ''").withColumn("data_split", F.expr(data_split)))
+    named = latest.where("product_name <> ''")
+    named = materialize(named.withColumn("data_split", F.expr(data_split)))
     suggested = suggest_categories(named, named.where("data_split = 'train'"))
     return suggested.select("product_code", "product_category", "data_split", "suggested_category")

@@ -8,60 +8,54 @@ from pyspark.sql import functions as F
 from starload.baskets.cooccurrence import Baskets
 from starload.baskets.rules import pair_rules
 from starload.functions.dates import moment
-from starload.operators.lookup import fixed_width_bytes, lookup_join
+from starload.operators.lookup import lookup_join
 from starload.operators.ordering import number_rows, top_per_group
 from starload.runtime import materialize, run_together
 from starload.sources.inputs import read_input
 
 # A rule enters the model if it rests on this many baskets and holds for this share of them.
 _MIN_RULE_ORDERS = 3
-_MIN_CONFIDENCE = 0.02
+_MIN_CONFIDENCE = 0.05
 # The weight of the rules in a score, against a weight of 1 for popularity.
 _RULE_WEIGHT = 0.25
+# Confidence is counted in whole votes, whose sum does not depend on the order of adding them.
+_VOTES_PER_RULE = 1_000_000
 
 
 def recommend(lines: DataFrame, offers: int) -> DataFrame:
     """Rank, for each customer in ``lines``, the best products that they have not bought.
 
     A product's score is its share of all purchases, plus the mean confidence of the
-    bought-together rules that lead to it from the customer's products. The best score belongs
-    either to a product that a rule leads to or to one of the most popular unbought ones, so only
-    those are scored and customers are never crossed with the catalogue.
+    bought-together rules that lead to it from the customer's products. A top score belongs either
+    to a product that a rule leads to or to one of the most popular unbought ones. Scoring only
+    those gives the same offers as scoring the whole catalogue for everyone.
     """
-    owned, rules = run_together(
-        lines.sparkSession,
-        lambda: materialize(lines.select("customer_number", "product_code").distinct()),
-        lambda: _rules(lines),
-    )
+    spark = lines.sparkSession
+    owned = materialize(lines.select("customer_number", "product_code").distinct())
     buyers = owned.groupBy("product_code").agg(F.count("*").alias("buyers"))
-    products, customers, purchase_count = run_together(
-        lines.sparkSession,
+    products, customers, rules, purchase_count = run_together(
+        spark,
         lambda: number_rows(buyers, [F.desc("buyers"), "product_code"], "place"),
         lambda: materialize(owned.groupBy("customer_number").agg(F.count("*").alias("owns"))),
+        lambda: _rules(lines),
         owned.count,
     )
-    product_bytes = fixed_width_bytes(products.count(), 3)
-    customer_bytes = fixed_width_bytes(customers.count(), 2)
-
-    def described(pairs: DataFrame) -> DataFrame:
-        with_product = lookup_join(pairs, products, ["product_code"], table_bytes=product_bytes)
-        return lookup_join(
-            with_product, customers, ["customer_number"], table_bytes=customer_bytes, keys_like=pairs
-        )
-
-    places = _places_to_try(described(owned), customers, offers)
-    popular = lookup_join(places, products, ["place"], table_bytes=product_bytes)
-    related = lookup_join(owned, rules, ["product_code"])
-    candidates = materialize(
-        related.selectExpr("customer_number", "consequent AS product_code", "confidence", "false AS is_owned")
-        .union(popular.selectExpr("customer_number", "product_code", "0", "false"))
-        .union(owned.selectExpr("customer_number", "product_code", "0", "true"))
-        .groupBy("customer_number", "product_code")
-        .agg(F.sum("confidence").alias("confidence"), F.bool_or("is_owned").alias("is_owned"))
+    related = lookup_join(owned.toDF("customer_number", "antecedent"), rules, ["antecedent"])
+    places = _places_to_try(_described(owned, products, customers), customers, offers)
+    popular = lookup_join(places, products, ["place"])
+
+    offer = ["customer_number", "product_code"]
+    unbought = (
+        related.selectExpr(*offer, "votes", "false AS is_owned")
+        .union(popular.selectExpr(*offer, "0", "false"))
+        .union(owned.selectExpr(*offer, "0", "true"))
+        .groupBy(*offer)
+        .agg(F.sum("votes").alias("votes"), F.bool_or("is_owned").alias("is_owned"))
         .where("NOT is_owned")
     )
-    score = F.expr(f"buyers / {purchase_count} + {_RULE_WEIGHT}D * double(confidence) / owns")
-    scored = described(candidates).withColumn("score", score)
+    mean_confidence = F.col("votes") / _VOTES_PER_RULE / F.col("owns")
+    score = F.col("buyers") / purchase_count + _RULE_WEIGHT * mean_confidence
+    scored = _described(materialize(unbought), products, customers).withColumn("score", score)
     order = [F.desc("score"), "product_code"]
     ranked = top_per_group(scored, ["customer_number"], order, offers, "offer_rank")
     return ranked.select("customer_number", "offer_rank", "product_code", "score")
@@ -69,12 +63,18 @@ def recommend(lines: DataFrame, offers: int) -> DataFrame:
 
 def _rules(lines: DataFrame) -> DataFrame:
     rules = pair_rules(Baskets.of(lines), _MIN_RULE_ORDERS)
-    # Decimals add up to the same sum in any order, so equal input gives equal ranks.
     return rules.where(F.col("confidence") >= _MIN_CONFIDENCE).selectExpr(
-        "antecedent AS product_code", "consequent", "CAST(confidence AS DECIMAL(7, 6)) AS confidence"
+        "antecedent",
+        "consequent AS product_code",
+        f"bigint(confidence * {_VOTES_PER_RULE}) AS votes",
     )
 
 
+def _described(pairs: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    with_product = lookup_join(pairs, products, ["product_code"])
+    return lookup_join(with_product, customers, ["customer_number"], keys_like=pairs)
+
+
 def _places_to_try(owned: DataFrame, customers: DataFrame, offers: int) -> DataFrame:
     """Places in the popularity ranking that include each customer's top unbought products.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.lookup import fixed_width_bytes, lookup_join
-from starload.runtime import materialize
+from starload.runtime import materialize, materialize_as_table
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -13,34 +13,33 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Returns ``node``, ``component`` (the smallest node in it) and ``size``. A node without links
     is a component of one.
 
-    In each pass every node joins the neighbour with the smallest hash, and the links are
-    rewritten between those leaders. The graph shrinks by a constant factor per pass, so the
-    number of passes is logarithmic even for one long chain.
+    In each pass every node picks as its leader the node with the smallest hash within two links,
+    and the links are rewritten between the leaders. A star collapses at once and a chain shrinks
+    to about a third, so the number of passes is logarithmic.
     """
-    links = materialize(_distinct_links(links.toDF("a", "b")))
+    links = materialize_as_table(_distinct_links(links.toDF("a", "b")))
     passes = []
     while link_count := links.count():
         size_bytes = fixed_width_bytes(2 * link_count, 3)
-        leaders = materialize(_choose_leaders(links, seed=len(passes)))
+        leaders = materialize(_choose_leaders(links, size_bytes, seed=len(passes)))
         passes.append((leaders, size_bytes))
         for end in ("a", "b"):
             links = _follow(links, end, leaders, size_bytes)
-        links = materialize(_distinct_links(links))
+        links = materialize_as_table(_distinct_links(links))
 
-    members = nodes.toDF("node").withColumn("leader", F.col("node"))
+    nodes = nodes.toDF("node")
     if not passes:
-        return members.selectExpr("node", "node AS component", "1L AS size")
+        return nodes.selectExpr("node", "node AS component", "1L AS size")
     # Composing from the last pass backwards keeps all but the final joins small.
-    final_leaders, size_bytes = passes.pop()
+    linked, size_bytes = passes.pop()
     for leaders, leader_bytes in reversed(passes):
-        final_leaders = _follow(leaders, "leader", final_leaders, size_bytes)
+        linked = materialize(_follow(leaders, "leader", linked, size_bytes))
         size_bytes = leader_bytes
-    linked = materialize(final_leaders)
     summaries = linked.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     labelled = lookup_join(linked, summaries, ["leader"], table_bytes=size_bytes)
-    return members.join(labelled, "node", "left").selectExpr(
+    return nodes.join(labelled, "node", "left").selectExpr(
         "node", "coalesce(component, node) AS component", "coalesce(size, 1L) AS size"
     )
 
@@ -49,17 +48,17 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked node, the one with the smallest hash among itself and its neighbours."""
-    ends = links.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader",
-    )
-    return ends.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+def _choose_leaders(links: DataFrame, size_bytes: int, seed: int) -> DataFrame:
+    smallest = F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader")
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    smaller_end = f"if(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour)"
+    within_one = ends.withColumn("leader", F.expr(smaller_end)).groupBy("neighbour").agg(smallest)
+    within_two = lookup_join(ends, within_one, ["neighbour"], table_bytes=size_bytes)
+    return within_two.groupBy("node").agg(smallest)
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame, size_bytes: int) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders; a node without one stays."""
-    table = leaders.select("node", "leader").toDF(column, "_leader")
+    table = leaders.selectExpr(f"node AS {column}", "leader AS _leader")
     followed = lookup_join(rows, table, [column], "left", table_bytes=size_bytes)
     return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

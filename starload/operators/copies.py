@@ -1,25 +1,34 @@
-"""Turning counted rows back into repeated rows."""
+"""Rows that are exact copies of each other, of which there may be too many for one task."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload import limits
 
+READ_POSITION = "_read_position"
 _COPIES_PER_CHUNK = 10_000
 
 
-def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Each row as many times as its column ``count`` says, without that column.
+def with_read_position(rows: DataFrame) -> DataFrame:
+    """Add ``READ_POSITION``, which tells copies apart so that a shuffle can spread them.
 
-    A repeated row is cut into chunks that are dealt over all tasks before they are expanded.
+    The rows must come from files or a checkpoint without a shuffle in between. Only then does
+    a retried task meet them in the same order.
     """
-    values = [name for name in rows.columns if name != count]
-    chunk_starts = F.expr(f"explode(sequence(1L, `{count}`, {_COPIES_PER_CHUNK}))")
-    chunk = F.expr(f"explode(sequence(_start, least(_start + {_COPIES_PER_CHUNK - 1}, `{count}`)))")
-    repeated = (
-        rows.where(F.col(count) > 1)
-        .withColumn("_start", chunk_starts)
-        .repartition(limits.shuffle_partitions(rows.sparkSession), *values, "_start")
-        .withColumn("_copy", chunk)
+    return rows.withColumn(READ_POSITION, F.monotonically_increasing_id())
+
+
+def numbered_copies(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """Each row as many times as its column ``count`` says, numbered from 0 in ``name``.
+
+    The copies are cut into chunks, which are dealt over all tasks before they are expanded.
+    """
+    starts = f"sequence(0L, `{count}` - 1, {_COPIES_PER_CHUNK})"
+    chunk = f"sequence(_start, least(_start + {_COPIES_PER_CHUNK}, `{count}`) - 1)"
+    return (
+        rows.where(F.col(count) > 0)
+        .withColumn("_start", F.explode(F.expr(starts)))
+        .repartition(limits.shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
+        .withColumn(name, F.explode(F.expr(chunk)))
+        .drop("_start")
     )
-    return rows.where(F.col(count) == 1).select(values).union(repeated.select(values))

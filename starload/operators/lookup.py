@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ class HotKeys:
     salts: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Find the keys with over half a task's share of rows: fewer than two per task."""
         half_tasks = 2 * limits.shuffle_partitions(rows.sparkSession)
         key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
@@ -106,21 +107,26 @@ def lookup_join(
 
 @contextmanager
 def repeated_lookup(
-    rows: DataFrame, keys: Sequence[str], table_bytes: int
+    rows: DataFrame, keys: Sequence[str], table_bytes: int, then_grouped_by: str
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner ``lookup_join`` of the same rows to one table after another, as iterations need.
 
-    The rows are laid out for the join and cached once, so that only the tables move.
+    The rows are laid out once and cached, so that only the tables move. Broadcast tables leave
+    that layout free, and it then serves the grouping that follows each join. A group must hold
+    each key at most once, so that it is no larger than the table.
     """
-    spark = rows.sparkSession
-    if table_bytes <= limits.broadcast_bytes(spark):
-        with cached(rows):
-            yield lambda table: _join(rows, F.broadcast(table), keys)
+    tasks = limits.shuffle_partitions(rows.sparkSession)
+
+    def laid_out(side: DataFrame, *by: str) -> DataFrame:
+        return side.repartition(tasks, *by).sortWithinPartitions(*by)
+
+    if table_bytes <= limits.broadcast_bytes(rows.sparkSession):
+        with cached(laid_out(rows, then_grouped_by)) as grouped:
+            yield lambda table: _join(grouped, F.broadcast(table), keys)
         return
     hot, salted_keys = HotKeys.of(rows, keys), [*keys, "_salt"]
-    spread = hot.with_one_salt(rows).repartition(limits.shuffle_partitions(spark), *salted_keys)
-    with cached(spread.sortWithinPartitions(*salted_keys)) as laid_out:
-        yield lambda table: _join(laid_out, _unbroadcast(hot, table), salted_keys)
+    with cached(laid_out(hot.with_one_salt(rows), *salted_keys)) as salted:
+        yield lambda table: _join(salted, _unbroadcast(hot, table), salted_keys)
 
 
 def _unbroadcast(hot: HotKeys, table: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ per range is carried over to the next ones.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ def number_rows(
     """Add ``name``, which counts the rows in ``order`` from ``after + 1`` without gaps.
 
     The result does not depend on the partitioning, provided that rows which tie are identical.
+    Ties stay in one range, so where there may be many, end the order with ``READ_POSITION``.
     """
     ranged = _sort_into_ranges(rows, order)
     summaries = ranged.groupBy("_range").agg(F.min("_position"), F.count("*")).collect()
@@ -43,12 +45,10 @@ def greatest_key(rows: DataFrame, key: str) -> int:
 def _sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sorted rows with their ``_range`` and a ``_position`` that is consecutive inside it.
 
-    The input partition breaks ties, so that a mass of equal rows can span several ranges. The
-    checkpoint fixes the range bounds, which Spark would otherwise draw anew for each action.
+    The checkpoint fixes the range bounds, which Spark would otherwise draw anew for each action.
     """
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
     places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return materialize(ordered.drop("_origin").withColumns(places))
+    return materialize(rows.orderBy(*order).withColumns(places))
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class OrderedGroups:
     _is_split: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Self:
         """Count the groups, and split the rows into ranges only if one of them is too large."""
         largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
         if largest <= limits.window_rows(rows.sparkSession):
@@ -73,7 +73,7 @@ class OrderedGroups:
         """The rows with the columns added so far."""
         return self._rows.drop("_range", "_position")
 
-    def sum_before(self, name: str, value: Column) -> "OrderedGroups":
+    def sum_before(self, name: str, value: Column) -> Self:
         """Add the sum of ``value`` over the group's earlier rows; 0 on its first row."""
         return self._add(
             name,
@@ -84,7 +84,7 @@ class OrderedGroups:
             merge=lambda inside, carried: F.zeroifnull(inside) + F.zeroifnull(carried),
         )
 
-    def sum_of_group(self, name: str, value: Column) -> "OrderedGroups":
+    def sum_of_group(self, name: str, value: Column) -> Self:
         """Add the sum of ``value`` over the whole group."""
         return self._add(
             name,
@@ -95,7 +95,7 @@ class OrderedGroups:
             merge=lambda inside, carried: F.coalesce(carried, inside),
         )
 
-    def last_before(self, name: str, value: Column) -> "OrderedGroups":
+    def last_before(self, name: str, value: Column) -> Self:
         """Add the last non-null ``value`` among the group's earlier rows, if there is one."""
         return self._add(
             name,
@@ -114,7 +114,7 @@ class OrderedGroups:
         frame: tuple[int, int],
         summary: Column,
         merge: Callable[[Column, Column], Column],
-    ) -> "OrderedGroups":
+    ) -> Self:
         """Aggregate inside each range, aggregate the range summaries alike, and merge the two."""
         piece = [*self._group, "_range"] if self._is_split else self._group
         window = Window.partitionBy(*piece).orderBy(*self._order).rowsBetween(*frame)

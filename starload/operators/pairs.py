@@ -1,110 +1,100 @@
 """Pairing the rows of a group that hold different items, such as the products of an order.
 
-Both functions return the group's columns and every other column twice, suffixed ``1`` and ``2``,
-with ``item1 < item2``. Their work is proportional to the pairs they return, and no task pairs
-more than ``spark.starload.pairRows`` rows of one group with each other.
+A group of up to ``spark.starload.pairRows`` rows is paired by a plain self-join. A larger one is
+dealt into blocks of that size, and every two blocks form a tile that any task can pair. An item
+with very many rows gets blocks of its own, which are not tiled with each other. The work is thus
+proportional to the pairs returned, and is spread evenly.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload import limits
-from starload.operators.lookup import lookup_join
+from starload.operators.copies import READ_POSITION, numbered_copies, with_read_position
+from starload.operators.lookup import lookup_join, measure_bytes
 from starload.runtime import materialize
 
 
-def item_pairs(
-    items: DataFrame, group: Sequence[str], item: str, largest_group: int | None = None
+def pairs_within(
+    rows: DataFrame, group: Sequence[str], item: str, largest_group: int | None = None
 ) -> DataFrame:
-    """Pairs of rows, where a group holds each item once.
+    """Every two rows of a group with ``item1 < item2``. Repeated rows multiply pairs.
 
+    Returns the group's columns, and all others twice with the suffixes ``1`` and ``2``.
     ``largest_group`` is a known bound on the size of a group, which saves counting them.
     """
-    small, large = _separate_large_groups(items, group, largest_group)
-    pairs = _pair_directly(small, group, item)
-    return pairs if large is None else pairs.unionByName(_pair_in_tiles(large, group, item))
-
-
-def line_pairs(lines: DataFrame, group: Sequence[str], item: str) -> DataFrame:
-    """Pairs of rows, where a group may hold an item many times. Repeats multiply pairs."""
-    small, large = _separate_large_groups(lines, group)
-    pairs = _pair_directly(small, group, item)
-    return pairs if large is None else pairs.unionByName(_pair_by_item(large, group, item))
-
-
-def _separate_large_groups(
-    rows: DataFrame, group: Sequence[str], largest_group: int | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that one task can pair, and those of the others, if any."""
     limit = limits.pair_rows(rows.sparkSession)
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
     if largest_group is None:
         largest_group = sizes.agg(F.max("_size")).first()[0] or 0
     if largest_group <= limit:
-        return rows, None
-    marked = lookup_join(rows, materialize(sizes.where(f"_size > {limit}")), group, "left")
-    small, large = marked.where("_size IS NULL"), marked.where("_size IS NOT NULL")
-    return small.drop("_size"), materialize(large.drop("_size"))
+        return _join(_side(rows, group, 1), _side(rows, group, 2), group, item)
+
+    large_groups = materialize(sizes.where(f"_size > {limit}").drop("_size"))
+    size_bytes = measure_bytes(large_groups)
+    small, large = (
+        lookup_join(rows, large_groups, group, how, table_bytes=size_bytes)
+        for how in ("left_anti", "left_semi")
+    )
+    tiled = _pair_in_tiles(materialize(large), group, item, limit)
+    return pairs_within(small, group, item, limit).unionByName(tiled)
 
 
 def _side(rows: DataFrame, shared: Sequence[str], suffix: int) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"{name}{suffix}" for name in rows.columns))
 
 
-def _pair_directly(rows: DataFrame, group: Sequence[str], item: str) -> DataFrame:
-    # As a merge join, both sides read the same shuffle, if the same columns are used of each.
-    pairs = _side(rows, group, 1).join(_side(rows, group, 2).hint("merge"), list(group))
-    return pairs.where(f"`{item}1` < `{item}2`")
+def _join(first: DataFrame, second: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    # In a merge join, two sides with the same rows and columns read one and the same shuffle.
+    return first.join(second.hint("merge"), list(keys)).where(f"`{item}1` < `{item}2`")
 
 
-def _pair_in_tiles(items: DataFrame, group: Sequence[str], item: str) -> DataFrame:
-    """Deal a group's items into blocks, and give every two blocks a join key of their own."""
-    spark = items.sparkSession
-    block_counts = items.groupBy(*group).agg(
-        F.ceil(F.count("*") / limits.pair_rows(spark)).alias("_blocks")
+def _pair_in_tiles(rows: DataFrame, group: Sequence[str], item: str, block_rows: int) -> DataFrame:
+    layout = materialize(_block_layout(rows, group, item, block_rows))
+    dealt = lookup_join(with_read_position(rows), layout, [*group, item]).withColumns(
+        {
+            "_own": F.expr(f"_first + pmod(xxhash64({READ_POSITION}), _width)"),
+            "_partners": F.expr("_blocks - _exclusive"),
+        }
     )
-    blocked = lookup_join(items, materialize(block_counts), group)
-    own_block = F.pmod(F.xxhash64(item), "_blocks")
-    every_block = F.expr("explode(sequence(0, _blocks - 1))")
+    copied = numbered_copies(dealt, "_partners", "_copy")
+    other = "if(_copy < _first, _copy, _copy + _exclusive)"
     tile = [*group, "_row", "_column"]
-    # A fixed task count, because adaptive execution would size tasks by their small input.
-    tasks = limits.shuffle_partitions(spark)
+    # A fixed task count, because adaptive execution would size the tasks by their small input.
+    tasks = limits.shuffle_partitions(rows.sparkSession)
 
-    def side(own: str, other: str, suffix: int) -> DataFrame:
-        dealt = blocked.withColumn(own, own_block).repartition(tasks, *group, own)
-        copied = dealt.withColumn(other, every_block).drop("_blocks")
-        return _side(copied, tile, suffix).repartition(tasks, *tile)
+    def side(row: str, column: str, suffix: int) -> DataFrame:
+        placed = copied.selectExpr(*rows.columns, f"{row} AS _row", f"{column} AS _column")
+        return _side(placed, tile, suffix).repartition(tasks, *tile)
 
-    pairs = side("_row", "_column", 1).join(side("_column", "_row", 2).hint("merge"), tile)
-    return pairs.where(f"`{item}1` < `{item}2`").drop("_row", "_column")
+    pairs = _join(side("_own", other, 1), side(other, "_own", 2), tile, item)
+    return pairs.drop("_row", "_column")
 
 
-def _pair_by_item(lines: DataFrame, group: Sequence[str], item: str) -> DataFrame:
-    """Pair the distinct items first and attach their lines afterwards, slice by slice.
+def _block_layout(rows: DataFrame, group: Sequence[str], item: str, block_rows: int) -> DataFrame:
+    """For each item, the ``_width`` blocks from ``_first`` on that its rows are dealt into.
 
-    Lines of one item are thereby never compared, however often the item is repeated.
+    A group's ``_blocks`` begin with those that ordinary items share. ``_exclusive`` counts an
+    item's own. The window holds a group's distinct items, the square root of its pairs.
     """
-    spark = lines.sparkSession
-    slice_counts = materialize(
-        lines.groupBy(*group, item).agg(
-            F.ceil(F.count("*") / limits.pair_rows(spark)).alias("_slices")
-        )
+    whole_group = Window.partitionBy(*group)
+    exclusive = F.expr(f"if(_size > {block_rows}, ceil(_size / {block_rows}), 0)")
+    shared = F.ceil(F.sum(F.expr("if(_exclusive = 0, _size, 0)")).over(whole_group) / block_rows)
+    items = rows.groupBy(*group, item).agg(F.count("*").alias("_size"))
+    counted = items.withColumn("_exclusive", exclusive).withColumns(
+        {
+            "_shared": shared,
+            "_exclusive_so_far": F.sum("_exclusive").over(whole_group.orderBy(item)),
+            "_exclusive_in_all": F.sum("_exclusive").over(whole_group),
+        }
     )
-    # The lines come from a checkpoint, so their ids are the same whenever a task is retried.
-    numbered = lines.withColumn("_line", F.monotonically_increasing_id())
-    sliced = (
-        lookup_join(numbered, slice_counts, [*group, item])
-        .withColumn("_slice", F.pmod(F.xxhash64("_line"), "_slices"))
-        .drop("_line", "_slices")
+    return counted.selectExpr(
+        *group,
+        item,
+        "_exclusive",
+        "if(_exclusive = 0, 0, _shared + _exclusive_so_far - _exclusive) AS _first",
+        "if(_exclusive = 0, _shared, _exclusive) AS _width",
+        "_shared + _exclusive_in_all AS _blocks",
     )
-    tasks = limits.shuffle_partitions(spark)
-    pairs = _pair_in_tiles(slice_counts, group, item)
-    for suffix in (1, 2):
-        keys = [*group, f"{item}{suffix}", f"_slice{suffix}"]
-        every_slice = F.expr(f"explode(sequence(0, _slices{suffix} - 1))")
-        wanted = pairs.withColumn(f"_slice{suffix}", every_slice).drop(f"_slices{suffix}")
-        spread = materialize(wanted.repartition(tasks, *wanted.columns))
-        pairs = lookup_join(spread, _side(sliced, group, suffix), keys)
-    return pairs.drop("_slice1", "_slice2")

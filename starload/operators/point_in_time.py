@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,14 +31,14 @@ class Timeline:
     @classmethod
     def of(
         cls, versions: DataFrame, dimension: Dimension, attributes: Sequence[str] = ()
-    ) -> "Timeline":
+    ) -> Self:
         """The whole history, supplying the surrogate key and ``attributes``."""
         versions = _narrow(versions, dimension, attributes).where(covers_a_day())
         # Each version adds two period bounds at most.
         return cls(dimension, _disjoint_periods(versions, dimension), 2 * measure_bytes(versions))
 
     @classmethod
-    def with_gaps(cls, versions: DataFrame, dimension: Dimension, known_flag: str) -> "Timeline":
+    def with_gaps(cls, versions: DataFrame, dimension: Dimension, known_flag: str) -> Self:
         """The whole history, plus periods without a key wherever a member has no version.
 
         ``known_flag`` is true on all of them, which tells a gap from an unknown member.
@@ -52,7 +53,7 @@ class Timeline:
         return replace(timeline, periods=timeline.periods.withColumn(known_flag, F.lit(True)))
 
     @classmethod
-    def of_day(cls, versions: DataFrame, dimension: Dimension, day: date) -> "Timeline":
+    def of_day(cls, versions: DataFrame, dimension: Dimension, day: date) -> Self:
         """A single day, which is all that a daily load needs."""
         valid = _narrow(versions, dimension, ()).where(valid_on(day))
         periods = valid.groupBy(dimension.key).agg(
@@ -62,12 +63,12 @@ class Timeline:
         )
         return cls(dimension, periods, measure_bytes(valid))
 
-    def renamed(self, surrogate_key: str) -> "Timeline":
+    def renamed(self, surrogate_key: str) -> Self:
         """The same timeline supplying its key under another name, for a second role."""
         periods = self.periods.withColumnRenamed(self.dimension.surrogate_key, surrogate_key)
         return replace(self, periods=periods)
 
-    def materialized(self) -> "Timeline":
+    def materialized(self) -> Self:
         """The same timeline computed once, for use by many jobs or micro-batches."""
         return replace(self, periods=materialize(self.periods))
 

@@ -11,6 +11,7 @@ dimension is then rewritten in a scan, without being shuffled again.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ class Differences:
     size_bytes: int
 
     @classmethod
-    def between(cls, versions: DataFrame, extract: DataFrame, dimension: Dimension) -> "Differences":
+    def between(cls, versions: DataFrame, extract: DataFrame, dimension: Dimension) -> Self:
         """Compare the two, and refuse an extract with null or conflicting keys."""
         key = dimension.key
         members = materialize(_differing_members(versions, extract, dimension))
@@ -119,7 +120,8 @@ class Differences:
         """
         key, surrogate_key = self.dimension.key, self.dimension.surrogate_key
         expiry = F.when(_agrees_on([key]), "expire_changed").otherwise("expire_deleted")
-        actions = F.array(F.when(self._is_outdated(), expiry), F.when(self._is_stale(), "overwrite"))
+        overwrite = F.when(self._is_stale(), "overwrite")
+        actions = F.array(F.when(self._is_outdated(), expiry), overwrite)
         on_stored = self._beside_source(self.versions, "inner").select(
             key, "version", surrogate_key, F.explode(F.array_compact(actions)).alias("action")
         )

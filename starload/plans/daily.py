@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from enum import StrEnum
 from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,13 @@ from starload.operators.dimension import is_open
 from starload.plans import star
 from starload.plans.dimensions import latest_load_day, load_dimension, load_orders
 from starload.plans.facts import facts_of_day
-from starload.plans.warehouse import Warehouse, open_warehouse
+from starload.plans.warehouse import DIMENSIONS, Warehouse, open_warehouse
 from starload.plans.window import ChangeWindow
 from starload.runtime import run_together
 from starload.schemas import CUSTOMERS, PRODUCTS
 from starload.sources.folders import Folder
 from starload.sources.inputs import extract_of, read_input
 
-DIMENSIONS = ("dim_customer", "dim_product", "dim_order")
-
 
 class Step(StrEnum):
     """A part of the daily load, named after the one table it writes."""
@@ -56,7 +55,7 @@ class StagedData:
     orders: DataFrame
 
     @classmethod
-    def from_inputs(cls, spark: SparkSession, data_dir: str, load_day: date) -> "StagedData":
+    def from_inputs(cls, spark: SparkSession, data_dir: str, load_day: date) -> Self:
         """The extracts of ``load_day`` from the input archives, with all staged orders."""
         return cls(
             extract_of(read_input(spark, data_dir, "customer_snapshot"), load_day),
@@ -216,7 +215,11 @@ def daily_warehouse_load(
 
 
 def daily_load_restart(
-    spark: SparkSession, data_dir: str, *, load_day: date = date(2024, 3, 1), root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    load_day: date = date(2024, 3, 1),
+    root: str | None = None,
 ) -> DataFrame:
     """Rehearse recovery: load a day in interrupted parts, then return the control totals.
 

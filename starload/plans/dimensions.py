@@ -63,7 +63,9 @@ def load_orders(dim_order: AppendTable, lines: DataFrame) -> None:
     dim_order.append(order_rows(lines).join(known.select("order_sk"), "order_sk", "left_anti"))
 
 
-def add_inferred_members(table: VersionedTable, dimension: Dimension, lines: DataFrame) -> DataFrame:
+def add_inferred_members(
+    table: VersionedTable, dimension: Dimension, lines: DataFrame
+) -> DataFrame:
     """Add placeholders for the members that order lines name but the dimension has never held.
 
     Each is valid from the member's first order day, so that all its lines find a version, and
@@ -90,7 +92,11 @@ def add_inferred_members(table: VersionedTable, dimension: Dimension, lines: Dat
 
 
 def customer_dimension_load(
-    spark: SparkSession, data_dir: str, *, load_day: date = date(2024, 3, 1), root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    load_day: date = date(2024, 3, 1),
+    root: str | None = None,
 ) -> DataFrame:
     """Merge a day's customer extract: a new address makes a version, a new name overwrites."""
     table = open_warehouse(spark, data_dir, root, "dim_customer").dim_customer
@@ -100,7 +106,11 @@ def customer_dimension_load(
 
 
 def product_dimension_load(
-    spark: SparkSession, data_dir: str, *, load_day: date = date(2024, 3, 1), root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    load_day: date = date(2024, 3, 1),
+    root: str | None = None,
 ) -> DataFrame:
     """Merge a day's product extract: a new name or category makes a version."""
     table = open_warehouse(spark, data_dir, root, "dim_product").dim_product
@@ -110,7 +120,11 @@ def product_dimension_load(
 
 
 def order_dimension_load(
-    spark: SparkSession, data_dir: str, *, load_day: date = date(2024, 3, 1), root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    load_day: date = date(2024, 3, 1),
+    root: str | None = None,
 ) -> DataFrame:
     """Add the orders entered since the load day to the insert-only order dimension."""
     table = open_warehouse(spark, data_dir, root, "dim_order").dim_order

@@ -6,12 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import CALENDAR_START, ONE_DAY, day_of, moment, on_day, within
+from starload.functions.dates import (
+    CALENDAR_START,
+    ONE_DAY,
+    calendar,
+    day_of,
+    moment,
+    on_day,
+    within,
+)
 from starload.functions.money import total
 from starload.operators.lookup import in_key_range_of
 from starload.operators.point_in_time import Timeline
 from starload.plans import star
-from starload.plans.warehouse import Warehouse, open_warehouse
+from starload.plans.warehouse import DIMENSIONS, Warehouse, open_warehouse
 from starload.plans.window import ChangeWindow
 from starload.runtime import materialize, run_together
 from starload.sources.inputs import read_input
@@ -29,14 +37,16 @@ def facts_of_day(
     day_lines = window.select(lines).where(on_day("order_date", window.load_day))
     orders, dimensions = run_together(
         lines.sparkSession,
-        lambda: in_key_range_of(dim_order.select("order_sk"), "order_sk", day_lines, "order_number"),
+        lambda: in_key_range_of(dim_order, "order_sk", day_lines, "order_number"),
         lambda: star.timelines_of_day(dim_customer, dim_product, window.load_day),
     )
     facts = star.sales_facts(star.resolve_lines(day_lines, dimensions))
     return facts.join(orders, "order_sk", "left_semi")
 
 
-def rebuild_all_days(warehouse: Warehouse, lines: DataFrame, dimensions: Sequence[Timeline]) -> None:
+def rebuild_all_days(
+    warehouse: Warehouse, lines: DataFrame, dimensions: Sequence[Timeline]
+) -> None:
     """Replace both facts with those of ``lines``. The pairs are made from the stored sales."""
     warehouse.fact_sales_order.replace(star.sales_facts(star.resolve_lines(lines, dimensions)))
     warehouse.com_sales_order.replace(star.pair_facts(warehouse.fact_sales_order.read()))
@@ -49,8 +59,9 @@ def rebuild_days(
     if not days:
         return
     # The range adds nothing to the list of days, but unlike the list it reaches the scan.
-    in_days = within("order_date", min(days), max(days) + ONE_DAY) & day_of("order_date").isin(*days)
-    facts = star.sales_facts(star.resolve_lines(lines.where(in_days), dimensions))
+    in_range = lines.where(within("order_date", min(days), max(days) + ONE_DAY))
+    of_days = in_range.where(day_of("order_date").isin(*days))
+    facts = star.sales_facts(star.resolve_lines(of_days, dimensions))
     partitions = [str(day) for day in days]
     warehouse.fact_sales_order.replace_partitions(partitions, facts)
     pairs = star.pair_facts(warehouse.fact_sales_order.read(partitions))
@@ -95,6 +106,23 @@ def _measure_days(warehouse: Warehouse, days: Collection[date], when: str) -> Da
     )
 
 
+def open_loaded_warehouse(
+    spark: SparkSession, data_dir: str, root: str | None, with_pairs: bool = False
+) -> Warehouse:
+    """The warehouse at ``root``, or a new one, with whatever it lacks loaded from the inputs."""
+    warehouse = open_warehouse(spark, data_dir, root, *DIMENSIONS)
+    sales, pairs = warehouse.fact_sales_order, warehouse.com_sales_order
+    if not warehouse.dim_date.exists():
+        warehouse.dim_date.replace(calendar(spark))
+    if not sales.partitions():
+        dimensions = star.timelines(warehouse.dim_customer.read(), warehouse.dim_product.read())
+        lines = read_input(spark, data_dir, "sales_order")
+        sales.replace(star.sales_facts(star.resolve_lines(lines, dimensions)))
+    if with_pairs and not pairs.partitions():
+        pairs.replace(star.pair_facts(sales.read()))
+    return warehouse
+
+
 def daily_sales_fact_load(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:

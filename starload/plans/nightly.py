@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.ingest.imports import OrderImport, customer_staging, import_snapshot, product_staging
 from starload.ingest.text_loads import TextStaging
-from starload.plans.daily import DIMENSIONS, DailyLoad, StagedData
-from starload.plans.warehouse import open_warehouse
+from starload.plans.daily import DailyLoad, StagedData
+from starload.plans.warehouse import DIMENSIONS, open_warehouse
 from starload.runtime import materialize, run_together
 from starload.sources.folders import Folder
 from starload.sources.inputs import read_input
@@ -25,7 +25,8 @@ class SourceDatabase:
 
     def stage(self, root: Folder, entered_since: date) -> StagedData:
         """Replace the staged customers and products, and append the new orders."""
-        customers, products, orders = customer_staging(root), product_staging(root), OrderImport(root)
+        customers, products = customer_staging(root), product_staging(root)
+        orders = OrderImport(root)
         run_together(
             root.spark,
             lambda: import_snapshot(self.customer, customers),
@@ -58,7 +59,11 @@ class ImportFiles:
 
 
 def daily_load_from_text(
-    spark: SparkSession, data_dir: str, *, load_day: date = date(2024, 3, 6), root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    load_day: date = date(2024, 3, 6),
+    root: str | None = None,
 ) -> DataFrame:
     """Run a night from raw import files to the facts, and return the day's sales facts.
 
@@ -75,7 +80,11 @@ def daily_load_from_text(
 
 
 def daily_load_from_source(
-    spark: SparkSession, data_dir: str, *, load_day: date = date(2024, 3, 1), root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    load_day: date = date(2024, 3, 1),
+    root: str | None = None,
 ) -> DataFrame:
     """Run a night from the source tables to the facts, and return the day's sales facts.
 

@@ -24,6 +24,7 @@ SELECT
     row_number() OVER (PARTITION BY product_code ORDER BY first_seen)::INT AS version,
     first_seen AS effective_date,
     coalesce(
-        (SELECT min(snapshot_date) FROM sightings WHERE snapshot_date > last_seen), DATE '2050-01-01'
+        (SELECT min(snapshot_date) FROM sightings WHERE snapshot_date > last_seen),
+        DATE '2050-01-01'
     ) AS expiry_date
 FROM runs

@@ -27,6 +27,7 @@ SELECT
     row_number() OVER (PARTITION BY customer_number ORDER BY place)::INT AS version,
     snapshot_date AS effective_date,
     coalesce(
-        (SELECT min(snapshot_date) FROM sightings WHERE snapshot_date > last_seen), DATE '2050-01-01'
+        (SELECT min(snapshot_date) FROM sightings WHERE snapshot_date > last_seen),
+        DATE '2050-01-01'
     ) AS expiry_date
 FROM firsts

@@ -7,7 +7,9 @@ SELECT
     NULL::DECIMAL(28, 2) AS amount
 FROM (${customer_dimension_load})
 UNION ALL
-SELECT 'dim_product', count(*), count(*) FILTER (expiry_date = DATE '2050-01-01'), max(product_sk), NULL
+SELECT
+    'dim_product', count(*), count(*) FILTER (expiry_date = DATE '2050-01-01'),
+    max(product_sk), NULL
 FROM (${product_dimension_load})
 UNION ALL
 SELECT 'dim_order', count(*), count(*) FILTER (expiry_date = DATE '2050-01-01'), max(order_sk), NULL

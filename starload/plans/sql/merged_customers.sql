@@ -16,7 +16,8 @@ WITH revised AS (
 SELECT * FROM revised
 UNION ALL
 SELECT
-    (SELECT coalesce(max(customer_sk), 0) FROM stored) + row_number() OVER (ORDER BY customer_number),
+    (SELECT coalesce(max(customer_sk), 0) FROM stored)
+        + row_number() OVER (ORDER BY customer_number),
     m.*,
     (SELECT coalesce(max(version), 0) + 1 FROM stored WHERE customer_number = m.customer_number),
     (SELECT load_day FROM this_load),

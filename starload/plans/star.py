@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import CALENDAR_START, OPEN_END, date_key, day_of, within
-from starload.operators.pairs import line_pairs
+from starload.operators.pairs import pairs_within
 from starload.operators.point_in_time import Timeline, with_versions
 from starload.runtime import run_together
 from starload.schemas import CUSTOMERS, PRODUCTS
@@ -133,8 +133,8 @@ def sales_facts(resolved: DataFrame) -> DataFrame:
 
 
 def pair_facts(facts: DataFrame) -> DataFrame:
-    """Rows of ``com_sales_order``: two sales facts of one order and day, with different products."""
-    pairs = line_pairs(facts.drop("order_date"), ["order_sk", "order_date_sk"], "product_sk")
+    """Rows of ``com_sales_order``: every two facts of one order and day with different products."""
+    pairs = pairs_within(facts.drop("order_date"), ["order_sk", "order_date_sk"], "product_sk")
     return pairs.selectExpr(
         "order_date_sk AS date_sk",
         # Always the first. Naming both keeps the join's sides alike, so they share one shuffle.

@@ -18,6 +18,8 @@ from starload.sources.tables import (
     VersionedTable,
 )
 
+DIMENSIONS = ("dim_customer", "dim_product", "dim_order")
+
 
 class Warehouse:
     """The star schema under one root folder. All its state is in the stored tables."""
@@ -63,12 +65,12 @@ class Warehouse:
 
 def _view_of(table: StoredTable, files: str) -> str:
     """A query of a table's current files with its declared types; without files, of no rows."""
-    location = table.location()
-    values = ", ".join(
-        f"CAST({field.name if location else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
-        for field in table.schema
-    )
-    return f"SELECT {values} " + (f"FROM {files.format(location)}" if location else "WHERE false")
+    types = {field.name: field.dataType.simpleString() for field in table.schema}
+    if location := table.location():
+        values = ", ".join(f"CAST({name} AS {types[name]}) AS {name}" for name in types)
+        return f"SELECT {values} FROM {files.format(location)}"
+    nulls = ", ".join(f"CAST(NULL AS {types[name]}) AS {name}" for name in types)
+    return f"SELECT {nulls} WHERE false"
 
 
 def open_warehouse(

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ class ChangeWindow:
     end: date = OPEN_END
 
     @classmethod
-    def from_control(cls, cdc_time: DataFrame) -> "ChangeWindow | None":
+    def from_control(cls, cdc_time: DataFrame) -> Self | None:
         """The window that a control table holds; none if it is empty."""
         load_day, end = cdc_time.agg(F.max("current_load"), F.max("last_load")).first()
         return cls(load_day, end) if load_day and end else None
@@ -38,7 +39,14 @@ class ChangeWindow:
 
     def with_bounds(self, rows: DataFrame) -> DataFrame:
         """``rows`` with both bounds as constant columns."""
-        return rows.withColumns({"current_load": F.lit(self.load_day), "last_load": F.lit(self.end)})
+        bounds = {"current_load": F.lit(self.load_day), "last_load": F.lit(self.end)}
+        return rows.withColumns(bounds)
+
+
+def open_window(warehouse: Warehouse, run_date: date | None = None) -> ChangeWindow:
+    """Store the window of a run, by default today's, and return it as the control table has it."""
+    ChangeWindow(load_day_of(run_date)).store(warehouse)
+    return ChangeWindow.from_control(warehouse.cdc_time.read())
 
 
 def cdc_window_extract(
@@ -52,7 +60,5 @@ def cdc_window_extract(
 
     The window opens on the day before ``run_date``; ``None`` stands for today.
     """
-    warehouse = Warehouse(work_folder(spark, root))
-    ChangeWindow(load_day_of(run_date)).store(warehouse)
-    window = ChangeWindow.from_control(warehouse.cdc_time.read())
+    window = open_window(Warehouse(work_folder(spark, root)), run_date)
     return window.with_bounds(window.select(read_input(spark, data_dir, "sales_order")))

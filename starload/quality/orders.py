@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload import schemas
-from starload.functions.dates import day_of, moment
+from starload.functions.dates import CALENDAR_START, OPEN_END, calendar, day_of, moment
 from starload.functions.money import total
 from starload.operators.ordering import number_rows
 from starload.operators.point_in_time import with_versions
 from starload.plans import star
+from starload.runtime import materialize
 from starload.sources.folders import work_folder
 from starload.sources.inputs import read_input
 from starload.sources.tables import Table
@@ -45,6 +46,28 @@ def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_ranges(read_input(spark, data_dir, "sales_order"), "order_number")
 
 
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the date dimension over the period with orders, and count the lines of each day.
+
+    A working day on which nothing was entered points to an import that never ran.
+    """
+    events = read_input(spark, data_dir, "sales_order").selectExpr(
+        "stack(2, date(order_date), true, date(entry_date), false) AS (date, is_order)"
+    )
+    counts = materialize(
+        events.where(F.col("date").between(CALENDAR_START, OPEN_END))
+        .groupBy("date")
+        .agg(F.expr("count_if(is_order) AS ordered"), F.expr("count_if(NOT is_order) AS entered"))
+    )
+    first, last = counts.where("ordered > 0").agg(F.min("date"), F.max("date")).first()
+    days = calendar(spark, first or OPEN_END, last or CALENDAR_START)
+    return days.join(counts, "date", "left").selectExpr(
+        *days.columns,
+        "coalesce(ordered, 0) AS lines_ordered",
+        "coalesce(entered, 0) AS lines_entered",
+    )
+
+
 def dropped_lines_report(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:

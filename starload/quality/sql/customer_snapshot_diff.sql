@@ -6,7 +6,9 @@ earlier AS (
     SELECT DISTINCT s.* REPLACE (next_day AS snapshot_date)
     FROM customer_snapshot AS s JOIN days USING (snapshot_date) WHERE next_day IS NOT NULL
 ),
-later AS (SELECT DISTINCT * FROM customer_snapshot WHERE snapshot_date IN (SELECT next_day FROM days))
+later AS (
+    SELECT DISTINCT * FROM customer_snapshot WHERE snapshot_date IN (SELECT next_day FROM days)
+)
 SELECT
     customer_number,
     snapshot_date,

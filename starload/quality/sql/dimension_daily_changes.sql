@@ -11,7 +11,9 @@ spans AS (
     GROUP BY dimension
 ),
 days AS (
-    SELECT dimension, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS calendar_day
+    SELECT
+        dimension,
+        unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS calendar_day
     FROM spans
 )
 SELECT
@@ -19,7 +21,8 @@ SELECT
     calendar_day,
     count(*) FILTER (effective_date = calendar_day) AS versions_opened,
     count(*) FILTER (expiry_date = calendar_day) AS versions_closed,
-    count(DISTINCT natural_key) FILTER (effective_date <= calendar_day AND calendar_day < expiry_date)
-        AS members_valid
+    count(DISTINCT natural_key) FILTER (
+        effective_date <= calendar_day AND calendar_day < expiry_date
+    ) AS members_valid
 FROM days JOIN versions USING (dimension)
 GROUP BY dimension, calendar_day

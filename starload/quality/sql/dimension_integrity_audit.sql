@@ -20,5 +20,7 @@ members AS (
 )
 SELECT dimension, natural_key, problem, version_count
 FROM members
-UNPIVOT (found FOR problem IN (multiple_open, overlap, empty_interval, version_sequence, name_mismatch))
+UNPIVOT (
+    found FOR problem IN (multiple_open, overlap, empty_interval, version_sequence, name_mismatch)
+)
 WHERE found

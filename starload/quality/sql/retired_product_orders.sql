@@ -4,7 +4,9 @@ WITH retired AS (
     WHERE product_code NOT IN (
         SELECT product_code FROM dim_product WHERE expiry_date = DATE '2050-01-01'
     )
-    QUALIFY row_number() OVER (PARTITION BY product_code ORDER BY expiry_date DESC, product_sk DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY product_code ORDER BY expiry_date DESC, product_sk DESC
+    ) = 1
 )
 SELECT
     retired.*,

@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT snapshot_date, column_name, value FROM customer_snapshot
     UNPIVOT INCLUDE NULLS (
-        value FOR column_name IN (customer_name, customer_street_address, customer_city, customer_state)
+        value FOR column_name
+        IN (customer_name, customer_street_address, customer_city, customer_state)
     )
     UNION ALL
     SELECT snapshot_date, column_name, value FROM product_snapshot

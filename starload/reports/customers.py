@@ -75,10 +75,9 @@ def customer_moves_between_states(spark: SparkSession, data_dir: str) -> DataFra
     versions = read_input(spark, data_dir, "dim_customer").select(
         "customer_number", "customer_sk", *residence
     )
-    moves = (
-        OrderedGroups.of(versions, ["customer_number"], ["effective_date", "customer_sk"])
-        .last_before("old", F.struct(*residence))
-        .rows.where("old IS NOT NULL AND NOT old.customer_street_address <=> customer_street_address")
+    in_order = OrderedGroups.of(versions, ["customer_number"], ["effective_date", "customer_sk"])
+    moves = in_order.last_before("old", F.struct(*residence)).rows.where(
+        "old IS NOT NULL AND NOT old.customer_street_address <=> customer_street_address"
     )
     return moves.groupBy(
         F.col("old.customer_state").alias("from_state"), F.col("customer_state").alias("to_state")

@@ -2,8 +2,9 @@ WITH sales AS (FROM (${resolved_sales}) WHERE product_category IS NOT NULL),
 series AS (
     SELECT
         product_category,
-        unnest((SELECT generate_series(min(order_day), max(order_day), INTERVAL 1 DAY) FROM sales))::DATE
-            AS order_day
+        unnest(
+            (SELECT generate_series(min(order_day), max(order_day), INTERVAL 1 DAY) FROM sales)
+        )::DATE AS order_day
     FROM (SELECT DISTINCT product_category FROM sales)
 ),
 totals AS (

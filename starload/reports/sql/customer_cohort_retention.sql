@@ -2,7 +2,9 @@ WITH sales AS (
     SELECT *, min(order_month) OVER (PARTITION BY customer_number) AS cohort_month
     FROM (${resolved_sales})
 ),
-sizes AS (SELECT cohort_month, count(DISTINCT customer_number) AS cohort_size FROM sales GROUP BY ALL)
+sizes AS (
+    SELECT cohort_month, count(DISTINCT customer_number) AS cohort_size FROM sales GROUP BY ALL
+)
 SELECT
     cohort_month,
     date_diff('month', cohort_month, order_month)::INT AS months_since,

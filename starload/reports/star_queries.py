@@ -2,10 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.functions.dates import calendar
-from starload.plans import star
-from starload.plans.warehouse import open_warehouse
-from starload.runtime import run_together
+from starload.plans.facts import open_loaded_warehouse
 from starload.sources.catalog import Database
 
 # Facts are summed per version and day first, so a busy customer meets the dimensions few times.
@@ -29,19 +26,8 @@ CITY_SALES = """
 def city_sales_from_catalog(
     spark: SparkSession, data_dir: str, *, database: str | None = None, root: str | None = None
 ) -> DataFrame:
-    """Publish the warehouse as a catalog database, and report monthly sales per city in SQL.
-
-    A warehouse without a calendar or without facts gets them first.
-    """
-    warehouse = open_warehouse(spark, data_dir, root, "dim_customer", "dim_product", "dim_order")
-    missing = []
-    if not warehouse.dim_date.exists():
-        missing.append(lambda: warehouse.dim_date.replace(calendar(spark)))
-    if not warehouse.fact_sales_order.partitions():
-        facts = star.sales_facts(star.read_sales(spark, data_dir))
-        missing.append(lambda: warehouse.fact_sales_order.replace(facts))
-    run_together(spark, *missing)
-
+    """Publish the warehouse as a catalog database, and report monthly sales per city in SQL."""
+    warehouse = open_loaded_warehouse(spark, data_dir, root)
     catalog = Database.create(warehouse.root / "catalog", database)
     warehouse.publish_in(catalog)
     return spark.sql(CITY_SALES.format(database=catalog.name))

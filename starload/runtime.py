@@ -1,6 +1,7 @@
 """Checkpoints, caching and concurrent actions, all safe against the loss of an executor."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,12 +30,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def new_scratch_path(spark: SparkSession) -> str:
+    """A path in the checkpoint folder that nothing else uses."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/starload-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder and cut their lineage."""
     checkpoint_dir(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through Parquet files, whose true size Spark can see.
+
+    Loops need this. A checkpoint keeps Spark's size estimate, which every join multiplies, until
+    after some passes the arithmetic on it takes longer than the job.
+    """
+    spark = rows.sparkSession
+    path = new_scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost blocks are recomputed."""

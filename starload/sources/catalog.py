@@ -2,11 +2,13 @@
 
 import uuid
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload import limits
+from starload.errors import ForeignTableError
 from starload.sources.folders import Folder
 
 
@@ -24,7 +26,7 @@ class Database:
     folder: Folder
 
     @classmethod
-    def create(cls, folder: Folder, name: str | None = None) -> "Database":
+    def create(cls, folder: Folder, name: str | None = None) -> Self:
         """Create the database unless it exists. By default its name is derived from the folder."""
         name = _plain(name or f"starload_{uuid.uuid5(uuid.NAMESPACE_URL, folder.path).hex}")
         location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
@@ -45,10 +47,12 @@ class Database:
         """
         spark = self.folder.spark
         table = f"{self.name}.{_plain(name)}"
+        if spark.catalog.tableExists(table) and not self.folder.owns(name):
+            raise ForeignTableError(f"the table {table} was not created in {self.folder.path}")
         buckets = buckets or limits.shuffle_partitions(spark)
         # Gathering each bucket first gives few files; a rebalance still splits an oversized one.
         bucket = F.pmod(F.hash(key), F.lit(buckets))
         gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
         writer = gathered.write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(table, format="orc", mode="overwrite", path=(self.folder / name).path)
+        writer.saveAsTable(table, format="orc", mode="overwrite", path=self.folder.claim(name).path)
         return spark.table(table)

@@ -1,11 +1,13 @@
 """Folders on any file system that Spark can write to."""
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from starload.runtime import checkpoint_dir
+from starload.errors import ForeignTableError
+from starload.runtime import new_scratch_path
+
+_CLAIMS = "_tables"
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,22 @@ class Folder:
         file_system, path = self._locate(name)
         file_system.createNewFile(path)
 
+    def owns(self, name: str) -> bool:
+        """Whether the subfolder ``name`` has been claimed."""
+        return self.has(f"{_CLAIMS}/{name}")
+
+    def claim(self, name: str) -> "Folder":
+        """The subfolder ``name``, recorded as this library's own so that it may be overwritten.
+
+        Raises:
+            ForeignTableError: something else is there already.
+        """
+        if not self.owns(name):
+            if self.has(name):
+                raise ForeignTableError(f"{(self / name).path} was not created by this library")
+            (self / _CLAIMS).touch(name)
+        return self / name
+
     def _locate(self, name: str):
         # PySpark has no file API of its own; this is the library's only use of the JVM gateway.
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")((self / name).path)
@@ -43,6 +61,4 @@ class Folder:
 
 def work_folder(spark: SparkSession, root: str | None = None) -> Folder:
     """Where a job keeps its tables: ``root``, or else a new folder in the checkpoint folder."""
-    if root:
-        return Folder(spark, root)
-    return Folder(spark, checkpoint_dir(spark)) / f"starload-{uuid.uuid4().hex}"
+    return Folder(spark, root or new_scratch_path(spark))

@@ -7,6 +7,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators.copies import READ_POSITION, with_read_position
+
 
 class SourceTable(Protocol):
     """A table of the operational system."""
@@ -57,7 +59,7 @@ class JdbcSource:
 
 @dataclass(frozen=True)
 class FrameSource:
-    """A DataFrame that stands in for a source table, such as an archived extract."""
+    """Stored rows that stand in for a source table, such as an archived extract."""
 
     rows: DataFrame
 
@@ -65,6 +67,5 @@ class FrameSource:
         return self.rows
 
     def read_ranges(self, condition: Column, split_by: str, ranges: int) -> DataFrame:
-        # The input split breaks ties, so that a very frequent value can span several ranges.
-        wanted = self.rows.where(condition).withColumn("_split", F.spark_partition_id())
-        return wanted.repartitionByRange(ranges, split_by, "_split").drop("_split")
+        wanted = with_read_position(self.rows.where(condition))
+        return wanted.repartitionByRange(ranges, split_by, READ_POSITION).drop(READ_POSITION)

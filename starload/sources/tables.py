@@ -1,16 +1,16 @@
 """Stored tables: plain Spark writes into a named folder, arranged so that a job can be rerun.
 
 ``Table`` and ``PartitionedTable`` hold data that can be rebuilt from its source, and are
-overwritten in place. The other three hold data that cannot: every write goes to a new
-``commit=<number>_<label>`` folder, which counts once Spark has left its ``_SUCCESS`` file there.
-A table has one writer at a time.
+overwritten in place, though only in a folder that they created. The other three hold data that
+cannot: every write goes to a new ``commit=<number>_<label>`` folder, which counts once Spark has
+left its ``_SUCCESS`` file there. A table has one writer at a time.
 """
 
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -102,7 +102,7 @@ class Table(StoredTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the table with ``rows``, which must not be read from it."""
-        self._writer(rows).save(self.folder.path, mode="overwrite")
+        self._writer(rows).save(self.root.claim(self.name).path, mode="overwrite")
 
     def _current(self) -> list[Folder]:
         return [self.folder] if self.exists() else []
@@ -124,11 +124,11 @@ class PartitionedTable(StoredTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the whole table with ``rows``."""
-        self._writer(rows).save(self.folder.path, mode="overwrite")
+        self._writer(rows).save(self.root.claim(self.name).path, mode="overwrite")
 
     def replace_partition(self, partition: str, rows: DataFrame) -> None:
         """Overwrite one partition with ``rows``, also if there are none."""
-        target = self.folder / self._folder_name(partition)
+        target = self.root.claim(self.name) / self._folder_name(partition)
         self._writer(rows, one_partition=True).save(target.path, mode="overwrite")
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
@@ -139,7 +139,7 @@ class PartitionedTable(StoredTable):
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         _, filled = run_together(
             self.root.spark,
-            lambda: writer.save(self.folder.path, mode="overwrite"),
+            lambda: writer.save(self.root.claim(self.name).path, mode="overwrite"),
             lambda: self._partitions_of(rows),
         )
         # A dynamic overwrite leaves alone the partitions for which it has no rows.
@@ -161,7 +161,7 @@ class _Commit(NamedTuple):
     label: str
 
     @classmethod
-    def parse(cls, folder_name: str) -> "_Commit":
+    def parse(cls, folder_name: str) -> Self:
         number, _, label = folder_name.removeprefix("commit=").partition("_")
         return cls(int(number), label)
 
@@ -199,6 +199,10 @@ class VersionedTable(_CommittedTable):
         """Store ``rows`` as the next version. A stop midway leaves the previous one in force."""
         self._commit(rows, label)
 
+    def version(self) -> int:
+        """The number of the version in force; 0 before the first."""
+        return max((commit.number for commit in self._commits()), default=0)
+
     def _current(self) -> list[Folder]:
         return [self.folder / commit.folder_name for commit in self._commits()[-1:]]
 

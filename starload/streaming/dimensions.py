@@ -1,6 +1,6 @@
 """Keeping the order and customer dimensions current from streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas
@@ -20,7 +20,7 @@ _ORDER_PARTITION = "CAST(pmod(shiftright(order_sk, 20), 1024) AS INT)"
 
 
 class OrderDimensionSink:
-    """Upserts orders. A later line can lower the date of a streamed order, never of an adopted one."""
+    """Upserts orders. A later line can lower a streamed order's date, never an adopted one's."""
 
     def __init__(self, folder: Folder) -> None:
         schema = schemas.columns(schemas.DIM_ORDER, is_adopted=schemas.FLAG, stripe=schemas.INT)
@@ -44,13 +44,13 @@ def _striped(orders: DataFrame, is_adopted: bool) -> DataFrame:
 
 
 def _one_row_per_order(rows: DataFrame) -> DataFrame:
-    adopted_or_least = [
-        F.expr(f"if(bool_or(is_adopted), min({name}) FILTER (WHERE is_adopted), min({name}))").alias(name)
-        for name in schemas.DIM_ORDER.names[1:]
-    ]
-    return rows.groupBy("stripe", "order_sk").agg(
-        F.bool_or("is_adopted").alias("is_adopted"), *adopted_or_least
-    )
+    def adopted_or_least(name: str) -> Column:
+        adopted = F.min(F.when(F.col("is_adopted"), F.col(name)))
+        return F.when(F.bool_or("is_adopted"), adopted).otherwise(F.min(name)).alias(name)
+
+    values = map(adopted_or_least, schemas.DIM_ORDER.names[1:])
+    is_adopted = F.bool_or("is_adopted").alias("is_adopted")
+    return rows.groupBy("stripe", "order_sk").agg(is_adopted, *values)
 
 
 class ExtractMergeSink:
@@ -66,7 +66,8 @@ class ExtractMergeSink:
         self._dimension = dimension
 
     def __call__(self, rows: DataFrame, label: str) -> None:
-        received = AppendTable(self.table.root, "received", rows.schema, partition_by="snapshot_date")
+        folder = self.table.root
+        received = AppendTable(folder, "received", rows.schema, partition_by="snapshot_date")
         received.append(rows, label)
         waiting = received.read()
         if merged_through := latest_load_day(self.table):

@@ -9,7 +9,7 @@ from starload import schemas
 from starload.functions.dates import hour_of, month_of
 from starload.functions.money import as_total, total
 from starload.operators.lookup import in_key_range_of
-from starload.operators.pairs import line_pairs
+from starload.operators.pairs import pairs_within
 from starload.operators.point_in_time import Timeline, with_versions
 from starload.plans import star
 from starload.runtime import cached, materialize, run_together
@@ -71,12 +71,13 @@ class ProductPairSink:
         new = self._seen.read([label])
 
         basket = ["order_number", "order_day"]
-        earlier = in_key_range_of(self._seen.read_except(label), "order_number", new, "order_number")
-        companions = earlier.join(new.select(basket).distinct(), basket, "left_semi")
+        earlier = self._seen.read_except(label)
+        nearby = in_key_range_of(earlier, "order_number", new, "order_number")
+        companions = nearby.join(new.select(basket).distinct(), basket, "left_semi")
         together = new.withColumn("is_new", F.lit(True)).unionByName(
             materialize(companions.withColumn("is_new", F.lit(False)))
         )
-        pairs = line_pairs(together, basket, "product_code").where("is_new1 OR is_new2")
+        pairs = pairs_within(together, basket, "product_code").where("is_new1 OR is_new2")
         paired_at = F.greatest("entry_date1", "entry_date2")
         self.pairs.append(pairs.withColumn("paired_at", paired_at), label)
 

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from starload.functions.dates import day_of
 from starload.sources.folders import Folder
-from starload.sources.tables import SUCCESS
+from starload.sources.formats import PARQUET
+from starload.sources.tables import AppendTable
 
 # Takes a micro-batch and a label that stays the same if the batch is replayed.
 BatchSink = Callable[[DataFrame, str], None]
@@ -27,9 +28,9 @@ class FileStream:
 
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Land ``rows`` in the inbox, unless a delivery of that name has landed before."""
-        target = self.folder / "inbox" / name
-        if not target.has(SUCCESS):
-            rows.select(self.schema.names).write.parquet(target.path, mode="errorifexists")
+        inbox = AppendTable(self.folder, "inbox", self.schema, PARQUET)
+        if name not in inbox.labels():
+            inbox.append(rows, name)
 
     def start(self, sink: BatchSink, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress.

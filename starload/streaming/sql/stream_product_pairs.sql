@@ -1,6 +1,7 @@
 WITH used AS (
     SELECT *, order_date::DATE AS order_day FROM sales_order
-    WHERE DATE '2010-01-01' <= order_day AND order_day <= entry_date AND entry_date < DATE '2050-01-01'
+    WHERE DATE '2010-01-01' <= order_day AND order_day <= entry_date
+        AND entry_date < DATE '2050-01-01'
 )
 SELECT
     order_number,

@@ -31,8 +31,9 @@ class OrderStagingSink:
 
     def _stage(self, valid: DataFrame, label: str) -> None:
         names = schemas.SALES_ORDER.names
-        staged = in_key_range_of(self.staging.read_except(label), "order_number", valid, "order_number")
-        self.staging.append(valid.select(names).distinct().join(staged, names, "left_anti"), label)
+        staged = self.staging.read_except(label)
+        nearby = in_key_range_of(staged, "order_number", valid, "order_number")
+        self.staging.append(valid.select(names).distinct().join(nearby, names, "left_anti"), label)
 
 
 def stream_order_staging(
@@ -45,5 +46,6 @@ def stream_order_staging(
     folder = work_folder(spark, root) / "order_staging_stream"
     lines = read_input(spark, data_dir, "order_text")
     sink = OrderStagingSink(folder)
-    FileStream(folder, lines.schema).replay(in_deliveries(lines, F.col("line_id"), deliveries), sink)
+    parts = in_deliveries(lines, F.col("line_id"), deliveries)
+    FileStream(folder, lines.schema).replay(parts, sink)
     return sink.staging.read()

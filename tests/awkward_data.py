@@ -96,7 +96,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             (number, number, 1, dice.choice([None, *ORDER_DAYS]), OPEN_END)
             for number in [7, 999, *dice.sample([n for n in ORDERS if n != 7], 80)]
         ],
-        "cdc_time": [(day("2024-03-03"), day("2024-02-01")), (day("2024-02-02"), day("2024-02-29"))],
+        "cdc_time": [
+            (day("2024-03-03"), day("2024-02-01")),
+            (day("2024-02-02"), day("2024-02-29")),
+        ],
         "order_text": _files(dice, [_order_text(dice) for _ in range(300)], "\t"),
         "customer_text": _files(dice, _member_texts(dice, customers), "\t"),
         "product_text": _files(dice, _member_texts(dice, products), "\x01"),
@@ -115,7 +118,8 @@ def _customer(dice: random.Random) -> tuple:
     address = _rarely(dice, f"{dice.randrange(60)} Long Rd.", ADDRESSES, 0.4)
     zip_code = dice.choice([None, 0, 1705, 1705])
     state = dice.choice(["PA", "pa", "NY", "", None])
-    return dice.choice(AWKWARD_TEXTS), address, zip_code, _rarely(dice, "York", AWKWARD_TEXTS), state
+    city = _rarely(dice, "York", AWKWARD_TEXTS)
+    return dice.choice(AWKWARD_TEXTS), address, zip_code, city, state
 
 
 def _product(dice: random.Random) -> tuple:
@@ -156,7 +160,8 @@ def _versions(dice: random.Random, members: dict, make) -> list[tuple]:
             rows.append((key, *values, version, start, _rarely(dice, end, [OPEN_END, start], 0.1)))
     for _ in range(len(rows) // 2):
         start, end = dice.choice(CHANGE_DAYS), dice.choice([*CHANGE_DAYS, OPEN_END])
-        rows.append((1, *_rarely(dice, members[1], [make(dice)], 0.3), dice.randrange(9), start, end))
+        values = _rarely(dice, members[1], [make(dice)], 0.3)
+        rows.append((1, *values, dice.randrange(9), start, end))
     keys = dice.sample(range(-5, 5000), len(rows))
     return [(key, *row) for key, row in zip(keys, rows)]
 
@@ -166,7 +171,8 @@ def _extracts(dice: random.Random, members: dict, make) -> list[tuple]:
     for extract_day in EXTRACT_DAYS:
         for key, values in members.items():
             edited = [_rarely(dice, old, [new], 0.1) for old, new in zip(values, make(dice))]
-            rows += [(key, *edited, extract_day)] * (12 if key == 1 else dice.choice([0, 1, 1, 1, 1, 2]))
+            copies = 12 if key == 1 else dice.choice([0, 1, 1, 1, 1, 2])
+            rows += [(key, *edited, extract_day)] * copies
     dice.shuffle(rows)
     return rows
 

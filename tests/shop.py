@@ -31,8 +31,12 @@ _STEADY = [
 # In June, 1 moves again and 4 returns.
 CUSTOMERS = {
     JANUARY: [
-        _customer(number, name, f"{number} {name} Way")
-        for number, name in enumerate(["Alder", "Birch", "Cedar", "Damson", "Elder", "Fir"], start=1)
+        _customer(1, "Alder", "1 Alder Way"),
+        _customer(2, "Birch", "2 Birch Way"),
+        _customer(3, "Cedar", "3 Cedar Way"),
+        _customer(4, "Damson", "4 Damson Way"),
+        _customer(5, "Elder", "5 Elder Way"),
+        _customer(6, "Fir", "6 Fir Way"),
     ],
     MARCH: [_customer(1, "Alder", "10 New Rd."), *_STEADY],
     JUNE: [_customer(1, "Alder", "11 Far Rd."), _customer(4, "Damson", "4 Damson Way"), *_STEADY],

@@ -44,7 +44,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
-    return literal_rows(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return literal_rows(spark, rows, declared)
 
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:

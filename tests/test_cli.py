@@ -24,8 +24,8 @@ def url() -> str:
 
 def fill_database(spark, url, load_day):
     staged = shop.staged_on(spark, load_day)
-    tables = {"customer": staged.customers, "product": staged.products, "sales_order": staged.orders}
-    for name, rows in tables.items():
+    tables = (staged.customers, staged.products, staged.orders)
+    for name, rows in zip(("customer", "product", "sales_order"), tables):
         rows.coalesce(1).write.jdbc(url, name, mode="overwrite")
 
 

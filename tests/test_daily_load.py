@@ -4,14 +4,16 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starload.errors import LoadOrderError
 from starload.functions.dates import OPEN_END
 from starload.jobs import JOBS
 from starload.plans import star
-from starload.plans.daily import DIMENSIONS, DailyLoad, StagedData, Step, catch_up
+from starload.plans.daily import DailyLoad, StagedData, Step, catch_up
 from starload.plans.facts import restate_late_orders
-from starload.plans.warehouse import Warehouse, open_warehouse
+from starload.plans.warehouse import DIMENSIONS, Warehouse, open_warehouse
+from starload.quality.facts import broken_keys
 from starload.sources.catalog import Database
 from starload.sources.folders import Folder
 from starload.sqltext import statement
@@ -145,10 +147,25 @@ def test_the_initial_load_fills_every_table(spark, small_data, folder):
     assert_same_table(warehouse.com_sales_order.read().toArrow(), run_sql(query, small_data))
     facts = warehouse.fact_sales_order.read()
     assert facts.join(warehouse.dim_order.read(), "order_sk", "left_anti").isEmpty()
-    days = warehouse.dim_date.read().selectExpr("date_sk AS order_date_sk", "string(date) order_date")
+    calendar = warehouse.dim_date.read()
+    days = calendar.selectExpr("date_sk AS order_date_sk", "string(date) AS order_date")
     assert facts.join(days, days.columns, "left_anti").isEmpty()
 
 
+def test_the_fact_audit_finds_keys_that_a_dimension_has_lost_or_closed(loaded_through):
+    warehouse = loaded_through(JUNE)
+    assert broken_keys(warehouse).isEmpty()
+    customers, products = warehouse.dim_customer, warehouse.dim_product
+    customers.publish(customers.read().where("customer_sk <> 7"), "damaged")
+    products.publish(products.read().withColumn("expiry_date", F.lit(MARCH)), "damaged")
+    assert bag(broken_keys(warehouse)) == bag(
+        [
+            ("2018-03-01", "customer", "missing", 2, 3000),
+            ("2018-03-01", "product", "not_valid", 3, 6000),
+        ]
+    )
+
+
 def test_published_views_show_the_stored_tables_with_their_types(spark, loaded_through, folder):
     for warehouse in (Warehouse(folder), loaded_through(JUNE)):
         database = Database.create(warehouse.root / "catalog")

@@ -20,7 +20,8 @@ from starload.quality.dimensions import integrity_problems
 from starload.schemas import CUSTOMERS, PRODUCTS
 from starload.sources.inputs import read_input
 from starload.sources.tables import AppendTable, VersionedTable
-from tests.support import Stop, bag, day, frame, stop
+from tests.shop import line
+from tests.support import Stop, bag, day, frame, stop, write_inputs
 
 DAYS = [day("2024-01-01"), day("2024-01-02"), day("2024-02-01")]
 values = st.sampled_from(["a", "A", "a ", None])
@@ -59,7 +60,7 @@ def test_merges_keep_the_invariants_and_equal_a_rebuild(spark, members_by_day):
 
 @pytest.mark.parametrize("name", ["a", "b", "c", "e", None])
 def test_of_several_open_rows_exactly_those_that_match_stay_open(any_spark, name):
-    stored = [(key, 1, text, None, 1, DAYS[0], OPEN_END) for key, text in enumerate("acce", start=1)]
+    stored = [(key, 1, text, None, 1, DAYS[0], OPEN_END) for key, text in enumerate("acce", 1)]
     extract = frame(any_spark, schemas.PRODUCT, [(1, name, None)])
     versions = frame(any_spark, schemas.DIM_PRODUCT, stored)
     expected = [row if row[2] == name else (*row[:-1], DAYS[1]) for row in stored]
@@ -92,11 +93,16 @@ def test_a_column_cannot_have_two_roles():
 
 
 def test_any_dimension_can_be_configured(spark, tmp_path):
-    archive = [("n1", "Ash", "Ann", DAYS[0]), ("n1", "Elm", "Bo", DAYS[1]), ("a2", "Oak", "", DAYS[1])]
+    archive = [
+        ("n1", "Ash", "Ann", DAYS[0]),
+        ("n1", "Elm", "Bo", DAYS[1]),
+        ("a2", "Oak", "", DAYS[1]),
+    ]
     shops = frame(spark, "code string, town string, manager string, snapshot_date date", archive)
     shops.write.parquet(str(tmp_path / "shop_snapshot.parquet"))
     dimension = Dimension("shop", "code", versioned=("town",), overwritten=("manager",))
-    assert bag(JOBS["configured_dimension_merge"](spark, str(tmp_path), dimension=dimension)) == bag(
+    merged = JOBS["configured_dimension_merge"](spark, str(tmp_path), dimension=dimension)
+    assert bag(merged) == bag(
         [
             (1, "n1", "Ash", "Bo", 1, DAYS[0], DAYS[1]),
             (2, "a2", "Oak", "", 1, DAYS[1], OPEN_END),
@@ -126,10 +132,25 @@ def test_compaction_stores_one_row_per_run_and_the_key_map(spark, medium_data, f
     compacted = Warehouse(folder).dim_product.read()
     run = ["product_code", "version", "effective_date", "expiry_date"]
     assert compacted.count() < key_map.count()
-    assert bag(compacted.select("product_sk", *run)) == bag(key_map.select("kept_sk", *run).distinct())
+    kept = key_map.select("kept_sk", *run).distinct()
+    assert bag(compacted.select("product_sk", *run)) == bag(kept)
     assert bag(AppendTable(folder, "dim_product_key_map", PRODUCT_KEY_MAP).read()) == bag(key_map)
 
 
+def test_rekeyed_pairs_follow_the_rekeyed_sales(spark, folder, tmp_path):
+    customer = (1, 1, None, None, None, None, None, 1, DAYS[0], OPEN_END)
+    products = [
+        (1, 10, "Lamp", None, 1, DAYS[0], DAYS[1]),
+        (2, 20, "Desk", None, 1, DAYS[0], OPEN_END),
+        (3, 10, "Lamp", None, 2, DAYS[1], OPEN_END),
+    ]
+    lines = [line(5, 1, 10, "2024-02-01", 10), line(5, 1, 20, "2024-02-01", 20)]
+    data = write_inputs(tmp_path, dim_customer=[customer], dim_product=products, sales_order=lines)
+    JOBS["fact_rekey_after_compaction"](spark, data, root=folder.path)
+    pairs = Warehouse(folder).com_sales_order.read().drop("date_sk")
+    assert bag(pairs) == bag([(1, 5, 1, 10, 2, 20, "2024-02-01")])
+
+
 def test_a_rollback_undoes_a_load_and_lets_earlier_days_be_merged(spark, small_data, folder):
     load, roll_back = JOBS["product_dimension_load"], JOBS["dimension_rollback"]
     load(spark, small_data, load_day=day("2024-03-05"), root=folder.path)

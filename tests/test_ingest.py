@@ -12,8 +12,9 @@ from starload.ingest.parsing import parse_orders
 from starload.ingest.source_rows import CustomerInserts, OrderGenerator
 from starload.ingest.text_loads import TextStaging
 from starload.jobs import JOBS
+from starload.sources.folders import Folder
 from starload.sources.relational import FrameSource
-from starload.sources.tables import AppendTable, VersionedTable
+from starload.sources.tables import AppendTable
 from tests.awkward_data import awkward_tables
 from tests.shop import ORDERS, line
 from tests.support import Stop, at, bag, day, frame, session_with, stop, write_inputs
@@ -79,7 +80,7 @@ def test_an_import_stopped_before_saving_its_mark_resumes_exactly(spark, folder,
         OrderImport(folder, ranges=2).run(FrameSource(frame(spark, schemas.SALES_ORDER, rows)))
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(VersionedTable, "publish", stop)
+        patch.setattr(Folder, "touch", stop)
         run(ORDERS)
     run([*ORDERS, later, later])
     run([*ORDERS, later, later])
@@ -104,7 +105,7 @@ def test_literal_customers_are_checked_coerced_and_numbered_on(folder):
     inserts.insert(batch, "first")
     inserts.insert(batch, "first")
     inserts.insert(batch[:1], "second")
-    stored = inserts.customers.read().select("customer_number", "customer_name", "customer_zip_code")
+    stored = inserts.customers.read()["customer_number", "customer_name", "customer_zip_code"]
     assert bag(stored) == bag([(1, "Alder", 170), (2, "", 17050), (3, "Alder", 170)])
     rejected = inserts.rejected.read().select("line_id", "status")
     assert bag(rejected) == bag([(2, "missing_value"), (3, "bad_zip"), (4, "too_long")])
@@ -112,7 +113,8 @@ def test_literal_customers_are_checked_coerced_and_numbered_on(folder):
 
 def test_generated_orders_follow_the_kept_ones_and_cover_their_ranges(any_spark, tmp_path):
     kept = awkward_tables()["sales_order"]
-    rows = sorted(JOBS["order_source_generate"](any_spark, write_inputs(tmp_path, sales_order=kept)).collect())
+    data_dir = write_inputs(tmp_path, sales_order=kept)
+    rows = sorted(JOBS["order_source_generate"](any_spark, data_dir).collect())
     assert [row.order_number for row in rows] == list(range(1, len(kept) + 1001))
     nulls_first = sorted(kept, key=lambda row: [(value is not None, value) for value in row])
     assert [row[1:] for row in rows[: len(kept)]] == [row[1:] for row in nulls_first]
@@ -140,7 +142,7 @@ def test_one_seed_gives_the_same_orders_however_the_work_is_split(spark):
 @pytest.mark.parametrize("ranges", [1, 16])
 @pytest.mark.parametrize("row_count", [5, 300_000])
 def test_import_ranges_are_balanced_for_uneven_and_huge_numbers(spark, row_count, ranges):
-    number = "CASE id % 9 WHEN 0 THEN 42 WHEN 1 THEN -id * id ELSE 900000000000000000 + id div 50 END"
+    number = f"CASE id % 9 WHEN 0 THEN 42 WHEN 1 THEN -id * id ELSE {9 * 10**17} + id div 50 END"
     rows = spark.range(row_count).selectExpr(f"{number} AS n")
     copies = dict(rows.groupBy("n").count().collect())
     splits = balanced_ranges(rows, "n", ranges).collect()

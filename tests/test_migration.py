@@ -23,7 +23,7 @@ def resident(street):
 
 def test_migration_separates_versions_and_undoes_reruns_but_keeps_real_repeats(any_spark, folder):
     customers = [
-        # Closing by the shared key moved the first version's expiry too, and a rerun doubled the last.
+        # Closing by the shared key also moved the first expiry; a rerun doubled the last row.
         (9, 9, *resident("First St."), "1", JANUARY, JUNE),
         (9, 9, *resident("Second St."), "2.0", MARCH, JUNE),
         (9, 9, *resident("Third St."), "2.0", JUNE, OPEN_END),

@@ -17,7 +17,9 @@ from tests.support import bag, day, run_sql, tuples, write_inputs
 
 @pytest.fixture(params=["supplied", "awkward"])
 def either_data(request, medium_data, tmp_path) -> str:
-    return medium_data if request.param == "supplied" else write_inputs(tmp_path, **awkward_tables())
+    if request.param == "supplied":
+        return medium_data
+    return write_inputs(tmp_path, **awkward_tables())
 
 
 def purchases(data_dir: str, period: str) -> dict[int, set[int]]:
@@ -51,7 +53,8 @@ def test_every_customer_gets_ten_new_products_or_all_that_remain(any_spark, eith
 
 
 def test_recommendations_beat_the_best_sellers_on_later_purchases(spark, medium_data):
-    owned, later = purchases(medium_data, "< '2024-02-01'"), purchases(medium_data, ">= '2024-02-01'")
+    owned = purchases(medium_data, "< '2024-02-01'")
+    later = purchases(medium_data, ">= '2024-02-01'")
     buyers = Counter(product for bought in owned.values() for product in bought)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     offers = offers_by_customer(spark, medium_data)
@@ -137,11 +140,9 @@ def test_a_projection_continues_the_weekly_pattern_and_never_goes_negative():
     ],
 )
 def test_later_lines_do_not_affect_a_prediction(spark, small_data, tmp_path, job, cutoff, outcome):
-    earlier_only = write_inputs(
-        tmp_path,
-        sales_order=tuples(run_sql(f"FROM sales_order WHERE order_date < '{cutoff}'", small_data))[::-1],
-        dim_product=tuples(run_sql("FROM dim_product", small_data)),
-    )
+    lines = tuples(run_sql(f"FROM sales_order WHERE order_date < '{cutoff}'", small_data))
+    products = tuples(run_sql("FROM dim_product", small_data))
+    earlier_only = write_inputs(tmp_path, sales_order=reversed(lines), dim_product=products)
     predictions = [bag(JOBS[job](spark, data).drop(outcome)) for data in (small_data, earlier_only)]
     assert predictions[0] and predictions[0] == predictions[1]
 
@@ -187,13 +188,15 @@ def test_buyer_estimates_are_close_to_the_exact_counts(spark, either_data):
         GROUP BY product_category, ROLLUP (order_month)
     """
     buyers = {row[:3]: row[3] for row in tuples(run_sql(exact, either_data))}
-    estimates = {row[:3]: row[3] for row in JOBS["approx_distinct_buyers"](spark, either_data).collect()}
+    rows = JOBS["approx_distinct_buyers"](spark, either_data).collect()
+    estimates = {row[:3]: row[3] for row in rows}
     assert estimates == pytest.approx(buyers, rel=0.03, abs=1)
 
 
 def test_lag_quantiles_are_real_lags_of_nearly_the_right_rank(spark, either_data):
     lags = defaultdict(list)
-    for ordered, entered in tuples(run_sql("SELECT order_date, entry_date FROM sales_order", either_data)):
+    times = run_sql("SELECT order_date, entry_date FROM sales_order", either_data)
+    for ordered, entered in tuples(times):
         if ordered and entered:
             whole_seconds = abs(entered - ordered) // timedelta(seconds=1)
             sign = 1 if entered >= ordered else -1

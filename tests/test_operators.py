@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from starload import limits
 from starload.operators.components import connected_components
+from starload.operators.copies import READ_POSITION, numbered_copies, with_read_position
 from starload.operators.dimension import Dimension
 from starload.operators.lookup import HotKeys, lookup_join, measure_bytes, repeated_lookup
 from starload.operators.ordering import OrderedGroups, exact_quantiles, number_rows, top_per_group
-from starload.operators.pairs import item_pairs, line_pairs
+from starload.operators.pairs import pairs_within
 from starload.operators.point_in_time import Timeline, with_versions
 from tests.support import bag, day, frame, plan_of, session_with
 
@@ -65,7 +66,7 @@ def test_lookup_broadcasts_only_within_the_measured_limit(spark, capsys):
 
 def test_repeated_lookup_equals_a_plain_join_for_each_table(any_spark):
     rows = skewed_keys(any_spark, 10_000)
-    with repeated_lookup(rows, ["key"], table_bytes=1000) as join:
+    with repeated_lookup(rows, ["key"], table_bytes=1000, then_grouped_by="id") as join:
         for size in (3, 40):
             table = any_spark.range(size).selectExpr("id AS key", "-id AS value")
             assert bag(join(table)) == bag(rows.join(table, "key"))
@@ -81,16 +82,15 @@ def test_numbering_is_gapless_whatever_the_partitioning(any_spark, partitions):
 
 
 def test_numbering_spreads_identical_rows_over_tasks(wide_spark):
-    numbered = number_rows(skewed_keys(wide_spark).drop("id"), ["key"], "n")
+    copies = with_read_position(skewed_keys(wide_spark).drop("id"))
+    numbered = number_rows(copies, ["key", READ_POSITION], "n")
     assert largest_task_share(numbered) < 0.2
 
 
 def test_running_values_carry_across_ranges(any_spark):
     dice = random.Random(0)
-    rows = [
-        (dice.choice(["hot", "hot", "hot", "a", "b", None]), place, dice.choice([None] * 9 + [1, 50]))
-        for place in range(200)
-    ]
+    names, mostly_null = ["hot", "hot", "hot", "a", "b", None], [None] * 9 + [1, 50]
+    rows = [(dice.choice(names), place, dice.choice(mostly_null)) for place in range(200)]
     groups = defaultdict(list)
     for row in rows:
         groups[row[0]].append(row)
@@ -137,38 +137,42 @@ def test_top_per_group_limits_before_it_shuffles(spark, capsys):
 
 def test_pairs_equal_a_nested_loop(any_spark):
     dice = random.Random(1)
-    lines = [(dice.choice([1, 1, 1, 2, 3]), dice.randrange(12), dice.random() < 0.5) for _ in range(70)]
-    lines += [(4, 1, None), (4, 2, None), (5, 1, True), *[(1, 3, None)] * 15]
-    items = sorted({(group, item, None) for group, item, _ in lines})
-    for operator, rows in ((line_pairs, lines), (item_pairs, items)):
-        expected = [a + b[1:] for a, b in product(rows, rows) if a[0] == b[0] and a[1] < b[1]]
-        pairs = operator(frame(any_spark, "g int, item int, flag boolean", rows), ["g"], "item")
-        assert bag(pairs.select("g", "item1", "flag1", "item2", "flag2")) == bag(expected)
+    lines = [(dice.choice([1, 1, 1, 2, 3]), dice.randrange(12), place) for place in range(70)]
+    lines += [(4, 1, None), (4, 2, None), (5, 1, 0), *[(1, 3, None)] * 15, *[(6, 1, 0)] * 9]
+    lines += [(7, item, 0) for item in (1, 2, 3) for _ in range(4 + item)]
+    expected = [a + b[1:] for a, b in product(lines, lines) if a[0] == b[0] and a[1] < b[1]]
+    pairs = pairs_within(frame(any_spark, "g int, item int, value int", lines), ["g"], "item")
+    assert bag(pairs.select("g", "item1", "value1", "item2", "value2")) == bag(expected)
+
+
+def test_copies_are_numbered_across_chunks(spark):
+    copies = numbered_copies(frame(spark, "n bigint", [(0,), (1,), (20_001,)]), "n", "copy")
+    assert bag(copies) == bag((count, copy) for count in (1, 20_001) for copy in range(count))
 
 
 def test_a_million_copies_of_a_line_are_paired_by_many_tasks_but_not_with_each_other(wide_spark):
     lines = wide_spark.range(0, 1_000_002, 1, 8).selectExpr("7 AS g", "least(id, 2) AS item")
-    pairs = line_pairs(lines, ["g"], "item")
+    pairs = pairs_within(lines, ["g"], "item")
     counts = pairs.groupBy("item1", "item2").count()
     assert bag(counts) == bag([(0, 1, 1), (0, 2, 1_000_000), (1, 2, 1_000_000)])
     assert largest_task_share(pairs) < 0.2
 
 
 def test_a_large_group_of_items_is_paired_by_many_tasks(wide_spark):
-    pairs = item_pairs(wide_spark.range(4000).selectExpr("7 AS g", "id AS item"), ["g"], "item")
+    pairs = pairs_within(wide_spark.range(4000).selectExpr("7 AS g", "id AS item"), ["g"], "item")
     assert pairs.count() == math.comb(4000, 2)
     assert largest_task_share(pairs) < 0.2
 
 
 def test_components_follow_long_chains_and_stars(any_spark):
-    chain = random.Random(2).sample(range(-50, 70), 120)
+    chain = random.Random(2).sample(range(-4930, 70), 5000)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 480)), (900, 900)]
     nodes = [*chain, *range(400, 480), 500, 900, 901]
     found = connected_components(
         frame(any_spark, "n bigint", [(node,) for node in nodes]),
         frame(any_spark, "a bigint, b bigint", links * 2),
     )
-    expected = [(node, -50, 120) for node in chain]
+    expected = [(node, -4930, 5000) for node in chain]
     expected += [(node, 400, 81) for node in (*range(400, 480), 500)]
     assert bag(found) == bag([*expected, (900, 900, 1), (901, 901, 1)])
 

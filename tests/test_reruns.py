@@ -5,8 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from starload.jobs import JOBS
+from starload.plans.summary import SalesSummary
+from starload.sqltext import statement
 from tests.awkward_data import awkward_tables
-from tests.support import bag, write_inputs
+from tests.support import Stop, assert_same_table, bag, day, run_sql, write_inputs
 
 RERUNNABLE = [
     "bucketed_order_tables",
@@ -61,3 +63,19 @@ def both_runs(spark, tmp_path_factory):
 def test_a_second_run_changes_nothing(both_runs, job):
     first, second = both_runs[job].result()
     assert first and first == second
+
+
+def test_the_sales_summary_resumes_after_a_stop(spark, small_data, folder, monkeypatch):
+    apply = SalesSummary.apply
+
+    def stop_after_second_batch(summary, batch, lines):
+        apply(summary, batch, lines)
+        if len(summary.applied_batches()) == 2:
+            raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(SalesSummary, "apply", stop_after_second_batch)
+        JOBS["sales_summary_upsert"](spark, small_data, root=folder.path)
+    assert SalesSummary(folder).applied_batches() == [day("2024-02-29"), day("2024-03-01")]
+    resumed = JOBS["sales_summary_upsert"](spark, small_data, root=folder.path)
+    assert_same_table(resumed.toArrow(), run_sql(statement("sales_summary_upsert"), small_data))

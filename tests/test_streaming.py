@@ -109,7 +109,7 @@ def test_an_extract_is_merged_once_and_only_when_complete(spark, folder, data_di
 def test_a_running_stream_picks_up_files_as_they_land(spark, folder):
     stream = FileStream(folder, schemas.columns(id=schemas.BIGINT), files_per_batch=1)
     seen = {}
-    query = stream.start(lambda batch, label: seen.update({label: batch.count()}), every="0 seconds")
+    query = stream.start(lambda batch, label: seen.update({label: batch.count()}), "0 seconds")
     try:
         for size in (3, 4):
             stream.deliver(spark.range(size, numPartitions=1), f"of-{size}")

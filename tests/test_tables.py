@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starload.errors import IncompleteTableError
+from starload.errors import ForeignTableError, IncompleteTableError
 from starload.schemas import AMOUNT, BIGINT, DAY, MOMENT, TEXT, columns
 from starload.sources import formats
+from starload.sources.catalog import Database
 from starload.sources.folders import Folder
 from starload.sources.tables import (
     AppendTable,
@@ -102,11 +103,28 @@ def test_no_name_leads_outside_the_table_folder(spark, folder):
     with pytest.raises(ValueError):
         Table(folder, "..", COUNTS)
     with pytest.raises(ValueError):
-        PartitionedTable(folder, "t", COUNTS, partition_by="part").replace_partition("a/../..", rows)
+        PartitionedTable(folder, "t", COUNTS, partition_by="part").replace_partition("a/..", rows)
     with pytest.raises(ValueError):
         AppendTable(folder, "t", COUNTS).append(rows, "a/../..")
 
 
+def test_only_folders_and_tables_of_the_library_are_overwritten(spark, folder):
+    rows = frame(spark, COUNTS, [(1, "a")])
+    keepsake = Path(folder.path, "counts", "part=a", "keep.txt")
+    keepsake.parent.mkdir(parents=True)
+    keepsake.touch()
+    with pytest.raises(ForeignTableError):
+        Table(folder, "counts", COUNTS).replace(rows)
+    with pytest.raises(ForeignTableError):
+        PartitionedTable(folder, "counts", COUNTS, partition_by="part").replace_partition("a", rows)
+
+    database = Database.create(folder)
+    rows.write.saveAsTable(f"{database.name}.theirs")
+    with pytest.raises(ForeignTableError):
+        Database(database.name, folder / "ours").replace_bucketed_table("theirs", rows, "n")
+    assert keepsake.exists() and bag(spark.table(f"{database.name}.theirs")) == bag(rows)
+
+
 def test_partitions_are_replaced_one_by_one_even_with_nothing(spark, folder):
     table = PartitionedTable(folder, "counts", COUNTS, partition_by="part")
     table.replace(frame(spark, COUNTS, [(1, part) for part in "abcde"]))
