@@ -119,9 +119,8 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str, *, one_in: int = 1
     """Find the pairs that make up at least one in ``one_in`` of all bought-together pairs.
 
     The total follows from the basket sizes alone, and a pair cannot be more frequent than either
-    of its products. So only pairs of frequent products get a counter; at most ``2 * one_in``
-    products can be in that many shared baskets, however large the data. No error is left in
-    ``estimated_orders``.
+    of its products. So only pairs of frequent products get a counter. The threshold rises with
+    the data, which keeps those few. No error is left in ``estimated_orders``.
     """
     baskets = Baskets.read(spark, data_dir)
     min_orders = max(-(-baskets.pair_total // one_in), 1)

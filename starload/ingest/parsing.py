@@ -45,7 +45,7 @@ def split_lines(lines: DataFrame, separator: str, record: StructType) -> DataFra
 
 
 def parse_orders(lines: DataFrame) -> DataFrame:
-    """Order lines, judged ``field_count``, ``bad_value``, ``missing_value`` or ``ok``."""
+    """Order lines, marked ``field_count``, ``bad_value``, ``missing_value`` or ``ok``."""
     record = schemas.SALES_ORDER
     malformed = [~has_form(name, form) for name, form in ORDER_FORMS.items()]
     impossible = [
@@ -61,7 +61,7 @@ def parse_orders(lines: DataFrame) -> DataFrame:
 
 
 def parse_customers(lines: DataFrame) -> DataFrame:
-    """Customer lines, judged ``field_count``, ``bad_key``, ``bad_zip`` or ``ok``."""
+    """Customer lines, marked ``field_count``, ``bad_key``, ``bad_zip`` or ``ok``."""
     record = schemas.CUSTOMER
     problems = {
         "field_count": ~F.col("has_all_fields"),
@@ -72,7 +72,7 @@ def parse_customers(lines: DataFrame) -> DataFrame:
 
 
 def parse_products(lines: DataFrame) -> DataFrame:
-    """Product lines, judged ``wrong_separator``, ``field_count``, ``bad_key`` or ``ok``."""
+    """Product lines, marked ``wrong_separator``, ``field_count``, ``bad_key`` or ``ok``."""
     record = schemas.PRODUCT
     fits_with_tabs = F.array_size(split_fields("line_text", TAB)) == len(record)
     problems = {

@@ -10,7 +10,7 @@ checked AS (
         row_number() OVER (PARTITION BY problem, try_cast(f[1] AS BIGINT) ORDER BY line_id) AS nth
     FROM split
 ),
-judged AS (
+classified AS (
     SELECT
         line_id,
         coalesce(problem, if(nth = 1, 'ok', 'duplicate')) AS status,
@@ -26,4 +26,4 @@ SELECT
     accepted[4]::INT AS customer_zip_code,
     accepted[5] AS customer_city,
     accepted[6] AS customer_state
-FROM judged
+FROM classified

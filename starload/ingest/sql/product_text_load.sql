@@ -10,7 +10,7 @@ checked AS (
         row_number() OVER (PARTITION BY problem, try_cast(f[1] AS BIGINT) ORDER BY line_id) AS nth
     FROM split
 ),
-judged AS (
+classified AS (
     SELECT
         line_id,
         coalesce(problem, if(nth = 1, 'ok', 'duplicate')) AS status,
@@ -23,4 +23,4 @@ SELECT
     accepted[1]::BIGINT AS product_code,
     accepted[2] AS product_name,
     accepted[3] AS product_category
-FROM judged
+FROM classified

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from starload import schemas
 from starload.ingest import parsing
 from starload.ingest.parsing import OK
-from starload.runtime import cached, run_together
+from starload.runtime import cached, on_all_cores, run_together
 from starload.sources.folders import Folder, work_folder
 from starload.sources.inputs import read_input
 from starload.sources.tables import AppendTable, Table
@@ -66,7 +66,7 @@ class OrderFiles:
     def load(self, lines: DataFrame) -> None:
         """Stage the valid lines of the files not loaded before, and quarantine the rest."""
         label = f"load-{len(self.ledger.labels()) + 1}"
-        new_lines = lines.join(self.ledger.read(), "file_name", "left_anti")
+        new_lines = on_all_cores(lines).join(self.ledger.read(), "file_name", "left_anti")
         with cached(parsing.parse_orders(new_lines)) as parsed:
             run_together(
                 lines.sparkSession,

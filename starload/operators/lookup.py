@@ -21,6 +21,7 @@ from starload.sources.literals import literal_rows
 
 # The share of rows inspected to find hot keys. It steers the plan only; every row is joined.
 _INSPECTED_SHARE = 0.01
+_ROWS_PER_TASK = 1_000_000
 _SALT_COUNTS = StructType().add("_key_hash", LongType()).add("_salts", IntegerType())
 
 
@@ -115,12 +116,15 @@ def repeated_lookup(
     that layout free, and it then serves the grouping that follows each join. A group must hold
     each key at most once, so that it is no larger than the table.
     """
-    tasks = limits.shuffle_partitions(rows.sparkSession)
+    spark = rows.sparkSession
+    # Spark does not merge the small partitions of a cache, so their number is chosen here.
+    wanted_tasks = max(spark.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_TASK)
+    tasks = min(wanted_tasks, limits.shuffle_partitions(spark))
 
     def laid_out(side: DataFrame, *by: str) -> DataFrame:
         return side.repartition(tasks, *by).sortWithinPartitions(*by)
 
-    if table_bytes <= limits.broadcast_bytes(rows.sparkSession):
+    if table_bytes <= limits.broadcast_bytes(spark):
         with cached(laid_out(rows, then_grouped_by)) as grouped:
             yield lambda table: _join(grouped, F.broadcast(table), keys)
         return

@@ -78,6 +78,7 @@ class DailyLoad:
 
     def run(self, until: Step | None = None) -> None:
         """Run the steps that have not finished: all of them, or ``until`` and those it needs."""
+        self._check_day_order()
         finished = self.finished_steps()
         for stage in STAGES:
             steps = [until] if until in stage else stage
@@ -171,7 +172,9 @@ def catch_up(
 ) -> None:
     """Load a range of days in order, resuming at the first one that has not finished."""
     for day in days_from(first_day, last_day):
-        DailyLoad(warehouse, staged_on(day), day).run()
+        load = DailyLoad(warehouse, staged_on(day), day)
+        if load.finished_steps() != set(Step):
+            load.run()
 
 
 def warehouse_totals(warehouse: Warehouse) -> DataFrame:

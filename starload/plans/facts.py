@@ -17,7 +17,7 @@ from starload.functions.dates import (
 )
 from starload.functions.money import total
 from starload.operators.lookup import in_key_range_of
-from starload.operators.point_in_time import Timeline
+from starload.operators.point_in_time import Timeline, with_versions
 from starload.plans import star
 from starload.plans.warehouse import DIMENSIONS, Warehouse, open_warehouse
 from starload.plans.window import ChangeWindow
@@ -40,8 +40,8 @@ def facts_of_day(
         lambda: in_key_range_of(dim_order, "order_sk", day_lines, "order_number"),
         lambda: star.timelines_of_day(dim_customer, dim_product, window.load_day),
     )
-    facts = star.sales_facts(star.resolve_lines(day_lines, dimensions))
-    return facts.join(orders, "order_sk", "left_semi")
+    resolved = with_versions(star.with_order_day(day_lines), "order_day", dimensions)
+    return star.sales_facts(resolved).join(orders, "order_sk", "left_semi")
 
 
 def rebuild_all_days(

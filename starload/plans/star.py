@@ -67,7 +67,7 @@ def timelines_of_day(dim_customer: DataFrame, dim_product: DataFrame, day: date)
 
 
 def timelines_with_gaps(dim_customer: DataFrame, dim_product: DataFrame) -> list[Timeline]:
-    """Both dimensions, ready for ``judge_lines``."""
+    """Both dimensions, ready for ``classify_lines``."""
     return run_together(
         dim_customer.sparkSession,
         lambda: Timeline.with_gaps(dim_customer, CUSTOMERS, "customer_known"),
@@ -80,7 +80,7 @@ def resolve_lines(lines: DataFrame, dimensions: Sequence[Timeline]) -> DataFrame
     return with_versions(with_order_day(lines.where(is_timely())), "order_day", dimensions)
 
 
-def judge_lines(lines: DataFrame, dimensions: Sequence[Timeline]) -> DataFrame:
+def classify_lines(lines: DataFrame, dimensions: Sequence[Timeline]) -> DataFrame:
     """All lines, with their surrogate keys and the ``reason`` if they make no fact."""
     looked_up = with_versions(with_order_day(lines), "order_day", dimensions, "left")
     return looked_up.withColumn("reason", F.expr(_DROP_REASON))

@@ -1,4 +1,4 @@
-"""The change window: which staged orders a run looks at, judged by when they were entered."""
+"""The change window: which staged orders a run looks at, going by when they were entered."""
 
 from dataclasses import dataclass
 from datetime import date

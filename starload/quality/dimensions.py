@@ -129,12 +129,13 @@ def dimension_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     in_order = Window.partitionBy("dimension").orderBy("day")
     spans = changes.withColumns(
         {
+            "has_begun": F.sum("opened").over(in_order) > 0,
             "members_valid": F.sum("members").over(in_order),
             "last_quiet_day": F.coalesce(F.lead("day").over(in_order) - 1, "day"),
         }
     )
     every_day = spans.withColumn("calendar_day", F.explode(F.sequence("day", "last_quiet_day")))
-    return every_day.selectExpr(
+    return every_day.where("has_begun").selectExpr(
         "dimension",
         "calendar_day",
         "if(calendar_day = day, opened, 0) AS versions_opened",

@@ -10,7 +10,7 @@ from starload.sources.inputs import extract_days, read_input
 
 
 def text_profile(snapshots: DataFrame) -> DataFrame:
-    """Exact counts for every text column of every extract. Each distinct value is judged once."""
+    """Exact counts for every text column of every extract. Each distinct value is examined once."""
     texts = [field.name for field in snapshots.schema if isinstance(field.dataType, StringType)]
     values = (
         snapshots.unpivot("snapshot_date", texts, "column_name", "value")

@@ -75,9 +75,9 @@ def dropped_lines_report(
     dimensions = star.timelines_with_gaps(
         read_input(spark, data_dir, "dim_customer"), read_input(spark, data_dir, "dim_product")
     )
-    judged = star.judge_lines(read_input(spark, data_dir, "sales_order"), dimensions)
+    classified = star.classify_lines(read_input(spark, data_dir, "sales_order"), dimensions)
     quarantine = Table(work_folder(spark, root), "dropped_lines", schemas.DROPPED_ORDER_LINES)
-    quarantine.replace(judged.where("reason IS NOT NULL"))
+    quarantine.replace(classified.where("reason IS NOT NULL"))
     return quarantine.read()
 
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT
         * EXCLUDE (order_day, customer_sk, product_sk),
         CASE
@@ -16,4 +16,4 @@ WITH judged AS (
         END AS reason
     FROM (${lines_with_versions})
 )
-FROM judged WHERE reason IS NOT NULL
+FROM classified WHERE reason IS NOT NULL

@@ -9,7 +9,7 @@ from starload.operators.lookup import lookup_join
 from starload.operators.ordering import exact_quantiles
 from starload.operators.point_in_time import with_versions
 from starload.plans import star
-from starload.runtime import materialize
+from starload.runtime import materialize, on_all_cores
 from starload.sources.folders import work_folder
 from starload.sources.formats import QUOTED_CSV
 from starload.sources.inputs import read_input
@@ -68,7 +68,7 @@ def order_lines_flat_export(
         EXPORTED_CUSTOMER_COLUMNS,
         EXPORTED_PRODUCT_COLUMNS,
     )
-    lines = star.with_order_day(read_input(spark, data_dir, "sales_order"))
+    lines = star.with_order_day(on_all_cores(read_input(spark, data_dir, "sales_order")))
     export = Table(work_folder(spark, root), "order_lines_export", FLAT_ORDER_LINES, QUOTED_CSV)
     export.replace(with_versions(lines, "order_day", dimensions, "left"))
     return export.read()

@@ -53,6 +53,15 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Rows read from files, dealt over all cores if the files have too few splits to busy them.
+
+    This pays ahead of costly work per row. Large inputs pass through without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost blocks are recomputed."""

@@ -50,11 +50,12 @@ class SalesFactSink:
         self._dimensions = run_together(folder.spark, *(each.materialized for each in dimensions))
 
     def __call__(self, lines: DataFrame, label: str) -> None:
-        with cached(star.judge_lines(lines, self._dimensions)) as judged:
+        with cached(star.classify_lines(lines, self._dimensions)) as classified:
+            facts = star.sales_facts(classified.where("reason IS NULL"))
             run_together(
                 lines.sparkSession,
-                lambda: self.facts.append(star.sales_facts(judged.where("reason IS NULL")), label),
-                lambda: self.dropped.append(judged.where("reason IS NOT NULL"), label),
+                lambda: self.facts.append(facts, label),
+                lambda: self.dropped.append(classified.where("reason IS NOT NULL"), label),
             )
 
 

@@ -162,6 +162,9 @@ def _versions(dice: random.Random, members: dict, make) -> list[tuple]:
         start, end = dice.choice(CHANGE_DAYS), dice.choice([*CHANGE_DAYS, OPEN_END])
         values = _rarely(dice, members[1], [make(dice)], 0.3)
         rows.append((1, *values, dice.randrange(9), start, end))
+    rows.append((2, *members[2], 9, CHANGE_DAYS[1], CHANGE_DAYS[0] - timedelta(days=3)))
+    rows.append((4, *members[4], 9, EXTRACT_DAYS[2], OPEN_END))
+    rows.append((5, *members[5], 9, CHANGE_DAYS[4], date.max))
     keys = dice.sample(range(-5, 5000), len(rows))
     return [(key, *row) for key, row in zip(keys, rows)]
 

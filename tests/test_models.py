@@ -1,4 +1,4 @@
-"""Learned and estimated results, judged on held-out data or against exact answers."""
+"""Learned and estimated results, measured on held-out data or against exact answers."""
 
 import math
 from bisect import bisect_left, bisect_right
