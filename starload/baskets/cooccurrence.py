@@ -1,8 +1,6 @@
 """Baskets, and exact counts of the products they hold together.
 
-A basket is the set of distinct products of one order. Its pairs grow with the square of its
-size, so the few largest baskets, the giants, are never expanded. Each product instead gets a bit
-mask of the giants holding it, and two masks tell how many giants a pair shares.
+A basket is the set of distinct products of one order.
 """
 
 from dataclasses import dataclass, replace
@@ -12,22 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import limits
+from starload.baskets.giants import MAX_GIANTS, Giants
 from starload.operators.lookup import lookup_join, measure_bytes
 from starload.operators.pairs import pairs_within
 from starload.runtime import materialize
 from starload.sources.inputs import read_input
 
-# With this many giants there are at most 1,023 different masks, few enough to list.
-MAX_GIANTS = 10
-
-
-@dataclass(frozen=True)
-class Giants:
-    """The baskets that are not expanded into pairs: their orders, and each product's ``mask``."""
-
-    orders: tuple[int, ...]
-    masks: DataFrame
-
 
 @dataclass(frozen=True)
 class Baskets:
@@ -52,19 +40,10 @@ class Baskets:
         return cls.of(read_input(spark, data_dir, "sales_order"))
 
     def giants(self, at_most: int = MAX_GIANTS) -> Giants | None:
-        """The largest of the baskets that are too large for one task to pair, if there are any."""
-        limit = limits.pair_rows(self.items.sparkSession)
-        if self.largest <= limit or at_most < 1:
-            return None
-        oversized = self.items.groupBy("order_number").count().where(F.col("count") > limit)
-        largest = oversized.orderBy(F.desc("count"), "order_number").take(min(at_most, MAX_GIANTS))
-        orders = tuple(basket.order_number for basket in largest)
-        if not orders:
+        """The baskets to leave unexpanded, if any is large enough for that."""
+        if self.largest <= limits.pair_rows(self.items.sparkSession):
             return None
-        bits = ", ".join(f"{order}L, {1 << place}" for place, order in enumerate(orders))
-        held = self.items.where(F.col("order_number").isin(*orders))
-        mask = F.expr(f"bit_or(map({bits})[order_number]) AS mask")
-        return Giants(orders, materialize(held.groupBy("product_code").agg(mask)))
+        return Giants.among(self.items, at_most)
 
     def pairs_beside(self, giants: Giants | None) -> DataFrame:
         """The pairs that share a basket other than the giants, with ``product_code1`` the smaller.

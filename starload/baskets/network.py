@@ -3,25 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.baskets.cooccurrence import Baskets, Giants, both_directions
+from starload.baskets.cooccurrence import Baskets, both_directions
+from starload.baskets.giants import Giants
 from starload.operators.components import connected_components
 from starload.operators.lookup import fixed_width_bytes, lookup_join, repeated_lookup
 from starload.runtime import materialize, materialize_as_table
-from starload.schemas import BIGINT, INT, columns
-from starload.sources.literals import literal_rows
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-def product_bundle_groups(
-    spark: SparkSession, data_dir: str, *, min_orders: int = 3, one_in: int = 5
-) -> DataFrame:
-    """Group products into bundles connected by chains of strong bought-together links.
+def bundles(baskets: Baskets, min_orders: int, one_in: int) -> DataFrame:
+    """Every product with the group that chains of strong links put it in.
 
     A link needs ``min_orders`` shared baskets that are at least one in ``one_in`` of the baskets
     holding either product.
     """
-    baskets = Baskets.read(spark, data_dir)
     links = baskets.frequent_pairs(min_orders).where(
         f"{one_in} * pair_orders >= orders1 + orders2 - pair_orders"
     )
@@ -32,25 +28,22 @@ def product_bundle_groups(
     return groups.toDF("product_code", "group_id", "group_size")
 
 
-def product_copurchase_rank(
-    spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85
-) -> DataFrame:
-    """Score how central each product is, by PageRank over the number of shared baskets."""
-    baskets = Baskets.read(spark, data_dir)
+def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
+    """The PageRank ``score`` of each product with a partner, links weighted by shared baskets."""
     giants = baskets.giants()
     links = both_directions(materialize(baskets.pairs_beside(giants)), "product_code")
     links = links.withColumnsRenamed({"product_code1": "product_code", "product_code2": "partner"})
     products = materialize(_connections(links, giants))
+    members = materialize(giants.members().join(products, "product_code")) if giants else None
     product_count = products.count()
-    even_share = 1 / max(product_count, 1)
-    size_bytes = fixed_width_bytes(product_count, 3)
+    size_bytes = fixed_width_bytes(product_count, len(products.columns))
 
     shares = lookup_join(links, products, ["product_code"], table_bytes=size_bytes).selectExpr(
         "product_code", "partner", "(pair_orders - giant_orders) / weight AS share"
     )
-    scores = products.select("product_code", F.lit(even_share).alias("score"))
+    even_share = 1 / max(product_count, 1)
     new_score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
-    members = materialize(_members_of(giants, products)) if giants else None
+    scores = products.select("product_code", F.lit(even_share).alias("score"))
     with repeated_lookup(shares, ["product_code"], size_bytes, "partner") as with_shares:
         for remaining in reversed(range(iterations)):
             handed = with_shares(scores).selectExpr(
@@ -59,6 +52,7 @@ def product_copurchase_rank(
             if giants:
                 handed = handed.unionByName(_handed_in_giants(members, scores))
             scores = handed.groupBy("product_code").agg(new_score)
+            # Giants read the scores several times, which would multiply the plan each iteration.
             if giants or remaining % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize_as_table(scores)
     return products.join(scores, "product_code").drop("weight")
@@ -72,37 +66,29 @@ def _connections(links: DataFrame, giants: Giants | None) -> DataFrame:
         "pair_orders - giant_orders AS weight",
     )
     if giants:
-        sizes = dict(giants.masks.groupBy("mask").count().collect())
-        by_mask = [
-            (
-                mask,
-                sum(size for other, size in sizes.items() if mask & other) - 1,
-                sum(size * (mask & other).bit_count() for other, size in sizes.items())
-                - mask.bit_count(),
-            )
-            for mask in sizes
-        ]
-        schema = columns(mask=INT, partner_count=BIGINT, weight=BIGINT)
-        through_giants = F.broadcast(literal_rows(links.sparkSession, by_mask, schema))
-        parts = parts.unionByName(giants.masks.join(through_giants, "mask").drop("mask"))
+        parts = parts.unionByName(giants.connections())
     return parts.groupBy("product_code").agg(
         F.sum("partner_count").alias("partner_count"), F.sum("weight").alias("weight")
     )
 
 
-def _members_of(giants: Giants, products: DataFrame) -> DataFrame:
-    """One row per ``giant`` and product in it, with the product's ``weight``."""
-    return (
-        giants.masks.join(products, "product_code")
-        .withColumn("giant", F.explode(F.lit(list(range(len(giants.orders))))))
-        .where("getbit(mask, giant) = 1")
-        .select("giant", "product_code", "weight")
-    )
-
-
 def _handed_in_giants(members: DataFrame, scores: DataFrame) -> DataFrame:
     """What a product receives in each giant: all that its members offer, less its own offer."""
     offers = members.join(scores, "product_code").withColumn("offer", F.expr("score / weight"))
     one_pot_per_giant = F.broadcast(offers.groupBy("giant").agg(F.sum("offer").alias("pot")))
     shared_out = offers.join(one_pot_per_giant, "giant")
     return shared_out.selectExpr("product_code", "pot - offer AS received")
+
+
+def product_bundle_groups(
+    spark: SparkSession, data_dir: str, *, min_orders: int = 3, one_in: int = 5
+) -> DataFrame:
+    """Group products into bundles connected by chains of strong bought-together links."""
+    return bundles(Baskets.read(spark, data_dir), min_orders, one_in)
+
+
+def product_copurchase_rank(
+    spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """Score how central each product is in the network, to find those that anchor baskets."""
+    return page_rank(Baskets.read(spark, data_dir), iterations, damping)

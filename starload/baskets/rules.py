@@ -1,18 +1,13 @@
-"""Which products, and which categories, are bought together."""
+"""Which products are bought together."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.baskets.cooccurrence import Baskets, Giants, both_directions
-from starload.functions.dates import month_of
-from starload.functions.money import total
+from starload.baskets.cooccurrence import Baskets, both_directions
 from starload.operators.lookup import lookup_join
 from starload.operators.ordering import top_per_group
 from starload.operators.pairs import pairs_within
-from starload.plans.star import read_categorised_sales
 from starload.runtime import materialize
-from starload.schemas import BIGINT, INT, columns
-from starload.sources.literals import literal_rows
 
 
 def pair_rules(baskets: Baskets, min_orders: int) -> DataFrame:
@@ -36,7 +31,7 @@ def top_partners(baskets: Baskets, top: int) -> DataFrame:
     )
     if giants:
         partners = (
-            partners.unionByName(_best_partners_in_giants(giants, top))
+            partners.unionByName(giants.best_partners(top))
             .groupBy("product_code", "partner_code")
             .agg(F.max("pair_orders").alias("pair_orders"))
         )
@@ -45,24 +40,6 @@ def top_partners(baskets: Baskets, top: int) -> DataFrame:
     return ranked.select("product_code", "partner_rank", "partner_code", "pair_orders")
 
 
-def _best_partners_in_giants(giants: Giants, top: int) -> DataFrame:
-    """Each product's best partners by the giants alone.
-
-    Other baskets only add to a count, so a partner that shares nothing but giants can rank only
-    if it ranks here. Products with the same mask tie, which leaves just the smallest codes of
-    each mask to consider: ``top`` of them, and one in case it is the product itself.
-    """
-    smallest = top_per_group(giants.masks, ["mask"], ["product_code"], top + 1, "place").collect()
-    best = []
-    for mask in {row.mask for row in smallest}:
-        shared = [(mask, row.product_code, (mask & row.mask).bit_count()) for row in smallest]
-        best += sorted(shared, key=lambda partner: (-partner[2], partner[1]))[: top + 1]
-    schema = columns(mask=INT, partner_code=BIGINT, pair_orders=BIGINT)
-    by_mask = F.broadcast(literal_rows(giants.masks.sparkSession, best, schema))
-    partners = giants.masks.join(by_mask, "mask").drop("mask")
-    return partners.where("pair_orders > 0 AND partner_code <> product_code")
-
-
 def frequent_sets(baskets: Baskets, min_orders: int, max_size: int) -> DataFrame:
     """Sets of 2 to ``max_size`` ``products`` in at least ``min_orders`` baskets: ``order_count``.
 
@@ -130,49 +107,3 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str, *, one_in: int = 1
         "pair_orders AS estimated_orders",
         f"{baskets.pair_total}L AS total_pairs",
     )
-
-
-def category_pair_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the bought-together fact by month and pair of product categories.
-
-    The line pairs are never formed. Their number and value follow from each order's line counts
-    and amounts per category, less what lines of the same product would contribute.
-    """
-    basket = ["order_number", "order_day"]
-    categories = materialize(
-        read_categorised_sales(spark, data_dir)
-        .groupBy(*basket, F.col("product_category").alias("category"), "product_code")
-        .agg(F.count("*").alias("lines"), total("order_amount").alias("amount"))
-        .groupBy(*basket, "category")
-        .agg(
-            F.expr("sum(lines) AS lines"),
-            F.expr("sum(amount) AS amount"),
-            F.expr("sum(CAST(lines AS DECIMAL(18)) * lines) AS same_product_pairs"),
-            F.expr("sum(lines * amount) AS same_product_amount"),
-        )
-    )
-    within_category = categories.selectExpr(
-        *basket,
-        "category AS category1",
-        "category AS category2",
-        "(CAST(lines AS DECIMAL(18)) * lines - same_product_pairs) div 2 AS pairs",
-        "lines * amount - same_product_amount AS amount",
-    )
-    across_categories = pairs_within(
-        categories.select(*basket, "category", "lines", "amount"), basket, "category"
-    ).selectExpr(
-        *basket,
-        "category1",
-        "category2",
-        "lines1 * lines2 AS pairs",
-        "amount1 * lines2 + amount2 * lines1 AS amount",
-    )
-    return (
-        across_categories.unionByName(within_category.where("pairs > 0"))
-        .groupBy(month_of("order_day").alias("order_month"), "category1", "category2")
-        .agg(
-            F.sum("pairs").alias("pair_count"),
-            F.count_distinct("order_number").alias("order_count"),
-            total("amount").alias("amount"),
-        )
-    )

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -37,6 +38,8 @@ _SOURCE_KEYS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, by default those of the process."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("starload").setLevel(logging.INFO)
     try:
         options.command(options)
     except StarloadError as refusal:

@@ -1,5 +1,6 @@
 """Imports from the operational database into delimited staging tables."""
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from starload.sources.literals import literal_rows
 from starload.sources.relational import FrameSource, SourceTable
 from starload.sources.tables import AppendTable, Table
 
+log = logging.getLogger(__name__)
+
 FIRST_MARK = datetime(1900, 1, 1)
 _MARK_FORMAT = "%Y-%m-%dT%H-%M-%S.%f"
 
@@ -58,6 +61,7 @@ class OrderImport:
         run = len(runs) + 1
         self.staging.append(new_lines.withColumn("import_run", F.lit(run)), f"run-{run}")
         self._save_mark(f"run-{run}")
+        log.info("order import %d: staged up to %s", run, self.mark())
 
     def mark(self) -> datetime:
         """The saved mark: the greatest entry time staged."""

@@ -4,11 +4,11 @@ A job takes a session and the folder of input tables, and returns its result as
 keyword parameters have defaults; ``root`` is where a job that stores tables keeps them.
 """
 
+from starload.baskets.categories import category_pair_sales
 from starload.baskets.network import product_bundle_groups, product_copurchase_rank
 from starload.baskets.rules import (
     approx_frequent_pairs,
     bought_together_partners,
-    category_pair_sales,
     frequent_product_sets,
     product_pair_rules,
 )
@@ -187,13 +187,13 @@ JOBS = {
         category_daily_trend,
         city_sales_from_catalog,
         # Bought-together analysis
+        category_pair_sales,
         product_bundle_groups,
         product_copurchase_rank,
         product_pair_rules,
         bought_together_partners,
         frequent_product_sets,
         approx_frequent_pairs,
-        category_pair_sales,
         approx_similar_products,
         # Models
         customer_segments,

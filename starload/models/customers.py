@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import CALENDAR_START, day_of, moment
+from starload.plans.star import with_order_day
 from starload.reports.customers import customer_value
 from starload.runtime import materialize
 from starload.sources.inputs import read_input
@@ -50,11 +51,12 @@ def purchase_history(order_days: DataFrame, cutoff: date, horizon: timedelta) ->
     def active_days(within: int) -> Column:
         return F.count_if(past_age <= within)
 
-    facts = [F.min(past_age), F.max(past_age), F.count(past_age), active_days(30), active_days(60)]
+    ages = [F.min(past_age), F.max(past_age)]
+    activity = [F.count(past_age), active_days(30), active_days(60)]
     return (
         order_days.groupBy("customer_number")
         .agg(
-            F.array(*map(F.log1p, facts)).alias("features"),
+            F.array(*map(F.log1p, ages + activity)).alias("features"),
             F.bool_or(age.between(1 - horizon.days, 0)).alias("ordered_again"),
             F.bool_or(age > 0).alias("is_customer"),
         )
@@ -63,29 +65,12 @@ def purchase_history(order_days: DataFrame, cutoff: date, horizon: timedelta) ->
     )
 
 
-def customer_segments(
-    spark: SparkSession, data_dir: str, *, reporting_day: date = date(2024, 3, 6), segments: int = 5
-) -> DataFrame:
-    """Learn customer segments from recency, frequency and spending up to the reporting day."""
-    lines = read_input(spark, data_dir, "sales_order").where(
-        F.isnotnull("customer_number") & (F.col("order_date") >= moment(CALENDAR_START))
-    )
-    return segment_customers(customer_value(lines, reporting_day), segments)
-
-
-def repeat_purchase_scores(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    cutoff: date = date(2024, 2, 1),
-    until: date = date(2024, 3, 1),
-) -> DataFrame:
-    """Learn how likely each customer is to order again from ``cutoff`` up to ``until``.
+def score_repeat_purchases(lines: DataFrame, cutoff: date, until: date) -> DataFrame:
+    """Each earlier customer's ``probability`` of ordering again from ``cutoff`` up to ``until``.
 
     A logistic regression learns from the equally long period that ends at the cutoff, so no
     later line affects a probability. ``ordered_again`` is what really happened.
     """
-    lines = read_input(spark, data_dir, "sales_order")
     order_days = materialize(
         lines.select("customer_number", day_of("order_date").alias("order_day")).dropna().distinct()
     )
@@ -106,3 +91,24 @@ def repeat_purchase_scores(
         probability = F.lit((repeats + 1) / (examples + 2))
     customers = purchase_history(order_days, cutoff, horizon)
     return customers.select("customer_number", "ordered_again", probability.alias("probability"))
+
+
+def customer_segments(
+    spark: SparkSession, data_dir: str, *, reporting_day: date = date(2024, 3, 6), segments: int = 5
+) -> DataFrame:
+    """Learn customer segments from recency, frequency and spending up to the reporting day."""
+    lines = read_input(spark, data_dir, "sales_order").where(
+        F.isnotnull("customer_number") & (F.col("order_date") >= moment(CALENDAR_START))
+    )
+    return segment_customers(customer_value(with_order_day(lines), reporting_day), segments)
+
+
+def repeat_purchase_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2024, 2, 1),
+    until: date = date(2024, 3, 1),
+) -> DataFrame:
+    """Learn how likely each customer is to order again soon, to spot those who are lapsing."""
+    return score_repeat_purchases(read_input(spark, data_dir, "sales_order"), cutoff, until)

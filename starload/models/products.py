@@ -34,25 +34,18 @@ def project_totals(history: list[int], horizon: int) -> list[float]:
     return (trend[future] * weekday_factor[future % 7]).tolist()
 
 
-def category_demand_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    first_day: date = date(2023, 9, 1),
-    last_day: date = date(2024, 2, 14),
-    horizon: int = 14,
+def forecast_demand(
+    lines: DataFrame, dim_product: DataFrame, first_day: date, last_day: date, horizon: int
 ) -> DataFrame:
-    """Forecast order lines per category for the days after ``last_day``, beside the true counts.
+    """Forecast and true lines per latest category, for the ``horizon`` days after ``last_day``.
 
     A single category is too noisy to show a trend or a weekly pattern. Both are learned from the
     total of each day, and the forecast total is divided by the categories' recent shares.
     """
     future = days_from(last_day + ONE_DAY, last_day + ONE_DAY * horizon)
-    latest = latest_versions(read_input(spark, data_dir, "dim_product"), PRODUCTS)
+    latest = latest_versions(dim_product, PRODUCTS)
     categories = materialize(latest.select("product_code", "product_category").dropna())
-    lines = read_input(spark, data_dir, "sales_order").where(
-        within("order_date", first_day, future[-1] + ONE_DAY)
-    )
+    lines = lines.where(within("order_date", first_day, future[-1] + ONE_DAY))
     demand = materialize(
         lookup_join(lines, categories, ["product_code"])
         .groupBy("product_category", day_of("order_date").alias("order_day"))
@@ -115,6 +108,20 @@ def _words(products: DataFrame) -> DataFrame:
     return products.withColumn("word", F.explode(F.array_distinct(words)))
 
 
+def category_demand_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = date(2023, 9, 1),
+    last_day: date = date(2024, 2, 14),
+    horizon: int = 14,
+) -> DataFrame:
+    """Forecast daily order lines per product category, beside what really happened."""
+    lines = read_input(spark, data_dir, "sales_order")
+    dim_product = read_input(spark, data_dir, "dim_product")
+    return forecast_demand(lines, dim_product, first_day, last_day, horizon)
+
+
 def product_category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a category for every named product, to fill missing ones and question others.
 

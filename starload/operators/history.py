@@ -86,8 +86,8 @@ def extract_changes(snapshots: DataFrame, key: str, days: Sequence[date]) -> Dat
 def _sightings(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
     """One row per member and extract, which bounds a member's window by the calendar."""
     neighbours = zip(days, [None, *days], [*days[1:], None])
-    extracts = literal_rows(snapshots.sparkSession, neighbours, _EXTRACT_DAYS)
-    return snapshots.distinct().join(F.broadcast(extracts), "snapshot_date")
+    one_row_per_day = literal_rows(snapshots.sparkSession, neighbours, _EXTRACT_DAYS)
+    return snapshots.distinct().join(F.broadcast(one_row_per_day), "snapshot_date")
 
 
 def repair_intervals(versions: DataFrame, dimension: Dimension) -> DataFrame:

@@ -1,5 +1,6 @@
 """The daily load: yesterday's warehouse and today's staging tables become today's warehouse."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
@@ -24,6 +25,8 @@ from starload.schemas import CUSTOMERS, PRODUCTS
 from starload.sources.folders import Folder
 from starload.sources.inputs import extract_of, read_input
 
+log = logging.getLogger(__name__)
+
 
 class Step(StrEnum):
     """A part of the daily load, named after the one table it writes."""
@@ -90,7 +93,7 @@ class DailyLoad:
     def redo(self) -> None:
         """Run every step again, for instance to take in orders that were staged since."""
         self._check_day_order()
-        (self._log / str(self._attempt() + 1)).touch("started")
+        (self._markers / str(self._attempt() + 1)).touch("started")
         self.run()
 
     def run_step(self, step: Step) -> None:
@@ -108,19 +111,20 @@ class DailyLoad:
             if missing := [needed for needed in stage if needed not in finished]:
                 raise LoadOrderError(f"{step} of {self.load_day} needs {', '.join(missing)} first")
         self._write(Step(step))
-        (self._log / str(self._attempt())).touch(str(step))
+        (self._markers / str(self._attempt())).touch(str(step))
+        log.info("load of %s: %s is written", self.load_day, step)
 
     def finished_steps(self) -> set[Step]:
         """The steps that the latest attempt at this day has finished."""
-        markers = {name for _, name in self._log.find(f"{self._attempt()}/*")}
+        markers = {name for _, name in self._markers.find(f"{self._attempt()}/*")}
         return {step for step in Step if step in markers}
 
     @property
-    def _log(self) -> Folder:
+    def _markers(self) -> Folder:
         return self.warehouse.root / "load_log" / str(self.load_day)
 
     def _attempt(self) -> int:
-        return max((int(name) for (name,) in self._log.find("[0-9]*")), default=1)
+        return max((int(name) for (name,) in self._markers.find("[0-9]*")), default=1)
 
     def _check_day_order(self) -> None:
         for table in (self.warehouse.dim_customer, self.warehouse.dim_product):

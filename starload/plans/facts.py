@@ -190,9 +190,7 @@ def late_order_restatement(
     """
     warehouse = open_warehouse(spark, data_dir, root)
     lines = read_input(spark, data_dir, "sales_order")
-    dimensions = star.timelines(
-        read_input(spark, data_dir, "dim_customer"), read_input(spark, data_dir, "dim_product")
-    )
+    dimensions = star.read_timelines(spark, data_dir)
     dimensions = run_together(spark, *(timeline.materialized for timeline in dimensions))
     sales, pairs = warehouse.fact_sales_order, warehouse.com_sales_order
     if not sales.partitions():

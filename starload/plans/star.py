@@ -86,19 +86,29 @@ def classify_lines(lines: DataFrame, dimensions: Sequence[Timeline]) -> DataFram
     return looked_up.withColumn("reason", F.expr(_DROP_REASON))
 
 
-def read_sales(
+def read_timelines(
     spark: SparkSession,
     data_dir: str,
     customer_attributes: Sequence[str] = (),
     product_attributes: Sequence[str] = (),
-) -> DataFrame:
-    """The resolved lines of all days, with attributes as they were when each was ordered."""
-    dimensions = timelines(
+) -> list[Timeline]:
+    """Both input dimensions, ready for lookups on any day."""
+    return timelines(
         read_input(spark, data_dir, "dim_customer"),
         read_input(spark, data_dir, "dim_product"),
         customer_attributes,
         product_attributes,
     )
+
+
+def read_sales(
+    spark: SparkSession,
+    data_dir: str,
+    customer_attributes: Sequence[str] = (),
+    product_attributes: Sequence[str] = (),
+) -> DataFrame:
+    """The resolved input lines of all days, with attributes as they were when each was ordered."""
+    dimensions = read_timelines(spark, data_dir, customer_attributes, product_attributes)
     return resolve_lines(read_input(spark, data_dir, "sales_order"), dimensions)
 
 

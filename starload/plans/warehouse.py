@@ -1,10 +1,12 @@
 """The tables of one warehouse."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starload import schemas
+from starload.operators.lookup import lookup_join
 from starload.runtime import run_together
 from starload.sources.catalog import Database
 from starload.sources.folders import Folder, work_folder
@@ -45,6 +47,22 @@ class Warehouse:
         copies = [partial(getattr(self, name).start_from, dimensions[name]) for name in dimensions]
         run_together(self.spark, *copies)
 
+    def sales(
+        self, customer_attributes: Sequence[str] = (), product_attributes: Sequence[str] = ()
+    ) -> DataFrame:
+        """The stored sales facts as the reports take them, with natural keys and attributes."""
+        facts = self.fact_sales_order.read().selectExpr(
+            "order_sk AS order_number",
+            "date(order_date) AS order_day",
+            "order_amount",
+            "customer_sk",
+            "product_sk",
+        )
+        customers = self.dim_customer.read()["customer_sk", "customer_number", *customer_attributes]
+        products = self.dim_product.read()["product_sk", "product_code", *product_attributes]
+        with_customer = lookup_join(facts, customers, ["customer_sk"])
+        return lookup_join(with_customer, products, ["product_sk"], keys_like=facts)
+
     def publish_in(self, database: Database) -> None:
         """Make the dimensions and facts queryable in SQL, as views of ``database``.
 

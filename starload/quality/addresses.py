@@ -10,14 +10,13 @@ from starload.runtime import materialize
 from starload.sources.inputs import read_input
 
 
-def customer_address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the accounts that have ever shared an address, directly or through others.
+def address_clusters(versions: DataFrame) -> DataFrame:
+    """Every customer with the cluster that chains of shared places put them in.
 
     A place is a zip code and a street address, ignoring outer spaces and ASCII case. Its
     residents are linked to the smallest among them rather than to each other, so a mail drop
     adds one link per customer.
     """
-    versions = read_input(spark, data_dir, "dim_customer")
     place = ["customer_zip_code", "street"]
     residents = versions.select(
         "customer_number",
@@ -33,3 +32,8 @@ def customer_address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     links = lookup_join(residents, shared_places, place).select("customer_number", "first")
     clusters = connected_components(versions.select("customer_number").distinct(), links)
     return clusters.toDF("customer_number", "cluster_id", "cluster_size")
+
+
+def customer_address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the accounts that have ever shared an address, directly or through others."""
+    return address_clusters(read_input(spark, data_dir, "dim_customer"))

@@ -54,7 +54,7 @@ def integrity_problems(versions: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def daily_changes(versions: DataFrame, dimension: Dimension) -> DataFrame:
+def change_days(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """For each day with a change: versions ``opened`` and ``closed``, and net ``members`` gained.
 
     Overlapping versions count their member once. No version is expanded into its days.
@@ -82,6 +82,26 @@ def daily_changes(versions: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+def daily_series(changes: DataFrame) -> DataFrame:
+    """The rows of ``change_days`` with quiet days filled in, and members as a running total."""
+    in_order = Window.partitionBy("dimension").orderBy("day")
+    spans = changes.withColumns(
+        {
+            "has_begun": F.sum("opened").over(in_order) > 0,
+            "members_valid": F.sum("members").over(in_order),
+            "last_quiet_day": F.coalesce(F.lead("day").over(in_order) - 1, "day"),
+        }
+    )
+    every_day = spans.withColumn("calendar_day", F.explode(F.sequence("day", "last_quiet_day")))
+    return every_day.where("has_begun").selectExpr(
+        "dimension",
+        "calendar_day",
+        "if(calendar_day = day, opened, 0) AS versions_opened",
+        "if(calendar_day = day, closed, 0) AS versions_closed",
+        "members_valid",
+    )
+
+
 def _with_earlier_cover(starts: DataFrame, key: str) -> DataFrame:
     """Add ``covered_before``: how far the member's earlier versions reach."""
     earlier = Window.partitionBy(key).orderBy("effective_date")
@@ -115,6 +135,24 @@ def attribute_drift(versions: DataFrame, members: DataFrame, dimension: Dimensio
     )
 
 
+def orders_after_retirement(versions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each product without an open version, with the lines ordered since its last one expired."""
+    on_sale = versions.where(is_open()).select("product_code").distinct()
+    retired = materialize(
+        latest_versions(versions.where(~is_open()), PRODUCTS, by="expiry_date")
+        .join(on_sale, "product_code", "left_anti")
+        .selectExpr("product_code", "product_name", "expiry_date AS retired_on")
+    )
+    is_later = F.expr("order_date >= retired_on")
+    late_lines = lookup_join(lines, retired.drop("product_name"), ["product_code"], where=is_later)
+    totals = late_lines.groupBy("product_code").agg(
+        F.count("*").alias("line_count"), F.sum("order_amount").alias("amount")
+    )
+    return retired.join(totals, "product_code", "left").withColumns(
+        {"line_count": F.zeroifnull("line_count"), "amount": as_total("amount")}
+    )
+
+
 def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers and products whose versions break an invariant of the dimension."""
     customers = integrity_problems(read_input(spark, data_dir, "dim_customer"), CUSTOMERS)
@@ -123,25 +161,9 @@ def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every day the versions each dimension opened and closed, and its valid members."""
-    changes = daily_changes(read_input(spark, data_dir, "dim_customer"), CUSTOMERS).union(
-        daily_changes(read_input(spark, data_dir, "dim_product"), PRODUCTS)
-    )
-    in_order = Window.partitionBy("dimension").orderBy("day")
-    spans = changes.withColumns(
-        {
-            "has_begun": F.sum("opened").over(in_order) > 0,
-            "members_valid": F.sum("members").over(in_order),
-            "last_quiet_day": F.coalesce(F.lead("day").over(in_order) - 1, "day"),
-        }
-    )
-    every_day = spans.withColumn("calendar_day", F.explode(F.sequence("day", "last_quiet_day")))
-    return every_day.where("has_begun").selectExpr(
-        "dimension",
-        "calendar_day",
-        "if(calendar_day = day, opened, 0) AS versions_opened",
-        "if(calendar_day = day, closed, 0) AS versions_closed",
-        "members_valid",
-    )
+    customers = change_days(read_input(spark, data_dir, "dim_customer"), CUSTOMERS)
+    products = change_days(read_input(spark, data_dir, "dim_product"), PRODUCTS)
+    return daily_series(customers.union(products))
 
 
 def untracked_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,21 +175,4 @@ def untracked_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def retired_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products without an open version, and the orders still placed for them."""
     versions = read_input(spark, data_dir, "dim_product")
-    on_sale = versions.where(is_open()).select("product_code").distinct()
-    retired = materialize(
-        latest_versions(versions.where(~is_open()), PRODUCTS, by="expiry_date")
-        .join(on_sale, "product_code", "left_anti")
-        .selectExpr("product_code", "product_name", "expiry_date AS retired_on")
-    )
-    late_lines = lookup_join(
-        read_input(spark, data_dir, "sales_order"),
-        retired.drop("product_name"),
-        ["product_code"],
-        where=F.expr("order_date >= retired_on"),
-    )
-    totals = late_lines.groupBy("product_code").agg(
-        F.count("*").alias("line_count"), F.sum("order_amount").alias("amount")
-    )
-    return retired.join(totals, "product_code", "left").withColumns(
-        {"line_count": F.zeroifnull("line_count"), "amount": as_total("amount")}
-    )
+    return orders_after_retirement(versions, read_input(spark, data_dir, "sales_order"))

@@ -1,5 +1,6 @@
 """Reconciling the staged order lines with what the loads make of them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,7 @@ from starload import schemas
 from starload.functions.dates import CALENDAR_START, OPEN_END, calendar, day_of, moment
 from starload.functions.money import total
 from starload.operators.ordering import number_rows
-from starload.operators.point_in_time import with_versions
+from starload.operators.point_in_time import Timeline, with_versions
 from starload.plans import star
 from starload.runtime import materialize
 from starload.sources.folders import work_folder
@@ -41,17 +42,9 @@ def missing_ranges(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ranges of order numbers missing from staging, a sign of rows an import skipped."""
-    return missing_ranges(read_input(spark, data_dir, "sales_order"), "order_number")
-
-
-def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the date dimension over the period with orders, and count the lines of each day.
-
-    A working day on which nothing was entered points to an import that never ran.
-    """
-    events = read_input(spark, data_dir, "sales_order").selectExpr(
+def lines_per_day(lines: DataFrame) -> DataFrame:
+    """The calendar from the first to the last order day, with the lines ordered and entered."""
+    events = lines.selectExpr(
         "stack(2, date(order_date), true, date(entry_date), false) AS (date, is_order)"
     )
     counts = materialize(
@@ -60,7 +53,7 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count_if(is_order) AS ordered"), F.expr("count_if(NOT is_order) AS entered"))
     )
     first, last = counts.where("ordered > 0").agg(F.min("date"), F.max("date")).first()
-    days = calendar(spark, first or OPEN_END, last or CALENDAR_START)
+    days = calendar(lines.sparkSession, first or OPEN_END, last or CALENDAR_START)
     return days.join(counts, "date", "left").selectExpr(
         *days.columns,
         "coalesce(ordered, 0) AS lines_ordered",
@@ -68,33 +61,16 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dropped_lines_report(
-    spark: SparkSession, data_dir: str, *, root: str | None = None
-) -> DataFrame:
-    """Quarantine the staged order lines that make no fact, each with its reason."""
-    dimensions = star.timelines_with_gaps(
-        read_input(spark, data_dir, "dim_customer"), read_input(spark, data_dir, "dim_product")
-    )
-    classified = star.classify_lines(read_input(spark, data_dir, "sales_order"), dimensions)
-    quarantine = Table(work_folder(spark, root), "dropped_lines", schemas.DROPPED_ORDER_LINES)
-    quarantine.replace(classified.where("reason IS NOT NULL"))
-    return quarantine.read()
-
-
-def daily_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare staged lines with the facts they make, day by day, in counts and amounts.
+def reconcile_days(lines: DataFrame, dimensions: Sequence[Timeline]) -> DataFrame:
+    """Each order day's staged lines beside the facts they make, in counts and amounts.
 
     Late facts were entered on a later day than they were ordered, so a same-day load misses them.
     """
-    dimensions = star.timelines(
-        read_input(spark, data_dir, "dim_customer"), read_input(spark, data_dir, "dim_product")
-    )
-    lines = star.with_order_day(read_input(spark, data_dir, "sales_order"))
     is_fact = star.is_timely() & F.expr("customer_sk IS NOT NULL AND product_sk IS NOT NULL")
     is_late = is_fact & (day_of("entry_date") > F.col("order_day"))
     amount = F.col("order_amount")
     return (
-        with_versions(lines, "order_day", dimensions, "left")
+        with_versions(star.with_order_day(lines), "order_day", dimensions, "left")
         .groupBy("order_day")
         .agg(
             F.count("*").alias("staged_lines"),
@@ -108,18 +84,16 @@ def daily_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_dimension_reconciliation(
-    spark: SparkSession, data_dir: str, *, loaded_until: date = date(2024, 3, 1)
-) -> DataFrame:
-    """Compare the order dimension with staging to find missed, orphaned and misdated orders.
+def reconcile_orders(lines: DataFrame, dim_order: DataFrame, loaded_until: date) -> DataFrame:
+    """The orders that only one side holds, or whose stored date is that of none of their lines.
 
     An order is due in the dimension if it has a line entered before ``loaded_until``.
     """
-    stored = read_input(spark, data_dir, "dim_order").selectExpr(
+    stored = dim_order.selectExpr(
         "order_sk AS order_number", "effective_date AS stored_date", "true AS is_stored"
     )
     order_days = (
-        star.with_order_day(read_input(spark, data_dir, "sales_order"))
+        star.with_order_day(lines)
         .groupBy("order_number", "order_day")
         .agg(
             F.count("*").alias("line_count"),
@@ -144,3 +118,40 @@ def order_dimension_reconciliation(
         )
         .where("problem IS NOT NULL")
     )
+
+
+def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find ranges of order numbers missing from staging, a sign of rows an import skipped."""
+    return missing_ranges(read_input(spark, data_dir, "sales_order"), "order_number")
+
+
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines of every calendar day, to spot days on which no import ran."""
+    return lines_per_day(read_input(spark, data_dir, "sales_order"))
+
+
+def dropped_lines_report(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
+    """Quarantine the staged order lines that make no fact, each with its reason."""
+    dimensions = star.timelines_with_gaps(
+        read_input(spark, data_dir, "dim_customer"), read_input(spark, data_dir, "dim_product")
+    )
+    classified = star.classify_lines(read_input(spark, data_dir, "sales_order"), dimensions)
+    quarantine = Table(work_folder(spark, root), "dropped_lines", schemas.DROPPED_ORDER_LINES)
+    quarantine.replace(classified.where("reason IS NOT NULL"))
+    return quarantine.read()
+
+
+def daily_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare staged lines with the facts they make, day by day, in counts and amounts."""
+    lines = read_input(spark, data_dir, "sales_order")
+    return reconcile_days(lines, star.read_timelines(spark, data_dir))
+
+
+def order_dimension_reconciliation(
+    spark: SparkSession, data_dir: str, *, loaded_until: date = date(2024, 3, 1)
+) -> DataFrame:
+    """Compare the order dimension with staging to find missed, orphaned and misdated orders."""
+    lines = read_input(spark, data_dir, "sales_order")
+    return reconcile_orders(lines, read_input(spark, data_dir, "dim_order"), loaded_until)

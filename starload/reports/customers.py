@@ -1,11 +1,11 @@
-"""Reports on customers: where they move, what they are worth and whether they come back."""
+"""Reports on customers: what they are worth, whether they come back and where they move."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.functions.dates import day_of, moment, month_of
+from starload.functions.dates import month_of
 from starload.functions.money import as_total, total
 from starload.operators.ordering import OrderedGroups, exact_quantiles
 from starload.plans.star import read_sales
@@ -13,45 +13,41 @@ from starload.runtime import materialize
 from starload.sources.inputs import read_input
 
 
-def customer_value(lines: DataFrame, reporting_day: date) -> DataFrame:
-    """Recency, frequency and spending of each customer, from lines ordered before a day."""
-    earlier = lines.where(F.col("order_date") < moment(reporting_day))
+def customer_value(sales: DataFrame, reporting_day: date) -> DataFrame:
+    """Recency, frequency and spending of each customer, from the sales before a day."""
+    earlier = sales.where(F.col("order_day") < reporting_day)
     return earlier.groupBy("customer_number").agg(
-        F.datediff(F.lit(reporting_day), F.max(day_of("order_date"))).alias("recency_days"),
+        F.datediff(F.lit(reporting_day), F.max("order_day")).alias("recency_days"),
         F.count_distinct("order_number").alias("order_count"),
         total("order_amount").alias("amount"),
     )
 
 
-def customer_rfm_scores(
-    spark: SparkSession, data_dir: str, *, reporting_day: date = date(2024, 3, 6)
-) -> DataFrame:
-    """Score every buying customer from 1 to 5 on recency, frequency and money spent.
+def with_rfm_scores(customers: DataFrame) -> DataFrame:
+    """Add a score from 1 to 5 for each of the three measures of ``customer_value``.
 
     A score is 1 plus the number of whole fifths of customers who are strictly worse, so ties
     share one. Four cut values per measure decide it, and customers need not be ranked.
     """
-    customers = materialize(customer_value(read_sales(spark, data_dir), reporting_day))
+    customers = materialize(customers)
     merits = {
         "r_score": as_total(-F.col("recency_days")),
         "f_score": as_total("order_count"),
         "m_score": as_total("amount"),
     }
     values = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    cuts = exact_quantiles(values, ["score"], "merit", parts=5).collect()
     scores = dict.fromkeys(merits, F.lit(1))
-    for cut in cuts:
+    for cut in exact_quantiles(values, ["score"], "merit", parts=5).collect():
         scores[cut.score] += (merits[cut.score] > cut.merit).cast("int")
     return customers.withColumns(scores)
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow monthly cohorts of first-time buyers through the months after their first order."""
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """For each month's first-time buyers, how many bought in each later month, and for how much."""
     first_month = F.min("order_month").over(Window.partitionBy("customer_number"))
     months_since = F.months_between("order_month", "cohort_month").cast("int")
     cohorts = (
-        read_sales(spark, data_dir)
-        .groupBy("customer_number", month_of("order_day").alias("order_month"))
+        sales.groupBy("customer_number", month_of("order_day").alias("order_month"))
         .agg(F.sum("order_amount").alias("amount"))
         .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", months_since.alias("months_since"))
@@ -69,12 +65,10 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_moves_between_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count changes of street address by the state left and the state moved to."""
+def state_moves(dim_customer: DataFrame) -> DataFrame:
+    """Changes of street address from one version to the next, by the two versions' states."""
     residence = ["effective_date", "customer_street_address", "customer_state"]
-    versions = read_input(spark, data_dir, "dim_customer").select(
-        "customer_number", "customer_sk", *residence
-    )
+    versions = dim_customer.select("customer_number", "customer_sk", *residence)
     in_order = OrderedGroups.of(versions, ["customer_number"], ["effective_date", "customer_sk"])
     moves = in_order.last_before("old", F.struct(*residence)).rows.where(
         "old IS NOT NULL AND NOT old.customer_street_address <=> customer_street_address"
@@ -86,3 +80,20 @@ def customer_moves_between_states(spark: SparkSession, data_dir: str) -> DataFra
         F.count_distinct("customer_number").alias("customer_count"),
         F.avg(F.datediff("effective_date", "old.effective_date")).alias("avg_days_before_move"),
     )
+
+
+def customer_rfm_scores(
+    spark: SparkSession, data_dir: str, *, reporting_day: date = date(2024, 3, 6)
+) -> DataFrame:
+    """Score every buying customer from 1 to 5 on recency, frequency and money spent."""
+    return with_rfm_scores(customer_value(read_sales(spark, data_dir), reporting_day))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow monthly cohorts of first-time buyers through the months after their first order."""
+    return cohort_retention(read_sales(spark, data_dir))
+
+
+def customer_moves_between_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count changes of street address by the state left and the state moved to."""
+    return state_moves(read_input(spark, data_dir, "dim_customer"))

@@ -1,5 +1,7 @@
 """Reports from sketches, whose size does not grow with the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -16,27 +18,23 @@ DAILY_BUYER_SKETCHES = columns(
 )
 # 2 ** 14 HyperLogLog registers: at most 16 KB per sketch, and a standard error under 1%.
 _REGISTER_BITS = 14
+# A quantile's rank is off by at most one in this many.
+_RANK_ACCURACY = 10_000
 
 
-def approx_distinct_buyers(
-    spark: SparkSession, data_dir: str, *, root: str | None = None
-) -> DataFrame:
-    """Estimate the distinct buyers of each category by month and overall (period ``all``).
-
-    One sketch per category and day is stored, and any period is answered by merging those.
-    """
-    sketches = Table(work_folder(spark, root), "daily_buyer_sketches", DAILY_BUYER_SKETCHES)
-    sketches.replace(
-        read_categorised_sales(spark, data_dir)
-        .groupBy("product_category", "order_day")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.hll_sketch_agg("customer_number", _REGISTER_BITS).alias("buyers"),
-        )
+def daily_buyer_sketches(sales: DataFrame) -> DataFrame:
+    """One mergeable summary of the buyers per category and day."""
+    return sales.groupBy("product_category", "order_day").agg(
+        F.count("*").alias("line_count"),
+        F.hll_sketch_agg("customer_number", _REGISTER_BITS).alias("buyers"),
     )
+
+
+def buyer_estimates(sketches: DataFrame) -> DataFrame:
+    """The distinct buyers per category and ``period``: each month as yyyy-MM, and ``all``."""
+    periods = F.explode(F.array(F.date_format("order_day", "yyyy-MM"), F.lit("all")))
     return (
-        sketches.read()
-        .selectExpr("*", "explode(array(date_format(order_day, 'yyyy-MM'), 'all')) AS period")
+        sketches.withColumn("period", periods)
         .groupBy("product_category", "period")
         .agg(
             F.sum("line_count").alias("line_count"),
@@ -45,22 +43,35 @@ def approx_distinct_buyers(
     )
 
 
-def approx_arrival_lag_quantiles(
-    spark: SparkSession, data_dir: str, *, percentiles: tuple[int, ...] = (50, 90, 95, 99)
-) -> DataFrame:
-    """Estimate by order month how late lines arrive, to decide how many past days to rebuild.
-
-    Each result is a real lag whose rank is within one ten-thousandth of the percentile's.
-    """
-    lines = read_input(spark, data_dir, "sales_order").dropna(subset=["order_date", "entry_date"])
+def arrival_lags(lines: DataFrame, percentiles: Sequence[int]) -> DataFrame:
+    """Percentiles of the seconds from order to entry, by order month. Each is a real lag."""
+    lag = seconds_between("order_date", "entry_date")
     ranks = [percentile / 100 for percentile in percentiles]
-    months = lines.groupBy(month_of("order_date").alias("order_month")).agg(
-        F.count("*").alias("line_count"),
-        F.lit(list(percentiles)).alias("percentile"),
-        F.percentile_approx(seconds_between("order_date", "entry_date"), ranks, 10_000).alias(
-            "lag_seconds"
-        ),
+    months = (
+        lines.dropna(subset=["order_date", "entry_date"])
+        .groupBy(month_of("order_date").alias("order_month"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.lit(list(percentiles)).alias("percentile"),
+            F.percentile_approx(lag, ranks, _RANK_ACCURACY).alias("lag_seconds"),
+        )
     )
     return months.select(
         "order_month", "line_count", F.inline(F.arrays_zip("percentile", "lag_seconds"))
     ).select("order_month", "percentile", "line_count", "lag_seconds")
+
+
+def approx_distinct_buyers(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
+    """Estimate each category's distinct buyers by month and overall, from stored daily sketches."""
+    sketches = Table(work_folder(spark, root), "daily_buyer_sketches", DAILY_BUYER_SKETCHES)
+    sketches.replace(daily_buyer_sketches(read_categorised_sales(spark, data_dir)))
+    return buyer_estimates(sketches.read())
+
+
+def approx_arrival_lag_quantiles(
+    spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = (50, 90, 95, 99)
+) -> DataFrame:
+    """Estimate by order month how late lines arrive, to decide how many past days to rebuild."""
+    return arrival_lags(read_input(spark, data_dir, "sales_order"), percentiles)

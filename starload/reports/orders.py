@@ -23,30 +23,22 @@ FLAT_ORDER_LINES = schemas.columns(
 )
 
 
-def order_header_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll lines up to one row per order, flagging those that disagree on customer or time."""
+def order_headers(lines: DataFrame) -> DataFrame:
+    """One row per order. It ``is_conflicting`` if its lines disagree on customer or order time."""
     disagree = "min(customer_number) < max(customer_number) OR min(order_date) < max(order_date)"
-    return (
-        read_input(spark, data_dir, "sales_order")
-        .groupBy("order_number")
-        .agg(
-            F.min("customer_number").alias("customer_number"),
-            F.min("order_date").alias("ordered_at"),
-            F.max("entry_date").alias("completed_at"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("product_code").alias("product_count"),
-            total("order_amount").alias("amount"),
-            F.expr(f"({disagree}) IS TRUE").alias("is_conflicting"),
-        )
+    return lines.groupBy("order_number").agg(
+        F.min("customer_number").alias("customer_number"),
+        F.min("order_date").alias("ordered_at"),
+        F.max("entry_date").alias("completed_at"),
+        F.count("*").alias("line_count"),
+        F.count_distinct("product_code").alias("product_count"),
+        total("order_amount").alias("amount"),
+        F.expr(f"({disagree}) IS TRUE").alias("is_conflicting"),
     )
 
 
-def order_amount_outliers(spark: SparkSession, data_dir: str, *, factor: int = 50) -> DataFrame:
-    """Flag lines above ``factor`` times their product's median amount, as likely keying errors.
-
-    The median is the exact lower middle value of the product's positive amounts.
-    """
-    lines = read_input(spark, data_dir, "sales_order")
+def amount_outliers(lines: DataFrame, factor: int) -> DataFrame:
+    """The lines above ``factor`` times the lower median of their product's positive amounts."""
     priced = lines.where("product_code IS NOT NULL AND order_amount > 0")
     medians = exact_quantiles(priced, ["product_code"], "order_amount", parts=2).selectExpr(
         "product_code", "order_amount AS median_amount"
@@ -55,6 +47,16 @@ def order_amount_outliers(spark: SparkSession, data_dir: str, *, factor: int = 5
     return lookup_join(priced, materialize(medians), ["product_code"], where=too_high)
 
 
+def order_header_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll lines up to one row per order, flagging those that disagree on customer or time."""
+    return order_headers(read_input(spark, data_dir, "sales_order"))
+
+
+def order_amount_outliers(spark: SparkSession, data_dir: str, *, factor: int = 50) -> DataFrame:
+    """Flag lines far above their product's median amount, as likely keying errors."""
+    return amount_outliers(read_input(spark, data_dir, "sales_order"), factor)
+
+
 def order_lines_flat_export(
     spark: SparkSession, data_dir: str, *, root: str | None = None
 ) -> DataFrame:
@@ -62,11 +64,8 @@ def order_lines_flat_export(
 
     A line without a customer or product version is kept, with nulls. Returns the export read back.
     """
-    dimensions = star.timelines(
-        read_input(spark, data_dir, "dim_customer"),
-        read_input(spark, data_dir, "dim_product"),
-        EXPORTED_CUSTOMER_COLUMNS,
-        EXPORTED_PRODUCT_COLUMNS,
+    dimensions = star.read_timelines(
+        spark, data_dir, EXPORTED_CUSTOMER_COLUMNS, EXPORTED_PRODUCT_COLUMNS
     )
     lines = star.with_order_day(on_all_cores(read_input(spark, data_dir, "sales_order")))
     export = Table(work_folder(spark, root), "order_lines_export", FLAT_ORDER_LINES, QUOTED_CSV)

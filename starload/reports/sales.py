@@ -1,4 +1,8 @@
-"""Sales by time, place and product. Attributes are those valid on each line's order day."""
+"""Sales by time, place and product.
+
+Each report takes ``sales`` as ``read_sales`` or ``Warehouse.sales`` gives them: one row per fact,
+with the attributes that were valid on its order day.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,32 +23,21 @@ PRODUCT_MONTHS = columns(
 )
 
 
-def _sum_lines(sales: DataFrame, *keys: str) -> DataFrame:
-    """``line_count`` and ``amount`` per combination of keys, which may include ``order_month``."""
-    return (
-        sales.withColumn("order_month", month_of("order_day"))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("line_count"), total("order_amount").alias("amount"))
-    )
-
-
-def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report lines, orders, customers and sales by month, quarter, year and in total.
+def calendar_rollup(sales: DataFrame) -> DataFrame:
+    """Lines, distinct orders, distinct customers and amount by month, quarter, year and in all.
 
     Distinct counts do not add up across months. Rather than count afresh on each level, an
     order or customer counts in the month that is its first of the level's period.
     """
-    parties = read_sales(spark, data_dir).selectExpr(
+    parties = sales.selectExpr(
         "order_day",
         """stack(2, true, order_number, order_amount, false, customer_number, NULL)
             AS (is_order, id, order_amount)""",
     )
-    earlier_month = F.lag("order_month").over(
-        Window.partitionBy("is_order", "id").orderBy("order_month")
-    )
+    in_order = Window.partitionBy("is_order", "id").orderBy("order_month")
     months = (
         _sum_lines(parties, "is_order", "id", "order_month")
-        .withColumn("earlier_month", earlier_month)
+        .withColumn("earlier_month", F.lag("order_month").over(in_order))
         .groupBy("is_order", "order_month", "earlier_month")
         .agg(
             F.count("*").alias("parties"),
@@ -61,7 +54,7 @@ def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             'total', NULL
         ) AS (level, period_start)""",
     )
-    total_even_if_empty = spark.sql("SELECT 'total' AS level")
+    total_even_if_empty = sales.sparkSession.sql("SELECT 'total' AS level")
     is_first = "(earlier_month IS NULL OR earlier_month < period_start)"
     return (
         periods.unionByName(total_even_if_empty, allowMissingColumns=True)
@@ -80,15 +73,13 @@ def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_state_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report sales by customer state, product category and month, with every subtotal.
+def sales_cube(sales: DataFrame, *keys: str) -> DataFrame:
+    """Lines and amount for every subset of ``keys``, which may include ``order_month``.
 
-    ``rolled_up`` adds 4, 2 and 1 for a state, category and month that is summed over, which
-    tells a subtotal from a real null.
+    ``rolled_up`` has a bit set for each key that is summed over, the last key's being the lowest.
+    That tells a subtotal from a real null.
     """
-    keys = ["customer_state", "product_category", "order_month"]
-    sales = read_sales(spark, data_dir, ["customer_state"], ["product_category"])
-    # The cube copies its input eight times, so it gets the finest groups rather than the lines.
+    # A cube copies its input for every subset, so it gets the finest groups rather than the lines.
     return (
         _sum_lines(sales, *keys)
         .cube(*keys)
@@ -101,10 +92,9 @@ def sales_state_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_sales_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how sales move between categories when restated under each product's latest one."""
-    sales = read_sales(spark, data_dir, product_attributes=["product_category"])
-    latest = latest_versions(read_input(spark, data_dir, "dim_product"), PRODUCTS)
+def category_moves(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Sales by the category they were made in and the category their product has now."""
+    latest = latest_versions(dim_product, PRODUCTS)
     return (
         _sum_lines(sales, "product_code", "product_category")
         .join(latest.selectExpr("product_code", "product_category AS category_now"), "product_code")
@@ -117,65 +107,103 @@ def category_sales_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def top_products_by_category_month(
-    spark: SparkSession, data_dir: str, *, top: int = 10
-) -> DataFrame:
-    """Rank the best-selling products of each category and month; ties go to the smaller code."""
+def best_sellers(sales: DataFrame, top: int) -> DataFrame:
+    """The ``top`` products of each month and category by amount; ties go to the smaller code."""
     group = ["order_month", "product_category"]
-    products = _sum_lines(read_categorised_sales(spark, data_dir), *group, "product_code")
+    products = _sum_lines(sales, *group, "product_code")
     ranked = top_per_group(products, group, [F.desc("amount"), "product_code"], top, "sales_rank")
     return ranked.select(*group, "sales_rank", "product_code", "line_count", "amount")
 
 
-def product_monthly_snapshot_fact(
-    spark: SparkSession, data_dir: str, *, root: str | None = None
-) -> DataFrame:
-    """Store and return monthly and cumulative sales per product, quiet months included.
-
-    A product has a row for every month from its first sale through the last sale of any product.
-    """
+def product_months(sales: DataFrame) -> DataFrame:
+    """A row per product and month, from its first sale through the last sale of any product."""
     active_months = materialize(
-        read_sales(spark, data_dir)
-        .groupBy("product_code", month_of("order_day").alias("month"))
-        .agg(F.count_distinct("order_number").alias("orders"), total("order_amount").alias("sales"))
+        sales.groupBy("product_code", month_of("order_day").alias("month")).agg(
+            F.count_distinct("order_number").alias("orders"), total("order_amount").alias("sold")
+        )
     )
     last_month = active_months.agg(F.max("month")).first()[0]
     in_order = Window.partitionBy("product_code").orderBy("month")
     quiet_until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), F.lit(last_month))
-    snapshot = active_months.withColumns(
-        {"cumulative_amount": F.sum("sales").over(in_order), "quiet_until": quiet_until}
-    ).selectExpr("*", "explode(sequence(month, quiet_until, INTERVAL 1 MONTH)) AS order_month")
-
-    table = PartitionedTable(
-        work_folder(spark, root), "fact_product_month", PRODUCT_MONTHS, partition_by="order_month"
-    )
-    table.replace(
-        snapshot.selectExpr(
-            "*",
+    return (
+        active_months.withColumn("cumulative_amount", as_total(F.sum("sold").over(in_order)))
+        .withColumn("quiet_until", quiet_until)
+        .selectExpr("*", "explode(sequence(month, quiet_until, INTERVAL 1 MONTH)) AS order_month")
+        .selectExpr(
+            "product_code",
+            "order_month",
             "if(order_month = month, orders, 0) AS order_count",
-            "if(order_month = month, sales, 0) AS amount",
+            "if(order_month = month, sold, 0) AS amount",
+            "cumulative_amount",
         )
     )
-    return table.read()
 
 
-def category_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each category a gapless daily sales series with trailing-week and month-to-date sums."""
-    keys = ["product_category", "order_day"]
-    active_days = materialize(_sum_lines(read_categorised_sales(spark, data_dir), *keys))
+def daily_trend(sales: DataFrame, key: str) -> DataFrame:
+    """For each value of ``key``, every day's amount with trailing-week and month-to-date sums."""
+    active_days = materialize(_sum_lines(sales, key, "order_day"))
     first_day, last_day = active_days.agg(F.min("order_day"), F.max("order_day")).first()
     every_day = F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
     series = (
-        active_days.select("product_category")
+        active_days.select(key)
         .distinct()
         .withColumn("order_day", F.explode(every_day))
-        .join(active_days, keys, "left")
+        .unionByName(active_days, allowMissingColumns=True)
+        .groupBy(key, "order_day")
+        .agg(total("amount").alias("amount"))
     )
-    week = Window.partitionBy("product_category").orderBy("order_day").rowsBetween(-6, 0)
-    month = Window.partitionBy("product_category", month_of("order_day")).orderBy("order_day")
+    week = Window.partitionBy(key).orderBy("order_day").rowsBetween(-6, 0)
+    month = Window.partitionBy(key, month_of("order_day")).orderBy("order_day")
     return series.select(
-        *keys,
-        as_total("amount").alias("amount"),
+        "*",
         as_total(F.sum("amount").over(week)).alias("amount_7d"),
         as_total(F.sum("amount").over(month)).alias("month_to_date"),
     )
+
+
+def _sum_lines(sales: DataFrame, *keys: str) -> DataFrame:
+    return (
+        sales.withColumn("order_month", month_of("order_day"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("line_count"), total("order_amount").alias("amount"))
+    )
+
+
+def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report lines, orders, customers and sales by month, quarter, year and in total."""
+    return calendar_rollup(read_sales(spark, data_dir))
+
+
+def sales_state_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report sales by customer state, product category and month, with every subtotal."""
+    sales = read_sales(spark, data_dir, ["customer_state"], ["product_category"])
+    return sales_cube(sales, "customer_state", "product_category", "order_month")
+
+
+def category_sales_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how sales move between categories when restated under each product's latest one."""
+    sales = read_sales(spark, data_dir, product_attributes=["product_category"])
+    return category_moves(sales, read_input(spark, data_dir, "dim_product"))
+
+
+def top_products_by_category_month(
+    spark: SparkSession, data_dir: str, *, top: int = 10
+) -> DataFrame:
+    """Rank the best-selling products of each category and month."""
+    return best_sellers(read_categorised_sales(spark, data_dir), top)
+
+
+def product_monthly_snapshot_fact(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
+    """Store and return monthly and cumulative sales per product, quiet months included."""
+    table = PartitionedTable(
+        work_folder(spark, root), "fact_product_month", PRODUCT_MONTHS, partition_by="order_month"
+    )
+    table.replace(product_months(read_sales(spark, data_dir)))
+    return table.read()
+
+
+def category_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each category a gapless daily sales series with trailing-week and month-to-date sums."""
+    return daily_trend(read_categorised_sales(spark, data_dir), "product_category")

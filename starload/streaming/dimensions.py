@@ -84,8 +84,8 @@ def with_extract_rows(snapshots: DataFrame) -> DataFrame:
     """Add to each row of an archive the row count of its extract, as ``ExtractMergeSink`` needs."""
     counts = snapshots.groupBy("snapshot_date").count().collect()
     schema = schemas.columns(snapshot_date=schemas.DAY, extract_rows=schemas.BIGINT)
-    per_day = literal_rows(snapshots.sparkSession, counts, schema)
-    return snapshots.join(F.broadcast(per_day), "snapshot_date")
+    one_row_per_day = literal_rows(snapshots.sparkSession, counts, schema)
+    return snapshots.join(F.broadcast(one_row_per_day), "snapshot_date")
 
 
 def stream_order_dimension(

@@ -11,15 +11,17 @@ from starload.functions.dates import OPEN_END
 from starload.jobs import JOBS
 from starload.plans import star
 from starload.plans.daily import DailyLoad, StagedData, Step, catch_up
-from starload.plans.facts import restate_late_orders
+from starload.plans.facts import open_loaded_warehouse, restate_late_orders
 from starload.plans.warehouse import DIMENSIONS, Warehouse, open_warehouse
 from starload.quality.facts import broken_keys
+from starload.reports.sales import calendar_rollup, sales_cube
 from starload.sources.catalog import Database
 from starload.sources.folders import Folder
 from starload.sqltext import statement
 from tests import shop
+from tests.awkward_data import awkward_tables
 from tests.shop import JANUARY, JUNE, MARCH
-from tests.support import Stop, assert_same_table, bag, day, run_sql
+from tests.support import Stop, assert_same_table, bag, day, run_sql, write_inputs
 
 
 def load_of(warehouse: Warehouse, load_day, more_orders=()) -> DailyLoad:
@@ -152,6 +154,16 @@ def test_the_initial_load_fills_every_table(spark, small_data, folder):
     assert facts.join(days, days.columns, "left_anti").isEmpty()
 
 
+def test_reports_on_the_stored_facts_equal_those_on_the_inputs(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, **awkward_tables())
+    warehouse = open_loaded_warehouse(spark, data_dir, root=None)
+    sales = warehouse.sales(["customer_state"], ["product_category"])
+    cube = sales_cube(sales, "customer_state", "product_category", "order_month")
+    reports = {"sales_calendar_rollup": calendar_rollup(sales), "sales_state_category_cube": cube}
+    for name, report in reports.items():
+        assert_same_table(report.toArrow(), run_sql(statement(name), data_dir))
+
+
 def test_the_fact_audit_finds_keys_that_a_dimension_has_lost_or_closed(loaded_through):
     warehouse = loaded_through(JUNE)
     assert broken_keys(warehouse).isEmpty()
