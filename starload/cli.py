@@ -11,9 +11,10 @@ from pathlib import Path
 from types import UnionType
 from typing import Any, get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from starload.errors import StarloadError
+from starload.errors import InvalidExtractError, StarloadError
 from starload.functions.dates import CALENDAR_START, load_day_of, parse_day
 from starload.jobs import JOBS
 from starload.plans.daily import DailyLoad, StagedData
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("starload").setLevel(logging.INFO)
     try:
         options.command(options)
-    except StarloadError as refusal:
+    except (StarloadError, AnalysisException) as refusal:
         sys.exit(f"starload: {refusal}")
 
 
@@ -109,6 +110,9 @@ def _load_warehouse(options: argparse.Namespace) -> None:
     warehouse = Warehouse(Folder(build_session(), options.root))
     load_day = CALENDAR_START if options.initial else load_day_of(options.run_date)
     staged = _stage(options, warehouse.root, load_day)
+    if staged.customers.isEmpty() or staged.products.isEmpty():
+        raise InvalidExtractError("an extract is empty, and merging it would close every member")
+    warehouse.ensure_calendar()
     if options.initial:
         load_from_scratch(warehouse, staged)
     elif options.redo:

@@ -6,7 +6,11 @@ class StarloadError(Exception):
 
 
 class InvalidExtractError(StarloadError):
-    """An extract has a null key, or one key with different values."""
+    """An extract has a null key or one key with different values, or is unexpectedly empty."""
+
+
+class ChangedFileError(StarloadError):
+    """An order file has the name of one that was loaded before, but other contents."""
 
 
 class LoadOrderError(StarloadError):

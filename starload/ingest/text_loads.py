@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload import schemas
+from starload.errors import ChangedFileError
 from starload.ingest import parsing
 from starload.ingest.parsing import OK
 from starload.runtime import cached, on_all_cores, run_together
@@ -16,6 +17,7 @@ from starload.sources.tables import AppendTable, Table
 
 _ACCEPTED = f"status = '{OK}'"
 _REJECTED = f"status <> '{OK}'"
+_LEDGER = schemas.columns(file_name=schemas.TEXT, fingerprint=schemas.BIGINT)
 
 
 class ExtractFiles:
@@ -61,11 +63,18 @@ class OrderFiles:
         )
         self.staging = AppendTable(folder, "sales_order", staged_schema)
         self.quarantine = AppendTable(folder, "sales_order_quarantine", schemas.REJECTED_TEXT_LINES)
-        self.ledger = AppendTable(folder, "loaded_files", schemas.columns(file_name=schemas.TEXT))
+        self.ledger = AppendTable(folder, "loaded_files", _LEDGER)
 
     def load(self, lines: DataFrame) -> None:
-        """Stage the valid lines of the files not loaded before, and quarantine the rest."""
-        label = f"load-{len(self.ledger.labels()) + 1}"
+        """Stage the valid lines of the files not loaded before, and quarantine the rest.
+
+        Raises:
+            ChangedFileError: skipping a file by its name would lose lines.
+        """
+        earlier_loads = self.ledger.labels()
+        if earlier_loads:
+            self._refuse_changed_files(lines)
+        label = f"load-{len(earlier_loads) + 1}"
         new_lines = on_all_cores(lines).join(self.ledger.read(), "file_name", "left_anti")
         with cached(parsing.parse_orders(new_lines)) as parsed:
             run_together(
@@ -73,7 +82,7 @@ class OrderFiles:
                 lambda: self.staging.append(parsed.where(_ACCEPTED), label),
                 lambda: self.quarantine.append(parsed.where(_REJECTED), label),
             )
-            self.ledger.append(parsed.select("file_name").distinct(), label)
+            self.ledger.append(_fingerprints(parsed), label)
 
     def rows(self) -> DataFrame:
         """All staged order lines."""
@@ -84,6 +93,12 @@ class OrderFiles:
         loads = self.ledger.labels()
         return _outcome(self.staging.read(loads).drop("file_name"), self.quarantine.read(loads))
 
+    def _refuse_changed_files(self, lines: DataFrame) -> None:
+        offered = _fingerprints(lines).withColumnRenamed("fingerprint", "offered")
+        known = offered.join(self.ledger.read(), "file_name")
+        if changed := known.where("offered <> fingerprint").first():
+            raise ChangedFileError(f"{changed.file_name} has changed since it was loaded")
+
 
 class TextStaging:
     """The staging area for all three kinds of import files."""
@@ -95,6 +110,12 @@ class TextStaging:
         self.orders = OrderFiles(folder)
 
 
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """One row per file, with a hash of its lines that does not depend on their order."""
+    fingerprint = F.xxhash64(F.sum(F.xxhash64("line_text").cast("decimal(28)")))
+    return lines.groupBy("file_name").agg(fingerprint.alias("fingerprint"))
+
+
 def _outcome(staged: DataFrame, quarantined: DataFrame) -> DataFrame:
     rejected = quarantined.select("line_id", "status")
     return rejected.unionByName(staged.withColumn("status", F.lit(OK)), allowMissingColumns=True)

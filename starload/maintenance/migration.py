@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload import schemas
-from starload.functions.dates import calendar
 from starload.operators.copies import numbered_copies
 from starload.operators.dimension import Dimension
 from starload.operators.history import repair_intervals
@@ -107,7 +106,7 @@ def migrate(legacy: LegacyWarehouse, warehouse: Warehouse) -> None:
     run_together(
         spark,
         lambda: warehouse.dim_order.append(star.order_rows(ordered), _LABEL),
-        lambda: warehouse.dim_date.replace(calendar(spark)),
+        warehouse.ensure_calendar,
         lambda: unresolved_facts(warehouse).replace(rekeyed.where(~is_resolved)),
         lambda: warehouse.fact_sales_order.replace(sales),
         lambda: warehouse.com_sales_order.replace(star.pair_facts(sales)),

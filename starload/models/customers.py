@@ -18,22 +18,22 @@ from starload.sources.inputs import read_input
 def segment_customers(customers: DataFrame, segments: int, seed: int = 0) -> DataFrame:
     """Add a k-means ``segment`` to the output of ``customer_value``.
 
-    The three measures are heavy-tailed, so they are clustered as standardised logarithms.
+    The three measures are heavy-tailed, so they are clustered as standardised logarithms. One
+    that is the same for everyone is left out.
     """
     customers = materialize(customers)
     measures = [
         F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0)))
         for name in ("recency_days", "order_count", "amount")
     ]
-    customer_count, *moments = customers.agg(
-        F.count("*"), *(F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures)
-    ).first()
-    if not customer_count:
-        return customers.withColumn("segment", F.lit(0))
+    spreads = [F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures]
     standardised = [
-        (measure - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
-        for measure, (mean, deviation) in zip(measures, moments, strict=True)
+        (measure - mean) / deviation
+        for measure, (mean, deviation) in zip(measures, customers.agg(*spreads).first(), strict=True)
+        if deviation and deviation > 1e-12
     ]
+    if not standardised:
+        return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

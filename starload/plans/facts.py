@@ -6,15 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import (
-    CALENDAR_START,
-    ONE_DAY,
-    calendar,
-    day_of,
-    moment,
-    on_day,
-    within,
-)
+from starload.functions.dates import CALENDAR_START, ONE_DAY, day_of, moment, on_day, within
 from starload.functions.money import total
 from starload.operators.lookup import in_key_range_of
 from starload.operators.point_in_time import Timeline, with_versions
@@ -112,8 +104,7 @@ def open_loaded_warehouse(
     """The warehouse at ``root``, or a new one, with whatever it lacks loaded from the inputs."""
     warehouse = open_warehouse(spark, data_dir, root, *DIMENSIONS)
     sales, pairs = warehouse.fact_sales_order, warehouse.com_sales_order
-    if not warehouse.dim_date.exists():
-        warehouse.dim_date.replace(calendar(spark))
+    warehouse.ensure_calendar()
     if not sales.partitions():
         dimensions = star.timelines(warehouse.dim_customer.read(), warehouse.dim_product.read())
         lines = read_input(spark, data_dir, "sales_order")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.functions.dates import CALENDAR_START, calendar
+from starload.functions.dates import CALENDAR_START
 from starload.plans import star
 from starload.plans.daily import StagedData
 from starload.plans.dimensions import load_dimension, load_orders
@@ -25,7 +25,7 @@ def load_from_scratch(warehouse: Warehouse, staged: StagedData) -> None:
         lambda: load_dimension(warehouse.dim_customer, CUSTOMERS, staged.customers, CALENDAR_START),
         lambda: load_dimension(warehouse.dim_product, PRODUCTS, staged.products, CALENDAR_START),
         lambda: load_orders(warehouse.dim_order, window.select(staged.orders)),
-        lambda: warehouse.dim_date.replace(calendar(warehouse.spark)),
+        warehouse.ensure_calendar,
     )
     window.store(warehouse)
     dimensions = star.timelines(warehouse.dim_customer.read(), warehouse.dim_product.read())

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starload import schemas
+from starload.functions.dates import calendar
 from starload.operators.lookup import lookup_join
 from starload.runtime import run_together
 from starload.sources.catalog import Database
@@ -47,6 +48,11 @@ class Warehouse:
         copies = [partial(getattr(self, name).start_from, dimensions[name]) for name in dimensions]
         run_together(self.spark, *copies)
 
+    def ensure_calendar(self) -> None:
+        """Write the date dimension, unless it is there. It never changes."""
+        if not self.dim_date.exists():
+            self.dim_date.replace(calendar(self.spark))
+
     def sales(
         self, customer_attributes: Sequence[str] = (), product_attributes: Sequence[str] = ()
     ) -> DataFrame:

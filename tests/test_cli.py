@@ -77,6 +77,17 @@ def test_an_initial_and_a_nightly_load_from_files(spark, folder, tmp_path):
         main([*load, "--run-date", "2018-01-02"])
 
 
+def test_missing_or_empty_extracts_stop_the_load(spark, folder, tmp_path):
+    load = ["load", folder.path, "--files", str(tmp_path / "landing")]
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        main(load)
+    write_files(tmp_path / "landing", MARCH)
+    (tmp_path / "landing" / "customer" / "part-0").write_text("")
+    with pytest.raises(SystemExit, match="an extract is empty"):
+        main(load)
+    assert Warehouse(folder).dim_product.labels() == []
+
+
 def test_listing_names_every_job(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from starload import schemas
+from starload.errors import ChangedFileError
 from starload.ingest.imports import OrderImport, balanced_ranges
 from starload.ingest.parsing import parse_orders
 from starload.ingest.source_rows import CustomerInserts, OrderGenerator
@@ -59,6 +60,8 @@ def test_order_files_load_once_also_after_a_stop_before_the_ledger(spark, folder
 
     for offered in (first, first + second, second):
         files.load(frame(spark, schemas.TEXT_LINES, offered))
+    with pytest.raises(ChangedFileError, match="^a has changed"):
+        files.load(frame(spark, schemas.TEXT_LINES, [*first, (5, "a", order_text("3"))]))
     assert bag(files.rows()) == bag((n, 2, 3, at(TIME), at(TIME), 5) for n in (1, 1, 2))
     assert bag(files.quarantine.read()) == bag([(3, "a", "cut off", "field_count")])
 

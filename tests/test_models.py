@@ -12,6 +12,7 @@ from starload.jobs import JOBS
 from starload.models.products import project_totals
 from starload.sqltext import statement
 from tests.awkward_data import awkward_tables
+from tests.shop import line
 from tests.support import bag, day, run_sql, tuples, write_inputs
 
 
@@ -88,6 +89,13 @@ def test_segments_are_compact_and_describe_the_right_customers(spark, medium_dat
     assert ((points - means[segments]) ** 2).sum() <= 0.33 * (points**2).sum()
 
 
+@pytest.mark.parametrize("amounts", [[5], [5, 5, 5], [5, 5, 900]])
+def test_there_are_no_more_segments_than_different_customers(spark, tmp_path, amounts):
+    lines = [line(n, n, 1, "2024-01-05", amount) for n, amount in enumerate(amounts)]
+    rows = JOBS["customer_segments"](spark, write_inputs(tmp_path, sales_order=lines)).collect()
+    assert len(rows) == len(amounts) and len({row.segment for row in rows}) == len(set(amounts))
+
+
 def test_customers_who_order_again_score_higher(spark, medium_data):
     rows = JOBS["repeat_purchase_scores"](spark, medium_data).collect()
     outcomes = """
