@@ -13,32 +13,41 @@ from starload import limits
 from starload.baskets.giants import MAX_GIANTS, Giants
 from starload.operators.lookup import lookup_join, measure_bytes
 from starload.operators.pairs import pairs_within
-from starload.runtime import materialize
+from starload.runtime import materialize, run_together
 from starload.sources.inputs import read_input
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """One row per order and product, with the number and the sizes of the baskets."""
+    """One row per order and product, the ``count`` of baskets and a bound on the ``largest``."""
 
     items: DataFrame
     count: int
     largest: int
-    pair_total: int
 
     @classmethod
     def of(cls, lines: DataFrame) -> Self:
         """The baskets of order lines. Repeated lines count once, and null products not at all."""
-        items = materialize(lines.select("order_number", "product_code").dropna().distinct())
-        sizes = items.groupBy("order_number").agg(F.count("*").alias("n"))
-        totals = sizes.selectExpr("count(*)", "max(n)", "sum(n * (n - 1) div 2)").first()
-        return cls(items, *(value or 0 for value in totals))
+        listed = lines.select("order_number", "product_code").dropna()
+        # An order's lines lie together in staging, so counting there shuffles far fewer rows.
+        sizes = listed.groupBy("order_number").count()
+        items, (count, largest) = run_together(
+            lines.sparkSession,
+            lambda: materialize(listed.distinct()),
+            sizes.selectExpr("count(*)", "max(count)").first,
+        )
+        return cls(items, count, largest or 0)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """The baskets of all staged orders."""
         return cls.of(read_input(spark, data_dir, "sales_order"))
 
+    def pair_total(self) -> int:
+        """The number of product pairs in all baskets together, from the basket sizes alone."""
+        sizes = self.items.groupBy("order_number").agg(F.count("*").alias("n"))
+        return sizes.selectExpr("sum(n * (n - 1) div 2)").first()[0] or 0
+
     def giants(self, at_most: int = MAX_GIANTS) -> Giants | None:
         """The baskets to leave unexpanded, if any is large enough for that."""
         if self.largest <= limits.pair_rows(self.items.sparkSession):

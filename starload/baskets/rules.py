@@ -100,10 +100,11 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str, *, one_in: int = 1
     the data, which keeps those few. No error is left in ``estimated_orders``.
     """
     baskets = Baskets.read(spark, data_dir)
-    min_orders = max(-(-baskets.pair_total // one_in), 1)
+    pair_total = baskets.pair_total()
+    min_orders = max((pair_total + one_in - 1) // one_in, 1)
     return baskets.frequent_pairs(min_orders).selectExpr(
         "product_code1",
         "product_code2",
         "pair_orders AS estimated_orders",
-        f"{baskets.pair_total}L AS total_pairs",
+        f"{pair_total}L AS total_pairs",
     )

@@ -27,9 +27,10 @@ def segment_customers(customers: DataFrame, segments: int, seed: int = 0) -> Dat
         for name in ("recency_days", "order_count", "amount")
     ]
     spreads = [F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures]
+    moments = customers.agg(*spreads).first()
     standardised = [
         (measure - mean) / deviation
-        for measure, (mean, deviation) in zip(measures, customers.agg(*spreads).first(), strict=True)
+        for measure, (mean, deviation) in zip(measures, moments, strict=True)
         if deviation and deviation > 1e-12
     ]
     if not standardised:

@@ -4,16 +4,24 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from statistics import mean
 
 import numpy
 import pytest
 
+from starload.functions.dates import OPEN_END, days_from
 from starload.jobs import JOBS
 from starload.models.products import project_totals
 from starload.sqltext import statement
 from tests.awkward_data import awkward_tables
 from tests.shop import line
-from tests.support import bag, day, run_sql, tuples, write_inputs
+from tests.support import at, bag, day, run_sql, tuples, write_inputs
+
+UNUSABLE_LINES = [
+    (1, None, None, at("2024-01-01"), None, None),
+    (1, 99, 1, None, None, None),
+    (1, 99, 1, at("2099-12-31"), None, None),
+]
 
 
 @pytest.fixture(params=["supplied", "awkward"])
@@ -67,6 +75,81 @@ def test_recommendations_beat_the_best_sellers_on_later_purchases(spark, medium_
     assert hits > 1.25 * baseline_hits > 0
 
 
+def test_offers_equal_those_of_scoring_the_whole_catalogue(spark, tmp_path):
+    lines = awkward_tables()["sales_order"]
+    usable = [row for row in lines if None not in row[:4] and row[3] < at("2024-02-01")]
+    baskets, owned = defaultdict(set), defaultdict(set)
+    for order, customer, product, *_ in usable:
+        baskets[product].add(order)
+        owned[customer].add(product)
+    buyers = Counter(product for bought in owned.values() for product in bought)
+
+    def confidence(antecedent, consequent):
+        shared = len(baskets[antecedent] & baskets[consequent])
+        share = shared / len(baskets[antecedent])
+        return share if shared >= 3 and share >= 0.05 else 0
+
+    offers = offers_by_customer(spark, write_inputs(tmp_path, sales_order=lines))
+    for customer, bought in owned.items():
+        scores = [
+            buyers[product] / buyers.total() + mean(confidence(own, product) for own in bought) / 4
+            for product in buyers.keys() - bought
+        ]
+        best = sorted(scores, reverse=True)[:10]
+        assert [offer.score for offer in offers[customer]] == pytest.approx(best, abs=1e-6)
+
+
+def test_segments_find_five_planted_kinds_of_customer(spark, tmp_path):
+    kinds = [
+        ("2024-03-05", 1, "1.00"),
+        ("2024-03-05", 40, "9000.00"),
+        ("2011-01-01", 1, "-7.00"),
+        ("2011-01-01", 40, "9000.00"),
+        ("2023-12-01", 1, "900000.00"),
+    ]
+    lines = [
+        line(customer * 100 + order, customer, None, ordered, amount)
+        for customer in range(50)
+        for ordered, orders, amount in [kinds[customer % 5]]
+        for order in range(orders)
+    ]
+    data_dir = write_inputs(tmp_path, sales_order=lines + lines[:3] + UNUSABLE_LINES)
+    rows = JOBS["customer_segments"](spark, data_dir).collect()
+    found = {(row.customer_number % 5, row.segment) for row in rows}
+    assert len(rows) == 50 and len(found) == len({segment for _, segment in found}) == 5
+
+
+def test_steady_customers_score_above_those_who_stopped(spark, tmp_path):
+    weeks = [str(day("2023-09-04") + timedelta(weeks=week)) for week in range(26)]
+    lines = [
+        line(1, customer, None, week, 0)
+        for customer in range(20)
+        for week in (weeks[:: 1 + customer % 3] if customer < 10 else weeks[: customer - 8])
+    ]
+    data_dir = write_inputs(tmp_path, sales_order=lines + lines[:9] + UNUSABLE_LINES)
+    rows = sorted(JOBS["repeat_purchase_scores"](spark, data_dir).collect())
+    assert [row.ordered_again for row in rows] == [True] * 10 + [False] * 10
+    assert [row.probability > 0.5 for row in rows] == [True] * 10 + [False] * 10
+
+
+def test_the_forecast_continues_a_planted_weekly_pattern(spark, tmp_path):
+    lines_per_weekday = [6, 6, 6, 6, 4, 1, 0]
+    lines = [
+        line(1, None, product, str(on), 0)
+        for on in days_from(day("2023-09-01"), day("2024-02-28"))
+        for product in (1, 1, 2, 3) * lines_per_weekday[on.weekday()]
+    ]
+    categories = [(1, "Old"), (1, "Lamps"), (2, "lamps"), (3, None)]
+    products = [
+        (key, code, None, category, 1, day("2024-01-01"), OPEN_END)
+        for key, (code, category) in enumerate(categories)
+    ]
+    data_dir = write_inputs(tmp_path, sales_order=lines + UNUSABLE_LINES, dim_product=products)
+    rows = JOBS["category_demand_forecast"](spark, data_dir).collect()
+    assert Counter(row.product_category for row in rows) == {"Lamps": 14, "lamps": 14}
+    assert all(abs(row.forecast_lines - row.actual_lines) < 0.5 for row in rows)
+
+
 def test_segments_are_compact_and_describe_the_right_customers(spark, medium_data):
     rows = JOBS["customer_segments"](spark, medium_data).collect()
     measures = """
