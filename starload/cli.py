@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or load a warehouse from its sources."""
+"""The command line: list or run the jobs, and load, audit or compact a warehouse."""
 
 import argparse
 import inspect
@@ -17,10 +17,15 @@ from pyspark.sql import SparkSession
 from starload.errors import InvalidExtractError, StarloadError
 from starload.functions.dates import CALENDAR_START, load_day_of, parse_day
 from starload.jobs import JOBS
-from starload.plans.daily import DailyLoad, StagedData
+from starload.maintenance.facts import compact_and_rekey
+from starload.plans.daily import DailyLoad
 from starload.plans.initial import load_from_scratch
-from starload.plans.nightly import ImportFiles, SourceDatabase
+from starload.plans.nightly import ImportFiles, NightlySource, SourceDatabase, take_in_late_orders
 from starload.plans.warehouse import Warehouse
+from starload.quality.dimensions import integrity_problems
+from starload.quality.facts import broken_keys
+from starload.runtime import materialize
+from starload.schemas import CUSTOMERS, PRODUCTS
 from starload.session import build_session
 from starload.sources.catalog import Database
 from starload.sources.folders import Folder
@@ -69,7 +74,16 @@ def _parser() -> argparse.ArgumentParser:
     when.add_argument("--initial", action="store_true", help="load all history, the first time")
     when.add_argument("--run-date", type=parse_day, help="load the day before; default: today")
     load.add_argument("--redo", action="store_true", help="also repeat the steps that finished")
+    load.add_argument("--late", action="store_true", help="also rebuild days with late orders")
     load.add_argument("--database", help="publish the tables in this catalog database")
+
+    audit = commands.add_parser("audit", help="check a warehouse; the exit status is 1 on damage")
+    audit.set_defaults(command=_audit_warehouse)
+    audit.add_argument("root", help="the warehouse's folder")
+
+    compact = commands.add_parser("compact", help="merge product versions that change nothing")
+    compact.set_defaults(command=lambda options: compact_and_rekey(_loaded_warehouse(options.root)))
+    compact.add_argument("root", help="the warehouse's folder")
     return parser
 
 
@@ -109,7 +123,8 @@ def _parse_parameter(job: Callable, text: str) -> tuple[str, Any]:
 def _load_warehouse(options: argparse.Namespace) -> None:
     warehouse = Warehouse(Folder(build_session(), options.root))
     load_day = CALENDAR_START if options.initial else load_day_of(options.run_date)
-    staged = _stage(options, warehouse.root, load_day)
+    source = _source(warehouse.spark, options)
+    staged = source.stage(warehouse.root, load_day)
     if staged.customers.isEmpty() or staged.products.isEmpty():
         raise InvalidExtractError("an extract is empty, and merging it would close every member")
     warehouse.ensure_calendar()
@@ -119,21 +134,47 @@ def _load_warehouse(options: argparse.Namespace) -> None:
         DailyLoad(warehouse, staged, load_day).redo()
     else:
         DailyLoad(warehouse, staged, load_day).run()
+    if options.late:
+        print(f"rebuilt {len(take_in_late_orders(warehouse, source, load_day))} earlier day(s)")
     if options.database:
         warehouse.publish_in(Database.create(warehouse.root / "catalog", options.database))
     print("loaded all history" if options.initial else f"loaded {load_day}")
 
 
-def _stage(options: argparse.Namespace, root: Folder, load_day: date) -> StagedData:
+def _source(spark: SparkSession, options: argparse.Namespace) -> NightlySource:
     if options.files:
-        lines = [read_text_lines(root.spark, f"{options.files}/{name}") for name in _SOURCE_KEYS]
-        return ImportFiles(*lines).stage(root)
-    return _source_database(root.spark, Path(options.jdbc)).stage(root, load_day)
-
-
-def _source_database(spark: SparkSession, settings_file: Path) -> SourceDatabase:
-    # The options come from a file so that no password shows in the list of processes.
-    settings = json.loads(settings_file.read_text(encoding="utf-8"))
-    url = settings.pop("url")
+        lines = [read_text_lines(spark, f"{options.files}/{name}") for name in _SOURCE_KEYS]
+        return ImportFiles(*lines)
+    # The settings come from a file so that no password shows in the list of processes.
+    try:
+        settings = json.loads(Path(options.jdbc).read_text(encoding="utf-8"))
+        url = settings.pop("url")
+    except (OSError, ValueError, KeyError) as error:
+        raise StarloadError(f"{options.jdbc} must be a readable JSON object with a url") from error
     tables = [JdbcSource(spark, url, name, settings, key) for name, key in _SOURCE_KEYS.items()]
     return SourceDatabase(*tables)
+
+
+def _audit_warehouse(options: argparse.Namespace) -> None:
+    warehouse = _loaded_warehouse(options.root)
+    findings = {
+        "dim_customer": integrity_problems(warehouse.dim_customer.read(), CUSTOMERS),
+        "dim_product": integrity_problems(warehouse.dim_product.read(), PRODUCTS),
+        "fact_sales_order": broken_keys(warehouse),
+    }
+    damaged = []
+    for name, problems in findings.items():
+        problems = materialize(problems)
+        print(f"{name}: {problems.count()} finding(s)")
+        if not problems.isEmpty():
+            problems.show()
+            damaged.append(name)
+    if damaged:
+        raise StarloadError(f"the audit found damage in {', '.join(damaged)}")
+
+
+def _loaded_warehouse(root: str) -> Warehouse:
+    warehouse = Warehouse(Folder(build_session(), root))
+    if not warehouse.dim_product.labels():
+        raise StarloadError(f"{root} holds no loaded warehouse")
+    return warehouse

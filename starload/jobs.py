@@ -29,7 +29,6 @@ from starload.maintenance.dimensions import (
     dimension_version_compaction,
     unused_version_purge,
 )
-from starload.maintenance.facts import fact_rekey_after_compaction
 from starload.maintenance.orders import (
     bucketed_order_tables,
     fact_rekey_after_late_extract,
@@ -73,7 +72,6 @@ from starload.quality.extracts import (
     product_snapshot_diff,
     snapshot_column_profile,
 )
-from starload.quality.facts import fact_integrity_audit
 from starload.quality.orders import (
     calendar_coverage,
     daily_load_reconciliation,
@@ -101,7 +99,6 @@ from starload.reports.sales import (
     sales_state_category_cube,
     top_products_by_category_month,
 )
-from starload.reports.star_queries import city_sales_from_catalog
 from starload.streaming.dimensions import stream_customer_dimension, stream_order_dimension
 from starload.streaming.facts import stream_fact_load, stream_hourly_sales, stream_product_pairs
 from starload.streaming.staging import stream_order_staging
@@ -148,7 +145,6 @@ JOBS = {
         dimension_interval_repair,
         dimension_version_compaction,
         dimension_rollback,
-        fact_rekey_after_compaction,
         order_row_sequence,
         order_staging_dedup,
         bucketed_order_tables,
@@ -162,7 +158,6 @@ JOBS = {
         snapshot_column_profile,
         customer_snapshot_diff,
         product_snapshot_diff,
-        fact_integrity_audit,
         order_number_gaps,
         calendar_coverage,
         dropped_lines_report,
@@ -185,7 +180,6 @@ JOBS = {
         top_products_by_category_month,
         product_monthly_snapshot_fact,
         category_daily_trend,
-        city_sales_from_catalog,
         # Bought-together analysis
         category_pair_sales,
         product_bundle_groups,

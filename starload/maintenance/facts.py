@@ -1,12 +1,11 @@
 """Keeping the stored facts in step with a dimension whose versions were merged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.maintenance.dimensions import compact_products, product_key_maps
 from starload.operators.lookup import lookup_join
 from starload.plans import star
-from starload.plans.facts import open_loaded_warehouse
 from starload.plans.warehouse import Warehouse
 from starload.runtime import materialize
 
@@ -25,14 +24,10 @@ def rekey_products(warehouse: Warehouse, key_map: DataFrame) -> None:
     sales.replace_partitions(days, rekeyed)
 
 
-def fact_rekey_after_compaction(
-    spark: SparkSession, data_dir: str, *, root: str | None = None
-) -> DataFrame:
-    """Compact the product dimension and move both facts to the surviving keys; return the sales."""
-    warehouse = open_loaded_warehouse(spark, data_dir, root, with_pairs=True)
+def compact_and_rekey(warehouse: Warehouse) -> None:
+    """Merge the product versions that change nothing, and move both facts to the surviving keys."""
     compact_products(warehouse.dim_product)
     key_maps = product_key_maps(warehouse.root)
     # Maps applied before find nothing to move, so this also finishes an interrupted run.
     for label in key_maps.labels():
         rekey_products(warehouse, key_maps.read([label]))
-    return warehouse.fact_sales_order.read()

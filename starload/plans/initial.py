@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.functions.dates import CALENDAR_START
-from starload.plans import star
 from starload.plans.daily import StagedData
 from starload.plans.dimensions import load_dimension, load_orders
 from starload.plans.facts import rebuild_all_days
@@ -28,8 +27,7 @@ def load_from_scratch(warehouse: Warehouse, staged: StagedData) -> None:
         warehouse.ensure_calendar,
     )
     window.store(warehouse)
-    dimensions = star.timelines(warehouse.dim_customer.read(), warehouse.dim_product.read())
-    rebuild_all_days(warehouse, staged.orders, dimensions)
+    rebuild_all_days(warehouse, staged.orders, warehouse.timelines())
 
 
 def warehouse_initial_load(

@@ -2,52 +2,66 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starload.functions.dates import moment
 from starload.ingest.imports import OrderImport, customer_staging, import_snapshot, product_staging
 from starload.ingest.text_loads import TextStaging
 from starload.plans.daily import DailyLoad, StagedData
-from starload.plans.warehouse import DIMENSIONS, open_warehouse
+from starload.plans.facts import days_gaining_facts, rebuild_days
+from starload.plans.warehouse import DIMENSIONS, Warehouse, open_warehouse
 from starload.runtime import materialize, run_together
 from starload.sources.folders import Folder
 from starload.sources.inputs import read_input
 from starload.sources.relational import FrameSource, SourceTable
 
 
+class NightlySource(Protocol):
+    """Where a night's customers, products and orders come from."""
+
+    def stage(self, root: Folder, since: date) -> StagedData:
+        """Bring staging up to date; return the extracts and the orders entered ``since``."""
+
+    def staged_orders(self, root: Folder, since: date) -> DataFrame:
+        """The staged order lines entered on ``since`` or later."""
+
+
 @dataclass(frozen=True)
 class SourceDatabase:
-    """The three tables of the operational system."""
+    """The three tables of the operational system, staged as delimited text."""
 
     customer: SourceTable
     product: SourceTable
     sales_order: SourceTable
 
-    def stage(self, root: Folder, entered_since: date) -> StagedData:
-        """Replace the staged customers and products, and append the new orders."""
+    def stage(self, root: Folder, since: date) -> StagedData:
         customers, products = customer_staging(root), product_staging(root)
-        orders = OrderImport(root)
         run_together(
             root.spark,
             lambda: import_snapshot(self.customer, customers),
             lambda: import_snapshot(self.product, products),
-            lambda: orders.run(self.sales_order),
+            lambda: OrderImport(root).run(self.sales_order),
         )
-        # The load scans its orders several times, and text is slow to parse.
-        recent_orders = materialize(orders.entered_since(entered_since))
-        return StagedData(customers.read(), products.read(), recent_orders)
+        # A load scans its orders several times, and text is slow to parse.
+        orders = materialize(self.staged_orders(root, since))
+        return StagedData(customers.read(), products.read(), orders)
+
+    def staged_orders(self, root: Folder, since: date) -> DataFrame:
+        return OrderImport(root).entered_since(since)
 
 
 @dataclass(frozen=True)
 class ImportFiles:
-    """The numbered lines of a night's three sets of files, as ``read_text_lines`` gives them."""
+    """The numbered lines of three sets of files. Staging quarantines those that are invalid."""
 
     customer: DataFrame
     product: DataFrame
     sales_order: DataFrame
 
-    def stage(self, root: Folder) -> StagedData:
-        """Validate and stage the files, and quarantine their rejected lines."""
+    def stage(self, root: Folder, since: date) -> StagedData:
         staging = TextStaging(root)
         run_together(
             root.spark,
@@ -55,7 +69,21 @@ class ImportFiles:
             lambda: staging.products.load(self.product),
             lambda: staging.orders.load(self.sales_order),
         )
-        return StagedData(staging.customers.rows(), staging.products.rows(), staging.orders.rows())
+        orders = self.staged_orders(root, since)
+        return StagedData(staging.customers.rows(), staging.products.rows(), orders)
+
+    def staged_orders(self, root: Folder, since: date) -> DataFrame:
+        return TextStaging(root).orders.rows().where(F.col("entry_date") >= moment(since))
+
+
+def take_in_late_orders(warehouse: Warehouse, source: NightlySource, load_day: date) -> list[date]:
+    """Rebuild the earlier days for which lines were entered since the load day; return those."""
+    dimensions = warehouse.timelines()
+    days = days_gaining_facts(source.staged_orders(warehouse.root, load_day), dimensions, load_day)
+    if days:
+        # A line makes no fact if it was entered before its order day, so older ones are not read.
+        rebuild_days(warehouse, source.staged_orders(warehouse.root, days[0]), dimensions, days)
+    return days
 
 
 def daily_load_from_text(
@@ -75,7 +103,7 @@ def daily_load_from_text(
         read_input(spark, data_dir, "product_text"),
         read_input(spark, data_dir, "order_text"),
     )
-    DailyLoad(warehouse, files.stage(warehouse.root), load_day).run()
+    DailyLoad(warehouse, files.stage(warehouse.root, load_day), load_day).run()
     return warehouse.fact_sales_order.read([str(load_day)])
 
 

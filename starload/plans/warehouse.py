@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starload import schemas
 from starload.functions.dates import calendar
 from starload.operators.lookup import lookup_join
+from starload.operators.point_in_time import Timeline
+from starload.plans import star
 from starload.runtime import run_together
 from starload.sources.catalog import Database
 from starload.sources.folders import Folder, work_folder
@@ -53,6 +55,10 @@ class Warehouse:
         if not self.dim_date.exists():
             self.dim_date.replace(calendar(self.spark))
 
+    def timelines(self) -> list[Timeline]:
+        """The stored customer and product dimensions, ready for lookups on any day."""
+        return star.timelines(self.dim_customer.read(), self.dim_product.read())
+
     def sales(
         self, customer_attributes: Sequence[str] = (), product_attributes: Sequence[str] = ()
     ) -> DataFrame:

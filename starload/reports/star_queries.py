@@ -1,8 +1,7 @@
 """Querying the stored star schema by name, as an analyst or a BI tool would."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from starload.plans.facts import open_loaded_warehouse
 from starload.sources.catalog import Database
 
 # Facts are summed per version and day first, so a busy customer meets the dimensions few times.
@@ -23,11 +22,6 @@ CITY_SALES = """
 """
 
 
-def city_sales_from_catalog(
-    spark: SparkSession, data_dir: str, *, database: str | None = None, root: str | None = None
-) -> DataFrame:
-    """Publish the warehouse as a catalog database, and report monthly sales per city in SQL."""
-    warehouse = open_loaded_warehouse(spark, data_dir, root)
-    catalog = Database.create(warehouse.root / "catalog", database)
-    warehouse.publish_in(catalog)
-    return spark.sql(CITY_SALES.format(database=catalog.name))
+def city_sales(database: Database) -> DataFrame:
+    """Monthly sales per customer city, from a database that a warehouse is published in."""
+    return database.folder.spark.sql(CITY_SALES.format(database=database.name))

@@ -15,5 +15,10 @@ def statement_files() -> dict[str, Path]:
 
 def statement(name: str) -> str:
     """The named statement, complete with those it builds on."""
-    template = Template(statement_files()[name].read_text(encoding="utf-8"))
+    return expand(statement_files()[name])
+
+
+def expand(file: Path) -> str:
+    """The SQL in a file, with each ``${name}`` replaced."""
+    template = Template(file.read_text(encoding="utf-8"))
     return template.safe_substitute({part: statement(part) for part in template.get_identifiers()})

@@ -11,6 +11,8 @@ from starload.cli import main
 from starload.functions.dates import moment
 from starload.jobs import JOBS
 from starload.plans.warehouse import Warehouse
+from starload.reports.star_queries import city_sales
+from starload.sources.catalog import Database
 from starload.sources.relational import JdbcSource
 from tests import shop
 from tests.shop import JANUARY, JUNE, MARCH
@@ -60,6 +62,18 @@ def test_nightly_loads_from_a_database(spark, url, folder, tmp_path):
         run_date = f"{load_day.year}-{load_day.month}-2"
         main(["load", folder.path, "--jdbc", str(settings), "--run-date", run_date])
     assert shop.contents(Warehouse(folder)) == shop.EXPECTED
+    main(["audit", folder.path])
+
+    very_late = shop.line(101, 1, 2, "2018-03-01", 5, entered="2018-06-01 12:00")
+    frame(spark, schemas.SALES_ORDER, [very_late]).write.jdbc(url, "sales_order", mode="append")
+    main(["load", folder.path, "--jdbc", str(settings), "--run-date", "2018-6-2", "--late"])
+    pairs = Warehouse(folder).com_sales_order.read().select("amount1", "amount2")
+    assert bag(pairs) == bag([(1000, 2000), (1000, 5)])
+
+    products = Warehouse(folder).dim_product
+    products.publish(products.read().where("product_sk <> 1"), "damaged")
+    with pytest.raises(SystemExit, match="damage in fact_sales_order"):
+        main(["audit", folder.path])
 
 
 def test_an_initial_and_a_nightly_load_from_files(spark, folder, tmp_path):
@@ -67,12 +81,12 @@ def test_an_initial_and_a_nightly_load_from_files(spark, folder, tmp_path):
     load = ["load", folder.path, "--files", str(tmp_path / "first"), "--database", "from_files"]
     main([*load, "--initial"])
     main([*load, "--run-date", "2018-03-02"])
-    sales = spark.sql("""
-        SELECT month_name, sum(order_amount)
-        FROM from_files.fact_sales_order JOIN from_files.dim_date ON order_date_sk = date_sk
-        GROUP BY month_name
-    """)
-    assert bag(sales) == bag([("February", 7000), ("March", 6000)])
+    assert bag(city_sales(Database("from_files", folder))) == bag(
+        [
+            (2018, 1, 2, "February", "EF", "Eastfield", 1, 7000),
+            (2018, 1, 3, "March", "EF", "Eastfield", 3, 6000),
+        ]
+    )
     with pytest.raises(SystemExit, match="cannot load 2018-01-01"):
         main([*load, "--run-date", "2018-01-02"])
 
@@ -88,6 +102,12 @@ def test_missing_or_empty_extracts_stop_the_load(spark, folder, tmp_path):
     assert Warehouse(folder).dim_product.labels() == []
 
 
+@pytest.mark.parametrize("command", ["audit", "compact"])
+def test_a_folder_without_a_warehouse_is_refused(spark, folder, command):
+    with pytest.raises(SystemExit, match="holds no loaded warehouse"):
+        main([command, folder.path])
+
+
 def test_listing_names_every_job(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from starload.errors import LoadOrderError
 from starload.functions.dates import OPEN_END
 from starload.jobs import JOBS
-from starload.plans import star
 from starload.plans.daily import DailyLoad, StagedData, Step, catch_up
-from starload.plans.facts import open_loaded_warehouse, restate_late_orders
+from starload.plans.facts import restate_late_orders
 from starload.plans.warehouse import DIMENSIONS, Warehouse, open_warehouse
 from starload.quality.facts import broken_keys
 from starload.reports.sales import calendar_rollup, sales_cube
@@ -113,7 +112,7 @@ def test_late_orders_get_the_versions_of_their_own_day_and_touch_no_other(spark,
     warehouse = loaded_through(JUNE)
     companion = shop.line(106, 1, 3, "2018-02-28 08:00", 1, entered="2018-04-01")
     lines = shop.staged_on(spark, JUNE, [companion]).orders
-    dimensions = star.timelines(warehouse.dim_customer.read(), warehouse.dim_product.read())
+    dimensions = warehouse.timelines()
     earlier_files = files_of(warehouse.root, "**/part-*")
 
     report = restate_late_orders(warehouse, lines, dimensions, since=MARCH)
@@ -156,7 +155,8 @@ def test_the_initial_load_fills_every_table(spark, small_data, folder):
 
 def test_reports_on_the_stored_facts_equal_those_on_the_inputs(spark, tmp_path):
     data_dir = write_inputs(tmp_path, **awkward_tables())
-    warehouse = open_loaded_warehouse(spark, data_dir, root=None)
+    warehouse = open_warehouse(spark, data_dir, None, *DIMENSIONS)
+    JOBS["fact_history_backfill"](spark, data_dir, root=warehouse.root.path)
     sales = warehouse.sales(["customer_state"], ["product_category"])
     cube = sales_cube(sales, "customer_state", "product_category", "order_month")
     reports = {"sales_calendar_rollup": calendar_rollup(sales), "sales_state_category_cube": cube}

@@ -11,15 +11,17 @@ from starload.errors import InvalidExtractError, LoadOrderError
 from starload.functions.dates import OPEN_END
 from starload.jobs import JOBS
 from starload.maintenance.dimensions import PRODUCT_KEY_MAP
+from starload.maintenance.facts import compact_and_rekey
 from starload.operators.dimension import Dimension
 from starload.operators.history import history_from_extracts
 from starload.operators.scd import merge_extract
 from starload.plans.dimensions import load_dimension
-from starload.plans.warehouse import Warehouse
+from starload.plans.facts import rebuild_all_days
+from starload.plans.warehouse import Warehouse, open_warehouse
 from starload.quality.dimensions import integrity_problems
 from starload.schemas import CUSTOMERS, PRODUCTS
 from starload.sources.inputs import read_input
-from starload.sources.tables import AppendTable, VersionedTable
+from starload.sources.tables import AppendTable, PartitionedTable, VersionedTable
 from tests.shop import line
 from tests.support import Stop, bag, day, frame, stop, write_inputs
 
@@ -137,7 +139,7 @@ def test_compaction_stores_one_row_per_run_and_the_key_map(spark, medium_data, f
     assert bag(AppendTable(folder, "dim_product_key_map", PRODUCT_KEY_MAP).read()) == bag(key_map)
 
 
-def test_rekeyed_pairs_follow_the_rekeyed_sales(spark, folder, tmp_path):
+def test_both_facts_follow_a_compaction_even_after_a_stop(spark, folder, tmp_path, monkeypatch):
     customer = (1, 1, None, None, None, None, None, 1, DAYS[0], OPEN_END)
     products = [
         (1, 10, "Lamp", None, 1, DAYS[0], DAYS[1]),
@@ -146,8 +148,15 @@ def test_rekeyed_pairs_follow_the_rekeyed_sales(spark, folder, tmp_path):
     ]
     lines = [line(5, 1, 10, "2024-02-01", 10), line(5, 1, 20, "2024-02-01", 20)]
     data = write_inputs(tmp_path, dim_customer=[customer], dim_product=products, sales_order=lines)
-    JOBS["fact_rekey_after_compaction"](spark, data, root=folder.path)
-    pairs = Warehouse(folder).com_sales_order.read().drop("date_sk")
+    warehouse = open_warehouse(spark, data, folder.path, "dim_customer", "dim_product")
+    rebuild_all_days(warehouse, read_input(spark, data, "sales_order"), warehouse.timelines())
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(PartitionedTable, "replace_partitions", stop)
+        compact_and_rekey(warehouse)
+    compact_and_rekey(warehouse)
+    sales = warehouse.fact_sales_order.read().select("product_sk", "order_amount")
+    assert bag(sales) == bag([(1, 10), (2, 20)])
+    pairs = warehouse.com_sales_order.read().drop("date_sk")
     assert bag(pairs) == bag([(1, 5, 1, 10, 2, 20, "2024-02-01")])
 
 

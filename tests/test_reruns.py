@@ -13,7 +13,6 @@ from tests.support import Stop, assert_same_table, bag, day, run_sql, write_inpu
 RERUNNABLE = [
     "bucketed_order_tables",
     "cdc_window_extract",
-    "city_sales_from_catalog",
     "configured_dimension_merge",
     "customer_bulk_insert",
     "customer_dimension_load",
