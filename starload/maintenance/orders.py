@@ -92,14 +92,15 @@ def fact_rekey_after_late_extract(
     """List the order lines whose customer key changes once a late customer extract is merged."""
     stored = read_input(spark, data_dir, "dim_customer")
     extract = extract_of(read_input(spark, data_dir, "customer_snapshot"), load_day)
-    merged = merge_extract(stored, extract, CUSTOMERS, load_day)
+    # A merge changes nothing before its load day, so earlier lines and versions are left out.
+    still_valid = F.col("expiry_date") > load_day
+    merged = merge_extract(stored, extract, CUSTOMERS, load_day).where(still_valid)
     dimensions = run_together(
         spark,
-        lambda: Timeline.of(stored, CUSTOMERS).renamed("old_customer_sk"),
+        lambda: Timeline.of(stored.where(still_valid), CUSTOMERS).renamed("old_customer_sk"),
         lambda: Timeline.of(materialize(merged), CUSTOMERS).renamed("new_customer_sk"),
     )
     lines = read_input(spark, data_dir, "sales_order")
-    # A merge changes nothing before its load day, so earlier lines need not be read.
     recent = with_order_day(lines.where(F.col("order_date") >= moment(load_day)))
     keyed = with_versions(recent, "order_day", dimensions, "left")
     return keyed.where("NOT old_customer_sk <=> new_customer_sk").drop("entry_date", "order_day")
