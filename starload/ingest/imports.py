@@ -56,8 +56,7 @@ class OrderImport:
         if runs and runs[-1] not in self._marks_by_run():
             # The last run stopped between its append and saving its mark.
             self._save_mark(runs[-1])
-        is_new = F.col("entry_date") > moment(self.mark())
-        new_lines = source.read_ranges(is_new, "order_number", self._ranges)
+        new_lines = source.read_after("entry_date", self.mark(), "order_number", self._ranges)
         run = len(runs) + 1
         self.staging.append(new_lines.withColumn("import_run", F.lit(run)), f"run-{run}")
         self._save_mark(f"run-{run}")

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.dates import moment
 from starload.operators.copies import READ_POSITION, with_read_position
 
 
@@ -16,8 +18,8 @@ class SourceTable(Protocol):
     def read(self) -> DataFrame:
         """All rows."""
 
-    def read_ranges(self, condition: Column, split_by: str, ranges: int) -> DataFrame:
-        """The rows that meet ``condition``, in parallel ranges of an integer column."""
+    def read_after(self, column: str, mark: datetime, split_by: str, ranges: int) -> DataFrame:
+        """The rows whose ``column`` is above ``mark``, in parallel ranges of an integer column."""
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,8 @@ class JdbcSource:
     """A table, or a query written as ``(SELECT ...) name``, behind a JDBC connection.
 
     ``options`` go to Spark's JDBC reader; credentials belong there. With ``key``, a whole-table
-    read is spread over ``connections`` ranges of that integer column.
+    read is spread over ``connections`` ranges of that integer column. The database must know the
+    columns by their unquoted names.
     """
 
     spark: SparkSession
@@ -37,24 +40,27 @@ class JdbcSource:
 
     def read(self) -> DataFrame:
         if self.key:
-            return self.read_ranges(F.lit(True), self.key, self.connections)
-        return self._load()
-
-    def read_ranges(self, condition: Column, split_by: str, ranges: int) -> DataFrame:
-        # The database evaluates the condition, so the bounds are those of the wanted rows and an
-        # increment at the end of the table still fills every range.
-        wanted = self._load().where(condition)
-        low, high = wanted.agg(F.min(split_by), F.max(split_by)).first()
+            return self._load_ranges(self.table, self.key, self.connections)
+        return self._load(self.table)
+
+    def read_after(self, column: str, mark: datetime, split_by: str, ranges: int) -> DataFrame:
+        # JDBC translates the braces into the database's own timestamp literal.
+        newer = f"(SELECT * FROM {self.table} WHERE {column} > {{ts '{mark}'}}) newer"
+        return self._load_ranges(newer, split_by, ranges)
+
+    def _load_ranges(self, table: str, split_by: str, ranges: int) -> DataFrame:
+        # The database finds the bounds; Spark would fetch every key over one connection for that.
+        bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}) bounds"
+        low, high = self._load(bounds).first()
         if low is None:
-            return wanted
-        ranged = self._load(
-            partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=ranges
-        )
-        return ranged.where(condition)
+            return self._load(table)
+        limits = {"lowerBound": int(low), "upperBound": int(high), "numPartitions": ranges}
+        return self._load(table, partitionColumn=split_by, **limits)
 
-    def _load(self, **split) -> DataFrame:
+    def _load(self, table: str, **split) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(preferTimestampNTZ=True, fetchsize=10_000)
-        return reader.options(**self.options).load(url=self.url, dbtable=self.table, **split)
+        rows = reader.options(**self.options).load(url=self.url, dbtable=table, **split)
+        return rows.toDF(*(name.lower() for name in rows.columns))
 
 
 @dataclass(frozen=True)
@@ -66,6 +72,6 @@ class FrameSource:
     def read(self) -> DataFrame:
         return self.rows
 
-    def read_ranges(self, condition: Column, split_by: str, ranges: int) -> DataFrame:
-        wanted = with_read_position(self.rows.where(condition))
-        return wanted.repartitionByRange(ranges, split_by, READ_POSITION).drop(READ_POSITION)
+    def read_after(self, column: str, mark: datetime, split_by: str, ranges: int) -> DataFrame:
+        newer = with_read_position(self.rows.where(F.col(column) > moment(mark)))
+        return newer.repartitionByRange(ranges, split_by, READ_POSITION).drop(READ_POSITION)

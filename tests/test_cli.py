@@ -4,11 +4,9 @@ import json
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.cli import main
-from starload.functions.dates import moment
 from starload.jobs import JOBS
 from starload.plans.warehouse import Warehouse
 from starload.reports.star_queries import city_sales
@@ -16,7 +14,7 @@ from starload.sources.catalog import Database
 from starload.sources.relational import JdbcSource
 from tests import shop
 from tests.shop import JANUARY, JUNE, MARCH
-from tests.support import bag, frame, plan_of
+from tests.support import at, bag, frame, plan_of
 
 
 @pytest.fixture
@@ -24,11 +22,16 @@ def url() -> str:
     return f"jdbc:derby:memory:shop{uuid.uuid4().hex};create=true"
 
 
+def write_table(rows, url, name, mode="overwrite"):
+    """Derby keeps unquoted names in upper case, so that is how a real schema would have them."""
+    rows.toDF(*map(str.upper, rows.columns)).coalesce(1).write.jdbc(url, name, mode=mode)
+
+
 def fill_database(spark, url, load_day):
     staged = shop.staged_on(spark, load_day)
     tables = (staged.customers, staged.products, staged.orders)
     for name, rows in zip(("customer", "product", "sales_order"), tables):
-        rows.coalesce(1).write.jdbc(url, name, mode="overwrite")
+        write_table(rows, url, name)
 
 
 def write_files(folder, load_day):
@@ -46,12 +49,16 @@ def write_files(folder, load_day):
 
 
 def test_a_query_is_read_in_ranges_with_its_condition_pushed_down(spark, url, capsys):
-    frame(spark, schemas.SALES_ORDER, shop.ORDERS).coalesce(1).write.jdbc(url, "sales_order")
+    just_after = shop.line(107, 1, 1, "2018-03-01 00:00:00.000001", 1)
+    write_table(frame(spark, schemas.SALES_ORDER, [*shop.ORDERS, just_after]), url, "sales_order")
     source = JdbcSource(spark, url, "(SELECT * FROM sales_order) orders")
-    lines = source.read_ranges(F.col("entry_date") > moment(MARCH), "order_number", 3)
-    assert bag(lines) == bag(row for row in shop.ORDERS if row[0] not in (101, 105))
+    later = [row for row in shop.ORDERS if row[0] not in (101, 105)]
+    lines = source.read_after("entry_date", at("2018-03-01"), "order_number", 3)
+    assert lines.columns == schemas.SALES_ORDER.names
+    assert bag(lines) == bag([*later, just_after])
+    assert bag(source.read_after("entry_date", just_after[4], "order_number", 3)) == bag(later)
     plan = plan_of(lines, capsys)
-    assert "numPartitions=3" in plan and "*GreaterThan(entry_date" in plan
+    assert "numPartitions=3" in plan and "WHERE entry_date >" in plan
 
 
 def test_nightly_loads_from_a_database(spark, url, folder, tmp_path):
@@ -65,7 +72,7 @@ def test_nightly_loads_from_a_database(spark, url, folder, tmp_path):
     main(["audit", folder.path])
 
     very_late = shop.line(101, 1, 2, "2018-03-01", 5, entered="2018-06-01 12:00")
-    frame(spark, schemas.SALES_ORDER, [very_late]).write.jdbc(url, "sales_order", mode="append")
+    write_table(frame(spark, schemas.SALES_ORDER, [very_late]), url, "sales_order", "append")
     main(["load", folder.path, "--jdbc", str(settings), "--run-date", "2018-6-2", "--late"])
     pairs = Warehouse(folder).com_sales_order.read().select("amount1", "amount2")
     assert bag(pairs) == bag([(1000, 2000), (1000, 5)])
