@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.starload.broadcastBytes"
 WINDOW_ROWS = "spark.starload.windowRows"
 PAIR_ROWS = "spark.starload.pairRows"
+HOT_ROWS = "spark.starload.hotRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -27,6 +28,11 @@ def pair_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PAIR_ROWS, "512"))
 
 
+def hot_rows(spark: SparkSession) -> int:
+    """The fewest rows with one key that a lookup spreads over several tasks."""
+    return int(spark.conf.get(HOT_ROWS, "2000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

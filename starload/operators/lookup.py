@@ -13,7 +13,15 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+)
 
 from starload import limits
 from starload.runtime import cached
@@ -31,14 +39,26 @@ def fixed_width_bytes(row_count: int, column_count: int) -> int:
 
 
 def bytes_of(rows: DataFrame) -> Column:
-    """An aggregate for the size in memory of flat rows."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    lengths = [f"coalesce(sum(octet_length(`{name}`)), 0)" for name in texts]
-    return F.expr(" + ".join([f"count(*) * {fixed_width_bytes(1, len(rows.columns))}", *lengths]))
+    """An aggregate for the size of rows in memory."""
+    sizes = (_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema)
+    return F.zeroifnull(F.sum(sum(sizes, F.lit(8).cast("long"))))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return 16 + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(
+            value, F.lit(0), lambda size, element: size + _value_bytes(element, kind.elementType)
+        )
+        return 24 + F.zeroifnull(elements)
+    return 8
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """The size in memory of flat rows, counted in one pass over them."""
+    """The size of rows in memory, counted in one pass over them."""
     return rows.select(bytes_of(rows)).first()[0]
 
 
@@ -51,15 +71,45 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Find the keys with over half a task's share of rows: fewer than two per task."""
-        half_tasks = 2 * limits.shuffle_partitions(rows.sparkSession)
-        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-        inspected = rows.select(key_hash.alias("hash")).sample(_INSPECTED_SHARE, seed=0)
-        counts = inspected.rollup("hash").count().orderBy(F.desc("count"), "hash")
-        frequent = dict(counts.take(half_tasks + 1))
-        row_count = frequent.pop(None, 0)
-        salts = {key: math.ceil(half_tasks * count / row_count) for key, count in frequent.items()}
-        return cls(key_hash, {key: count for key, count in salts.items() if count > 1})
+        """Find the keys with over half a task's share of rows: fewer than two per task.
+
+        A key must also reach the session's minimum of rows, so that chance in a small sample
+        makes none hot.
+        """
+        return cls.of_each(rows, [keys])[0]
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Self]:
+        """The hot keys for several joins of the same rows, found in a single pass."""
+        if not key_sets:
+            return []
+        spark = rows.sparkSession
+        half_tasks = 2 * limits.shuffle_partitions(spark)
+        hashes = [
+            F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+            for keys in key_sets
+        ]
+        inspected = rows.select(F.array(*hashes).alias("hashes")).sample(_INSPECTED_SHARE, seed=0)
+        counts = (
+            inspected.select(F.posexplode("hashes").alias("join", "hash"))
+            .groupingSets([["join"], ["join", "hash"]], "join", "hash")
+            .count()
+        )
+        frequent = [{} for _ in key_sets]
+        largest = counts.orderBy(F.desc("count"), "hash").take(len(key_sets) * (half_tasks + 1))
+        for join, key, count in largest:
+            frequent[join][key] = count
+        least_count = limits.hot_rows(spark) * _INSPECTED_SHARE
+
+        def salts(inspected_rows: dict[int | None, int]) -> dict[int, int]:
+            total = inspected_rows.pop(None, 0)
+            return {
+                key: math.ceil(half_tasks * count / total)
+                for key, count in inspected_rows.items()
+                if count >= least_count and half_tasks * count > total
+            }
+
+        return [cls(key_hash, salts(found)) for key_hash, found in zip(hashes, frequent)]
 
     def with_one_salt(self, rows: DataFrame) -> DataFrame:
         """Give each row one ``_salt`` of its key.
@@ -79,31 +129,77 @@ class HotKeys:
         return marked.withColumn("_salt", F.expr(salt)).drop(*_SALT_COUNTS.names)
 
 
-def lookup_join(
+@dataclass(frozen=True)
+class Lookup:
+    """A table to join on ``keys`` and on the further condition ``where``.
+
+    ``table_bytes`` is a known bound on the table's size, which saves measuring it.
+    """
+
+    table: DataFrame
+    keys: Sequence[str]
+    where: Column | None = None
+    table_bytes: float | None = None
+
+    def fits_a_broadcast(self) -> bool:
+        """Whether the table is within the session's broadcast limit."""
+        size = measure_bytes(self.table) if self.table_bytes is None else self.table_bytes
+        return size <= limits.broadcast_bytes(self.table.sparkSession)
+
+
+def lookup_joins(
     rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
+    lookups: Sequence[Lookup],
     how: str = "inner",
     *,
-    where: Column | None = None,
-    table_bytes: int | None = None,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``table`` on ``keys`` without sending a hot key to a single task.
+    """Join ``rows`` to one table after another without sending a hot key to a single task.
+
+    One pass over the rows finds the hot keys for all tables that are too large to broadcast.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        where: a further join condition.
-        table_bytes: a known bound on the table's size, which saves measuring it.
         keys_like: a cheaper DataFrame than ``rows`` in which the same keys are hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    size = measure_bytes(table) if table_bytes is None else table_bytes
-    if size <= limits.broadcast_bytes(rows.sparkSession):
-        return _join(rows, F.broadcast(table), keys, how, where)
-    hot = HotKeys.of(rows if keys_like is None else keys_like, keys)
-    return _join(hot.with_one_salt(rows), _unbroadcast(hot, table), [*keys, "_salt"], how, where)
+    large = [index for index, lookup in enumerate(lookups) if not lookup.fits_a_broadcast()]
+    inspected = rows if keys_like is None else keys_like
+    hot_keys = dict(zip(large, HotKeys.of_each(inspected, [lookups[i].keys for i in large])))
+    for index, lookup in enumerate(lookups):
+        if hot := hot_keys.get(index):
+            table, keys = _unbroadcast(hot, lookup.table), [*lookup.keys, "_salt"]
+            rows = _join(hot.with_one_salt(rows), table, keys, how, lookup.where)
+        else:
+            rows = _join(rows, F.broadcast(lookup.table), lookup.keys, how, lookup.where)
+    return rows
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    where: Column | None = None,
+    table_bytes: float | None = None,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup_joins`` with a single table."""
+    return lookup_joins(rows, [Lookup(table, keys, where, table_bytes)], how, keys_like=keys_like)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    where: Column | None = None,
+) -> DataFrame:
+    """A lookup in a table that grows like the rows, and so is neither measured nor broadcast."""
+    return lookup_join(rows, table, keys, how, where=where, table_bytes=math.inf)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import CALENDAR_START, ONE_DAY, OPEN_END
 from starload.operators.dimension import Dimension, covers_a_day, valid_on
-from starload.operators.lookup import lookup_join, measure_bytes
+from starload.operators.lookup import Lookup, lookup_joins, measure_bytes
 from starload.runtime import materialize
 
 
@@ -81,19 +81,14 @@ def with_versions(
     A row in a gap between versions matches nothing: an ``inner`` lookup drops it and a ``left``
     lookup leaves nulls.
     """
-    in_period = F.expr(f"_from <= `{day}` AND `{day}` < _until")
-    joined = rows
-    for timeline in timelines:
-        joined = lookup_join(
-            joined,
-            timeline.periods,
-            [timeline.dimension.key],
-            how,
-            where=in_period,
-            table_bytes=timeline.size_bytes,
-            keys_like=rows,
-        ).drop("_from", "_until")
-    return joined
+    lookups, bounds = [], []
+    for index, timeline in enumerate(timelines):
+        start, end = f"_from{index}", f"_until{index}"
+        periods = timeline.periods.withColumnsRenamed({"_from": start, "_until": end})
+        in_period = F.expr(f"{start} <= `{day}` AND `{day}` < {end}")
+        lookups.append(Lookup(periods, [timeline.dimension.key], in_period, timeline.size_bytes))
+        bounds += [start, end]
+    return lookup_joins(rows, lookups, how).drop(*bounds)
 
 
 def _narrow(versions: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:

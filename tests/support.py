@@ -22,6 +22,7 @@ LARGE_DATA_PLANS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     limits.WINDOW_ROWS: "5",
     limits.PAIR_ROWS: "4",
+    limits.HOT_ROWS: "1",
 }
 
 day = date.fromisoformat

@@ -48,6 +48,26 @@ def test_lookup_equals_a_plain_join(any_spark, how):
     assert bag(lookup_join(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
 
 
+def test_chance_in_a_small_sample_makes_no_key_hot(spark):
+    many_tasks = session_with(spark, {"spark.sql.shuffle.partitions": "200"})
+    assert not HotKeys.of(many_tasks.range(20_000).toDF("key"), ["key"]).salts
+
+
+def test_hot_keys_of_several_joins_equal_those_found_one_by_one(spark):
+    rows = skewed_keys(spark).withColumn("other", F.expr("if(id % 3 = 0, 7, id)"))
+    together = HotKeys.of_each(rows, [["key"], ["id"], ["other"]])
+    alone = [HotKeys.of(rows, [name]) for name in ("key", "id", "other")]
+    assert [hot.salts for hot in together] == [hot.salts for hot in alone]
+    assert [len(hot.salts) for hot in together] == [1, 0, 1]
+
+
+def test_nested_and_binary_values_count_towards_the_size(spark):
+    table = spark.range(1).selectExpr(
+        "CAST(repeat('x', 1000) AS BINARY) AS raw", "array_repeat(struct(repeat('y', 10)), 50) AS a"
+    )
+    assert measure_bytes(table) == 8 + 1008 + 24 + 50 * (16 + 18)
+
+
 def test_lookup_spreads_a_hot_key_over_tasks(wide_spark):
     table = wide_spark.range(2000).toDF("key")
     assert largest_task_share(lookup_join(skewed_keys(wide_spark), table, ["key"])) < 0.2
