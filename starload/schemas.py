@@ -33,6 +33,11 @@ def columns(*parts: StructType, **types: DataType) -> StructType:
     return StructType([field for part in parts for field in part] + named)
 
 
+def retyped(schema: StructType, **types: DataType) -> StructType:
+    """The same columns, with other types for the named ones."""
+    return columns(**{field.name: types.get(field.name, field.dataType) for field in schema})
+
+
 CUSTOMER = columns(
     customer_number=BIGINT,
     customer_name=TEXT,
@@ -80,6 +85,8 @@ COM_SALES_ORDER = columns(
     amount2=AMOUNT,
     order_date=TEXT,
 )
+LEGACY_DIM_CUSTOMER = retyped(DIM_CUSTOMER, version=TEXT)
+LEGACY_DIM_PRODUCT = retyped(DIM_PRODUCT, version=TEXT)
 
 CUSTOMERS = Dimension(
     name="customer",

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from starload.errors import ForeignTableError
+from starload.errors import ForeignTableError, StarloadError
 from starload.runtime import new_scratch_path
 
 _CLAIMS = "_tables"
@@ -20,12 +20,22 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that do not know Hadoop's defaults."""
+        file_system, path = self._locate("")
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def find(self, pattern: str) -> list[tuple[str, ...]]:
         """The entries that match a glob, sorted, each as its names below this folder."""
         file_system, path = self._locate(pattern)
-        depth = pattern.count("/") + 1
-        matches = [status.getPath().toString() for status in file_system.globStatus(path) or ()]
-        return sorted(tuple(match.split("/")[-depth:]) for match in matches)
+        statuses = file_system.globStatus(path)
+        if not statuses:
+            return []
+        # The paths cross from the JVM as one string, since each call costs a round trip.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        scheme, depth = listed.partition(":/")[0], pattern.count("/") + 1
+        return sorted(tuple(match.split("/")[-depth:]) for match in listed.split(f",{scheme}:/"))
 
     def has(self, name: str) -> bool:
         """Whether this folder holds a file or folder of that name."""
@@ -37,6 +47,18 @@ class Folder:
         file_system, path = self._locate(name)
         file_system.createNewFile(path)
 
+    def move_to(self, target: "Folder") -> None:
+        """Give this file or folder a path that is not in use, in one step."""
+        (file_system, source), (_, destination) = self._locate(""), target._locate("")
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(source, destination):
+            raise StarloadError(f"could not move {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Delete this folder. That is only for what the caller itself has just written."""
+        file_system, path = self._locate("")
+        file_system.delete(path, True)
+
     def owns(self, name: str) -> bool:
         """Whether the subfolder ``name`` has been claimed."""
         return self.has(f"{_CLAIMS}/{name}")
@@ -54,10 +76,13 @@ class Folder:
         return self / name
 
     def _locate(self, name: str):
-        # PySpark has no file API of its own; this is the library's only use of the JVM gateway.
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")((self / name).path)
+        path = self._java("org.apache.hadoop.fs.Path")((self / name).path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str):
+        # PySpark has no file API of its own; this is the library's only use of the JVM gateway.
+        return getattr(self.spark._jvm, class_name)
+
 
 def work_folder(spark: SparkSession, root: str | None = None) -> Folder:
     """Where a job keeps its tables: ``root``, or else a new folder in the checkpoint folder."""

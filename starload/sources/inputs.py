@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload import schemas
 
+_DATED_FACTS = schemas.retyped(schemas.FACT_SALES_ORDER, order_date=schemas.DAY)
 INPUT_SCHEMAS = {
     "sales_order": schemas.SALES_ORDER,
     "customer_snapshot": schemas.CUSTOMER_SNAPSHOT,
@@ -18,6 +19,12 @@ INPUT_SCHEMAS = {
     "order_text": schemas.TEXT_LINES,
     "customer_text": schemas.TEXT_LINES,
     "product_text": schemas.TEXT_LINES,
+    "fact_sales_order": schemas.columns(_DATED_FACTS, load_batch=schemas.INT),
+    "com_sales_order": schemas.retyped(schemas.COM_SALES_ORDER, order_date=schemas.DAY),
+    "order_quarantine": schemas.SALES_ORDER,
+    "legacy_dim_customer": schemas.LEGACY_DIM_CUSTOMER,
+    "legacy_dim_product": schemas.LEGACY_DIM_PRODUCT,
+    "legacy_fact_sales_order": _DATED_FACTS,
 }
 
 

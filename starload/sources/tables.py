@@ -1,7 +1,7 @@
 """Stored tables: plain Spark writes into a named folder, arranged so that a job can be rerun.
 
 ``Table`` and ``PartitionedTable`` hold data that can be rebuilt from its source, and are
-overwritten in place, though only in a folder that they created. The other three hold data that
+overwritten in place, though only in a folder that they created. The others hold data that
 cannot: every write goes to a new ``commit=<number>_<label>`` folder, which counts once Spark has
 left its ``_SUCCESS`` file there. A table has one writer at a time.
 """
@@ -9,7 +9,7 @@ left its ``_SUCCESS`` file there. A table has one writer at a time.
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starload.errors import IncompleteTableError
-from starload.runtime import run_together
 from starload.sources.folders import Folder
 from starload.sources.formats import ORC, FileFormat
 from starload.sources.literals import no_rows
 
 SUCCESS = "_SUCCESS"
+_FOLD = "fold"
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,13 @@ class StoredTable(ABC):
         reader = spark.read.option("basePath", self.folder.path)
         return self.file_format.read(reader, [folder.path for folder in folders], self.schema)
 
-    def _writer(self, rows: DataFrame, one_partition: bool = False) -> DataFrameWriter:
-        """A writer of the declared columns and types."""
+    def _writer(
+        self, rows: DataFrame, one_partition: bool = False, laid_out: bool = False
+    ) -> DataFrameWriter:
+        """A writer of the declared columns and types.
+
+        Rows that are ``laid_out`` by partition already are written by the tasks that hold them.
+        """
         rows = rows.selectExpr(
             *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         )
@@ -76,7 +81,7 @@ class StoredTable(ABC):
             writer = self.file_format.writer(rows.drop(self.partition_by))
         elif self.partition_by:
             # Unlike a repartition, a rebalance spreads an oversized partition over several tasks.
-            gathered = rows.hint("rebalance", self.partition_by)
+            gathered = rows if laid_out else rows.hint("rebalance", self.partition_by)
             writer = self.file_format.writer(gathered).partitionBy(self.partition_by)
         else:
             writer = self.file_format.writer(rows)
@@ -122,31 +127,48 @@ class PartitionedTable(StoredTable):
         names = [self._folder_name(value) for value in partitions]
         return self._read([self.folder / name for name in names if self.folder.has(name)])
 
-    def replace(self, rows: DataFrame) -> None:
+    def start_from(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the first contents, unless the table holds a finished write."""
+        if not self.partitions() or self.folder.has("_temporary"):
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame, laid_out: bool = False) -> None:
         """Overwrite the whole table with ``rows``."""
-        self._writer(rows).save(self.root.claim(self.name).path, mode="overwrite")
+        writer = self._writer(rows, laid_out=laid_out)
+        writer.save(self.root.claim(self.name).path, mode="overwrite")
 
     def replace_partition(self, partition: str, rows: DataFrame) -> None:
         """Overwrite one partition with ``rows``, also if there are none."""
         target = self.root.claim(self.name) / self._folder_name(partition)
         self._writer(rows, one_partition=True).save(target.path, mode="overwrite")
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, laid_out: bool = False
+    ) -> None:
         """Overwrite exactly ``partitions``; those for which ``rows`` has nothing become empty."""
         if not partitions:
             return
+        before = {partition: self._files_of(partition) for partition in partitions}
         rows = rows.where(F.col(self.partition_by).isin(*partitions))
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        _, filled = run_together(
-            self.root.spark,
-            lambda: writer.save(self.root.claim(self.name).path, mode="overwrite"),
-            lambda: self._partitions_of(rows),
-        )
+        writer = self._writer(rows, laid_out=laid_out).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.root.claim(self.name).path, mode="overwrite")
         # A dynamic overwrite leaves alone the partitions for which it has no rows.
-        for partition in set(partitions) - filled:
-            if self.folder.has(self._folder_name(partition)):
+        for partition, files in before.items():
+            if files and files == self._files_of(partition):
                 self.replace_partition(partition, no_rows(self.root.spark, self.schema))
 
+    def take_files_of(self, additions: "PartitionedTable") -> None:
+        """Move another table's files into the same partitions here.
+
+        A file is in exactly one of the two at any time, so after a stop this can simply go on.
+        """
+        target = self.root.claim(self.name)
+        for partition, file in additions.folder.find(f"{self.partition_by}=*/part-*"):
+            (additions.folder / partition / file).move_to(target / partition / file)
+
+    def _files_of(self, partition: str) -> list[tuple[str, ...]]:
+        return self.folder.find(f"{self._folder_name(partition)}/part-*")
+
     def _current(self) -> list[Folder]:
         return [self.folder] if self.partitions() else []
 
@@ -170,6 +192,12 @@ class _Commit(NamedTuple):
         return f"commit={self.number:06d}_{self.label}"
 
 
+class _Piece(NamedTuple):
+    commit: _Commit
+    partition: str
+    folder: Folder
+
+
 class _CommittedTable(StoredTable):
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
@@ -183,13 +211,25 @@ class _CommittedTable(StoredTable):
     def _commits(self, pattern: str = f"commit=*/{SUCCESS}") -> list[_Commit]:
         return sorted(_Commit.parse(names[0]) for names in self.folder.find(pattern))
 
-    def _commit(self, rows: DataFrame, label: str) -> None:
+    def _commit(self, rows: DataFrame, label: str, laid_out: bool = False) -> _Commit:
         if not label.replace("-", "").isalnum():
             raise ValueError(f"a label consists of letters, digits and hyphens, unlike {label!r}")
         # Unfinished writes keep their number, so nothing is ever overwritten.
         number = 1 + max((commit.number for commit in self._commits("commit=*")), default=0)
-        target = self.folder / _Commit(number, label).folder_name
-        self._writer(rows).save(target.path, mode="errorifexists")
+        commit = _Commit(number, label)
+        target = self.folder / commit.folder_name
+        self._writer(rows, laid_out=laid_out).save(target.path, mode="errorifexists")
+        return commit
+
+    def _pieces(self) -> list[_Piece]:
+        """The partitions of all finished writes, oldest first."""
+        finished = set(self._commits())
+        found = self.folder.find(f"commit=*/{self.partition_by}=*")
+        return [
+            _Piece(commit, name.partition("=")[2], self.folder / commit.folder_name / name)
+            for commit, name in sorted((_Commit.parse(outer), inner) for outer, inner in found)
+            if commit in finished
+        ]
 
 
 class VersionedTable(_CommittedTable):
@@ -199,6 +239,10 @@ class VersionedTable(_CommittedTable):
         """Store ``rows`` as the next version. A stop midway leaves the previous one in force."""
         self._commit(rows, label)
 
+    def read_after(self, writes: int) -> DataFrame:
+        """The rows as they stood after the first ``writes`` of ``labels``."""
+        return self._read([self.folder / c.folder_name for c in self._commits()[:writes][-1:]])
+
     def version(self) -> int:
         """The number of the version in force; 0 before the first."""
         return max((commit.number for commit in self._commits()), default=0)
@@ -253,13 +297,49 @@ class UpsertTable(_CommittedTable):
         self._commit(combine(changes), label)
 
     def _newest_partitions(self) -> dict[str, Folder]:
-        finished = set(self._commits())
-        found = self.folder.find(f"commit=*/{self.partition_by}=*")
-        return {
-            partition.partition("=")[2]: self.folder / commit.folder_name / partition
-            for commit, partition in sorted((_Commit.parse(name), part) for name, part in found)
-            if commit in finished
-        }
+        return {piece.partition: piece.folder for piece in self._pieces()}
 
     def _current(self) -> list[Folder]:
         return list(self._newest_partitions().values())
+
+
+@dataclass(frozen=True)
+class FoldableTable(_CommittedTable):
+    """A partitioned table that grows by batches, and whose partitions can be folded together."""
+
+    _own_commits: set[_Commit] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions."""
+        pieces, _ = self._live_and_replaced()
+        wanted = [piece for piece in pieces if partitions is None or piece.partition in partitions]
+        return self._read([piece.folder for piece in wanted])
+
+    def append(self, rows: DataFrame, label: str, laid_out: bool = False) -> None:
+        """Add a batch, unless one of that label was added before, folded since or not."""
+        if label == _FOLD:
+            raise ValueError(f"the label {label!r} is reserved")
+        if label not in self.labels():
+            self._own_commits.add(self._commit(rows, label, laid_out))
+
+    def fold(self, rows: DataFrame) -> list[str]:
+        """Let ``rows``, as they are laid out, replace the partitions that they hold, in one step.
+
+        Replaced files that this object wrote are removed. Those of earlier runs are no longer
+        read, and their folders are returned for whoever keeps the storage.
+        """
+        self._own_commits.add(self._commit(rows, _FOLD, laid_out=True))
+        _, replaced = self._live_and_replaced()
+        for piece in replaced:
+            if piece.commit in self._own_commits:
+                piece.folder.remove()
+        return [piece.folder.path for piece in replaced if piece.commit not in self._own_commits]
+
+    def _live_and_replaced(self) -> tuple[list[_Piece], list[_Piece]]:
+        pieces = self._pieces()
+        last_fold = {p.partition: p.commit.number for p in pieces if p.commit.label == _FOLD}
+        live = [p for p in pieces if p.commit.number >= last_fold.get(p.partition, 0)]
+        return live, [p for p in pieces if p.commit.number < last_fold.get(p.partition, 0)]
+
+    def _current(self) -> list[Folder]:
+        return [piece.folder for piece in self._live_and_replaced()[0]]
