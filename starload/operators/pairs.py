@@ -18,17 +18,27 @@ from starload.runtime import materialize
 
 
 def pairs_within(
-    rows: DataFrame, group: Sequence[str], item: str, largest_group: int | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    item: str,
+    largest_group: int | None = None,
+    layout: Sequence[str] = (),
 ) -> DataFrame:
     """Every two rows of a group with ``item1 < item2``. Repeated rows multiply pairs.
 
     Returns the group's columns, and all others twice with the suffixes ``1`` and ``2``.
-    ``largest_group`` is a known bound on the size of a group, which saves counting them.
+
+    Args:
+        largest_group: a known bound on the size of a group, which saves counting them.
+        layout: some of the group's columns, by which the pairs should be spread over tasks. The
+            rows are then shuffled that way before they are paired, so the pairs need not be.
     """
     limit = limits.pair_rows(rows.sparkSession)
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
     if largest_group is None:
         largest_group = sizes.agg(F.max("_size")).first()[0] or 0
+    if largest_group <= limit and layout:
+        return _pair_in_place(rows.repartition(*layout), group, item)
     if largest_group <= limit:
         return _join(_side(rows, group, 1), _side(rows, group, 2), group, item)
 
@@ -39,7 +49,60 @@ def pairs_within(
         for how in ("left_anti", "left_semi")
     )
     tiled = _pair_in_tiles(materialize(large), group, item, limit)
-    return pairs_within(small, group, item, limit).unionByName(tiled)
+    return pairs_within(small, group, item, limit, layout).unionByName(tiled)
+
+
+def pairs_gained(new: DataFrame, old: DataFrame, group: Sequence[str], item: str) -> DataFrame:
+    """The pairs that ``new`` rows form with each other and with ``old`` rows, as ``pairs_within``.
+
+    The old rows are not paired again, so one late row costs work linear in its group. Both sides
+    must be stored rows, as ``tiled_join`` explains.
+    """
+    values = [name for name in new.columns if name not in group]
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*group, F.struct(*values).alias(name))
+
+    met = tiled_join(packed(new, "_new"), packed(old, "_old"), group)
+    is_first = f"_new.`{item}` < _old.`{item}`"
+    sides = {1: f"if({is_first}, _new, _old)", 2: f"if({is_first}, _old, _new)"}
+    across = met.where(f"_new.`{item}` <> _old.`{item}`").selectExpr(
+        *group, *(f"{side}.`{name}` AS `{name}{n}`" for n, side in sides.items() for name in values)
+    )
+    return pairs_within(new, group, item).unionByName(across)
+
+
+def tiled_join(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have very many rows on either side, or on both.
+
+    Such a key's rows are dealt into blocks, and each block meets each of the other side in a task
+    of its own. Both sides must come from files or a checkpoint, without a shuffle in between.
+    """
+    spark = first.sparkSession
+    limit = limits.pair_rows(spark)
+    both = first.selectExpr(*keys, "true AS _first").union(second.selectExpr(*keys, "false"))
+    grids = both.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(_first) / {limit}) AS _rows"),
+        F.expr(f"ceil(count_if(NOT _first) / {limit}) AS _columns"),
+    )
+    grids = materialize(grids.where("greatest(_rows, _columns) > 1"))
+    size_bytes = measure_bytes(grids)
+    if not size_bytes:
+        return first.join(second, list(keys))
+    tile = [*keys, "_row", "_column"]
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup_join(with_read_position(rows), grids, keys, "left", table_bytes=size_bytes)
+        matched = sized.fillna(1, ["_rows", "_columns"]).where(f"{other}s > 0")
+        placed = matched.selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({READ_POSITION}), {own}s) AS {own}",
+            f"explode(sequence(0L, {other}s - 1)) AS {other}",
+        )
+        return placed.repartition(limits.shuffle_partitions(spark), *tile)
+
+    tiled = side(first, "_row", "_column").join(side(second, "_column", "_row").hint("merge"), tile)
+    return tiled.drop("_row", "_column")
 
 
 def _side(rows: DataFrame, shared: Sequence[str], suffix: int) -> DataFrame:
@@ -51,6 +114,20 @@ def _join(first: DataFrame, second: DataFrame, keys: Sequence[str], item: str) -
     return first.join(second.hint("merge"), list(keys)).where(f"`{item}1` < `{item}2`")
 
 
+def _pair_in_place(rows: DataFrame, group: Sequence[str], item: str) -> DataFrame:
+    """Pair small groups by a grouping, which unlike a join keeps a coarser partitioning."""
+    values = [item, *(name for name in rows.columns if name not in (*group, item))]
+    members = F.sort_array(F.collect_list(F.struct(*values))).alias("_members")
+    return (
+        rows.groupBy(*group)
+        .agg(members)
+        .selectExpr("*", "posexplode(_members) AS (_place, _1)")
+        .selectExpr(*group, "_1", "explode(slice(_members, _place + 2, size(_members))) AS _2")
+        .where(f"_1.`{item}` < _2.`{item}`")
+        .selectExpr(*group, *(f"_{n}.`{name}` AS `{name}{n}`" for n in (1, 2) for name in values))
+    )
+
+
 def _pair_in_tiles(rows: DataFrame, group: Sequence[str], item: str, block_rows: int) -> DataFrame:
     layout = materialize(_block_layout(rows, group, item, block_rows))
     dealt = lookup_join(with_read_position(rows), layout, [*group, item]).withColumns(

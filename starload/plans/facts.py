@@ -41,7 +41,8 @@ def rebuild_all_days(
 ) -> None:
     """Replace both facts with those of ``lines``. The pairs are made from the stored sales."""
     warehouse.fact_sales_order.replace(star.sales_facts(star.resolve_lines(lines, dimensions)))
-    warehouse.com_sales_order.replace(star.pair_facts(warehouse.fact_sales_order.read()))
+    pairs = star.pair_facts_by_day(warehouse.fact_sales_order.read())
+    warehouse.com_sales_order.replace(pairs, laid_out=True)
 
 
 def rebuild_days(
@@ -56,8 +57,14 @@ def rebuild_days(
     facts = star.sales_facts(star.resolve_lines(of_days, dimensions))
     partitions = [str(day) for day in days]
     warehouse.fact_sales_order.replace_partitions(partitions, facts)
-    pairs = star.pair_facts(warehouse.fact_sales_order.read(partitions))
-    warehouse.com_sales_order.replace_partitions(partitions, pairs)
+    rebuild_pairs(warehouse, partitions, warehouse.fact_sales_order.read(partitions))
+
+
+def rebuild_pairs(warehouse: Warehouse, days: Collection[str], facts: DataFrame) -> None:
+    """Replace the pairs of ``days`` with those of ``facts``, the sales of those days."""
+    if days:
+        pairs = star.pair_facts_by_day(facts)
+        warehouse.com_sales_order.replace_partitions(days, pairs, laid_out=True)
 
 
 def days_gaining_facts(lines: DataFrame, dimensions: Sequence[Timeline], since: date) -> list[date]:
@@ -151,7 +158,7 @@ def pair_history_backfill(
     """Rebuild the bought-together fact for all days."""
     table = open_warehouse(spark, data_dir, root).com_sales_order
     facts = materialize(star.sales_facts(star.read_sales(spark, data_dir)))
-    table.replace(star.pair_facts(facts))
+    table.replace(star.pair_facts_by_day(facts), laid_out=True)
     return table.read()
 
 
@@ -172,5 +179,5 @@ def late_order_restatement(
         on_time = lines.where(F.col("entry_date") < moment(since))
         sales.replace(star.sales_facts(star.resolve_lines(on_time, dimensions)))
     if not pairs.partitions():
-        pairs.replace(star.pair_facts(sales.read()))
+        pairs.replace(star.pair_facts_by_day(sales.read()), laid_out=True)
     return restate_late_orders(warehouse, lines, dimensions, since)

@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import CALENDAR_START, OPEN_END, date_key, day_of, within
-from starload.operators.pairs import pairs_within
+from starload.operators.pairs import pairs_gained, pairs_within
 from starload.operators.point_in_time import Timeline, with_versions
 from starload.runtime import run_together
 from starload.schemas import CUSTOMERS, PRODUCTS
 from starload.sources.inputs import read_input
 
+# The facts that pair with each other.
+BASKET = ["order_sk", "order_date"]
+_PAIRS_PER_PART = 2_000_000
+
 # Why a line makes no fact; the first that applies counts. Null for a line that makes one.
 _DROP_REASON = f"""
     CASE
@@ -144,15 +148,46 @@ def sales_facts(resolved: DataFrame) -> DataFrame:
 
 def pair_facts(facts: DataFrame) -> DataFrame:
     """Rows of ``com_sales_order``: every two facts of one order and day with different products."""
-    pairs = pairs_within(facts.drop("order_date"), ["order_sk", "order_date_sk"], "product_sk")
+    return _as_pair_facts(pairs_within(facts, BASKET, "product_sk"))
+
+
+def pair_facts_by_day(facts: DataFrame) -> DataFrame:
+    """``pair_facts`` of many days, laid out so that they can be written where they are made.
+
+    A day is one part, or if it has very many pairs, several parts by order number.
+    """
+    sizes = facts.groupBy(*BASKET).agg(F.count("*").alias("n"))
+    days = sizes.groupBy("order_date").agg(
+        F.ceil(F.expr("sum(n * (n + 1) / 2)") / _PAIRS_PER_PART).alias("parts"), F.max("n")
+    )
+    shapes = days.collect()
+    parts = F.lit(1)
+    if split := [f"'{day}', {count}L" for day, count, _ in shapes if count > 1]:
+        parts = F.expr(f"coalesce(try_element_at(map({', '.join(split)}), order_date), 1)")
+    pairs = pairs_within(
+        facts.withColumn("part", F.pmod(F.xxhash64("order_sk"), parts)),
+        [*BASKET, "part"],
+        "product_sk",
+        largest_group=max((largest for _, _, largest in shapes), default=0),
+        layout=["order_date", "part"],
+    )
+    return _as_pair_facts(pairs)
+
+
+def pair_facts_gained(new_facts: DataFrame, old_facts: DataFrame) -> DataFrame:
+    """The rows that ``com_sales_order`` gains when ``new_facts`` join ``old_facts``."""
+    return _as_pair_facts(pairs_gained(new_facts, old_facts, BASKET, "product_sk"))
+
+
+def _as_pair_facts(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(
-        "order_date_sk AS date_sk",
-        # Always the first. Naming both keeps the join's sides alike, so they share one shuffle.
+        # Always the first. Naming both keeps a join's sides alike, so they share one shuffle.
+        "if(product_sk1 < product_sk2, order_date_sk1, order_date_sk2) AS date_sk",
         "if(product_sk1 < product_sk2, customer_sk1, customer_sk2) AS customer_sk",
         "order_sk",
         "product_sk1",
         "order_amount1 AS amount1",
         "product_sk2",
         "order_amount2 AS amount2",
-        f"CAST(date_add(DATE '{CALENDAR_START}', order_date_sk - 1) AS STRING) AS order_date",
+        "order_date",
     )
