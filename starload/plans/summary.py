@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import ONE_DAY, day_of, moment, month_of
+from starload.functions.dates import ONE_DAY, day_of, moment
 from starload.functions.money import as_total, total
 from starload.schemas import BIGINT, DAY, TOTAL, columns
 from starload.sources.folders import Folder, work_folder
@@ -18,15 +18,14 @@ SALES_SUMMARY = columns(
 
 
 class SalesSummary:
-    """The stored summary. A batch rewrites only the order months that it touches."""
+    """The stored summary. A batch rewrites only the order days that it touches."""
 
     def __init__(self, root: Folder) -> None:
-        schema = columns(SALES_SUMMARY, order_month=DAY)
-        self._table = UpsertTable(root, "sales_summary", schema, partition_by="order_month")
+        self._table = UpsertTable(root, "sales_summary", SALES_SUMMARY, partition_by="order_day")
 
     def read(self) -> DataFrame:
         """One row per order day and product."""
-        return self._table.read().select(SALES_SUMMARY.names)
+        return self._table.read()
 
     def applied_batches(self) -> list[date]:
         """The batches that the summary includes, in the order in which they were applied."""
@@ -40,13 +39,12 @@ class SalesSummary:
             F.lit(1).cast("bigint").alias("line_count"),
             as_total("order_amount").alias("amount"),
             F.lit(batch).alias("last_batch"),
-            month_of("order_date").alias("order_month"),
         )
         self._table.upsert(changes, str(batch), _add_up)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_month", "order_day", "product_code").agg(
+    return rows.groupBy("order_day", "product_code").agg(
         F.sum("line_count").alias("line_count"),
         total("amount").alias("amount"),
         F.max("last_batch").alias("last_batch"),

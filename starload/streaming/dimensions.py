@@ -1,56 +1,61 @@
 """Keeping the order and customer dimensions current from streams."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.functions.dates import OPEN_END, moment
 from starload.operators.dimension import Dimension
+from starload.operators.lookup import in_key_range_of
 from starload.plans.dimensions import latest_load_day, load_dimension
 from starload.plans.star import order_rows
 from starload.sources.folders import Folder, work_folder
 from starload.sources.inputs import extract_of, read_input
 from starload.sources.literals import literal_rows
-from starload.sources.tables import AppendTable, UpsertTable, VersionedTable
+from starload.sources.tables import AppendTable, VersionedTable
 from starload.streaming.running import FileStream, in_deliveries, replay_orders
 
-# Orders are stored in stripes of consecutive numbers, dealt over a fixed number of partitions.
-# Numbers rise with time, so a batch touches few partitions, and yet their number is bounded.
-_ORDER_PARTITION = "CAST(pmod(shiftright(order_sk, 20), 1024) AS INT)"
-
 
 class OrderDimensionSink:
-    """Upserts orders. A later line can lower a streamed order's date, never an adopted one's."""
+    """Upserts orders. A later line can lower a streamed order's date, never an adopted one's.
+
+    A batch stores only its new orders and the dates that it really lowers. No stored file is
+    rewritten, so the work does not grow with the history.
+    """
 
     def __init__(self, folder: Folder) -> None:
-        schema = schemas.columns(schemas.DIM_ORDER, is_adopted=schemas.FLAG, stripe=schemas.INT)
-        self._table = UpsertTable(folder, "dim_order", schema, partition_by="stripe")
+        schema = schemas.columns(schemas.DIM_ORDER, change=schemas.TEXT)
+        self.changes = AppendTable(folder, "dim_order", schema)
 
     def start_from(self, dim_order: DataFrame) -> None:
         """Adopt the dimension as batch loads left it, unless one is stored already."""
-        self._table.start_from(_striped(dim_order, is_adopted=True))
+        self.changes.start_from(dim_order.withColumn("change", F.lit("adopted")))
 
     def read(self) -> DataFrame:
-        """The stored dimension."""
-        return self._table.read().select(schemas.DIM_ORDER.names)
+        """The dimension, with one row per order."""
+        changes = self.changes.read()
+        lowered = changes.where("change = 'lowered'").groupBy("order_sk")
+        dates = lowered.agg(F.min("effective_date").alias("lowered_date"))
+        orders = changes.where("change <> 'lowered'").join(dates, "order_sk", "left")
+        effective_date = F.coalesce("lowered_date", "effective_date")
+        return orders.withColumn("effective_date", effective_date).select(schemas.DIM_ORDER.names)
 
     def __call__(self, lines: DataFrame, label: str) -> None:
-        orders = order_rows(lines.where(F.col("entry_date") < moment(OPEN_END)))
-        self._table.upsert(_striped(orders, is_adopted=False), label, _one_row_per_order)
-
-
-def _striped(orders: DataFrame, is_adopted: bool) -> DataFrame:
-    return orders.withColumns({"is_adopted": F.lit(is_adopted), "stripe": F.expr(_ORDER_PARTITION)})
-
-
-def _one_row_per_order(rows: DataFrame) -> DataFrame:
-    def adopted_or_least(name: str) -> Column:
-        adopted = F.min(F.when(F.col("is_adopted"), F.col(name)))
-        return F.when(F.bool_or("is_adopted"), adopted).otherwise(F.min(name)).alias(name)
-
-    values = map(adopted_or_least, schemas.DIM_ORDER.names[1:])
-    is_adopted = F.bool_or("is_adopted").alias("is_adopted")
-    return rows.groupBy("stripe", "order_sk").agg(is_adopted, *values)
+        lines = lines.where(F.col("entry_date") < moment(OPEN_END))
+        nearby = in_key_range_of(self.changes.read_except(label), "order_sk", lines, "order_number")
+        stored = nearby.groupBy("order_sk").agg(
+            F.min("effective_date").alias("stored_date"),
+            F.expr("bool_or(change = 'adopted') AS is_adopted"),
+        )
+        change = F.expr("""
+            CASE
+                WHEN is_adopted IS NULL THEN 'added'
+                WHEN is_adopted OR effective_date IS NULL OR effective_date >= stored_date THEN NULL
+                ELSE 'lowered'
+            END
+        """)
+        compared = order_rows(lines).join(stored, "order_sk", "left").withColumn("change", change)
+        self.changes.append(compared.dropna(subset="change"), label)
 
 
 class ExtractMergeSink:

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from starload import schemas
 from starload.functions.dates import hour_of, month_of
 from starload.functions.money import as_total, total
-from starload.operators.lookup import in_key_range_of
-from starload.operators.pairs import pairs_within
+from starload.operators.lookup import in_key_range_of, lookup_join
+from starload.operators.pairs import pairs_gained
 from starload.operators.point_in_time import Timeline, with_versions
 from starload.plans import star
 from starload.runtime import cached, materialize, run_together
 from starload.schemas import AMOUNT, BIGINT, DAY, MOMENT, TEXT, TOTAL, columns
 from starload.sources.folders import Folder, work_folder
 from starload.sources.inputs import read_input
-from starload.sources.tables import AppendTable, UpsertTable
+from starload.sources.tables import AppendTable, FoldableTable, UpsertTable
 from starload.streaming.running import replay_orders
 
 PAIRABLE_LINES = columns(
@@ -36,6 +36,12 @@ HOURLY_SALES = columns(
 )
 
 
+def streamed_facts(folder: Folder) -> FoldableTable:
+    """The sales fact that a stream appends to. ``compact_days`` folds its small files."""
+    schema = schemas.FACT_SALES_ORDER
+    return FoldableTable(folder, "fact_sales_order", schema, partition_by="order_date")
+
+
 class SalesFactSink:
     """Appends each line to the partition of its order day, or with a reason to a side table.
 
@@ -43,9 +49,7 @@ class SalesFactSink:
     """
 
     def __init__(self, folder: Folder, dimensions: Sequence[Timeline]) -> None:
-        self.facts = AppendTable(
-            folder, "fact_sales_order", schemas.FACT_SALES_ORDER, partition_by="order_date"
-        )
+        self.facts = streamed_facts(folder)
         self.dropped = AppendTable(folder, "dropped_lines", schemas.DROPPED_ORDER_LINES)
         self._dimensions = run_together(folder.spark, *(each.materialized for each in dimensions))
 
@@ -74,11 +78,8 @@ class ProductPairSink:
         basket = ["order_number", "order_day"]
         earlier = self._seen.read_except(label)
         nearby = in_key_range_of(earlier, "order_number", new, "order_number")
-        companions = nearby.join(new.select(basket).distinct(), basket, "left_semi")
-        together = new.withColumn("is_new", F.lit(True)).unionByName(
-            materialize(companions.withColumn("is_new", F.lit(False)))
-        )
-        pairs = pairs_within(together, basket, "product_code").where("is_new1 OR is_new2")
+        companions = lookup_join(nearby, new.select(basket).distinct(), basket, "left_semi")
+        pairs = pairs_gained(new, materialize(companions), basket, "product_code")
         paired_at = F.greatest("entry_date1", "entry_date2")
         self.pairs.append(pairs.withColumn("paired_at", paired_at), label)
 

@@ -1,5 +1,6 @@
 """Running a file stream into a sink, and replaying a stored table through one."""
 
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -11,8 +12,6 @@ from pyspark.sql.types import StructType
 
 from starload.functions.dates import day_of
 from starload.sources.folders import Folder
-from starload.sources.formats import PARQUET
-from starload.sources.tables import AppendTable
 
 # Takes a micro-batch and a label that stays the same if the batch is replayed.
 BatchSink = Callable[[DataFrame, str], None]
@@ -27,10 +26,16 @@ class FileStream:
     files_per_batch: int | None = None
 
     def deliver(self, rows: DataFrame, name: str) -> None:
-        """Land ``rows`` in the inbox, unless a delivery of that name has landed before."""
-        inbox = AppendTable(self.folder, "inbox", self.schema, PARQUET)
-        if name not in inbox.labels():
-            inbox.append(rows, name)
+        """Land ``rows`` in the inbox, unless a delivery of that name has landed before.
+
+        They are written beside the inbox and then moved in, so the stream never sees part of one.
+        """
+        if not name.replace("-", "").isalnum():
+            raise ValueError(f"a delivery is named with letters, digits and hyphens, not {name!r}")
+        if not self.folder.has(f"inbox/{name}"):
+            written = self.folder / "arriving" / uuid.uuid4().hex
+            rows.to(self.schema).write.parquet(written.path)
+            written.move_to(self.folder / "inbox" / name)
 
     def start(self, sink: BatchSink, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress.
