@@ -9,7 +9,6 @@ from starload import schemas
 from starload.functions.dates import moment
 from starload.functions.money import total
 from starload.operators.copies import READ_POSITION, with_read_position
-from starload.operators.lookup import HotKeys
 from starload.operators.ordering import number_rows
 from starload.operators.point_in_time import Timeline, with_versions
 from starload.operators.scd import merge_extract
@@ -59,21 +58,24 @@ def bucketed_order_tables(
     data_dir: str,
     *,
     buckets: int | None = None,
+    max_order_lines: int = 10_000_000,
     database: str | None = None,
     root: str | None = None,
 ) -> DataFrame:
     """Store lines and orders clustered by order key, then total each order without a shuffle.
 
-    By default there is one bucket per shuffle partition, in a database of the run's own.
+    By default there is one bucket per shuffle partition, in a database of the run's own. Only
+    an order with more than ``max_order_lines``, counted exactly, is too much for its bucket's task.
     """
     catalog = Database.create(work_folder(spark, root) / "bucketed", database)
     staged = read_input(spark, data_dir, "sales_order")
     dim_order = read_input(spark, data_dir, "dim_order")
+    sizes = staged.groupBy("order_number").count()
     lines, orders, hot_orders = run_together(
         spark,
         lambda: catalog.replace_bucketed_table("sales_order", staged, "order_number", buckets),
         lambda: catalog.replace_bucketed_table("dim_order", dim_order, "order_sk", buckets),
-        lambda: HotKeys.of(staged, ["order_number"]).salts,
+        sizes.where(F.col("count") > max_order_lines).count,
     )
     # One task reads a whole bucket. If an order swells its bucket, grouping on a derived key makes
     # Spark read ordinary file splits instead, and shuffle only their partial totals.

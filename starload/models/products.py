@@ -14,19 +14,25 @@ from starload.runtime import materialize
 from starload.schemas import PRODUCTS
 from starload.sources.inputs import read_input
 
+# A slope needs a few weeks; over less, it would only follow the weekly pattern.
+MIN_TREND_DAYS = 28
 # A day's weight in a category's share of demand halves over this many days.
 _SHARE_HALF_LIFE = 60
 # One product code in this many is held out, to measure the suggestions on.
 _TEST_EVERY = 7
 
 
-def project_totals(history: list[int], horizon: int) -> list[float]:
-    """Continue a daily series as a straight trend times a factor for each day of the week."""
+def project_totals(
+    history: list[int], horizon: int, min_trend_days: int = MIN_TREND_DAYS
+) -> list[float]:
+    """Continue a daily series as a straight trend times a factor for each day of the week.
+
+    A history shorter than ``min_trend_days`` gets a level trend.
+    """
     totals = numpy.array(history, dtype=float)
     days = numpy.arange(len(totals) + horizon)
     past, future = days[: len(totals)], days[len(totals) :]
-    # A slope needs a few weeks; over less, it would only follow the weekly pattern.
-    line = numpy.polyfit(past, totals, deg=1 if len(totals) >= 28 else 0)
+    line = numpy.polyfit(past, totals, deg=1 if len(totals) >= max(min_trend_days, 2) else 0)
     trend = numpy.polyval(line, days).clip(min=0)
     observed = numpy.bincount(past % 7, totals, minlength=7)
     expected = numpy.bincount(past % 7, trend[past], minlength=7)
@@ -35,7 +41,12 @@ def project_totals(history: list[int], horizon: int) -> list[float]:
 
 
 def forecast_demand(
-    lines: DataFrame, dim_product: DataFrame, first_day: date, last_day: date, horizon: int
+    lines: DataFrame,
+    dim_product: DataFrame,
+    first_day: date,
+    last_day: date,
+    horizon: int,
+    min_trend_days: int = MIN_TREND_DAYS,
 ) -> DataFrame:
     """Forecast and true lines per latest category, for the ``horizon`` days after ``last_day``.
 
@@ -58,7 +69,7 @@ def forecast_demand(
     daily = training.groupBy("order_day").agg(F.sum("actual_lines"), recent_lines).collect()
     totals = {day: line_count for day, line_count, _ in daily}
     history = [totals.get(day, 0) for day in days_from(first_day, last_day)]
-    projected = project_totals(history, horizon)
+    projected = project_totals(history, horizon, min_trend_days)
     share = recent_lines.cast("double") / float(sum(recent for _, _, recent in daily) or 1)
 
     forecasts = (
@@ -115,11 +126,15 @@ def category_demand_forecast(
     first_day: date = date(2023, 9, 1),
     last_day: date = date(2024, 2, 14),
     horizon: int = 14,
+    min_trend_days: int = MIN_TREND_DAYS,
 ) -> DataFrame:
-    """Forecast daily order lines per product category, beside what really happened."""
+    """Forecast daily order lines per product category, beside what really happened.
+
+    A slope is fitted only if the days from first to last number at least ``min_trend_days``.
+    """
     lines = read_input(spark, data_dir, "sales_order")
     dim_product = read_input(spark, data_dir, "dim_product")
-    return forecast_demand(lines, dim_product, first_day, last_day, horizon)
+    return forecast_demand(lines, dim_product, first_day, last_day, horizon, min_trend_days)
 
 
 def product_category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Which new products to offer each customer."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,26 @@ from starload.operators.ordering import number_rows, top_per_group
 from starload.runtime import materialize, run_together
 from starload.sources.inputs import read_input
 
-# A rule enters the model if it rests on this many baskets and holds for this share of them.
-_MIN_RULE_ORDERS = 3
-_MIN_CONFIDENCE = 0.05
-# The weight of the rules in a score, against a weight of 1 for popularity.
-_RULE_WEIGHT = 0.25
 # Confidence is counted in whole votes, whose sum does not depend on the order of adding them.
 _VOTES_PER_RULE = 1_000_000
 
 
-def recommend(lines: DataFrame, offers: int) -> DataFrame:
+@dataclass(frozen=True)
+class RuleSettings:
+    """Which bought-together rules enter the model, and how much they count.
+
+    Attributes:
+        min_orders: the baskets that a rule must rest on.
+        min_confidence: the share of its antecedent's baskets for which it must hold.
+        weight: the weight of the rules in a score, against a weight of 1 for popularity.
+    """
+
+    min_orders: int = 3
+    min_confidence: float = 0.05
+    weight: float = 0.25
+
+
+def recommend(lines: DataFrame, offers: int, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """Rank, for each customer in ``lines``, the best products that they have not bought.
 
     A product's score is its share of all purchases, plus the mean confidence of the
@@ -37,7 +48,7 @@ def recommend(lines: DataFrame, offers: int) -> DataFrame:
         spark,
         lambda: number_rows(buyers, [F.desc("buyers"), "product_code"], "place"),
         lambda: materialize(owned.groupBy("customer_number").agg(F.count("*").alias("owns"))),
-        lambda: _rules(lines),
+        lambda: _rules(lines, settings),
         owned.count,
     )
     related = lookup_join(owned.toDF("customer_number", "antecedent"), rules, ["antecedent"])
@@ -54,16 +65,16 @@ def recommend(lines: DataFrame, offers: int) -> DataFrame:
         .where("NOT is_owned")
     )
     mean_confidence = F.col("votes") / _VOTES_PER_RULE / F.col("owns")
-    score = F.col("buyers") / purchase_count + _RULE_WEIGHT * mean_confidence
+    score = F.col("buyers") / purchase_count + settings.weight * mean_confidence
     scored = _described(materialize(unbought), products, customers).withColumn("score", score)
     order = [F.desc("score"), "product_code"]
     ranked = top_per_group(scored, ["customer_number"], order, offers, "offer_rank")
     return ranked.select("customer_number", "offer_rank", "product_code", "score")
 
 
-def _rules(lines: DataFrame) -> DataFrame:
-    rules = pair_rules(Baskets.of(lines), _MIN_RULE_ORDERS)
-    return rules.where(F.col("confidence") >= _MIN_CONFIDENCE).selectExpr(
+def _rules(lines: DataFrame, settings: RuleSettings) -> DataFrame:
+    rules = pair_rules(Baskets.of(lines), settings.min_orders)
+    return rules.where(F.col("confidence") >= settings.min_confidence).selectExpr(
         "antecedent",
         "consequent AS product_code",
         f"bigint(confidence * {_VOTES_PER_RULE}) AS votes",
@@ -89,9 +100,20 @@ def _places_to_try(owned: DataFrame, customers: DataFrame, offers: int) -> DataF
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, *, trained_before: date = date(2024, 2, 1), offers: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trained_before: date = date(2024, 2, 1),
+    offers: int = 10,
+    min_rule_orders: int = RuleSettings.min_orders,
+    min_confidence: float = RuleSettings.min_confidence,
 ) -> DataFrame:
-    """Learn from the orders before a day which new products to offer each customer."""
+    """Learn from the orders before a day which new products to offer each customer.
+
+    A rule is used if it rests on ``min_rule_orders`` baskets and reaches ``min_confidence``.
+    With 1 and 0, all are used.
+    """
     lines = read_input(spark, data_dir, "sales_order")
     training = lines.where(F.col("order_date") < moment(trained_before))
-    return recommend(training.dropna(subset=["customer_number", "product_code"]), offers)
+    known = training.dropna(subset=["customer_number", "product_code"])
+    return recommend(known, offers, RuleSettings(min_rule_orders, min_confidence))

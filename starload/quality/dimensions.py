@@ -116,18 +116,16 @@ def attribute_drift(versions: DataFrame, members: DataFrame, dimension: Dimensio
     """
     tracked = (dimension.key, *dimension.versioned, *dimension.overwritten)
     untracked = [name for name in members.columns if name not in tracked]
-    same_version = " AND ".join(
-        f"stored.{name} <=> source.{name}" for name in (dimension.key, *dimension.versioned)
-    )
-    open_rows = versions.where(is_open()).alias("stored")
-    matched = open_rows.join(members.alias("source"), F.expr(same_version))
-    values = ", ".join(
-        f"'{name}', CAST(stored.{name} AS STRING), CAST(source.{name} AS STRING)"
-        for name in untracked
+    source = members.withColumnsRenamed(
+        {name: f"source_{name}" for name in members.columns if name != dimension.key}
     )
+    alike = ["true", *(f"{name} <=> source_{name}" for name in dimension.versioned)]
+    same_version = F.expr(" AND ".join(alike))
+    matched = lookup_join(versions.where(is_open()), source, [dimension.key], where=same_version)
+    values = ", ".join(f"'{name}', string({name}), string(source_{name})" for name in untracked)
     compared = matched.selectExpr(
         dimension.surrogate_key,
-        f"stored.{dimension.key}",
+        dimension.key,
         f"stack({len(untracked)}, {values}) AS (column_name, stored_value, source_value)",
     )
     return compared.where("NOT stored_value <=> source_value").select(

@@ -43,7 +43,7 @@ def missing_ranges(rows: DataFrame, column: str) -> DataFrame:
 
 
 def lines_per_day(lines: DataFrame) -> DataFrame:
-    """The calendar from the first to the last order day, with the lines ordered and entered."""
+    """The lines ordered and entered per calendar day, from the first with either to the last."""
     events = lines.selectExpr(
         "stack(2, date(order_date), true, date(entry_date), false) AS (date, is_order)"
     )
@@ -52,7 +52,7 @@ def lines_per_day(lines: DataFrame) -> DataFrame:
         .groupBy("date")
         .agg(F.expr("count_if(is_order) AS ordered"), F.expr("count_if(NOT is_order) AS entered"))
     )
-    first, last = counts.where("ordered > 0").agg(F.min("date"), F.max("date")).first()
+    first, last = counts.agg(F.min("date"), F.max("date")).first()
     days = calendar(lines.sparkSession, first or OPEN_END, last or CALENDAR_START)
     return days.join(counts, "date", "left").selectExpr(
         *days.columns,
