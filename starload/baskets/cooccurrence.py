@@ -43,6 +43,11 @@ class Baskets:
         """The baskets of all staged orders."""
         return cls.of(read_input(spark, data_dir, "sales_order"))
 
+    @property
+    def are_all_small(self) -> bool:
+        """Whether a single task may pair any of the baskets."""
+        return self.largest <= limits.pair_rows(self.items.sparkSession)
+
     def pair_total(self) -> int:
         """The number of product pairs in all baskets together, from the basket sizes alone."""
         sizes = self.items.groupBy("order_number").agg(F.count("*").alias("n"))
@@ -50,9 +55,7 @@ class Baskets:
 
     def giants(self, at_most: int = MAX_GIANTS) -> Giants | None:
         """The baskets to leave unexpanded, if any is large enough for that."""
-        if self.largest <= limits.pair_rows(self.items.sparkSession):
-            return None
-        return Giants.among(self.items, at_most)
+        return None if self.are_all_small else Giants.among(self.items, at_most)
 
     def pairs_beside(self, giants: Giants | None) -> DataFrame:
         """The pairs that share a basket other than the giants, with ``product_code1`` the smaller.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload import limits
 from starload.baskets.cooccurrence import Baskets, both_directions
 from starload.operators.lookup import lookup_join
 from starload.operators.ordering import top_per_group
@@ -48,28 +49,60 @@ def frequent_sets(baskets: Baskets, min_orders: int, max_size: int) -> DataFrame
     seller is never the stem that all other products are tried on.
     """
     pairs = baskets.frequent_pairs(min_orders).selectExpr(
-        "if(orders1 <= orders2, product_code1, product_code2) AS product_code",
+        "product_code1",
+        "product_code2",
+        "array(if(orders1 <= orders2, product_code1, product_code2)) AS stem",
         "if(orders1 <= orders2, product_code2, product_code1) AS last",
         "pair_orders AS order_count",
     )
-    found = pairs.selectExpr("array(product_code) AS stem", "last", "order_count")
-    occurrences = (
-        lookup_join(baskets.items, pairs.drop("order_count"), ["product_code"])
-        .join(baskets.items.toDF("order_number", "last"), ["order_number", "last"], "left_semi")
-        .selectExpr("order_number", "array(product_code) AS stem", "last")
-    )
-    for _ in range(2, max_size):
-        siblings = pairs_within(materialize(occurrences), ["order_number", "stem"], "last")
+    pairs = materialize(pairs)
+    found = pairs.select("stem", "last", "order_count")
+    occurrences = _pair_occurrences(baskets, pairs.drop("order_count"))
+    # A stem has fewer continuations than its basket has products.
+    bound = baskets.largest if baskets.are_all_small else None
+    for size in range(3, max_size + 1):
+        siblings = pairs_within(materialize(occurrences), ["order_number", "stem"], "last", bound)
         extended = siblings.selectExpr(
             "order_number", "array_append(stem, last1) AS stem", "last2 AS last"
         )
+        if size < max_size:
+            extended = materialize(extended)
         counts = extended.groupBy("stem", "last").agg(F.count("*").alias("order_count"))
         frequent = materialize(counts.where(F.col("order_count") >= min_orders))
         found = found.unionByName(frequent)
-        occurrences = extended.join(frequent, ["stem", "last"], "left_semi")
+        if size < max_size:
+            occurrences = lookup_join(extended, frequent, ["stem", "last"], "left_semi")
     return found.selectExpr("sort_array(array_append(stem, last)) AS products", "order_count")
 
 
+def _pair_occurrences(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """``order_number``, ``stem`` and ``last`` for each basket that holds one of ``pairs``.
+
+    Baskets are cut down to the products of those pairs and then paired. One that is still too
+    large for that is searched for each pair instead.
+    """
+    sides = ["product_code1", "product_code2"]
+    products = pairs.select(F.explode(F.array(*sides)).alias("product_code")).distinct()
+    items = materialize(lookup_join(baskets.items, products, ["product_code"], "left_semi"))
+    limit = limits.pair_rows(items.sparkSession)
+    occurrence = ["order_number", "stem", "last"]
+
+    def by_pairing(small: DataFrame) -> DataFrame:
+        together = pairs_within(small, ["order_number"], "product_code", limit)
+        return lookup_join(together, pairs, sides).select(occurrence)
+
+    if baskets.are_all_small:
+        return by_pairing(items)
+    oversized = materialize(items.groupBy("order_number").count().where(F.col("count") > limit))
+    small, large = (
+        lookup_join(items, oversized, ["order_number"], how) for how in ("left_anti", "left_semi")
+    )
+    first, second = (large.toDF("order_number", side) for side in sides)
+    begun = lookup_join(first, pairs, ["product_code1"])
+    searched = lookup_join(begun, second, ["order_number", "product_code2"], "left_semi")
+    return by_pairing(small).union(searched.select(occurrence))
+
+
 def product_pair_rules(spark: SparkSession, data_dir: str, *, min_orders: int = 5) -> DataFrame:
     """Derive bought-together rules between two products, with support, confidence and lift."""
     return pair_rules(Baskets.read(spark, data_dir), min_orders)

@@ -5,63 +5,93 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.lookup import lookup_join
+from starload import limits
+from starload.operators.lookup import Lookup, lookup_join, lookup_joins
 from starload.operators.ordering import OrderedGroups
-from starload.operators.pairs import pairs_within
+from starload.operators.pairs import tiled_join
 from starload.runtime import materialize, run_together
 from starload.sources.inputs import read_input
 
-# How many of their rarest buyers two products must share to be compared in full.
-_WITNESSES = 2
+_PAIR = ["product_code1", "product_code2", "buyers1", "buyers2"]
 
 
 def similar_products(purchases: DataFrame, min_buyers: int, min_similarity: float) -> DataFrame:
     """All pairs of products whose sets of buyers have at least this Jaccard similarity.
 
-    ``purchases`` holds each ``product_code`` and ``customer_number`` once. This is prefix
-    filtering (Xiao et al., WWW 2008; Wang et al., SIGMOD 2012): with buyers ordered from the most
-    to the least selective, two similar products must agree on some of their first buyers. Only
-    those propose candidates, so a customer who buys nearly everything proposes none, and no
-    similar pair is missed.
+    ``purchases`` is stored and holds each ``product_code`` and ``customer_number`` once. Only
+    products that meet in ``prefix_meetings`` are compared in full, and no similar pair is missed.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")
-    part, whole = Fraction(str(min_similarity)).as_integer_ratio()
-    prefixes = materialize(
-        _buyers_by_selectivity(purchases, min_buyers).where(
-            f"(remaining + {_WITNESSES - 1}) * {whole} >= buyers * {part}"
-        )
-    )
+    similarity = Fraction(str(min_similarity))
     # The fewest shared buyers with which two products of these sizes are similar enough.
-    needed = f"({part} * (buyers1 + buyers2) + {part + whole - 1}) div {part + whole}"
-    pair = ["product_code1", "product_code2", "buyers1", "buyers2"]
+    needed = _rounded_up(similarity / (1 + similarity), "(buyers1 + buyers2)")
+    extra = "least(extra1, extra2)"
     candidates = (
-        pairs_within(prefixes, ["customer_number"], "product_code")
-        .where(f"least(buyers1, buyers2) >= {needed}")
-        .where(f"least(remaining1, remaining2) + {_WITNESSES - 1} >= {needed}")
-        .groupBy(*pair)
+        prefix_meetings(purchases, min_buyers, similarity)
+        .where("buyers1 < buyers2 OR buyers1 = buyers2 AND product_code1 < product_code2")
+        .where(f"buyers1 >= {needed} AND least(remaining1, remaining2) + {extra} >= {needed}")
+        .groupBy(*_PAIR, "extra1", "extra2")
         .count()
-        .where(f"count >= least({_WITNESSES}, {needed})")
+        .where(f"count >= least(1 + {extra}, {needed})")
     )
-    first, second = (
+    smaller, larger = (
         purchases.withColumnRenamed("product_code", f"product_code{side}") for side in (1, 2)
     )
+    to_check = tiled_join(materialize(candidates.select(_PAIR)), smaller, ["product_code1"])
     return (
-        candidates.join(first, "product_code1")
-        .join(second, ["product_code2", "customer_number"], "left_semi")
-        .groupBy(*pair)
+        lookup_join(to_check, larger, ["product_code2", "customer_number"], "left_semi")
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_buyers"))
         .where(f"shared_buyers >= {needed}")
-        .withColumn("similarity", F.expr("shared_buyers / (buyers1 + buyers2 - shared_buyers)"))
-        .drop("buyers1", "buyers2")
+        .selectExpr(
+            "least(product_code1, product_code2) AS product_code1",
+            "greatest(product_code1, product_code2) AS product_code2",
+            "shared_buyers",
+            "shared_buyers / (buyers1 + buyers2 - shared_buyers) AS similarity",
+        )
     )
 
 
-def _buyers_by_selectivity(purchases: DataFrame, min_buyers: int) -> DataFrame:
-    """Purchases with the product's ``buyers``, and how many of them are ``remaining``.
+def prefix_meetings(purchases: DataFrame, min_buyers: int, similarity: Fraction) -> DataFrame:
+    """One row for each buyer that is in one product's short prefix and in another's long one.
 
-    That counts this buyer and those who come after, by having bought more products.
+    This is prefix filtering (Xiao et al., WWW 2008; Wang et al., SIGMOD 2012). With buyers ordered
+    from the most to the least selective, two similar products must agree on one of their first
+    buyers, and for the smaller of the two these are fewer still. Customers who buy nearly
+    everything come last, so they are in a short prefix only if they alone make products similar.
+
+    A prefix takes one ``extra`` buyer where that one has bought few products. Two such prefixes
+    must share two buyers, which rules out most chance meetings.
     """
+    narrow = limits.pair_rows(purchases.sparkSession)
+    shares = {1: 2 * similarity / (1 + similarity), 2: similarity}
+    least = {side: _rounded_up(share, "buyers") for side, share in shares.items()}
+    ordered = _buyers_by_selectivity(purchases, min_buyers).sum_before("ahead", F.lit(1))
+    for side in shares:
+        is_extra = f"buyers - ahead = {least[side]} - 1 AND breadth <= {narrow}"
+        ordered = ordered.sum_of_group(f"extra{side}", F.expr(f"int({is_extra})"))
+    in_prefix = {side: f"buyers - ahead + extra{side} >= {least[side]}" for side in shares}
+    prefixes = materialize(ordered.rows.where(" OR ".join(in_prefix.values())))
+    short, long = (
+        prefixes.where(in_prefix[side]).selectExpr(
+            "customer_number",
+            f"product_code AS product_code{side}",
+            f"buyers AS buyers{side}",
+            f"buyers - ahead AS remaining{side}",
+            f"extra{side}",
+        )
+        for side in shares
+    )
+    return tiled_join(short, long, ["customer_number"])
+
+
+def _rounded_up(share: Fraction, count: str) -> str:
+    return f"(({share.numerator} * {count} + {share.denominator - 1}) div {share.denominator})"
+
+
+def _buyers_by_selectivity(purchases: DataFrame, min_buyers: int) -> OrderedGroups:
+    """Each product's purchases with its ``buyers``, in order of the ``breadth`` of the customer."""
     products = purchases.groupBy("product_code").agg(F.count("*").alias("buyers"))
     customers = purchases.groupBy("customer_number").agg(F.count("*").alias("breadth"))
     products, customers = run_together(
@@ -69,12 +99,10 @@ def _buyers_by_selectivity(purchases: DataFrame, min_buyers: int) -> DataFrame:
         lambda: materialize(products.where(F.col("buyers") >= min_buyers)),
         lambda: materialize(customers),
     )
-    sized = lookup_join(purchases, products, ["product_code"])
-    sized = lookup_join(sized, customers, ["customer_number"], keys_like=purchases)
-    ordered = OrderedGroups.of(sized, ["product_code"], ["breadth", "customer_number"])
-    return ordered.sum_before("ahead", F.lit(1)).rows.selectExpr(
-        "product_code", "customer_number", "buyers", "buyers - ahead AS remaining"
+    sized = lookup_joins(
+        purchases, [Lookup(products, ["product_code"]), Lookup(customers, ["customer_number"])]
     )
+    return OrderedGroups.of(sized, ["product_code"], ["breadth", "customer_number"])
 
 
 def approx_similar_products(
