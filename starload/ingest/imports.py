@@ -1,6 +1,7 @@
 """Imports from the operational database into delimited staging tables."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,24 @@ from starload import schemas
 from starload.functions.dates import moment
 from starload.sources.folders import Folder, work_folder
 from starload.sources.formats import CONTROL_A_TEXT, TAB_TEXT
-from starload.sources.inputs import extract_days, extract_of, read_input
+from starload.sources.inputs import extract_days, extract_of, latest_extract, read_input
 from starload.sources.literals import literal_rows
-from starload.sources.relational import FrameSource, SourceTable
+from starload.sources.relational import (
+    FrameDatabase,
+    FrameSource,
+    Ranges,
+    SourceQueries,
+    SourceTable,
+)
 from starload.sources.tables import AppendTable, Table
 
 log = logging.getLogger(__name__)
 
 FIRST_MARK = datetime(1900, 1, 1)
+LINES_WITH_PRODUCTS = """
+    SELECT o.*, p.product_name, p.product_category
+    FROM sales_order o LEFT JOIN product p ON p.product_code = o.product_code
+"""
 _MARK_FORMAT = "%Y-%m-%dT%H-%M-%S.%f"
 
 
@@ -31,9 +42,23 @@ def product_staging(root: Folder) -> Table:
     return Table(root / "staging", "product", schemas.PRODUCT, CONTROL_A_TEXT)
 
 
-def import_snapshot(source: SourceTable, staging: Table) -> None:
+def import_snapshot(source: SourceTable, staging: Table, ranges: Ranges = None) -> None:
     """Replace a staging table with the whole source table."""
-    staging.replace(source.read())
+    staging.replace(source.read(ranges=ranges))
+
+
+def import_query(
+    source: SourceQueries, query: str, split_by: str, ranges: Ranges, root: Folder, target: str
+) -> Table:
+    """Replace the tab-separated staging table ``target`` with the result of a source query.
+
+    The query is read in parallel ranges of its integer column ``split_by``, and gives the table
+    its columns and types.
+    """
+    rows = source.query(query).read(split_by, ranges)
+    staging = Table(root / "staging", target, rows.schema, TAB_TEXT)
+    staging.replace(rows)
+    return staging
 
 
 class OrderImport:
@@ -44,7 +69,7 @@ class OrderImport:
     Each run's mark is the name of an empty file, which makes saving it atomic.
     """
 
-    def __init__(self, root: Folder, ranges: int = 8) -> None:
+    def __init__(self, root: Folder, ranges: Ranges = None) -> None:
         schema = schemas.columns(schemas.SALES_ORDER, import_run=schemas.INT)
         self.staging = AppendTable(root / "staging", "sales_order", schema, TAB_TEXT)
         self._marks = root / "staging" / "sales_order_marks"
@@ -55,12 +80,13 @@ class OrderImport:
         runs = self.staging.labels()
         if runs and runs[-1] not in self._marks_by_run():
             # The last run stopped between its append and saving its mark.
-            self._save_mark(runs[-1])
-        new_lines = source.read_after("entry_date", self.mark(), "order_number", self._ranges)
+            staged = self.staging.read(runs[-1:]).agg(F.max("entry_date")).first()[0]
+            self._save_mark(runs[-1], staged or FIRST_MARK)
+        new_lines, mark = source.read_after("entry_date", self.mark(), "order_number", self._ranges)
         run = len(runs) + 1
         self.staging.append(new_lines.withColumn("import_run", F.lit(run)), f"run-{run}")
-        self._save_mark(f"run-{run}")
-        log.info("order import %d: staged up to %s", run, self.mark())
+        self._save_mark(f"run-{run}", mark)
+        log.info("order import %d: staged up to %s", run, mark)
 
     def mark(self) -> datetime:
         """The saved mark: the greatest entry time staged."""
@@ -75,61 +101,103 @@ class OrderImport:
         saved = self._marks.find("run-*/[0-9]*")
         return {run: datetime.strptime(mark, _MARK_FORMAT) for run, mark in saved}
 
-    def _save_mark(self, run: str) -> None:
-        # The mark comes from the staged rows, since the source may have grown in the meantime.
-        reached = self.staging.read([run]).agg(F.max("entry_date")).first()[0] or FIRST_MARK
-        (self._marks / run).touch(reached.strftime(_MARK_FORMAT))
+    def _save_mark(self, run: str, mark: datetime) -> None:
+        (self._marks / run).touch(mark.strftime(_MARK_FORMAT))
 
 
 def customer_snapshot_import(
-    spark: SparkSession, data_dir: str, *, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: SourceTable | None = None,
+    ranges: int | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Copy the whole customer table into staging, and return the staged copy.
 
-    Each archived extract stands for the source table on its day and replaces the one before.
+    Without a ``source``, the archived extracts stand for it, each replacing the one before.
     """
-    snapshots = read_input(spark, data_dir, "customer_snapshot")
-    return _import_archive(snapshots, customer_staging(work_folder(spark, root)))
+    staging = customer_staging(work_folder(spark, root))
+    for table in [source] if source else _archived(spark, data_dir, "customer_snapshot"):
+        import_snapshot(table, staging, ranges)
+    return staging.read()
 
 
 def product_snapshot_import(
-    spark: SparkSession, data_dir: str, *, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: SourceTable | None = None,
+    ranges: int | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Copy the whole product table into staging, and return the staged copy.
 
-    Each archived extract stands for the source table on its day and replaces the one before.
+    Without a ``source``, the archived extracts stand for it, each replacing the one before.
     """
-    snapshots = read_input(spark, data_dir, "product_snapshot")
-    return _import_archive(snapshots, product_staging(work_folder(spark, root)))
+    staging = product_staging(work_folder(spark, root))
+    for table in [source] if source else _archived(spark, data_dir, "product_snapshot"):
+        import_snapshot(table, staging, ranges)
+    return staging.read()
 
 
-def _import_archive(snapshots: DataFrame, staging: Table) -> DataFrame:
+def _archived(spark: SparkSession, data_dir: str, name: str) -> list[FrameSource]:
+    snapshots = read_input(spark, data_dir, name)
     # An empty archive stands for one empty source table.
-    for day in extract_days(snapshots) or [None]:
-        import_snapshot(FrameSource(extract_of(snapshots, day).distinct()), staging)
-    return staging.read()
+    days = extract_days(snapshots) or [None]
+    return [FrameSource(extract_of(snapshots, day).distinct()) for day in days]
 
 
 def order_incremental_import(
     spark: SparkSession,
     data_dir: str,
     *,
+    source: SourceTable | None = None,
     import_days: tuple[date | None, ...] = (date(2024, 3, 1), date(2024, 3, 4), None, None),
-    ranges: int = 8,
+    ranges: int | None = None,
     root: str | None = None,
 ) -> DataFrame:
     """Import a growing order table in increments, and return staging with each line's run.
 
-    One import runs per entry of ``import_days`` and sees the lines entered before that day;
-    ``None`` sees them all.
+    From a ``source``, one import runs. Otherwise one runs per entry of ``import_days`` and sees
+    the input lines entered before that day; ``None`` sees them all. Without ``ranges``, their
+    number follows the number of new lines.
     """
     importer = OrderImport(work_folder(spark, root), ranges)
-    lines = read_input(spark, data_dir, "sales_order")
-    for day in import_days:
-        importer.run(FrameSource(lines.where(F.col("entry_date") < moment(day)) if day else lines))
+    for table in [source] if source else _growing(spark, data_dir, import_days):
+        importer.run(table)
     return importer.staging.read()
 
 
+def _growing(spark: SparkSession, data_dir: str, days: Sequence[date | None]) -> list[FrameSource]:
+    lines = read_input(spark, data_dir, "sales_order")
+    entered = F.col("entry_date")
+    return [FrameSource(lines.where(entered < moment(day)) if day else lines) for day in days]
+
+
+def source_query_import(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: SourceQueries | None = None,
+    query: str = LINES_WITH_PRODUCTS,
+    split_by: str = "order_number",
+    ranges: int | None = None,
+    target: str = "order_products",
+    root: str | None = None,
+) -> DataFrame:
+    """Stage the result of any source query, read in parallel ranges, and return the staged rows.
+
+    Without a ``source``, the input lines and the latest product extract stand for its tables
+    ``sales_order`` and ``product``.
+    """
+    if source is None:
+        products = latest_extract(read_input(spark, data_dir, "product_snapshot")).distinct()
+        lines = read_input(spark, data_dir, "sales_order")
+        source = FrameDatabase(spark, {"sales_order": lines, "product": products})
+    return import_query(source, query, split_by, ranges, work_folder(spark, root), target).read()
+
+
 def balanced_ranges(rows: DataFrame, column: str, ranges: int) -> DataFrame:
     """At most ``ranges`` ranges of an integer column that hold nearly equal numbers of rows.
 

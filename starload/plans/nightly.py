@@ -31,19 +31,23 @@ class NightlySource(Protocol):
 
 @dataclass(frozen=True)
 class SourceDatabase:
-    """The three tables of the operational system, staged as delimited text."""
+    """The three tables of the operational system, staged as delimited text.
+
+    Each is read in ``ranges`` parallel ranges, by default as many as its rows call for.
+    """
 
     customer: SourceTable
     product: SourceTable
     sales_order: SourceTable
+    ranges: int | None = None
 
     def stage(self, root: Folder, since: date) -> StagedData:
         customers, products = customer_staging(root), product_staging(root)
         run_together(
             root.spark,
-            lambda: import_snapshot(self.customer, customers),
-            lambda: import_snapshot(self.product, products),
-            lambda: OrderImport(root).run(self.sales_order),
+            lambda: import_snapshot(self.customer, customers, self.ranges),
+            lambda: import_snapshot(self.product, products, self.ranges),
+            lambda: OrderImport(root, self.ranges).run(self.sales_order),
         )
         # A load scans its orders several times, and text is slow to parse.
         orders = materialize(self.staged_orders(root, since))
@@ -112,6 +116,7 @@ def daily_load_from_source(
     data_dir: str,
     *,
     load_day: date = date(2024, 3, 1),
+    ranges: int | None = None,
     root: str | None = None,
 ) -> DataFrame:
     """Run a night from the source tables to the facts, and return the day's sales facts.
@@ -121,8 +126,7 @@ def daily_load_from_source(
     """
     warehouse = open_warehouse(spark, data_dir, root, *DIMENSIONS)
     inputs = StagedData.from_inputs(spark, data_dir, load_day)
-    database = SourceDatabase(
-        FrameSource(inputs.customers), FrameSource(inputs.products), FrameSource(inputs.orders)
-    )
+    tables = map(FrameSource, (inputs.customers, inputs.products, inputs.orders))
+    database = SourceDatabase(*tables, ranges)
     DailyLoad(warehouse, database.stage(warehouse.root, load_day), load_day).run()
     return warehouse.fact_sales_order.read([str(load_day)])

@@ -1,34 +1,70 @@
-"""Source tables of the imports: a table behind a JDBC connection, or a DataFrame in its place."""
+"""Sources of the imports: a database behind a JDBC connection, or DataFrames in its place."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import Protocol
+from itertools import pairwise
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import moment
-from starload.operators.copies import READ_POSITION, with_read_position
+
+ROWS_PER_RANGE = 1_000_000
+_MIN_ROWS_PER_RANGE = 20_000
+
+# How a read is split on an integer column: a number of ranges, the upper bounds of all ranges but
+# the last (see ``balanced_ranges``), or None for as many as the rows call for.
+Ranges = int | Sequence[int] | None
+
+
+class Increment(NamedTuple):
+    """Rows above an old mark, up to and including ``mark``."""
+
+    rows: DataFrame
+    mark: datetime
 
 
 class SourceTable(Protocol):
-    """A table of the operational system."""
+    """A table or query of the operational system."""
+
+    def read(self, split_by: str | None = None, ranges: Ranges = None) -> DataFrame:
+        """All rows, each once, in parallel ranges if an integer column is given to split by."""
+
+    def read_after(self, column: str, mark: datetime, split_by: str, ranges: Ranges) -> Increment:
+        """The rows whose ``column`` is above ``mark`` and at most its present greatest value.
 
-    def read(self) -> DataFrame:
-        """All rows."""
+        That bound is fixed first and holds for every range. A row that arrives while they are
+        read is therefore above it, and comes with the next increment.
+        """
 
-    def read_after(self, column: str, mark: datetime, split_by: str, ranges: int) -> DataFrame:
-        """The rows whose ``column`` is above ``mark``, in parallel ranges of an integer column."""
+
+class SourceQueries(Protocol):
+    """The operational system as a whole."""
+
+    def query(self, sql: str) -> SourceTable:
+        """The result of a query in the system's own SQL."""
+
+
+def range_count(spark: SparkSession, row_count: int, ranges: int | None) -> int:
+    """``ranges``, or else enough to bound each range and to use the cluster."""
+    if ranges is None:
+        busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_RANGE)
+        return max(math.ceil(row_count / ROWS_PER_RANGE), busy_cores, 1)
+    if ranges < 1:
+        raise ValueError("there must be at least one range")
+    return ranges
 
 
 @dataclass(frozen=True)
 class JdbcSource:
     """A table, or a query written as ``(SELECT ...) name``, behind a JDBC connection.
 
-    ``options`` go to Spark's JDBC reader; credentials belong there. With ``key``, a whole-table
-    read is spread over ``connections`` ranges of that integer column. The database must know the
-    columns by their unquoted names.
+    ``options`` go to Spark's JDBC reader; credentials belong there. ``key`` is the integer column
+    to split by where a read names none. The database must know the columns by their unquoted
+    names. Ranges have equal width unless their bounds are given.
     """
 
     spark: SparkSession
@@ -36,42 +72,121 @@ class JdbcSource:
     table: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     key: str | None = None
-    connections: int = 8
 
-    def read(self) -> DataFrame:
-        if self.key:
-            return self._load_ranges(self.table, self.key, self.connections)
-        return self._load(self.table)
+    def read(self, split_by: str | None = None, ranges: Ranges = None) -> DataFrame:
+        if not (split_by := split_by or self.key):
+            return self._load(self.table)
+        extent = self._measure(self.table, split_by)
+        return self._load(self.table, self._predicates(split_by, ranges, *extent))
 
-    def read_after(self, column: str, mark: datetime, split_by: str, ranges: int) -> DataFrame:
+    def read_after(self, column: str, mark: datetime, split_by: str, ranges: Ranges) -> Increment:
         # JDBC translates the braces into the database's own timestamp literal.
-        newer = f"(SELECT * FROM {self.table} WHERE {column} > {{ts '{mark}'}}) newer"
-        return self._load_ranges(newer, split_by, ranges)
-
-    def _load_ranges(self, table: str, split_by: str, ranges: int) -> DataFrame:
-        # The database finds the bounds; Spark would fetch every key over one connection for that.
-        bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}) bounds"
-        low, high = self._load(bounds).first()
+        newer = f"SELECT * FROM {self.table} WHERE {column} > {{ts '{mark}'}}"
+        *extent, newest = self._measure(f"({newer}) newer", split_by, f"MAX({column}) AS newest")
+        newest = newest or mark
+        bounded = f"({newer} AND {column} <= {{ts '{newest}'}}) newer"
+        return Increment(self._load(bounded, self._predicates(split_by, ranges, *extent)), newest)
+
+    def _measure(self, table: str, split_by: str, *further: str) -> tuple:
+        # The database finds these; Spark would fetch every key over one connection for them.
+        extent = f"COUNT(*) AS row_total, MIN({split_by}) AS low, MAX({split_by}) AS high"
+        return self._load(f"(SELECT {', '.join([extent, *further])} FROM {table}) bounds").first()
+
+    def _predicates(
+        self, key: str, ranges: Ranges, row_count: int, low: int | None, high: int | None
+    ) -> list[str] | None:
         if low is None:
-            return self._load(table)
-        limits = {"lowerBound": int(low), "upperBound": int(high), "numPartitions": ranges}
-        return self._load(table, partitionColumn=split_by, **limits)
-
-    def _load(self, table: str, **split) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(preferTimestampNTZ=True, fetchsize=10_000)
-        rows = reader.options(**self.options).load(url=self.url, dbtable=table, **split)
+            return None
+        if not isinstance(ranges, Sequence):
+            count, width = range_count(self.spark, int(row_count), ranges), int(high) - int(low)
+            ranges = [int(low) + width * index // count for index in range(1, count)]
+        if not (cuts := sorted(set(ranges))):
+            return None
+        inner = [f"{key} > {lower} AND {key} <= {upper}" for lower, upper in pairwise(cuts)]
+        return [f"{key} <= {cuts[0]} OR {key} IS NULL", *inner, f"{key} > {cuts[-1]}"]
+
+    def _load(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
+        properties = {name: str(value) for name, value in options.items()}
+        rows = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
         return rows.toDF(*(name.lower() for name in rows.columns))
 
 
+@dataclass(frozen=True)
+class JdbcDatabase:
+    """A database behind a JDBC connection."""
+
+    spark: SparkSession
+    url: str = field(repr=False)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def table(self, name: str, key: str | None = None) -> JdbcSource:
+        """One of its tables, which is read in ranges of ``key``."""
+        return JdbcSource(self.spark, self.url, name, self.options, key)
+
+    def query(self, sql: str) -> JdbcSource:
+        return self.table(f"({sql}) source_query")
+
+
 @dataclass(frozen=True)
 class FrameSource:
-    """Stored rows that stand in for a source table, such as an archived extract."""
+    """Stored rows that stand in for a source table, such as an archived extract.
+
+    Its ranges hold equal numbers of rows unless their bounds are given.
+    """
 
     rows: DataFrame
 
-    def read(self) -> DataFrame:
-        return self.rows
+    def read(self, split_by: str | None = None, ranges: Ranges = None) -> DataFrame:
+        if not split_by:
+            return self.rows
+        return _in_ranges(self.rows, split_by, ranges, *self.rows.agg(*_extent(split_by)).first())
+
+    def read_after(self, column: str, mark: datetime, split_by: str, ranges: Ranges) -> Increment:
+        newer = self.rows.where(F.col(column) > moment(mark))
+        *extent, newest = newer.agg(*_extent(split_by), F.max(column)).first()
+        newest = newest or mark
+        bounded = newer.where(F.col(column) <= moment(newest))
+        return Increment(_in_ranges(bounded, split_by, ranges, *extent), newest)
+
 
-    def read_after(self, column: str, mark: datetime, split_by: str, ranges: int) -> DataFrame:
-        newer = with_read_position(self.rows.where(F.col(column) > moment(mark)))
-        return newer.repartitionByRange(ranges, split_by, READ_POSITION).drop(READ_POSITION)
+@dataclass(frozen=True)
+class FrameDatabase:
+    """Named DataFrames that stand in for a source database. Its queries are Spark SQL."""
+
+    spark: SparkSession
+    tables: Mapping[str, DataFrame]
+
+    def query(self, sql: str) -> FrameSource:
+        names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in self.tables)
+        verbatim = sql.replace("{", "{{").replace("}", "}}")
+        rows = self.spark.sql(f"WITH {names} SELECT * FROM ({verbatim})", **self.tables)
+        return FrameSource(rows)
+
+
+def _extent(key: str) -> list[Column]:
+    return [F.count("*"), F.count(key), F.kll_sketch_agg_bigint(F.col(key).cast("bigint"), 8192)]
+
+
+def _in_ranges(
+    rows: DataFrame, key: str, ranges: Ranges, row_count: int, key_count: int, sketch: bytes
+) -> DataFrame:
+    if not isinstance(ranges, Sequence):
+        count = range_count(rows.sparkSession, row_count, ranges)
+        if count == 1 or not key_count:
+            return rows
+        ranks = F.expr(f"array({', '.join(f'{index / count}D' for index in range(1, count))})")
+        quantiles = F.kll_sketch_get_quantile_bigint(F.lit(sketch), ranks)
+        ranges = rows.sparkSession.range(1, numPartitions=1).select(quantiles).first()[0]
+    cuts = sorted(ranges)
+
+    def cuts_that_are(comparison: str) -> str:
+        steps = ", ".join(str(2**power) for power in range(len(cuts).bit_length(), -1, -1))
+        probe = f"get(array({', '.join(f'{cut}L' for cut in cuts)}), n + step - 1)"
+        search = f"(n, step) -> if({probe} {comparison} `{key}`, n + step, n)"
+        return f"aggregate(array({steps}), 0, {search})"
+
+    # A key that fills several ranges is spread over them, and null keys over all.
+    first, last = cuts_that_are("<"), f"nvl2(`{key}`, {cuts_that_are('<=')}, {len(cuts)})"
+    index = F.expr(f"{first} + pmod(spark_partition_id(), {last} - {first} + 1)")
+    return rows.withColumn("_range", index).repartitionById(len(cuts) + 1, "_range").drop("_range")
