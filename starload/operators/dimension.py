@@ -68,6 +68,20 @@ def valid_on(day: Column | date) -> Column:
     return (F.col("effective_date") <= day) & (F.col("expiry_date") > day)
 
 
+def with_fact_keys(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """The versions with the keys that facts get: natural ones whatever is stored, in that mode."""
+    if dimension.key_mode == KeyMode.SEQUENCE:
+        return versions
+    return versions.withColumn(dimension.surrogate_key, F.col(dimension.key))
+
+
+def version_number(versions: DataFrame) -> Column:
+    """The ``version`` as an integer. Stored as text, it reads ``2`` or ``2.0``, or counts as 0."""
+    if dict(versions.dtypes)["version"] != "string":
+        return F.col("version")
+    return F.zeroifnull(F.regexp_extract("version", r"\A([0-9]{1,9})(\.0)?\z", 1).try_cast("int"))
+
+
 def latest_versions(
     versions: DataFrame, dimension: Dimension, by: str = "effective_date"
 ) -> DataFrame:

@@ -18,28 +18,37 @@ from pyspark.sql import functions as F
 
 from starload.errors import InvalidExtractError, LoadOrderError
 from starload.functions.dates import OPEN_END
-from starload.operators.dimension import Dimension, KeyMode, is_open
+from starload.operators.dimension import Dimension, KeyMode, is_open, version_number
 from starload.operators.lookup import bytes_of, lookup_join
 from starload.operators.ordering import greatest_key, number_rows
 from starload.runtime import materialize, run_together
 
 
 def merge_extract(
-    versions: DataFrame, extract: DataFrame, dimension: Dimension, load_day: date
+    versions: DataFrame,
+    extract: DataFrame,
+    dimension: Dimension,
+    load_day: date,
+    retired_key: int | None = None,
 ) -> DataFrame:
     """The whole dimension after one load. Merging the same extract again changes nothing.
 
+    New surrogate keys lie above all stored ones, and above ``retired_key``.
+
     Raises:
         InvalidExtractError: the extract has a null key, or one key with different values.
     """
     if load_day >= OPEN_END:
         raise LoadOrderError(f"the load day must be before {OPEN_END}, not {load_day}")
     differences = Differences.between(versions, extract, dimension)
-    added = assign_keys(differences.next_versions(load_day), versions, dimension)
+    added = assign_keys(differences.next_versions(load_day), versions, dimension, retired_key)
+    added = added.withColumn("version", F.col("version").cast(versions.schema["version"].dataType))
     return differences.revised_versions(load_day).unionByName(added.select(versions.columns))
 
 
-def assign_keys(added: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
+def assign_keys(
+    added: DataFrame, versions: DataFrame, dimension: Dimension, retired_key: int | None = None
+) -> DataFrame:
     """Give new rows their surrogate keys. A sequence counts on in natural-key order."""
     key, surrogate_key = dimension.key, dimension.surrogate_key
     if dimension.key_mode == KeyMode.NATURAL:
@@ -49,6 +58,8 @@ def assign_keys(added: DataFrame, versions: DataFrame, dimension: Dimension) ->
         lambda: number_rows(added, [key], surrogate_key),
         lambda: greatest_key(versions, surrogate_key),
     )
+    if retired_key is not None:
+        greatest = max(greatest, retired_key)
     return numbered.withColumn(surrogate_key, F.col(surrogate_key) + greatest)
 
 
@@ -180,7 +191,7 @@ def _differing_members(versions: DataFrame, extract: DataFrame, dimension: Dimen
     key = dimension.key
     stored = versions.select(
         key,
-        "version",
+        version_number(versions).alias("version"),
         F.when(is_open(), F.expr(values(dimension.versioned))).alias("open"),
         F.expr(values(dimension.overwritten)).alias("overwritten"),
     )

@@ -11,18 +11,18 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.errors import LoadOrderError
-from starload.functions.dates import days_from, load_day_of
+from starload.errors import InvalidExtractError, LoadOrderError
+from starload.functions.dates import CALENDAR_START, ONE_DAY, days_from, load_day_of
 from starload.functions.money import as_total, total
-from starload.operators.dimension import is_open
+from starload.operators.dimension import KeyMode, is_open, with_fact_keys
 from starload.plans import star
 from starload.plans.dimensions import latest_load_day, load_dimension, load_orders
 from starload.plans.facts import facts_of_day
+from starload.plans.logs import LoadLog, MaintenanceLog
 from starload.plans.warehouse import DIMENSIONS, Warehouse, open_warehouse
 from starload.plans.window import ChangeWindow
-from starload.runtime import run_together
+from starload.runtime import cached, run_together
 from starload.schemas import CUSTOMERS, PRODUCTS
-from starload.sources.folders import Folder
 from starload.sources.inputs import extract_of, read_input
 
 log = logging.getLogger(__name__)
@@ -66,42 +66,60 @@ class StagedData:
             read_input(spark, data_dir, "sales_order"),
         )
 
+    def require_members(self) -> None:
+        """Raise an ``InvalidExtractError`` if either extract is empty."""
+        if self.customers.isEmpty() or self.products.isEmpty():
+            raise InvalidExtractError("an extract is empty, and merging it would close all members")
+
 
 @dataclass(frozen=True)
 class DailyLoad:
     """One day's load, which can be stopped at any moment and started again.
 
-    A step leaves a marker under ``load_log/<day>/<attempt>`` once its table is written. No step
-    reads a table before that marker exists, and repeating a step does not change its result.
+    A step is noted in the ``LoadLog`` once its table is written. No step reads a table before
+    that, and repeating a step does not change its result.
+
+    Attributes:
+        key_mode: how new dimension rows get their surrogate keys.
+        allow_gap: load this day although days since the last load are missing. They can then no
+            longer be loaded, only rebuilt from staging.
+        refuse_empty_extracts: stop rather than close every member of a dimension.
     """
 
     warehouse: Warehouse
     staged: StagedData
     load_day: date
+    key_mode: KeyMode = KeyMode.SEQUENCE
+    allow_gap: bool = False
+    refuse_empty_extracts: bool = False
 
     def run(self, until: Step | None = None) -> None:
         """Run the steps that have not finished: all of them, or ``until`` and those it needs."""
         self._check_day_order()
+        if self.refuse_empty_extracts:
+            self.staged.require_members()
         finished = self.finished_steps()
-        for stage in STAGES:
-            steps = [until] if until in stage else stage
-            pending = [partial(self.run_step, step) for step in steps if step not in finished]
-            run_together(self.warehouse.spark, *pending)
-            if until in stage:
-                return
+        # The steps that select this window from staging all find it in the cache.
+        with cached(ChangeWindow(self.load_day).select(self.staged.orders)):
+            for stage in STAGES:
+                steps = [until] if until in stage else stage
+                pending = [partial(self._run_step, step) for step in steps if step not in finished]
+                run_together(self.warehouse.spark, *pending)
+                if until in stage:
+                    return
 
     def redo(self) -> None:
         """Run every step again, for instance to take in orders that were staged since."""
         self._check_day_order()
-        (self._markers / str(self._attempt() + 1)).touch("started")
+        self._log.reopen(self.load_day)
         self.run()
 
     def run_step(self, step: Step) -> None:
         """Run one step on its own.
 
         Raises:
-            LoadOrderError: a step it needs or the load before has not finished, or a later day
-                has been loaded.
+            LoadOrderError: a step it needs, the load before or maintenance has not finished, a
+                later day has been loaded, or an earlier one is missing.
         """
         self._check_day_order()
         finished = self.finished_steps()
@@ -110,32 +128,35 @@ class DailyLoad:
                 break
             if missing := [needed for needed in stage if needed not in finished]:
                 raise LoadOrderError(f"{step} of {self.load_day} needs {', '.join(missing)} first")
-        self._write(Step(step))
-        (self._markers / str(self._attempt())).touch(str(step))
-        log.info("load of %s: %s is written", self.load_day, step)
+        self._run_step(Step(step))
 
     def finished_steps(self) -> set[Step]:
         """The steps that the latest attempt at this day has finished."""
-        markers = {name for _, name in self._markers.find(f"{self._attempt()}/*")}
-        return {step for step in Step if step in markers}
+        return set(map(Step, self._log.finished(self.load_day)))
 
     @property
-    def _markers(self) -> Folder:
-        return self.warehouse.root / "load_log" / str(self.load_day)
+    def _log(self) -> LoadLog:
+        return LoadLog(self.warehouse.root)
 
-    def _attempt(self) -> int:
-        return max((int(name) for (name,) in self._markers.find("[0-9]*")), default=1)
+    def _run_step(self, step: Step) -> None:
+        self._write(step)
+        self._log.record(self.load_day, step)
+        log.info("load of %s: %s is written", self.load_day, step)
 
     def _check_day_order(self) -> None:
-        for table in (self.warehouse.dim_customer, self.warehouse.dim_product):
-            latest = latest_load_day(table)
-            if latest is None or latest == self.load_day:
-                continue
-            if latest > self.load_day:
-                raise LoadOrderError(f"{latest} has been loaded; cannot load {self.load_day}")
-            # Moving on would leave that day without its facts, as it could never be resumed.
-            if 0 < len(replace(self, load_day=latest).finished_steps()) < len(Step):
-                raise LoadOrderError(f"finish the load of {latest} before that of {self.load_day}")
+        MaintenanceLog(self.warehouse.root).require_finished()
+        latest = last_loaded_day(self.warehouse)
+        if latest is None or latest == self.load_day:
+            return
+        if latest > self.load_day:
+            raise LoadOrderError(f"{latest} has been loaded; cannot load {self.load_day}")
+        # Moving on would leave that day without its facts, as it could never be resumed.
+        if first_day_due(self.warehouse) == latest:
+            raise LoadOrderError(f"finish the load of {latest} before that of {self.load_day}")
+        missing = days_from(latest + ONE_DAY, self.load_day - ONE_DAY)
+        if missing and not self.allow_gap:
+            days = f"{missing[0]} to {missing[-1]}" if missing[1:] else missing[0]
+            raise LoadOrderError(f"no load has run for {days}; catch up before {self.load_day}")
 
     def _stored_window(self) -> ChangeWindow:
         window = ChangeWindow.from_control(self.warehouse.cdc_time.read())
@@ -145,22 +166,24 @@ class DailyLoad:
 
     def _write(self, step: Step) -> None:
         warehouse, staged, day = self.warehouse, self.staged, self.load_day
+        customers = replace(CUSTOMERS, key_mode=self.key_mode)
+        products = replace(PRODUCTS, key_mode=self.key_mode)
         match step:
             case Step.WINDOW:
                 ChangeWindow(day).store(warehouse)
             case Step.CUSTOMERS:
-                load_dimension(warehouse.dim_customer, CUSTOMERS, staged.customers, day)
+                load_dimension(warehouse.dim_customer, customers, staged.customers, day)
             case Step.PRODUCTS:
-                load_dimension(warehouse.dim_product, PRODUCTS, staged.products, day)
+                load_dimension(warehouse.dim_product, products, staged.products, day)
             case Step.ORDERS:
-                load_orders(warehouse.dim_order, self._stored_window().select(staged.orders))
+                load_orders(warehouse.dim_order, self._stored_window().select(staged.orders), day)
             case Step.KEYS:
                 facts = facts_of_day(
                     staged.orders,
                     self._stored_window(),
                     warehouse.dim_order.read(),
-                    warehouse.dim_customer.read(),
-                    warehouse.dim_product.read(),
+                    with_fact_keys(warehouse.dim_customer.read(), customers),
+                    with_fact_keys(warehouse.dim_product.read(), products),
                 )
                 warehouse.resolved_lines.replace(facts)
             case Step.SALES:
@@ -171,16 +194,37 @@ class DailyLoad:
                 warehouse.com_sales_order.replace_partition(str(day), pairs)
 
 
+def last_loaded_day(warehouse: Warehouse) -> date | None:
+    """The latest day that a daily load has merged into a dimension. The initial load is none."""
+    days = {latest_load_day(warehouse.dim_customer), latest_load_day(warehouse.dim_product)}
+    return max(days - {None, CALENDAR_START}, default=None)
+
+
 def catch_up(
-    warehouse: Warehouse, staged_on: Callable[[date], StagedData], first_day: date, last_day: date
+    warehouse: Warehouse,
+    staged_on: Callable[[date], StagedData],
+    first_day: date,
+    last_day: date,
+    **options,
 ) -> None:
-    """Load a range of days in order, resuming at the first one that has not finished."""
+    """Load a range of days in order, resuming at the first one that has not finished.
+
+    ``options`` are further attributes of each ``DailyLoad``.
+    """
     for day in days_from(first_day, last_day):
-        load = DailyLoad(warehouse, staged_on(day), day)
+        load = DailyLoad(warehouse, staged_on(day), day, **options)
         if load.finished_steps() != set(Step):
             load.run()
 
 
+def first_day_due(warehouse: Warehouse) -> date | None:
+    """The day at which a catch-up has to begin; none before the first daily load."""
+    latest = last_loaded_day(warehouse)
+    if latest is None or 0 < len(LoadLog(warehouse.root).finished(latest)) < len(Step):
+        return latest
+    return latest + ONE_DAY
+
+
 def warehouse_totals(warehouse: Warehouse) -> DataFrame:
     """Control totals of the three dimensions and both facts, one row per table."""
 

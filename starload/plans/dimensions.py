@@ -1,5 +1,6 @@
 """Loading the customer, product and order dimensions."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from starload.operators.dimension import Dimension, KeyMode
 from starload.operators.history import history_from_extracts
 from starload.operators.lookup import in_key_range_of
 from starload.operators.scd import assign_keys, merge_extract
+from starload.plans.logs import MaintenanceLog, last_retired_key
 from starload.plans.star import order_rows
 from starload.plans.warehouse import open_warehouse
 from starload.plans.window import ChangeWindow
@@ -36,10 +38,16 @@ def load_label(load_day: date) -> str:
     return f"{_LOAD_LABEL}{load_day}"
 
 
+def load_day_in(label: str) -> date | None:
+    """The day of a label that begins with a ``load_label``."""
+    if not label.startswith(_LOAD_LABEL):
+        return None
+    return date.fromisoformat(label.removeprefix(_LOAD_LABEL)[: len("yyyy-mm-dd")])
+
+
 def latest_load_day(table: VersionedTable) -> date | None:
     """The last day merged into a stored dimension, if any."""
-    loads = [label for label in table.labels() if label.startswith(_LOAD_LABEL)]
-    return date.fromisoformat(loads[-1].removeprefix(_LOAD_LABEL)) if loads else None
+    return next(filter(None, map(load_day_in, reversed(table.labels()))), None)
 
 
 def load_dimension(
@@ -49,18 +57,27 @@ def load_dimension(
 
     Raises:
         InvalidExtractError: the extract has null or conflicting keys.
-        LoadOrderError: a later day has been merged, so this one would fork the history.
+        LoadOrderError: a later day has been merged, so this one would fork the history, or
+            maintenance of the warehouse is unfinished.
     """
+    MaintenanceLog(table.root).require_finished()
     latest = latest_load_day(table)
     if latest and load_day < latest:
         raise LoadOrderError(f"{table.name} is loaded up to {latest}; cannot merge {load_day}")
-    table.publish(merge_extract(table.read(), extract, dimension, load_day), load_label(load_day))
+    retired_key = last_retired_key(table.root, table.name)
+    merged = merge_extract(table.read(), extract, dimension, load_day, retired_key)
+    table.publish(merged, load_label(load_day))
 
 
-def load_orders(dim_order: AppendTable, lines: DataFrame) -> None:
-    """Append the orders of ``lines`` that the order dimension does not hold yet."""
+def load_orders(dim_order: AppendTable, lines: DataFrame, load_day: date | None = None) -> None:
+    """Append the orders of ``lines`` that the order dimension does not hold yet.
+
+    With a ``load_day``, the batch is labelled so that a rollback can withdraw it.
+    """
     known = in_key_range_of(dim_order.read(), "order_sk", lines, "order_number")
-    dim_order.append(order_rows(lines).join(known.select("order_sk"), "order_sk", "left_anti"))
+    label = load_day and f"{load_label(load_day)}-{uuid.uuid4().hex}"
+    new_orders = order_rows(lines).join(known.select("order_sk"), "order_sk", "left_anti")
+    dim_order.append(new_orders, label)
 
 
 def add_inferred_members(
@@ -71,6 +88,7 @@ def add_inferred_members(
     Each is valid from the member's first order day, so that all its lines find a version, and
     has null attributes. Returns them, with the ``line_count`` that was waiting for each.
     """
+    MaintenanceLog(table.root).require_finished()
     key, stored = dimension.key, table.read()
     waiting = (
         lines.where(F.col(key).isNotNull() & within("order_date", CALENDAR_START, OPEN_END))
@@ -78,7 +96,8 @@ def add_inferred_members(
         .agg(F.min(day_of("order_date")).alias("effective_date"), F.count("*").alias("line_count"))
         .join(stored.select(key).distinct(), key, "left_anti")
     )
-    placeholders = assign_keys(waiting, stored, dimension).selectExpr(
+    retired_key = last_retired_key(table.root, table.name)
+    placeholders = assign_keys(waiting, stored, dimension, retired_key).selectExpr(
         dimension.surrogate_key,
         key,
         "1 AS version",
@@ -128,7 +147,8 @@ def order_dimension_load(
 ) -> DataFrame:
     """Add the orders entered since the load day to the insert-only order dimension."""
     table = open_warehouse(spark, data_dir, root, "dim_order").dim_order
-    load_orders(table, ChangeWindow(load_day).select(read_input(spark, data_dir, "sales_order")))
+    lines = ChangeWindow(load_day).select(read_input(spark, data_dir, "sales_order"))
+    load_orders(table, lines, load_day)
     return table.read()
 
 

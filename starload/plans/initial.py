@@ -1,8 +1,11 @@
 """The first load of an empty warehouse."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.functions.dates import CALENDAR_START
+from starload.operators.dimension import KeyMode
 from starload.plans.daily import StagedData
 from starload.plans.dimensions import load_dimension, load_orders
 from starload.plans.facts import rebuild_all_days
@@ -13,16 +16,19 @@ from starload.schemas import CUSTOMERS, PRODUCTS
 from starload.sources.inputs import latest_extract, read_input
 
 
-def load_from_scratch(warehouse: Warehouse, staged: StagedData) -> None:
+def load_from_scratch(
+    warehouse: Warehouse, staged: StagedData, key_mode: KeyMode = KeyMode.SEQUENCE
+) -> None:
     """Write the calendar, the three dimensions and then both facts for all days.
 
     First versions begin with the calendar, so that orders of any age find them.
     """
     window = ChangeWindow(CALENDAR_START)
+    customers, products = (replace(each, key_mode=key_mode) for each in (CUSTOMERS, PRODUCTS))
     run_together(
         warehouse.spark,
-        lambda: load_dimension(warehouse.dim_customer, CUSTOMERS, staged.customers, CALENDAR_START),
-        lambda: load_dimension(warehouse.dim_product, PRODUCTS, staged.products, CALENDAR_START),
+        lambda: load_dimension(warehouse.dim_customer, customers, staged.customers, CALENDAR_START),
+        lambda: load_dimension(warehouse.dim_product, products, staged.products, CALENDAR_START),
         lambda: load_orders(warehouse.dim_order, window.select(staged.orders)),
         warehouse.ensure_calendar,
     )

@@ -1,13 +1,14 @@
 """The tables of one warehouse."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starload import schemas
 from starload.functions.dates import calendar
-from starload.operators.lookup import lookup_join
+from starload.operators.lookup import Lookup, lookup_joins
 from starload.operators.point_in_time import Timeline
 from starload.plans import star
 from starload.runtime import run_together
@@ -24,18 +25,29 @@ from starload.sources.tables import (
 )
 
 DIMENSIONS = ("dim_customer", "dim_product", "dim_order")
+FACTS = ("fact_sales_order", "com_sales_order")
+_TEXT_VERSIONS = "_text_versions"
 
 
 class Warehouse:
-    """The star schema under one root folder. All its state is in the stored tables."""
-
-    def __init__(self, root: Folder) -> None:
+    """The star schema under one root folder. All its state is stored there.
+
+    ``text_versions`` is for dimensions taken over from a loader that kept version numbers as text.
+    The warehouse remembers it.
+    """
+
+    def __init__(self, root: Folder, text_versions: bool = False) -> None:
+        if text_versions:
+            root.touch(_TEXT_VERSIONS)
+        version = schemas.TEXT if root.has(_TEXT_VERSIONS) else schemas.INT
+        customers = schemas.retyped(schemas.DIM_CUSTOMER, version=version)
+        products = schemas.retyped(schemas.DIM_PRODUCT, version=version)
         self.root = root
         self.spark = root.spark
         self.cdc_time = Table(root, "cdc_time", schemas.CDC_TIME, CONTROL_A_TEXT)
         self.dim_date = Table(root, "dim_date", schemas.DIM_DATE, COMMA_TEXT)
-        self.dim_customer = VersionedTable(root, "dim_customer", schemas.DIM_CUSTOMER)
-        self.dim_product = VersionedTable(root, "dim_product", schemas.DIM_PRODUCT)
+        self.dim_customer = VersionedTable(root, "dim_customer", customers)
+        self.dim_product = VersionedTable(root, "dim_product", products)
         self.dim_order = AppendTable(root, "dim_order", schemas.DIM_ORDER)
         self.resolved_lines = Table(root, "resolved_lines", schemas.FACT_SALES_ORDER)
         self.fact_sales_order = PartitionedTable(
@@ -45,11 +57,16 @@ class Warehouse:
             root, "com_sales_order", schemas.COM_SALES_ORDER, partition_by="order_date"
         )
 
-    def adopt(self, **dimensions: DataFrame) -> None:
-        """Take over dimensions kept elsewhere so far. One that is stored here is left alone."""
-        copies = [partial(getattr(self, name).start_from, dimensions[name]) for name in dimensions]
+    def adopt(self, **tables: DataFrame) -> None:
+        """Take over tables kept elsewhere so far. One that is stored here is left alone."""
+        copies = [partial(getattr(self, name).start_from, rows) for name, rows in tables.items()]
         run_together(self.spark, *copies)
 
+    def fact_days(self) -> list[date]:
+        """The days for which either fact has a partition, ascending."""
+        days = {*self.fact_sales_order.partitions(), *self.com_sales_order.partitions()}
+        return sorted(map(date.fromisoformat, days))
+
     def ensure_calendar(self) -> None:
         """Write the date dimension, unless it is there. It never changes."""
         if not self.dim_date.exists():
@@ -59,21 +76,22 @@ class Warehouse:
         """The stored customer and product dimensions, ready for lookups on any day."""
         return star.timelines(self.dim_customer.read(), self.dim_product.read())
 
-    def sales(
+    def described_facts(
         self, customer_attributes: Sequence[str] = (), product_attributes: Sequence[str] = ()
     ) -> DataFrame:
-        """The stored sales facts as the reports take them, with natural keys and attributes."""
-        facts = self.fact_sales_order.read().selectExpr(
-            "order_sk AS order_number",
-            "date(order_date) AS order_day",
-            "order_amount",
-            "customer_sk",
-            "product_sk",
-        )
+        """The stored sales facts with the natural keys and attributes that their keys point to."""
         customers = self.dim_customer.read()["customer_sk", "customer_number", *customer_attributes]
         products = self.dim_product.read()["product_sk", "product_code", *product_attributes]
-        with_customer = lookup_join(facts, customers, ["customer_sk"])
-        return lookup_join(with_customer, products, ["product_sk"], keys_like=facts)
+        lookups = [Lookup(customers, ["customer_sk"]), Lookup(products, ["product_sk"])]
+        return lookup_joins(self.fact_sales_order.read(), lookups)
+
+    def sales(
+        self, customer_attributes: Sequence[str] = (), product_attributes: Sequence[str] = ()
+    ) -> DataFrame:
+        """``described_facts`` under the column names that the reports take."""
+        facts = self.described_facts(customer_attributes, product_attributes)
+        sales = facts.selectExpr("order_sk AS order_number", "date(order_date) AS order_day", "*")
+        return sales.drop("order_sk", "order_date", "order_date_sk")
 
     def publish_in(self, database: Database) -> None:
         """Make the dimensions and facts queryable in SQL, as views of ``database``.
