@@ -8,11 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starload import schemas
+from starload.errors import LoadOrderError
 from starload.functions.dates import day_of
 from starload.operators import history
 from starload.operators.lookup import lookup_join
+from starload.operators.ordering import greatest_key
 from starload.operators.scd import Differences
 from starload.plans.dimensions import load_label
+from starload.plans.logs import LoadLog, MaintenanceLog, retire_keys
 from starload.plans.warehouse import open_warehouse
 from starload.runtime import materialize
 from starload.schemas import CUSTOMERS, PRODUCTS
@@ -20,6 +23,7 @@ from starload.sources.folders import Folder
 from starload.sources.inputs import latest_extract, read_input
 from starload.sources.tables import AppendTable, VersionedTable
 
+COMPACTION = "compaction"
 PRODUCT_KEY_MAP = schemas.columns(
     schemas.columns(product_sk=schemas.BIGINT, product_code=schemas.BIGINT, kept_sk=schemas.BIGINT),
     schemas.VALIDITY,
@@ -40,8 +44,13 @@ def product_key_maps(root: Folder) -> AppendTable:
 
 
 def compact_products(table: VersionedTable) -> DataFrame:
-    """Store the product dimension with one row per run of equal versions; return the key map."""
-    label = _next_change(table, "compaction")
+    """Store the product dimension with one row per run of equal versions; return the key map.
+
+    The caller ends the change in the ``MaintenanceLog`` once no stored fact has an old key.
+    """
+    label = _next_change(table, COMPACTION)
+    MaintenanceLog(table.root).begin(label)
+    retire_keys(table.root, table.name, greatest_key(table.read(), "product_sk"))
     runs = materialize(history.number_runs(table.read(), PRODUCTS))
     compacted = materialize(history.merge_runs(runs, PRODUCTS))
     run = ["product_code", "version"]
@@ -85,10 +94,12 @@ def dimension_interval_repair(
 ) -> DataFrame:
     """Remove overlaps and doubled open rows from the customer dimension, and return it.
 
-    Dropped versions are kept in ``dim_customer_dropped``, because facts may refer to them.
+    Dropped versions are kept in ``dim_customer_dropped``, because facts may refer to them, and
+    their keys are not given out again.
     """
     table = open_warehouse(spark, data_dir, root, "dim_customer").dim_customer
     stored, label = table.read(), _next_change(table, "repair")
+    retire_keys(table.root, table.name, greatest_key(stored, "customer_sk"))
     repaired = history.repair_intervals(stored, CUSTOMERS)
     dropped = stored.join(repaired.select("customer_sk"), "customer_sk", "left_anti")
     AppendTable(table.root, "dim_customer_dropped", table.schema).append(dropped, label)
@@ -101,10 +112,14 @@ def dimension_version_compaction(
 ) -> DataFrame:
     """Merge adjacent product versions that change nothing; return the map of old to kept keys.
 
-    The map is stored in ``dim_product_key_map`` for rekeying the facts.
+    The map is stored in ``dim_product_key_map`` for rekeying the facts. If the warehouse has
+    any, it refuses loads until ``compact_and_rekey`` has done that.
     """
-    table = open_warehouse(spark, data_dir, root, "dim_product").dim_product
-    return compact_products(table)
+    warehouse = open_warehouse(spark, data_dir, root, "dim_product")
+    key_map = compact_products(warehouse.dim_product)
+    if not warehouse.fact_days():
+        MaintenanceLog(warehouse.root).finish()
+    return key_map
 
 
 def dimension_rollback(
@@ -117,7 +132,16 @@ def dimension_rollback(
     """Restore the product dimension to its state after ``last_good_day``, and return it.
 
     The days after that one can then be merged again.
+
+    Raises:
+        LoadOrderError: the warehouse has later loads or facts, whose keys would be given to other
+            products. ``roll_back_warehouse`` undoes those together with the dimensions.
     """
-    table = open_warehouse(spark, data_dir, root, "dim_product").dim_product
+    warehouse = open_warehouse(spark, data_dir, root, "dim_product")
+    loaded = [*warehouse.fact_days(), *LoadLog(warehouse.root).days()]
+    if max(loaded, default=last_good_day) > last_good_day:
+        raise LoadOrderError(f"{max(loaded)} has been loaded; roll back the whole warehouse")
+    MaintenanceLog(warehouse.root).require_finished()
+    table = warehouse.dim_product
     table.publish(history.roll_back(table.read(), last_good_day), load_label(last_good_day))
     return table.read()

@@ -1,12 +1,16 @@
-"""Keeping the stored facts in step with a dimension whose versions were merged."""
+"""Keeping the stored facts in step with their dimensions and with each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.maintenance.dimensions import compact_products, product_key_maps
+from starload import schemas
+from starload.functions.money import as_total, total
+from starload.maintenance.dimensions import COMPACTION, compact_products, product_key_maps
 from starload.operators.lookup import lookup_join
 from starload.plans import star
-from starload.plans.warehouse import Warehouse
+from starload.plans.facts import rebuild_pairs
+from starload.plans.logs import MaintenanceLog
+from starload.plans.warehouse import FACTS, Warehouse, open_warehouse
 from starload.runtime import materialize
 
 
@@ -20,14 +24,81 @@ def rekey_products(warehouse: Warehouse, key_map: DataFrame) -> None:
     rekeyed = moved.withColumn("product_sk", F.coalesce("kept_sk", "product_sk")).drop("kept_sk")
     rekeyed = materialize(rekeyed)
     # Pairs go first: while the sales still hold old keys, a rerun finds the same days again.
-    warehouse.com_sales_order.replace_partitions(days, star.pair_facts(rekeyed))
+    rebuild_pairs(warehouse, days, rekeyed)
     sales.replace_partitions(days, rekeyed)
 
 
 def compact_and_rekey(warehouse: Warehouse) -> None:
-    """Merge the product versions that change nothing, and move both facts to the surviving keys."""
-    compact_products(warehouse.dim_product)
-    key_maps = product_key_maps(warehouse.root)
-    # Maps applied before find nothing to move, so this also finishes an interrupted run.
-    for label in key_maps.labels():
-        rekey_products(warehouse, key_maps.read([label]))
+    """Merge the product versions that change nothing, and move both facts to the surviving keys.
+
+    A key map is applied once. Loads are refused until then, and after a stop this goes on there.
+    """
+    log, table = MaintenanceLog(warehouse.root), warehouse.dim_product
+    label = log.unfinished() or ""
+    if label.startswith(COMPACTION) and label in table.labels():
+        key_map = product_key_maps(warehouse.root).read([label])
+    else:
+        key_map = compact_products(table)
+    rekey_products(warehouse, key_map)
+    log.finish()
+
+
+def repair_pairs(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the days whose stored pairs are not those that the stored sales imply.
+
+    Days are first compared by a count and a sum of row hashes, for which no pair is shuffled.
+    Only those that differ are compared copy for copy. Returns every day with what was found.
+    """
+    MaintenanceLog(warehouse.root).require_finished()
+    sales, pairs = warehouse.fact_sales_order, warehouse.com_sales_order
+    names = schemas.COM_SALES_ORDER.names
+
+    def signed(days: list[str] | None) -> DataFrame:
+        implied = star.pair_facts(sales.read(days)).withColumn("sign", F.lit(-1))
+        return pairs.read(days).withColumn("sign", F.lit(1)).unionByName(implied)
+
+    row_hash = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20,0)")
+    every_day = sales.read().select("order_date").distinct()
+    balances = materialize(
+        signed(None)
+        .unionByName(every_day, allowMissingColumns=True)
+        .groupBy("order_date")
+        .agg(
+            F.expr("count_if(sign > 0) AS pairs_before"),
+            ((F.sum("sign") != 0) | (F.sum(row_hash * F.col("sign")) != 0)).alias("rebuilt"),
+        )
+    )
+    days = [day for (day,) in balances.where("rebuilt").select("order_date").collect()]
+    faults = materialize(
+        signed(days)
+        .groupBy(names)
+        .agg(F.sum("sign").alias("excess"))
+        .groupBy("order_date")
+        .agg(
+            F.expr("sum(greatest(-excess, 0)) AS missing_pairs"),
+            F.expr("sum(greatest(excess, 0)) AS surplus_pairs"),
+        )
+    )
+    rebuild_pairs(warehouse, days, sales.read(days))
+    amount = as_total(total("amount1") + total("amount2")).alias("amount_after")
+    after = pairs.read().groupBy("order_date").agg(F.count("*").alias("pairs_after"), amount)
+    report = balances.join(faults, "order_date", "left").join(after, "order_date", "left")
+    report = report.fillna(0).fillna(False)
+    return report.select(
+        *("order_date", "pairs_before", "missing_pairs", "surplus_pairs"),
+        *("rebuilt", "pairs_after", "amount_after"),
+    )
+
+
+def fact_rekey_after_compaction(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
+    """Compact the product dimension and move both facts to the surviving keys; return the sales."""
+    warehouse = open_warehouse(spark, data_dir, root, "dim_product", *FACTS)
+    compact_and_rekey(warehouse)
+    return warehouse.fact_sales_order.read()
+
+
+def pair_fact_repair(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Rebuild the days on which the bought-together fact disagrees with the sales fact."""
+    return repair_pairs(open_warehouse(spark, data_dir, root, *FACTS))

@@ -7,12 +7,12 @@ of a load appended its rows again.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.operators.copies import numbered_copies
-from starload.operators.dimension import Dimension
+from starload.operators.dimension import Dimension, version_number
 from starload.operators.history import repair_intervals
 from starload.operators.ordering import number_rows
 from starload.operators.point_in_time import Timeline, with_versions
@@ -20,6 +20,8 @@ from starload.plans import star
 from starload.plans.warehouse import Warehouse
 from starload.runtime import materialize, run_together
 from starload.schemas import CUSTOMERS, PRODUCTS
+from starload.sources.folders import work_folder
+from starload.sources.inputs import read_input
 from starload.sources.tables import Table, VersionedTable
 
 _LABEL = "migration"
@@ -51,7 +53,7 @@ def sound_dimension(legacy: DataFrame, dimension: Dimension) -> DataFrame:
     follow effective date and then natural key, as daily loads would have issued them.
     """
     key, surrogate_key = dimension.key, dimension.surrogate_key
-    rows = legacy.drop(surrogate_key).withColumn("version", F.col("version").try_cast("double"))
+    rows = legacy.drop(surrogate_key).withColumn("version", version_number(legacy))
     rest = [name for name in rows.columns if name not in ("version", "expiry_date")]
     precedence = F.struct("version", "expiry_date", *rest)
     repaired = repair_intervals(rows.withColumn(surrogate_key, precedence), dimension)
@@ -109,5 +111,21 @@ def migrate(legacy: LegacyWarehouse, warehouse: Warehouse) -> None:
         warehouse.ensure_calendar,
         lambda: unresolved_facts(warehouse).replace(rekeyed.where(~is_resolved)),
         lambda: warehouse.fact_sales_order.replace(sales),
-        lambda: warehouse.com_sales_order.replace(star.pair_facts(sales)),
+        lambda: warehouse.com_sales_order.replace(star.pair_facts_by_day(sales), laid_out=True),
     )
+
+
+def legacy_warehouse_migration(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
+    """Convert the legacy dimensions and facts into a sound warehouse; return its sales fact."""
+    legacy = LegacyWarehouse(
+        dim_customer=read_input(spark, data_dir, "legacy_dim_customer"),
+        dim_product=read_input(spark, data_dir, "legacy_dim_product"),
+        dim_order=read_input(spark, data_dir, "dim_order"),
+        fact_sales_order=read_input(spark, data_dir, "legacy_fact_sales_order"),
+        sales_order=read_input(spark, data_dir, "sales_order"),
+    )
+    warehouse = Warehouse(work_folder(spark, root))
+    migrate(legacy, warehouse)
+    return warehouse.fact_sales_order.read()

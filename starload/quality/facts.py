@@ -1,11 +1,11 @@
 """Checks on the stored sales fact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.money import total
-from starload.operators.lookup import lookup_join
-from starload.plans.warehouse import Warehouse
+from starload.operators.lookup import Lookup, lookup_joins
+from starload.plans.warehouse import DIMENSIONS, Warehouse, open_warehouse
 
 
 def broken_keys(warehouse: Warehouse) -> DataFrame:
@@ -19,21 +19,28 @@ def broken_keys(warehouse: Warehouse) -> DataFrame:
         "product": warehouse.dim_product,
         "order": warehouse.dim_order,
     }
-    problem = F.expr("""
-        CASE
-            WHEN expiry_date IS NULL THEN 'missing'
-            WHEN effective_date <= date(order_date) AND date(order_date) < expiry_date THEN NULL
-            ELSE 'not_valid'
-        END
-    """)
-    facts = checked = warehouse.fact_sales_order.read()
+    lookups, problems = [], {}
     for name, table in tables.items():
-        validity = table.read().select(f"{name}_sk", "effective_date", "expiry_date")
-        checked = lookup_join(checked, validity, [f"{name}_sk"], "left", keys_like=facts)
-        checked = checked.withColumn(name, problem).drop("effective_date", "expiry_date")
+        validity = [f"effective_date AS {name}_from", f"expiry_date AS {name}_until"]
+        lookups.append(Lookup(table.read().selectExpr(f"{name}_sk", *validity), [f"{name}_sk"]))
+        problems[name] = F.expr(f"""
+            CASE
+                WHEN {name}_until IS NULL THEN 'missing'
+                WHEN {name}_from <= date(order_date) AND date(order_date) < {name}_until THEN NULL
+                ELSE 'not_valid'
+            END
+        """)
+    checked = lookup_joins(warehouse.fact_sales_order.read(), lookups, "left").withColumns(problems)
     return (
         checked.unpivot(["order_date", "order_amount"], list(tables), "dimension", "problem")
         .where("problem IS NOT NULL")
         .groupBy("order_date", "dimension", "problem")
         .agg(F.count("*").alias("fact_count"), total("order_amount").alias("amount"))
     )
+
+
+def fact_integrity_audit(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
+    """Count, day by day, the stored sales facts whose dimension keys are missing or not valid."""
+    return broken_keys(open_warehouse(spark, data_dir, root, *DIMENSIONS, "fact_sales_order"))

@@ -1,7 +1,8 @@
 """Querying the stored star schema by name, as an analyst or a BI tool would."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from starload.plans.warehouse import open_warehouse
 from starload.sources.catalog import Database
 
 # Facts are summed per version and day first, so a busy customer meets the dimensions few times.
@@ -25,3 +26,14 @@ CITY_SALES = """
 def city_sales(database: Database) -> DataFrame:
     """Monthly sales per customer city, from a database that a warehouse is published in."""
     return database.folder.spark.sql(CITY_SALES.format(database=database.name))
+
+
+def city_sales_from_catalog(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
+    """Publish the warehouse as a catalog database, and report monthly sales per city in SQL."""
+    warehouse = open_warehouse(spark, data_dir, root, "dim_customer", "fact_sales_order")
+    warehouse.ensure_calendar()
+    database = Database.create(warehouse.root / "catalog")
+    warehouse.publish_in(database)
+    return city_sales(database)
