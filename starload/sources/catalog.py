@@ -6,10 +6,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starload import limits
 from starload.errors import ForeignTableError
+from starload.functions.text import NULL_FIELD, replace_delimiters
 from starload.sources.folders import Folder
+from starload.sources.formats import QuotedCsv
 
 
 def _plain(name: str) -> str:
@@ -18,6 +21,56 @@ def _plain(name: str) -> str:
     return name
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@dataclass(frozen=True)
+class TableDefinition:
+    """A catalog table: delimited text if it has a ``separator``, and otherwise ORC."""
+
+    name: str
+    schema: StructType
+    separator: str | None = None
+    partition_by: str | None = None
+    cluster_by: str | None = None
+    buckets: int = 1
+
+    def clauses(self) -> str:
+        """What follows the name in ``CREATE TABLE``."""
+        clauses = [f"({self.schema.toDDL()})", "USING csv" if self.separator else "USING orc"]
+        if self.separator:
+            options = {**QuotedCsv.OPTIONS, "sep": self.separator, "nullValue": self._null_field}
+            listed = ", ".join(f"{name} {_literal(str(value))}" for name, value in options.items())
+            clauses.append(f"OPTIONS ({listed})")
+        if self.partition_by:
+            clauses.append(f"PARTITIONED BY ({self.partition_by})")
+        if key := self.cluster_by:
+            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS")
+        return " ".join(clauses)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as they are inserted. In text, delimiters inside a value become spaces."""
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if self.separator:
+            texts = [name for name, kind in rows.dtypes if kind == "string"]
+            return rows.withColumns({n: replace_delimiters(n, self.separator) for n in texts})
+        if self.cluster_by:
+            return _gathered(rows, self.cluster_by, self.buckets, self.partition_by)
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    @property
+    def _null_field(self) -> str:
+        # No stored value holds the separator, so none can be mistaken for this.
+        return NULL_FIELD + self.separator
+
+
+def _gathered(rows: DataFrame, key: str, buckets: int, partition_by: str | None) -> DataFrame:
+    """Gathering each bucket first gives few files; a rebalance still splits an oversized one."""
+    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    return bucketed.hint("rebalance", *filter(None, [partition_by, "_bucket"])).drop("_bucket")
+
+
 @dataclass(frozen=True)
 class Database:
     """A catalog database whose tables lie in ``folder``."""
@@ -29,14 +82,29 @@ class Database:
     def create(cls, folder: Folder, name: str | None = None) -> Self:
         """Create the database unless it exists. By default its name is derived from the folder."""
         name = _plain(name or f"starload_{uuid.uuid5(uuid.NAMESPACE_URL, folder.path).hex}")
-        location = folder.path.replace("\\", "\\\\").replace("'", "\\'")
-        folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+        folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(folder.path)}")
         return cls(name, folder)
 
     def replace_view(self, name: str, query: str) -> None:
         """Make ``query`` available under ``name``."""
         self.folder.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{_plain(name)} AS {query}")
 
+    def recreate_table(self, table: TableDefinition) -> None:
+        """Create an empty table, in place of the one that was created here before.
+
+        Each creation gets a folder of its own, so dropping the earlier table deletes no file.
+        """
+        name = self._own_name(table.name)
+        location = self.folder.claim(table.name) / uuid.uuid4().hex
+        location.touch("_created")
+        spark = self.folder.spark
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} {table.clauses()} LOCATION {_literal(location.path)}")
+
+    def insert(self, table: TableDefinition, rows: DataFrame) -> None:
+        """Add the declared columns of ``rows`` to a table."""
+        table.prepare(rows).write.insertInto(self._own_name(table.name))
+
     def replace_bucketed_table(
         self, name: str, rows: DataFrame, key: str, buckets: int | None = None
     ) -> DataFrame:
@@ -46,13 +114,14 @@ class Database:
         group on their keys without a shuffle.
         """
         spark = self.folder.spark
-        table = f"{self.name}.{_plain(name)}"
-        if spark.catalog.tableExists(table) and not self.folder.owns(name):
-            raise ForeignTableError(f"the table {table} was not created in {self.folder.path}")
+        table = self._own_name(name)
         buckets = buckets or limits.shuffle_partitions(spark)
-        # Gathering each bucket first gives few files; a rebalance still splits an oversized one.
-        bucket = F.pmod(F.hash(key), F.lit(buckets))
-        gathered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-        writer = gathered.write.bucketBy(buckets, key).sortBy(key)
+        writer = _gathered(rows, key, buckets, None).write.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(table, format="orc", mode="overwrite", path=self.folder.claim(name).path)
         return spark.table(table)
+
+    def _own_name(self, name: str) -> str:
+        table = f"{self.name}.{_plain(name)}"
+        if self.folder.spark.catalog.tableExists(table) and not self.folder.owns(name):
+            raise ForeignTableError(f"the table {table} was not created in {self.folder.path}")
+        return table
