@@ -1,4 +1,4 @@
-"""The command line: list or run the jobs, and load, audit or compact a warehouse."""
+"""The command line: list or run the jobs, and load or maintain a warehouse."""
 
 import argparse
 import inspect
@@ -14,11 +14,14 @@ from typing import Any, get_args
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from starload.errors import InvalidExtractError, StarloadError
-from starload.functions.dates import CALENDAR_START, load_day_of, parse_day
+from starload.errors import StarloadError
+from starload.functions.dates import CALENDAR_START, ONE_DAY, load_day_of, parse_day
+from starload.ingest.imports import import_query
 from starload.jobs import JOBS
 from starload.maintenance.facts import compact_and_rekey
-from starload.plans.daily import DailyLoad
+from starload.maintenance.rollback import roll_back_warehouse
+from starload.operators.dimension import KeyMode
+from starload.plans.daily import DailyLoad, catch_up, first_day_due
 from starload.plans.initial import load_from_scratch
 from starload.plans.nightly import ImportFiles, NightlySource, SourceDatabase, take_in_late_orders
 from starload.plans.warehouse import Warehouse
@@ -29,7 +32,7 @@ from starload.schemas import CUSTOMERS, PRODUCTS
 from starload.session import build_session
 from starload.sources.catalog import Database
 from starload.sources.folders import Folder
-from starload.sources.relational import JdbcSource
+from starload.sources.relational import JdbcDatabase
 from starload.sources.text_files import read_text_lines
 
 _PARSERS: dict[type, Callable[[str], Any]] = {date: parse_day, int: int, float: float, str: str}
@@ -39,6 +42,8 @@ _SOURCE_KEYS = {
     "product": "product_code",
     "sales_order": "order_number",
 }
+_JDBC_HELP = "JSON with url, other JDBC options, and under tables any other source table or query"
+_RANGES_HELP = "parallel ranges per source table; default: by its number of rows"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -68,15 +73,34 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(command=_load_warehouse)
     load.add_argument("root", help="the warehouse's folder")
     source = load.add_mutually_exclusive_group(required=True)
-    source.add_argument("--jdbc", metavar="FILE", help="JSON with url and other JDBC options")
+    source.add_argument("--jdbc", metavar="FILE", help=_JDBC_HELP)
     source.add_argument("--files", metavar="DIR", help="has customer/, product/ and sales_order/")
     when = load.add_mutually_exclusive_group()
     when.add_argument("--initial", action="store_true", help="load all history, the first time")
     when.add_argument("--run-date", type=parse_day, help="load the day before; default: today")
-    load.add_argument("--redo", action="store_true", help="also repeat the steps that finished")
+    how = load.add_mutually_exclusive_group()
+    how.add_argument("--redo", action="store_true", help="also repeat the steps that finished")
+    how.add_argument("--catch-up", action="store_true", help="first load the days that were missed")
+    how.add_argument("--allow-gap", action="store_true", help="leave missed days without facts")
+    load.add_argument("--key-mode", type=KeyMode, choices=list(KeyMode), default=KeyMode.SEQUENCE)
+    load.add_argument("--ranges", type=int, help=_RANGES_HELP)
     load.add_argument("--late", action="store_true", help="also rebuild days with late orders")
     load.add_argument("--database", help="publish the tables in this catalog database")
 
+    stage = commands.add_parser("import", help="stage the result of a query on the source")
+    stage.set_defaults(command=_import_query)
+    stage.add_argument("root", help="the warehouse's folder")
+    stage.add_argument("target", help="the name of the staging table")
+    stage.add_argument("--jdbc", metavar="FILE", required=True, help=_JDBC_HELP)
+    stage.add_argument("--query", required=True, help="in the source's own SQL")
+    stage.add_argument("--split-by", required=True, help="an integer column of the result")
+    stage.add_argument("--ranges", type=int, help=_RANGES_HELP)
+
+    rollback = commands.add_parser("rollback", help="undo the loads after a day in all tables")
+    rollback.set_defaults(command=_roll_back)
+    rollback.add_argument("root", help="the warehouse's folder")
+    rollback.add_argument("last_good_day", type=parse_day)
+
     audit = commands.add_parser("audit", help="check a warehouse; the exit status is 1 on damage")
     audit.set_defaults(command=_audit_warehouse)
     audit.add_argument("root", help="the warehouse's folder")
@@ -124,16 +148,20 @@ def _load_warehouse(options: argparse.Namespace) -> None:
     warehouse = Warehouse(Folder(build_session(), options.root))
     load_day = CALENDAR_START if options.initial else load_day_of(options.run_date)
     source = _source(warehouse.spark, options)
-    staged = source.stage(warehouse.root, load_day)
-    if staged.customers.isEmpty() or staged.products.isEmpty():
-        raise InvalidExtractError("an extract is empty, and merging it would close every member")
+    first_day = min(options.catch_up and first_day_due(warehouse) or load_day, load_day)
+    staged = source.stage(warehouse.root, first_day)
+    staged.require_members()
     warehouse.ensure_calendar()
+    load = DailyLoad(warehouse, staged, load_day, options.key_mode, options.allow_gap)
     if options.initial:
-        load_from_scratch(warehouse, staged)
+        load_from_scratch(warehouse, staged, options.key_mode)
     elif options.redo:
-        DailyLoad(warehouse, staged, load_day).redo()
+        load.redo()
     else:
-        DailyLoad(warehouse, staged, load_day).run()
+        # The source knows only its present state, so missed days get the present extracts.
+        last_missed = load_day - ONE_DAY
+        catch_up(warehouse, lambda _: staged, first_day, last_missed, key_mode=options.key_mode)
+        load.run()
     if options.late:
         print(f"rebuilt {len(take_in_late_orders(warehouse, source, load_day))} earlier day(s)")
     if options.database:
@@ -145,14 +173,32 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> NightlySource:
     if options.files:
         lines = [read_text_lines(spark, f"{options.files}/{name}") for name in _SOURCE_KEYS]
         return ImportFiles(*lines)
+    database, names = _connect(spark, options.jdbc)
+    tables = [database.table(names.get(name, name), key) for name, key in _SOURCE_KEYS.items()]
+    return SourceDatabase(*tables, options.ranges)
+
+
+def _connect(spark: SparkSession, settings_file: str) -> tuple[JdbcDatabase, dict[str, str]]:
     # The settings come from a file so that no password shows in the list of processes.
     try:
-        settings = json.loads(Path(options.jdbc).read_text(encoding="utf-8"))
-        url = settings.pop("url")
+        settings = json.loads(Path(settings_file).read_text(encoding="utf-8"))
+        url, table_names = settings.pop("url"), settings.pop("tables", {})
     except (OSError, ValueError, KeyError) as error:
-        raise StarloadError(f"{options.jdbc} must be a readable JSON object with a url") from error
-    tables = [JdbcSource(spark, url, name, settings, key) for name, key in _SOURCE_KEYS.items()]
-    return SourceDatabase(*tables)
+        raise StarloadError(f"{settings_file} must be a readable JSON object with a url") from error
+    return JdbcDatabase(spark, url, settings), table_names
+
+
+def _import_query(options: argparse.Namespace) -> None:
+    root = Folder(build_session(), options.root)
+    database, _ = _connect(root.spark, options.jdbc)
+    query, split_by, ranges = options.query, options.split_by, options.ranges
+    staging = import_query(database, query, split_by, ranges, root, options.target)
+    print(f"staged in {staging.folder.path}")
+
+
+def _roll_back(options: argparse.Namespace) -> None:
+    undone = roll_back_warehouse(_loaded_warehouse(options.root), options.last_good_day)
+    print(f"to be loaded again: {', '.join(map(str, undone)) or 'no day'}")
 
 
 def _audit_warehouse(options: argparse.Namespace) -> None:

@@ -18,6 +18,7 @@ from starload.ingest.imports import (
     customer_snapshot_import,
     order_incremental_import,
     product_snapshot_import,
+    source_query_import,
 )
 from starload.ingest.source_rows import customer_bulk_insert, order_source_generate
 from starload.ingest.stitching import customer_text_stitch
@@ -29,15 +30,19 @@ from starload.maintenance.dimensions import (
     dimension_version_compaction,
     unused_version_purge,
 )
+from starload.maintenance.facts import fact_rekey_after_compaction, pair_fact_repair
+from starload.maintenance.migration import legacy_warehouse_migration
 from starload.maintenance.orders import (
     bucketed_order_tables,
     fact_rekey_after_late_extract,
     order_row_sequence,
     order_staging_dedup,
 )
+from starload.maintenance.replay import dropped_lines_replay
 from starload.models.customers import customer_segments, repeat_purchase_scores
 from starload.models.products import category_demand_forecast, product_category_suggestions
 from starload.models.recommendations import product_recommendations
+from starload.plans.catalog_tables import warehouse_catalog_init
 from starload.plans.daily import daily_load_restart, daily_warehouse_load, missed_days_catch_up
 from starload.plans.dimensions import (
     configured_dimension_merge,
@@ -57,6 +62,7 @@ from starload.plans.facts import (
     pair_history_backfill,
 )
 from starload.plans.initial import warehouse_initial_load
+from starload.plans.natural_keys import natural_key_daily_load
 from starload.plans.nightly import daily_load_from_source, daily_load_from_text
 from starload.plans.summary import sales_summary_upsert
 from starload.plans.window import cdc_window_extract
@@ -72,6 +78,7 @@ from starload.quality.extracts import (
     product_snapshot_diff,
     snapshot_column_profile,
 )
+from starload.quality.facts import fact_integrity_audit
 from starload.quality.orders import (
     calendar_coverage,
     daily_load_reconciliation,
@@ -99,6 +106,7 @@ from starload.reports.sales import (
     sales_state_category_cube,
     top_products_by_category_month,
 )
+from starload.reports.star_queries import city_sales_from_catalog
 from starload.streaming.dimensions import stream_customer_dimension, stream_order_dimension
 from starload.streaming.facts import stream_fact_load, stream_hourly_sales, stream_product_pairs
 from starload.streaming.staging import stream_order_staging
@@ -110,6 +118,7 @@ JOBS = {
         customer_snapshot_import,
         product_snapshot_import,
         order_incremental_import,
+        source_query_import,
         approx_import_splits,
         order_source_generate,
         customer_bulk_insert,
@@ -121,6 +130,7 @@ JOBS = {
         daily_warehouse_load,
         daily_load_restart,
         missed_days_catch_up,
+        natural_key_daily_load,
         customer_dimension_load,
         product_dimension_load,
         order_dimension_load,
@@ -135,6 +145,7 @@ JOBS = {
         pair_history_backfill,
         late_order_restatement,
         warehouse_initial_load,
+        warehouse_catalog_init,
         daily_load_from_text,
         daily_load_from_source,
         sales_summary_upsert,
@@ -149,9 +160,14 @@ JOBS = {
         order_staging_dedup,
         bucketed_order_tables,
         fact_rekey_after_late_extract,
+        fact_rekey_after_compaction,
+        pair_fact_repair,
+        dropped_lines_replay,
+        legacy_warehouse_migration,
         # Audits and reconciliations
         customer_address_clusters,
         dimension_integrity_audit,
+        fact_integrity_audit,
         dimension_daily_changes,
         untracked_attribute_drift,
         retired_product_orders,
@@ -180,6 +196,7 @@ JOBS = {
         top_products_by_category_month,
         product_monthly_snapshot_fact,
         category_daily_trend,
+        city_sales_from_catalog,
         # Bought-together analysis
         category_pair_sales,
         product_bundle_groups,
