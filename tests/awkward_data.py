@@ -8,8 +8,9 @@ their table.
 import random
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from itertools import permutations
 
-from starload.functions.dates import OPEN_END, days_from
+from starload.functions.dates import CALENDAR_START, OPEN_END, days_from
 from tests.support import at, day
 
 AWKWARD_TEXTS = [
@@ -86,7 +87,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     dice = random.Random(seed)
     customers = {number: _customer(dice) for number in CUSTOMERS}
     products = {code: _product(dice) for code in PRODUCTS}
-    return {
+    tables = {
         "sales_order": _order_lines(dice),
         "dim_customer": _versions(dice, customers, _customer),
         "dim_product": _versions(dice, products, _product),
@@ -104,6 +105,19 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "customer_text": _files(dice, _member_texts(dice, customers), "\t"),
         "product_text": _files(dice, _member_texts(dice, products), "\x01"),
     }
+    facts = _stored_facts(dice, tables)
+    dated = [line for line in tables["sales_order"] if line[3]]
+    return tables | {
+        "fact_sales_order": facts,
+        "com_sales_order": _stored_pairs(dice, facts),
+        "order_quarantine": dice.sample(tables["sales_order"], 200),
+        "legacy_dim_customer": _legacy_versions(dice, tables["dim_customer"]),
+        "legacy_dim_product": _legacy_versions(dice, tables["dim_product"]),
+        "legacy_fact_sales_order": [
+            (*line[:3], 1, _rarely(dice, line[5], EXTREME_AMOUNTS), line[3].date())
+            for line in dice.choices(dated, k=900)
+        ],
+    }
 
 
 def _skewed(dice: random.Random, values: list, hot):
@@ -169,6 +183,41 @@ def _versions(dice: random.Random, members: dict, make) -> list[tuple]:
     return [(key, *row) for key, row in zip(keys, rows)]
 
 
+def _legacy_versions(dice: random.Random, versions: list[tuple]) -> list[tuple]:
+    malformed = [None, "", "2.5", "3.0\n", "9" * 10, "NaN"]
+    return [
+        (key, key, *values, _rarely(dice, f"{version}.0", [str(version), *malformed], 0.4), a, b)
+        for _, key, *values, version, a, b in versions + dice.sample(versions, 15)
+    ]
+
+
+def _stored_facts(dice: random.Random, tables: dict) -> list[tuple]:
+    customers, products = ([row[0] for row in tables[n]] for n in ("dim_customer", "dim_product"))
+    return [
+        (
+            number,
+            _rarely(dice, dice.choice(customers), [None, 9999]),
+            _rarely(dice, _skewed(dice, products, products[0]), [None, 9999]),
+            _rarely(dice, (ordered.date() - CALENDAR_START).days + 1, [0, 5000]),
+            amount,
+            ordered.date(),
+            dice.choice([-1, 3, 3, 3, 70_000]),
+        )
+        for number, _, _, ordered, _, amount in tables["sales_order"][:300]
+        if ordered and ordered.date() in ORDER_DAYS
+    ]
+
+
+def _stored_pairs(dice: random.Random, facts: list[tuple]) -> list[tuple]:
+    copies = {order_day: dice.choice([0, 1, 1, 2]) for order_day in ORDER_DAYS}
+    return [
+        (a[3], a[1], a[0], a[2], _rarely(dice, a[4], EXTREME_AMOUNTS, 0.01), b[2], b[4], a[5])
+        for a, b in permutations([fact for fact in facts if fact[2] is not None], 2)
+        if (a[0], a[5]) == (b[0], b[5]) and a[2] < b[2]
+        for _ in range(copies[a[5]])
+    ]
+
+
 def _extracts(dice: random.Random, members: dict, make) -> list[tuple]:
     rows = []
     for extract_day in EXTRACT_DAYS:

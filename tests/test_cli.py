@@ -53,21 +53,58 @@ def test_a_query_is_read_in_ranges_with_its_condition_pushed_down(spark, url, ca
     write_table(frame(spark, schemas.SALES_ORDER, [*shop.ORDERS, just_after]), url, "sales_order")
     source = JdbcSource(spark, url, "(SELECT * FROM sales_order) orders")
     later = [row for row in shop.ORDERS if row[0] not in (101, 105)]
-    lines = source.read_after("entry_date", at("2018-03-01"), "order_number", 3)
-    assert lines.columns == schemas.SALES_ORDER.names
+    lines, mark = source.read_after("entry_date", at("2018-03-01"), "order_number", 3)
+    assert lines.columns == schemas.SALES_ORDER.names and mark == at("2018-03-02 00:10")
     assert bag(lines) == bag([*later, just_after])
-    assert bag(source.read_after("entry_date", just_after[4], "order_number", 3)) == bag(later)
+    assert bag(source.read_after("entry_date", just_after[4], "order_number", 3).rows) == bag(later)
     plan = plan_of(lines, capsys)
     assert "numPartitions=3" in plan and "WHERE entry_date >" in plan
 
 
+def test_a_source_that_grows_between_two_range_reads_loses_no_line(spark, url):
+    write_table(frame(spark, schemas.SALES_ORDER, shop.ORDERS), url, "sales_order")
+    source = JdbcSource(spark, url, "sales_order")
+    lines, mark = source.read_after("entry_date", at("1900-01-01"), "order_number", [103])
+    imported = lines.where("spark_partition_id() = 0").collect()
+    arriving = [shop.line(101, 1, 1, "2018-03-03", 1), shop.line(200, 1, 1, "2018-03-04", 1)]
+    write_table(frame(spark, schemas.SALES_ORDER, arriving), url, "sales_order", "append")
+    imported += lines.where("spark_partition_id() = 1").collect()
+    imported += source.read_after("entry_date", mark, "order_number", None).rows.collect()
+    assert bag(imported) == bag(shop.ORDERS + arriving)
+
+
+def test_a_query_is_staged_whole_even_if_its_split_column_has_nulls(spark, url, folder, tmp_path):
+    fill_database(spark, url, MARCH)
+    settings = tmp_path / "source.json"
+    settings.write_text(json.dumps({"url": url}))
+    query = "SELECT order_number, NULLIF(customer_number, 1) AS buyer FROM sales_order"
+    source = ["--jdbc", str(settings), "--query", query]
+    main(["import", folder.path, "buyers", *source, "--split-by", "buyer", "--ranges", "9"])
+    staged = [line for (line,) in spark.read.text(f"{folder.path}/staging/buyers").collect()]
+    buyers = ["101\t\\N", "101\t\\N", "102\t7", "103\t4", "104\t6", "105\t6", "106\t\\N"]
+    assert sorted(staged) == buyers
+
+
+def test_missed_nights_are_named_caught_up_and_can_be_rolled_back(spark, folder, tmp_path):
+    write_files(tmp_path / "landing", MARCH)
+    load = ["load", folder.path, "--files", str(tmp_path / "landing"), "--run-date"]
+    main([*load, "2018-03-01"])
+    with pytest.raises(SystemExit, match="no load has run for 2018-03-01"):
+        main([*load, "2018-03-03"])
+    main([*load, "2018-03-03", "--catch-up"])
+    facts = Warehouse(folder).fact_sales_order
+    assert bag(facts.read().select("order_date")) == {("2018-02-28",): 1, ("2018-03-01",): 3}
+    main(["rollback", folder.path, "2018-02-28"])
+    assert bag(facts.read().select("order_date")) == {("2018-02-28",): 1}
+
+
 def test_nightly_loads_from_a_database(spark, url, folder, tmp_path):
     settings = tmp_path / "source.json"
     settings.write_text(json.dumps({"url": url}))
     for load_day in (JANUARY, MARCH, JUNE):
         fill_database(spark, url, load_day)
         run_date = f"{load_day.year}-{load_day.month}-2"
-        main(["load", folder.path, "--jdbc", str(settings), "--run-date", run_date])
+        main(["load", folder.path, "--jdbc", str(settings), "--run-date", run_date, "--allow-gap"])
     assert shop.contents(Warehouse(folder)) == shop.EXPECTED
     main(["audit", folder.path])
 

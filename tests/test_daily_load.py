@@ -25,7 +25,7 @@ from tests.support import Stop, assert_same_table, bag, day, run_sql, write_inpu
 
 def load_of(warehouse: Warehouse, load_day, more_orders=()) -> DailyLoad:
     staged = shop.staged_on(warehouse.spark, load_day, more_orders)
-    return DailyLoad(Warehouse(warehouse.root), staged, load_day)
+    return DailyLoad(Warehouse(warehouse.root), staged, load_day, allow_gap=True)
 
 
 def files_of(folder: Folder, pattern: str) -> set[Path]:

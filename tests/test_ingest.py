@@ -5,6 +5,7 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starload import schemas
 from starload.errors import ChangedFileError
@@ -96,6 +97,17 @@ def test_an_import_stopped_before_saving_its_mark_resumes_exactly(spark, folder,
     assert all("run-2" in path for path in recent.inputFiles())
 
 
+@pytest.mark.parametrize("ranges", [None, 8, [5, 10**12]])
+def test_a_stand_in_is_read_once_in_even_ranges_despite_gaps_nulls_and_a_hot_key(spark, ranges):
+    key = f"CASE WHEN id % 50 = 0 THEN NULL WHEN id % 3 = 0 THEN 5 ELSE {10**12} + id END"
+    rows = spark.range(0, 90_000, 1, 12).selectExpr(f"{key} AS key", "id")
+    read = FrameSource(rows).read("key", ranges)
+    assert read.exceptAll(rows).isEmpty()
+    sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and len(sizes) > 1
+    assert ranges != 8 or max(sizes) < 90_000 / 4
+
+
 def test_literal_customers_are_checked_coerced_and_numbered_on(folder):
     inserts = CustomerInserts(folder)
     batch = [

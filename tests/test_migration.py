@@ -11,12 +11,6 @@ from tests.shop import JANUARY, JUNE, MARCH, line
 from tests.support import bag, day, frame
 
 
-def with_text_versions(schema):
-    return schemas.columns(
-        **{f.name: schemas.TEXT if f.name == "version" else f.dataType for f in schema}
-    )
-
-
 def resident(street):
     return "Alder", street, None, "Eastfield", "EF"
 
@@ -46,9 +40,9 @@ def test_migration_separates_versions_and_undoes_reruns_but_keeps_real_repeats(a
     ]
     orders = [(1, 1, "1", day("2018-02-01"), OPEN_END)] * 2
     legacy = LegacyWarehouse(
-        frame(any_spark, with_text_versions(schemas.DIM_CUSTOMER), customers),
-        frame(any_spark, with_text_versions(schemas.DIM_PRODUCT), products),
-        frame(any_spark, with_text_versions(schemas.DIM_ORDER), orders),
+        frame(any_spark, schemas.LEGACY_DIM_CUSTOMER, customers),
+        frame(any_spark, schemas.LEGACY_DIM_PRODUCT, products),
+        frame(any_spark, schemas.retyped(schemas.DIM_ORDER, version=schemas.TEXT), orders),
         frame(any_spark, schemas.FACT_SALES_ORDER, facts),
         frame(any_spark, schemas.SALES_ORDER, lines),
     )

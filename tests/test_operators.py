@@ -15,7 +15,7 @@ from starload.operators.copies import READ_POSITION, numbered_copies, with_read_
 from starload.operators.dimension import Dimension
 from starload.operators.lookup import HotKeys, lookup_join, measure_bytes, repeated_lookup
 from starload.operators.ordering import OrderedGroups, exact_quantiles, number_rows, top_per_group
-from starload.operators.pairs import pairs_within
+from starload.operators.pairs import pairs_gained, pairs_within, tiled_join
 from starload.operators.point_in_time import Timeline, with_versions
 from tests.support import bag, day, frame, plan_of, session_with
 
@@ -214,3 +214,19 @@ def test_point_in_time_lookup_takes_the_greatest_valid_key_and_never_multiplies(
     timeline = Timeline.of(frame(any_spark, schema, versions), Dimension("shop", "shop"), ["sign"])
     found = with_versions(frame(any_spark, "shop bigint, d date", probes), "d", [timeline], "left")
     assert bag(found) == bag((*probe, *valid(*probe)) for probe in probes)
+
+
+def test_a_tiled_join_equals_a_plain_one_and_spreads_a_key_that_is_hot_on_both_sides(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "16", limits.PAIR_ROWS: "20"})
+    first, second = skewed_keys(session, 400), skewed_keys(session, 300).toDF("key", "other")
+    joined = tiled_join(first, second, ["key"])
+    assert bag(joined) == bag(first.join(second, "key"))
+    assert largest_task_share(joined) < 0.2
+
+
+def test_one_late_row_is_paired_without_pairing_its_huge_group_again(spark):
+    old = spark.range(300_000).selectExpr("1 AS basket", "id AS item")
+    late = frame(spark, "basket int, item long", [(1, 7)])
+    gained = pairs_gained(late, old, ["basket"], "item")
+    counts = gained.selectExpr("count_if(item1 = 7)", "count_if(item2 = 7)", "count(*)")
+    assert tuple(counts.first()) == (299_992, 7, 299_999)

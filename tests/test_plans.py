@@ -1,13 +1,20 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from fractions import Fraction
+from unittest.mock import Mock
 
+import pytest
+
+from starload import schemas
+from starload.baskets.similarity import prefix_meetings
 from starload.jobs import JOBS
-from starload.plans import star
+from starload.operators.lookup import HotKeys
+from starload.plans import daily, star
 from starload.plans.facts import facts_of_day
 from starload.plans.window import ChangeWindow
 from starload.sources.inputs import read_input
-from tests.support import day, plan_of, write_inputs
+from tests.support import day, plan_of, session_with, write_inputs
 
 
 def scan_of(plan: str, table: str) -> str:
@@ -40,12 +47,56 @@ def test_pairs_shuffle_their_lines_once(spark, small_data, folder, capsys):
     assert "ReusedExchange" in plan_of(pairs, capsys)
 
 
-def test_bucketed_tables_join_without_a_shuffle(spark, medium_data, capsys):
-    plan = plan_of(JOBS["bucketed_order_tables"](spark, medium_data, buckets=3), capsys)
+def test_pairs_of_many_days_are_not_shuffled_once_they_are_made(spark, small_data, capsys):
+    facts = read_input(spark, small_data, "fact_sales_order").to(schemas.FACT_SALES_ORDER)
+    operators = re.findall(r"^\(\d+\) (\w+)", plan_of(star.pair_facts_by_day(facts), capsys), re.M)
+    assert operators.count("Exchange") == 1
+    assert operators.index("Exchange") < operators.index("Generate")
+
+
+def test_two_large_dimensions_take_one_pass_for_hot_keys(large_spark, small_data, monkeypatch):
+    passes = Mock(wraps=HotKeys.of_each)
+    monkeypatch.setattr(HotKeys, "of_each", passes)
+    star.read_sales(large_spark, small_data)
+    assert [call.args[1] for call in passes.call_args_list] == [
+        [["customer_number"], ["product_code"]]
+    ]
+
+
+def test_a_night_reads_its_window_from_staging_once(spark, small_data, monkeypatch, capsys):
+    plans = []
+
+    def noting_the_plan(*tables):
+        facts = facts_of_day(*tables)
+        plans.append(plan_of(facts, capsys))
+        return facts
+
+    monkeypatch.setattr(daily, "facts_of_day", noting_the_plan)
+    JOBS["daily_warehouse_load"](spark, small_data)
+    assert "InMemoryTableScan" in plans[0] and plans[0].count("sales_order.parquet") == 1
+
+
+def test_customers_who_buy_everything_add_work_in_proportion_to_the_catalogue(spark):
+    def meetings(products: int) -> int:
+        # Five customers buy everything, and each of the others five neighbouring products.
+        purchases = spark.range(10 * products).selectExpr(
+            "id div 10 AS product_code",
+            "if(id % 10 < 5, -1 - id % 10, id div 10 + id % 10) AS customer_number",
+        )
+        return prefix_meetings(purchases, 10, Fraction(2, 5)).count()
+
+    assert meetings(4000) < 4.1 * meetings(1000)
+
+
+@pytest.mark.parametrize("partitions", ["4", "200"])
+def test_bucketed_tables_join_without_a_shuffle(spark, medium_data, capsys, partitions):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": partitions})
+    plan = plan_of(JOBS["bucketed_order_tables"](session, medium_data, buckets=3), capsys)
     assert plan.count("Bucketed: true") == 2 and "Exchange" not in plan
 
 
 def test_a_swollen_bucket_is_read_by_many_tasks(spark, tmp_path, capsys):
     lines = [(number % 2 * number, None, None, None, None, None) for number in range(20_000)]
-    totals = JOBS["bucketed_order_tables"](spark, write_inputs(tmp_path, sales_order=lines))
+    data_dir = write_inputs(tmp_path, sales_order=lines)
+    totals = JOBS["bucketed_order_tables"](spark, data_dir, max_order_lines=9_999)
     assert "Bucketed: false" in plan_of(totals, capsys)

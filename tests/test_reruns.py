@@ -26,6 +26,7 @@ RERUNNABLE = [
     "dimension_rollback",
     "dropped_lines_report",
     "fact_history_backfill",
+    "fact_rekey_after_compaction",
     "order_dimension_load",
     "order_incremental_import",
     "order_lines_flat_export",
@@ -34,6 +35,7 @@ RERUNNABLE = [
     "pair_history_backfill",
     "product_dimension_load",
     "sales_summary_upsert",
+    "source_query_import",
     "stream_customer_dimension",
     "stream_fact_load",
     "stream_hourly_sales",
@@ -41,6 +43,7 @@ RERUNNABLE = [
     "stream_order_staging",
     "stream_product_pairs",
     "unused_version_purge",
+    "warehouse_catalog_init",
     "warehouse_initial_load",
 ]
 

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from starload import schemas
 from starload.plans import star
+from starload.sources.folders import Folder
 from starload.sources.inputs import INPUT_SCHEMAS, read_input
 from starload.sources.tables import VersionedTable
 from starload.sqltext import statement
@@ -15,7 +16,8 @@ from starload.streaming.facts import HourlySalesSink, ProductPairSink, SalesFact
 from starload.streaming.running import FileStream
 from starload.streaming.staging import OrderStagingSink
 from tests.awkward_data import awkward_tables
-from tests.support import Stop, assert_same_table, frame, run_sql, write_inputs
+from tests.shop import line
+from tests.support import Stop, assert_same_table, bag, frame, run_sql, stop, write_inputs
 
 TABLES = awkward_tables(seed=4)
 
@@ -106,6 +108,27 @@ def test_an_extract_is_merged_once_and_only_when_complete(spark, folder, data_di
     assert_matches(table.read(), "stream_customer_dimension", data_dir)
 
 
+def test_a_stop_inside_a_delivery_doubles_nothing(spark, folder, monkeypatch):
+    stream, counts = FileStream(folder, schemas.columns(id=schemas.BIGINT)), []
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Folder, "move_to", stop)
+        stream.deliver(spark.range(10), "only")
+    for _ in range(2):
+        stream.deliver(spark.range(10), "only")
+    stream.start(lambda batch, _: counts.append(batch.count())).awaitTermination()
+    assert counts == [10]
+
+
+def test_a_batch_stores_only_new_orders_and_lowered_dates(spark, folder):
+    sink = OrderDimensionSink(folder)
+    batches = {"new": [(1, 5), (2, 5)], "known": [(1, 5), (2, 6)], "earlier": [(1, 4), (2, 5)]}
+    for label, orders in batches.items():
+        lines = [line(number, 1, 1, f"2018-03-0{day}", 1) for number, day in orders]
+        sink(frame(spark, schemas.SALES_ORDER, lines), label)
+    assert [sink.changes.read([label]).count() for label in batches] == [2, 0, 1]
+    assert bag(sink.read().selectExpr("order_sk", "day(effective_date)")) == bag([(1, 4), (2, 5)])
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, folder):
     stream = FileStream(folder, schemas.columns(id=schemas.BIGINT), files_per_batch=1)
     seen = {}
