@@ -20,7 +20,8 @@ CLASHING_NAMES = (
 def prose(seed: int, words: int) -> str:
     """Lower-case words from a vocabulary so large that two texts share no phrase by chance."""
     dice = random.Random(seed)
-    return " ".join("".join(dice.choices("ghklmnoprstu", k=dice.randint(3, 7))) for _ in range(words))
+    letters = (dice.choices("ghklmnoprstu", k=dice.randint(3, 7)) for _ in range(words))
+    return " ".join(map("".join, letters))
 
 
 def words_of(text: str | None) -> list[str]:

@@ -20,7 +20,8 @@ OTHER_TEMPLATE = ChatTemplate("<|start|>", ": ", "<|end|>", "", controls=("<|sto
 
 
 def turns(spark, rows):
-    return with_clashing_columns(frame(spark, "conv_id long, turn long, role string, text string", rows))
+    schema = "conv_id long, turn long, role string, text string"
+    return with_clashing_columns(frame(spark, schema, rows))
 
 
 def digest(text: str) -> str:

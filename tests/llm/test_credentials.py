@@ -31,7 +31,8 @@ def b64(data: bytes) -> str:
 
 
 def armored(label: str, data: bytes) -> str:
-    return "\n".join([f"-----BEGIN {label}-----", *textwrap.wrap(b64(data), 64), f"-----END {label}-----"])
+    body = textwrap.fill(b64(data), 64)
+    return f"-----BEGIN {label}-----\n{body}\n-----END {label}-----"
 
 
 def token(algorithm: str, signature_bytes: int) -> str:
@@ -75,8 +76,9 @@ LOOKALIKES = [
     token("HS256", 31),
     token("none", 32),
 ]
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_SHAPES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }

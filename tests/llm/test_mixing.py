@@ -20,7 +20,8 @@ PROFILES = "doc_id long, source string, lang string, topic long, n_tokens long"
 
 def test_the_fit_equals_one_worked_out_by_hand(any_spark):
     """The odds ratio of 4 is kept, so equal margins call for tokens as 2 : 1 : 1 : 2."""
-    rows = [(1, "a", "x", 0, 400), (2, "a", "y", 0, 100), (3, "b", "x", 0, 200), (4, "b", "y", 0, 200)]
+    tokens = {("a", "x"): 400, ("a", "y"): 100, ("b", "x"): 200, ("b", "y"): 200}
+    rows = [(doc_id, *cell, 0, tokens[cell]) for doc_id, cell in enumerate(tokens, start=1)]
     targets = {"source": Tempered(0), "lang": {"x": 5, "y": 5}}
     mixture = mix_documents(frame(any_spark, PROFILES, rows), targets, Raking(1 / 3, 1e-3))
     probabilities = dict(mixture.select("doc_id", "probability").collect())

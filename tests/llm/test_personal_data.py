@@ -77,7 +77,7 @@ def phone_book() -> dict:
         # One seed, however often it is copied, vouches for nothing.
         *["invoice number +1 202 555 0100"] * 40,
     ]
-    return numbered(f"{prose(seed, 6)} {line}\n{prose(-seed, 3)}" for seed, line in enumerate(lines))
+    return numbered(f"{prose(n, 6)} {line}\n{prose(-n, 3)}" for n, line in enumerate(lines))
 
 
 def test_contexts_of_seeds_reveal_other_formats_which_teach_further_contexts(any_spark, phone_book):

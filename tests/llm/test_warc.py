@@ -26,7 +26,8 @@ LAYOUTS = {
     "sized-members": b"".join(gzip_member(record, 6) for record in RECORDS),
 }
 FOREIGN = (
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nContent-Length: 2\r\nNote: folded\r\n line\r\n\r\nhi\r\n\r\n"
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nContent-Length: 2\r\n"
+    b"Note: folded\r\n line\r\n\r\nhi\r\n\r\n"
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a.example/\r\n"
     b"Content-Type: application/http\r\nContent-Length: 23\r\n\r\n"
     b"HTTP/1.0 200 OK\r\n\r\nbody\r\n\r\n"
@@ -61,7 +62,7 @@ def test_sized_members_are_ordinary_gzip_and_unwanted_ones_are_not_inflated():
 
 
 @pytest.mark.parametrize(("session", "compression"), [("spark", 3), ("large_spark", 0)])
-def test_pages_come_back_exactly_and_copies_are_stored_once(request, tmp_path, session, compression):
+def test_pages_come_back_exactly_with_copies_stored_once(request, tmp_path, session, compression):
     spark = request.getfixturevalue(session)
     large, small = "é" * 500, "x" * 999
     htmls = [large, small, large, small, large, None, "", "\r\n\r\nWARC/1.1\0😀" * 100_000]
@@ -70,8 +71,8 @@ def test_pages_come_back_exactly_and_copies_are_stored_once(request, tmp_path, s
     odd_rows = [rows[0], (None, None, large)]
     uri = archive(spark, rows + odd_rows, tmp_path, compression=compression, file_bytes=1000)
     (tmp_path / "lost-task.warc.gz.open").write_bytes(b"half a file")
-    pages = read_pages(spark, uri).selectExpr("page_id", "record_type", "refers_to", "string(payload)")
-    assert bag(pages) == bag(
+    pages = read_pages(spark, uri)
+    assert bag(pages.selectExpr("page_id", "record_type", "refers_to", "string(payload)")) == bag(
         (page_id, *(("revisit", 4) if page_id in (0, 2) else ("response", None)), html or "")
         for page_id, _, html in rows
     )
@@ -81,7 +82,8 @@ def test_header_predicates_reach_the_reader_and_others_stay_with_spark(spark, tm
     (tmp_path / "foreign.warc").write_bytes(FOREIGN)
     condition = "record_type IN ('response', 'x') AND content_length > 5 AND length(payload) = 4"
     chosen = read_warc(spark, str(tmp_path)).where(condition)
-    assert bag(chosen.selectExpr("http_headers", "string(payload)")) == bag([("HTTP/1.0 200 OK", "body")])
+    messages = chosen.selectExpr("http_headers", "string(payload)")
+    assert bag(messages) == bag([("HTTP/1.0 200 OK", "body")])
     remaining = plan_of(chosen, capsys).partition("Condition :")[2].splitlines()[0]
     assert "payload" in remaining and "record_type" not in remaining
 
