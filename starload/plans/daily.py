@@ -145,17 +145,17 @@ class DailyLoad:
 
     def _check_day_order(self) -> None:
         MaintenanceLog(self.warehouse.root).require_finished()
-        latest = last_loaded_day(self.warehouse)
-        if latest is None or latest == self.load_day:
-            return
-        if latest > self.load_day:
+        latest, due = last_loaded_day(self.warehouse), first_day_due(self.warehouse)
+        if latest and latest > self.load_day:
             raise LoadOrderError(f"{latest} has been loaded; cannot load {self.load_day}")
+        if due is None or self.load_day <= due:
+            return
         # Moving on would leave that day without its facts, as it could never be resumed.
-        if first_day_due(self.warehouse) == latest:
+        if due == latest:
             raise LoadOrderError(f"finish the load of {latest} before that of {self.load_day}")
-        missing = days_from(latest + ONE_DAY, self.load_day - ONE_DAY)
-        if missing and not self.allow_gap:
-            days = f"{missing[0]} to {missing[-1]}" if missing[1:] else missing[0]
+        if not self.allow_gap:
+            last_missed = self.load_day - ONE_DAY
+            days = due if due == last_missed else f"{due} to {last_missed}"
             raise LoadOrderError(f"no load has run for {days}; catch up before {self.load_day}")
 
     def _stored_window(self) -> ChangeWindow:
@@ -218,11 +218,14 @@ def catch_up(
 
 
 def first_day_due(warehouse: Warehouse) -> date | None:
-    """The day at which a catch-up has to begin; none before the first daily load."""
-    latest = last_loaded_day(warehouse)
-    if latest is None or 0 < len(LoadLog(warehouse.root).finished(latest)) < len(Step):
-        return latest
-    return latest + ONE_DAY
+    """The day at which a catch-up has to begin; none if nothing was ever loaded."""
+    if latest := last_loaded_day(warehouse):
+        is_unfinished = 0 < len(LoadLog(warehouse.root).finished(latest)) < len(Step)
+        return latest if is_unfinished else latest + ONE_DAY
+    if latest_load_day(warehouse.dim_product) == CALENDAR_START:
+        # The initial load may have seen only a part of its last day.
+        return max(warehouse.fact_days(), default=None)
+    return None
 
 
 def warehouse_totals(warehouse: Warehouse) -> DataFrame:

@@ -30,7 +30,8 @@ SELECT
     profile.data_type,
     table_name LIKE '%_sales_order' AND column_name = 'order_date' AS is_partition,
     table_name LIKE '%_sales_order' AND column_name = 'order_sk'
-        OR table_name <> 'dim_date' AND table_name || '_sk' = 'dim_' || column_name AS is_bucket_key,
+        OR table_name <> 'dim_date' AND table_name || '_sk' = 'dim_' || column_name
+        AS is_bucket_key,
     profile.row_count,
     profile.null_count,
     profile.distinct_count

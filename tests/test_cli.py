@@ -124,6 +124,8 @@ def test_an_initial_and_a_nightly_load_from_files(spark, folder, tmp_path):
     write_files(tmp_path / "first", MARCH)
     load = ["load", folder.path, "--files", str(tmp_path / "first"), "--database", "from_files"]
     main([*load, "--initial"])
+    with pytest.raises(SystemExit, match="no load has run for 2018-03-01 to 2018-03-03"):
+        main([*load, "--run-date", "2018-03-05"])
     main([*load, "--run-date", "2018-03-02"])
     assert bag(city_sales(Database("from_files", folder))) == bag(
         [
