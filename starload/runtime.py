@@ -30,6 +30,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def java_class(spark: SparkSession, name: str) -> Any:
+    """A class of the session's JVM. PySpark has no file API of its own, so Hadoop's is used."""
+    return getattr(spark._jvm, name)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for a path, and the path in its terms."""
+    located = java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def new_scratch_path(spark: SparkSession) -> str:
     """A path in the checkpoint folder that nothing else uses."""
     return f"{checkpoint_dir(spark).rstrip('/')}/starload-{uuid.uuid4().hex}"
@@ -45,11 +56,14 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but through Parquet files, whose true size Spark can see.
 
     Loops need this. A checkpoint keeps Spark's size estimate, which every join multiplies, until
-    after some passes the arithmetic on it takes longer than the job.
+    after some passes the arithmetic on it takes longer than the job. The files are removed when
+    the application ends.
     """
     spark = rows.sparkSession
     path = new_scratch_path(spark)
     rows.write.parquet(path)
+    file_system, written = locate(spark, path)
+    file_system.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from starload.errors import ForeignTableError, StarloadError
-from starload.runtime import new_scratch_path
+from starload.runtime import java_class, locate, new_scratch_path
 
 _CLAIMS = "_tables"
 
@@ -32,8 +32,8 @@ class Folder:
         if not statuses:
             return []
         # The paths cross from the JVM as one string, since each call costs a round trip.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        paths = java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = java_class(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         scheme, depth = listed.partition(":/")[0], pattern.count("/") + 1
         return sorted(tuple(match.split("/")[-depth:]) for match in listed.split(f",{scheme}:/"))
 
@@ -76,12 +76,7 @@ class Folder:
         return self / name
 
     def _locate(self, name: str):
-        path = self._java("org.apache.hadoop.fs.Path")((self / name).path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-    def _java(self, class_name: str):
-        # PySpark has no file API of its own; this is the library's only use of the JVM gateway.
-        return getattr(self.spark._jvm, class_name)
+        return locate(self.spark, (self / name).path)
 
 
 def work_folder(spark: SparkSession, root: str | None = None) -> Folder:
