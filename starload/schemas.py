@@ -1,7 +1,6 @@
 """The sales star schema: column types of every table, and the rules of its two dimensions."""
 
 from pyspark.sql.types import (
-    BooleanType,
     ByteType,
     DataType,
     DateType,
@@ -19,7 +18,6 @@ from starload.operators.dimension import Dimension
 BIGINT = LongType()
 INT = IntegerType()
 TINYINT = ByteType()
-FLAG = BooleanType()
 TEXT = StringType()
 DAY = DateType()
 MOMENT = TimestampNTZType()

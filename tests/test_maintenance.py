@@ -63,7 +63,7 @@ def loaded(spark, first_night, tmp_path):
     return copy
 
 
-def test_facts_keep_their_product_through_compaction_load_and_compaction(spark, folder, monkeypatch):
+def test_facts_keep_their_product_through_a_load_between_compactions(spark, folder, monkeypatch):
     warehouse = Warehouse(folder)
     versions = [
         (1, 10, "Lamp", "Light", 1, JANUARY, FEBRUARY),
@@ -86,7 +86,8 @@ def test_facts_keep_their_product_through_compaction_load_and_compaction(spark,
     compact_and_rekey(warehouse)
     sold = warehouse.sales().select("order_number", "product_code", "order_amount")
     assert bag(sold) == bag([(9, 10, 10), (1, 10, 10), (1, 20, 20)])
-    assert bag(warehouse.com_sales_order.read()) == bag([(MARCH_KEY, 1, 1, 1, 10, 3, 20, str(FIRST))])
+    pairs = warehouse.com_sales_order.read()
+    assert bag(pairs) == bag([(MARCH_KEY, 1, 1, 1, 10, 3, 20, str(FIRST))])
 
 
 def test_a_rollback_and_catch_up_equal_a_history_without_the_bad_night(
@@ -96,7 +97,8 @@ def test_a_rollback_and_catch_up_equal_a_history_without_the_bad_night(
         return staged(spark, load_day, [10, 20, 40])
 
     clean, warehouse = loaded("clean"), loaded()
-    after_first, first_files = shop.contents(warehouse), data_files(warehouse.fact_sales_order.folder)
+    after_first = shop.contents(warehouse)
+    first_files = data_files(warehouse.fact_sales_order.folder)
     bad = staged(spark, SECOND, [5, 10, 30], customer=(1, "Wrong", "9 Way", 1, "York", "PA"))
     DailyLoad(warehouse, bad, SECOND).run()
     with pytest.raises(LoadOrderError, match="roll back the whole warehouse"):

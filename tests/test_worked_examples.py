@@ -1,4 +1,4 @@
-"""Reports, audits and basket jobs on rows made up for the tests, with results worked out by hand."""
+"""Reports, audits and basket jobs worked out by hand, on rows made up for the tests."""
 
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
@@ -139,7 +139,11 @@ SALES_RESULTS = {
     "category_pair_sales": [(JAN, "Light", "Light", 2, 1, 30)],
     "customer_moves_between_states": [("PA", "NY", 1, 1, 31)],
     "customer_rfm_scores": [(1, 33, 2, 27, 1, 3, 3), (2, 33, 1, 0, 1, 1, 1)],
-    "customer_cohort_retention": [(JAN, 0, 1, 1, 1, 20), (JAN, 1, 1, 1, 1, 7), (FEB, 0, 1, 1, 1, 0)],
+    "customer_cohort_retention": [
+        (JAN, 0, 1, 1, 1, 20),
+        (JAN, 1, 1, 1, 1, 7),
+        (FEB, 0, 1, 1, 1, 0),
+    ],
     "order_amount_outliers": [(*FOR_WITHDRAWN_PRODUCT, 10)],
     "order_header_fact": [
         (1, 1, at("2024-01-31"), at("2024-01-31"), 3, 2, 20, False),
