@@ -76,7 +76,7 @@ def read_pages(spark: SparkSession, uri: str) -> DataFrame:
 
     def records(record_type: str, **options: bool) -> DataFrame:
         page_id = F.try_element_at("headers", F.lit(PAGE_ID_HEADER.lower())).try_cast("long")
-        of_type = read_warc(spark, uri, **options).where(F.col("record_type") == record_type)
+        of_type = read_warc(spark, uri, F.col("record_type") == record_type, **options)
         return of_type.withColumns({"page_id": page_id, "url": F.col("target_uri")})
 
     page = ["page_id", "url", "record_type"]

@@ -13,8 +13,9 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,19 +65,23 @@ _BUFFER_BYTES = 2**20
 
 
 def register(spark: SparkSession) -> None:
-    """Make the format known to a session, and let Python sources take predicates."""
+    """Make the format known to a session, and let Python sources take predicates.
+
+    With ``spark.read.format("warc")``, load once per set of filters; ``read_warc`` needs no care.
+    """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     # Spark looks for Python sources in the thread's active session, which no public call sets.
     spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
-def read_warc(spark: SparkSession, uri: str, **options: str | int | bool) -> DataFrame:
+def read_warc(
+    spark: SparkSession, uri: str, where: Column | str = "true", **options: str | int | bool
+) -> DataFrame:
     """The records of a file, or of all ``*.warc`` and ``*.warc.gz`` files below a folder.
 
-    Predicates on the columns of ``HEADER_COLUMNS`` are decided before a payload is touched. A
-    missing header is null, and a folder without archives has no rows. Call this once for each
-    set of predicates: Spark keeps those pushed into a Python source with the DataFrame.
+    What ``where`` says about the columns of ``HEADER_COLUMNS`` is decided before a payload is
+    touched. A missing header is null, and a folder without archives has no rows.
 
     Options:
         payloads: false reads the headers alone.
@@ -84,7 +89,10 @@ def read_warc(spark: SparkSession, uri: str, **options: str | int | bool) -> Dat
         skip_damaged: true ends a damaged file at its last whole record, instead of failing.
     """
     register(spark)
-    return spark.read.format(WarcSource.name()).options(**options).load(uri)
+    records = spark.read.format(WarcSource.name()).options(**options).load(uri).where(where)
+    # Spark 4.1 keeps one set of pushed predicates for all uses of a loaded Python source, so two
+    # uses with different filters get wrong rows. No later filter is pushed past this condition.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, uri: str, **options: int) -> None:

@@ -81,13 +81,20 @@ def test_pages_come_back_exactly_with_copies_stored_once(request, tmp_path, sess
 def test_header_predicates_reach_the_reader_and_others_stay_with_spark(spark, tmp_path, capsys):
     (tmp_path / "foreign.warc").write_bytes(FOREIGN)
     condition = "record_type IN ('response', 'x') AND content_length > 5 AND length(payload) = 4"
-    chosen = read_warc(spark, str(tmp_path)).where(condition)
+    chosen = read_warc(spark, str(tmp_path), condition)
     messages = chosen.selectExpr("http_headers", "string(payload)")
     assert bag(messages) == bag([("HTTP/1.0 200 OK", "body")])
     remaining = plan_of(chosen, capsys).partition("Condition :")[2].splitlines()[0]
     assert "payload" in remaining and "record_type" not in remaining
 
 
+def test_one_dataframe_serves_several_filters(spark, tmp_path):
+    (tmp_path / "foreign.warc").write_bytes(FOREIGN)
+    types = read_warc(spark, str(tmp_path)).select("record_type")
+    both = types.where("record_type = 'response'").union(types.where("record_type = 'warcinfo'"))
+    assert bag(both) == bag(types) == bag([("response",), ("warcinfo",)])
+
+
 @pytest.mark.parametrize(
     ("predicate", "types"),
     [
