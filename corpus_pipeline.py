@@ -8,6 +8,8 @@ All stages treat odd rows alike. Rows without ``doc_id`` go, rows that share one
 columns are dropped, null labels are kept as they are, and an empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from starload.llm.near_duplicates import near_duplicate_groups
 from starload.llm.quality import apply_policy, quality_ledger
 from starload.operators.lookup import lookup_join
 from starload.runtime import materialize_as_table
+from starload.session import build_session
 from starload.sources.inputs import read_input
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -84,3 +87,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mixture")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
