@@ -112,7 +112,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinMaxHash = MinMaxHash())
     sketches = sketches.withColumn("original", F.coalesce("original", "doc_id"))
 
     stars = materialize_as_table(_stars(sketches.where("doc_id = original")))
-    candidates = texts.join(stars.select("doc_id").distinct(), "doc_id")
+    candidates = lookup_join(texts, stars.select("doc_id").distinct(), ["doc_id"])
     sets = candidates.mapInArrow(partial(_full_sets, settings), "doc_id long, shingles binary")
     components = _components(stars, materialize_as_table(sets), settings)
 
@@ -145,7 +145,7 @@ def _components(stars: DataFrame, sets: DataFrame, settings: MinMaxHash) -> Data
     """``doc_id`` and ``component`` of every candidate, exact for all pairs that share a star."""
 
     def links_within(tasks: DataFrame) -> DataFrame:
-        grouped = tasks.select("star", "task", "doc_id").join(sets, "doc_id")
+        grouped = lookup_join(sets, tasks.select("star", "task", "doc_id"), ["doc_id"])
         forests = grouped.groupBy("star", "task").applyInArrow(
             lambda block: _spanning_forest(block, settings.min_percent), _LINKS
         )
