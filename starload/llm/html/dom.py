@@ -22,8 +22,8 @@ _FURNITURE_ROLES = {
     *("navigation", "menu", "menubar", "banner", "contentinfo", "complementary"),
     *("search", "form", "dialog", "alert", "alertdialog"),
 }
-_ADVERT_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo"}
-_FURNITURE_WORDS = _ADVERT_WORDS | {
+_FURNITURE_WORDS = {
+    *("ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo"),
     *("nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination"),
     *("header", "masthead", "footer", "sidebar", "related", "share", "social"),
     *("banner", "notice", "cookie", "cookies", "consent", "popup", "newsletter", "subscribe"),
@@ -93,19 +93,20 @@ def parse_page(html: str) -> Element:
 
 
 def _drop_furniture(element: Element, page_chars: int) -> None:
-    # A class such as "with-sidebar", or a form, may wrap the whole page. That is no furniture.
     element.children = [
         child
         for child in element.children
-        if not child.is_furniture
-        or (child.has_headline and 2 * child.chars > page_chars and not _is_page_header(child))
+        if not child.is_furniture or _holds_the_article(child, page_chars)
     ]
     for child in element.children:
         _drop_furniture(child, page_chars)
 
 
-def _is_page_header(element: Element) -> bool:
-    return element.tag == "header" or element.names[-1:] in (("header",), ("masthead",))
+def _holds_the_article(element: Element, page_chars: int) -> bool:
+    """A form or a class such as "with-sidebar" may wrap the page, and an article has many tags."""
+    is_page_header = element.tag == "header" or element.names[-1:] in (("header",), ("masthead",))
+    is_bulk = 2 * element.chars > page_chars and not is_page_header
+    return element.has_headline and (is_bulk or element.tag in ("article", "main"))
 
 
 class _TreeBuilder:

@@ -49,6 +49,7 @@ def unmarked_page(number: int) -> str:
         ('<title>t</title><script>"</p><p>x"</script><!-- <p>y --><p title="a>b">z', "z"),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul><table><tr><td>e<td>f", "a\nb\nc\nd\ne\nf"),
         ("<p>one <button>Share</button>two</p><p hidden>no</p><p>cut <a hre", "one two\ncut"),
+        ('<article class="tag-social"><h1>Short</h1></article><aside>Far longer</aside>', "Short"),
         ("<div>" * 5000 + "deep", "deep"),
         ('<form><div class="with-sidebar"><h1>Title</h1><p>Body</p></div></form>', "Title\nBody"),
         (
