@@ -27,7 +27,7 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Anything that could identify someone: groups of digits, or a token with a digit or an at sign.
 _CANDIDATE = (
     r"(?<![\w@+./-])(?:"
-    r"[+(]?[0-9]++(?:[\x20()./-]{1,2}[0-9]++)++(?![\w@])"
+    r"[+(]?[0-9]++(?:[\x20()./-]{1,2}[0-9]++(?![\w@]))++"
     r"|(?=[A-Za-z_+./-]*+[0-9@])[\w@+]++(?:[./-][\w@+]++)*+)"
 )
 _CONTEXT_CHARS = 64

@@ -60,7 +60,7 @@ def test_seeds_equal_a_plain_search(spark):
 
 
 def test_very_long_runs_are_searched_to_their_end(spark):
-    text = f"{'x' * 300_000} {'1 ' * 100_000}, {'1.' * 50_000}x last@post.example"
+    text = f"{'x' * 300_000} {'1 ' * 100_000}1x {'1.' * 50_000}x last@post.example"
     assert ("email", "last@post.example") in values_found(spark, {1: text}, Bootstrap(passes=0))
 
 
