@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.lookup import fixed_width_bytes, lookup_join
-from starload.runtime import materialize, materialize_as_table
+from starload.runtime import materialize_side_table
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -17,15 +17,15 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     and the links are rewritten between the leaders. A star collapses at once and a chain shrinks
     to about a third, so the number of passes is logarithmic.
     """
-    links = materialize_as_table(_distinct_links(links.toDF("a", "b")))
+    links = materialize_side_table(_distinct_links(links.toDF("a", "b")))
     passes = []
     while link_count := links.count():
         size_bytes = fixed_width_bytes(2 * link_count, 3)
-        leaders = materialize(_choose_leaders(links, size_bytes, seed=len(passes)))
+        leaders = materialize_side_table(_choose_leaders(links, size_bytes, seed=len(passes)))
         passes.append((leaders, size_bytes))
         for end in ("a", "b"):
             links = _follow(links, end, leaders, size_bytes)
-        links = materialize_as_table(_distinct_links(links))
+        links = materialize_side_table(_distinct_links(links))
 
     nodes = nodes.toDF("node")
     if not passes:
@@ -33,7 +33,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     # Composing from the last pass backwards keeps all but the final joins small.
     linked, size_bytes = passes.pop()
     for leaders, leader_bytes in reversed(passes):
-        linked = materialize(_follow(leaders, "leader", linked, size_bytes))
+        linked = materialize_side_table(_follow(leaders, "leader", linked, size_bytes))
         size_bytes = leader_bytes
     summaries = linked.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")

@@ -67,6 +67,14 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_side_table(rows: DataFrame) -> DataFrame:
+    """``materialize_as_table`` for keys or links that are far smaller than what they come from.
+
+    They are written as one file per core, rather than as a tiny file per task of a large shuffle.
+    """
+    return materialize_as_table(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Rows read from files, dealt over all cores if the files have too few splits to busy them.
 
