@@ -28,7 +28,7 @@ from starload.llm.tokens import (
     window_hashes,
 )
 from starload.operators.lookup import lookup_join
-from starload.runtime import materialize_as_table
+from starload.runtime import materialize_as_table, materialize_side_table
 from starload.sources.inputs import read_input
 
 # The seed filter never has more than this many 64-bit cells, which is 32 MiB.
@@ -75,7 +75,7 @@ def benchmark_overlaps(
     items = distinct.select("item", "text").mapInArrow(
         partial(_describe_items, settings), "item long, item_words array<long>, seeds array<long>"
     )
-    items = materialize_as_table(items.join(distinct.drop("text"), "item"))
+    items = materialize_side_table(items.join(distinct.drop("text"), "item"))
     item_seeds = items.select(
         "item", F.size("item_words").alias("size"), F.posexplode("seeds").alias("start", "seed")
     )
@@ -87,9 +87,9 @@ def benchmark_overlaps(
     excerpts = materialize_as_table(excerpts)
     doc_seeds = excerpts.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
 
-    probes = materialize_as_table(_decisive_seeds(item_seeds, doc_seeds, settings))
+    probes = materialize_side_table(_decisive_seeds(item_seeds, doc_seeds, settings))
     met = lookup_join(doc_seeds, probes, ["seed"]).select("doc_id", "item").distinct()
-    pairs = lookup_join(materialize_as_table(met), items.drop("seeds"), ["item"])
+    pairs = lookup_join(materialize_side_table(met), items.drop("seeds"), ["item"])
     pairs = pairs.join(excerpts.drop("seeds"), "doc_id")
 
     def tile(item_words: pa.Array, doc_words: pa.Array, places: pa.Array) -> pa.Array:
@@ -103,7 +103,7 @@ def benchmark_overlaps(
     )
     covered = F.expr("aggregate(tiles.words, 0L, (total, words) -> total + words)")
     return (
-        materialize_as_table(tiled)
+        materialize_side_table(tiled)
         .where(100 * covered >= settings.min_percent * F.col("size"))
         .select("doc_id", "item_id", (covered / F.col("size")).alias("coverage"), "tiles")
     )
@@ -152,7 +152,8 @@ def _decisive_seeds(item_seeds: DataFrame, doc_seeds: DataFrame, settings: Tilin
     An item's most common seeds are left out for as long as all of them together cover too little
     of it. So a stock phrase does not pair every document with every item, and no match is lost.
     """
-    seen = item_seeds.join(doc_seeds.groupBy("seed").agg(F.count("*").alias("docs")), "seed")
+    frequencies = doc_seeds.groupBy("seed").agg(F.count("*").alias("docs"))
+    seen = lookup_join(item_seeds, frequencies, ["seed"])
     word = F.explode(F.sequence("start", F.col("start") + settings.min_match - 1))
     needed = F.ceil(F.col("size") * settings.min_percent / 100).cast("int")
     cutoffs = (
