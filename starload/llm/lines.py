@@ -102,8 +102,8 @@ def remove_lines(docs: DataFrame, repeats: DataFrame, carry: Sequence[str] = ())
 
     old_lines = F.split("text", "\n")
     new_text = F.when(removed.isNull(), F.col("text")).otherwise(let(old_lines, remaining))
-    joined = one_row_per_id(docs, "doc_id", "text", *carry).join(removals, "doc_id", "left")
-    cleaned = joined.select(
+    rows = one_row_per_id(docs, "doc_id", "text", *carry)
+    cleaned = lookup_join(rows, materialize_as_table(removals), ["doc_id"], "left").select(
         "doc_id",
         new_text.alias("text"),
         *carry,
@@ -132,7 +132,7 @@ def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     wanted = places.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    return texts.join(wanted, "doc_id").select(
+    return lookup_join(texts, materialize_as_table(wanted), ["doc_id"]).select(
         "doc_id", F.inline(let(F.split("text", "\n"), chosen))
     )
 
