@@ -30,7 +30,7 @@ from starload.llm.tokens import (
     small_batches,
 )
 from starload.operators.lookup import lookup_join, salted_join
-from starload.runtime import materialize_as_table
+from starload.runtime import materialize_as_table, materialize_side_table
 from starload.sources.inputs import read_input
 
 _VARIANTS_PER_BATCH = 2**18
@@ -103,7 +103,7 @@ def remove_lines(docs: DataFrame, repeats: DataFrame, carry: Sequence[str] = ())
     old_lines = F.split("text", "\n")
     new_text = F.when(removed.isNull(), F.col("text")).otherwise(let(old_lines, remaining))
     rows = one_row_per_id(docs, "doc_id", "text", *carry)
-    cleaned = lookup_join(rows, materialize_as_table(removals), ["doc_id"], "left").select(
+    cleaned = lookup_join(rows, materialize_side_table(removals), ["doc_id"], "left").select(
         "doc_id",
         new_text.alias("text"),
         *carry,
@@ -122,7 +122,7 @@ def _place() -> Column:
 def _sharing_a_segment(distinct: DataFrame) -> DataFrame:
     segments = distinct.select("earlier.*", F.explode("segments").alias("segment"))
     shared = segments.groupBy("segment").count().where("count > 1").drop("count")
-    return lookup_join(segments, materialize_as_table(shared), ["segment"], "left_semi")
+    return lookup_join(segments, materialize_side_table(shared), ["segment"], "left_semi")
 
 
 def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     wanted = places.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    return lookup_join(texts, materialize_as_table(wanted), ["doc_id"]).select(
+    return lookup_join(texts, materialize_side_table(wanted), ["doc_id"]).select(
         "doc_id", F.inline(let(F.split("text", "\n"), chosen))
     )
 
@@ -148,7 +148,7 @@ def _join_variants(suspects: DataFrame, bound: EditBound) -> DataFrame:
     variants = suspects.mapInArrow(partial(_emit_variants, bound), schema)
     owner = F.xxhash64("doc_id", "line")
     owners = variants.groupBy("variant").agg((F.min(owner) < F.max(owner)).alias("is_shared"))
-    shared = materialize_as_table(owners.where("is_shared").select("variant"))
+    shared = materialize_side_table(owners.where("is_shared").select("variant"))
     subsets = "sequence(0, shiftleft(1, size(gaps)) - 1)"
     replaced = "filter(gaps, (gap, index) -> bit_get(subset, index) = 1)"
     keyed = lookup_join(variants, shared, ["variant"], "left_semi").select(
@@ -171,7 +171,7 @@ def _verified(candidates: DataFrame, suspects: DataFrame, bound: EditBound) -> D
         return pa.array([edit_distance(*pair, bound.edits) for pair in pairs], pa.int32())
 
     earlier_texts = suspects.select(_place().alias("earlier"), F.col("text").alias("earlier_text"))
-    pairs = salted_join(materialize_as_table(candidates), earlier_texts, ["earlier"]).join(
+    pairs = salted_join(materialize_side_table(candidates), earlier_texts, ["earlier"]).join(
         suspects.select(_place().alias("place"), "text"), "place"
     )
     return (
