@@ -6,7 +6,16 @@ import re
 from collections.abc import Iterator
 from contextlib import suppress
 
-_ARMOR = r"-----BEGIN [A-Z0-9 ]++-----[A-Za-z0-9+/=\s\\]++-----END [A-Z0-9 ]++-----"
+_ARMOR_HEADER = r"[\w-]{1,40}+: [^\n]{0,200}+\n"
+_ARMOR = (
+    rf"-----BEGIN [A-Z0-9 ]++-----\s*+(?:{_ARMOR_HEADER})*+"
+    r"[A-Za-z0-9+/=\s\\]++-----END [A-Z0-9 ]++-----"
+)
+# What is no part of the encoded data: armor with its headers and checksum, and line breaks.
+_PACKAGING = (
+    rf"-----BEGIN [A-Z0-9 ]+-----\s*(?:{_ARMOR_HEADER})*|-----END [A-Z0-9 ]+-----"
+    r"|\n=[\w+/]{4}|\\[rn]|[\s\\]"
+)
 _TOKEN = r"(?<![\w-])e[wy][\w-]{10,}+\.[\w-]*+\.[\w-]{20,}+"
 # Base64 in either alphabet, which includes hex, on one line or wrapped over several.
 _BLOB = r"(?<![\w+/-])(?=[\w+/-]{60})(?:[\w+/-]{60,}+\r?\n(?=[\w+/-]))*+[\w+/-]++={0,2}"
@@ -19,6 +28,8 @@ _CONSTRUCTED = 0x20
 # Beginnings of the object ids for password-based encryption in PKCS #5 and PKCS #12.
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# The packet tag of a secret key, with each of its versions.
+_OPENPGP_SECRET_KEYS = {(5, b"\4"), (5, b"\5"), (5, b"\6")}
 # The bytes in a signature, by token algorithm (RFC 7518 and RFC 8037).
 _SIGNATURE_BYTES = {
     "HS256": {32},
@@ -53,8 +64,12 @@ def _signed_token(text: str) -> str | None:
 
 
 def _encoded_secret(text: str) -> str | None:
-    for data in _decodings(re.sub(r"-----(?:BEGIN|END) [A-Z0-9 ]+-----|\\[rn]|[\s\\]", "", text)):
-        for parse in (_der_key, _openssh_key, _web_key, _nested_secret):
+    cipher = re.search(r"\nDEK-Info: [\w-]+,((?:[0-9A-F]{16}){1,2})\s", text)
+    for data in _decodings(re.sub(_PACKAGING, "", text)):
+        # Of a key encrypted inside its armor, only the length in whole cipher blocks shows.
+        if cipher and len(data) >= 64 and len(data) % (len(cipher[1]) // 2) == 0:
+            return "encrypted_private_key"
+        for parse in (_der_key, _openssh_key, _openpgp_key, _web_key, _nested_secret):
             with suppress(*_MALFORMED):
                 if found := parse(data):
                     return found
@@ -131,6 +146,27 @@ def _openssh_key(data: bytes) -> str | None:
     return "openssh_private_key" if has_one_key and is_whole else None
 
 
+def _openpgp_key(data: bytes) -> str | None:
+    """A secret-key packet and further packets, which fill the data exactly (RFC 4880)."""
+    packets, at = [], 0
+    while at < len(data):
+        header, first = data[at : at + 2]
+        if header < 0x80:
+            return None
+        if header < 0xC0:
+            tag, width = header >> 2 & 0x0F, 1 << (header & 3)
+            length = int.from_bytes(data[at + 1 : at + 1 + width])
+        else:
+            tag, width = header & 0x3F, 1 if first < 192 else 2 if first < 224 else 5
+            offset = {1: 0, 2: 0xC000 - 192, 5: 0xFF << 32}[width]
+            length = max(int.from_bytes(data[at + 1 : at + 1 + width]) - offset, 0)
+        at += 1 + width
+        packets.append((tag, data[at : at + 1]))
+        at += length
+    begins_well = len(packets) > 1 and packets[0] in _OPENPGP_SECRET_KEYS
+    return "openpgp_private_key" if begins_well and at == len(data) else None
+
+
 def _web_key(data: bytes) -> str | None:
     match json.loads(data):
         case {"kty": "RSA" | "EC" | "OKP", "d": str()} | {"kty": "oct", "k": str()}:

@@ -30,8 +30,8 @@ def b64(data: bytes) -> str:
     return base64.b64encode(data).decode()
 
 
-def armored(label: str, data: bytes) -> str:
-    body = textwrap.fill(b64(data), 64)
+def armored(label: str, data: bytes, headers: str = "", checksum: str = "") -> str:
+    body = headers + textwrap.fill(b64(data), 64) + checksum
     return f"-----BEGIN {label}-----\n{body}\n-----END {label}-----"
 
 
@@ -50,6 +50,8 @@ PASSWORD_SCHEME = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")), der(0x3
 ELLIPTIC = der(0x30, der(2, b"\1"), der(4, noise(48)), der(0xA1, der(3, noise(37))))
 OPENSSH = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1"
 OPENSSH += ssh_strings(noise(51), noise(136))
+OPENPGP = b"\x95\x01\x00\x04" + noise(255) + b"\xb4\x03Bob" + b"\xc2\xc0\x08" + noise(200)
+CIPHER = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0A' * 16}\n\n"
 PKCS8 = armored("PRIVATE KEY", der(0x30, der(2, b"\0"), RSA_ALGORITHM, der(4, RSA)))
 SECRETS = {
     armored("RSA PRIVATE KEY", RSA): "rsa_private_key",
@@ -62,6 +64,8 @@ SECRETS = {
     textwrap.fill(b64(ELLIPTIC), 64): "ec_private_key",
     armored("OPENSSH PRIVATE KEY", OPENSSH): "openssh_private_key",
     b64(json.dumps({"kty": "oct", "k": b64(noise(32))}).encode()): "private_web_key",
+    armored("PGP PRIVATE KEY BLOCK", OPENPGP, "Version: 1\n\n", "\n=AbCd"): "openpgp_private_key",
+    armored("RSA PRIVATE KEY", noise(608), CIPHER): "encrypted_private_key",
     token("HS256", 32): "signed_token",
     token("RS256", 256): "signed_token",
 }
@@ -71,6 +75,9 @@ LOOKALIKES = [
     armored("RSA PRIVATE KEY", RSA[:8] + b"\x41" + RSA[9:]),
     armored("OPENSSH PRIVATE KEY", OPENSSH[:-3]),
     armored("PUBLIC KEY", der(0x30, RSA_ALGORITHM, der(3, noise(140)))),
+    armored("PGP PRIVATE KEY BLOCK", OPENPGP[:-1]),
+    armored("PGP PUBLIC KEY BLOCK", b"\x99" + OPENPGP[1:]),
+    armored("RSA PRIVATE KEY", noise(600), CIPHER),
     b64(noise(300)),
     b64(prose(1, 30).encode()),
     token("HS256", 31),
