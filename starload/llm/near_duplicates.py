@@ -24,12 +24,16 @@ from pyspark.sql import functions as F
 from starload.llm.corpus import texts_of
 from starload.llm.tokens import Sequences, hash_words, scramble, small_batches, window_hashes
 from starload.operators.components import connected_components
-from starload.operators.lookup import lookup_join
-from starload.runtime import materialize_as_table
+from starload.operators.lookup import Lookup, lookup_join, lookup_joins
+from starload.runtime import materialize_as_table, materialize_side_table
 from starload.sources.inputs import read_input
 
 _LINKS = "doc_id long, leader long"
 _MATRIX_CELLS = 2**22
+# The size of a block in the first pass, as a share of the full size.
+_FIRST_PASS_SHARE = 1 / 8
+# The share of a component from which the stars that have it as their core are merged.
+_MERGED_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -111,9 +115,9 @@ def near_duplicate_groups(docs: DataFrame, settings: MinMaxHash = MinMaxHash())
     sketches = lookup_join(sketches, originals, ["digest"], "left")
     sketches = sketches.withColumn("original", F.coalesce("original", "doc_id"))
 
-    stars = materialize_as_table(_stars(sketches.where("doc_id = original")))
+    stars = materialize_side_table(_stars(sketches.where("doc_id = original")))
     candidates = lookup_join(texts, stars.select("doc_id").distinct(), ["doc_id"])
-    sets = candidates.mapInArrow(partial(_full_sets, settings), "doc_id long, shingles binary")
+    sets = candidates.mapInArrow(partial(_full_sets, settings), "doc_id long, shingles array<long>")
     components = _components(stars, materialize_as_table(sets), settings)
 
     labels = components.select(F.col("doc_id").alias("original"), "component")
@@ -127,7 +131,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinMaxHash = MinMaxHash())
 
 def _shared_by_several(rows: DataFrame, key: str, smallest_id: str) -> DataFrame:
     groups = rows.groupBy(key).agg(F.min("doc_id").alias(smallest_id), F.count("*").alias("size"))
-    return materialize_as_table(groups.where("size > 1").drop("size"))
+    return materialize_side_table(groups.where("size > 1").drop("size"))
 
 
 def _stars(sketches: DataFrame) -> DataFrame:
@@ -142,43 +146,88 @@ def _stars(sketches: DataFrame) -> DataFrame:
 
 
 def _components(stars: DataFrame, sets: DataFrame, settings: MinMaxHash) -> DataFrame:
-    """``doc_id`` and ``component`` of every candidate, exact for all pairs that share a star."""
+    """``doc_id`` and ``component`` of every candidate, exact for all pairs that share a star.
+
+    A small star is settled by one task. In a large one, a first pass finds the bulk of the group
+    in linear time, and a second looks only at what that leaves open.
+    """
 
     def links_within(tasks: DataFrame) -> DataFrame:
         grouped = lookup_join(sets, tasks.select("star", "task", "doc_id"), ["doc_id"])
-        forests = grouped.groupBy("star", "task").applyInArrow(
+        return grouped.groupBy("star", "task").applyInArrow(
             lambda block: _spanning_forest(block, settings.min_percent), _LINKS
         )
-        return materialize_as_table(forests)
 
-    block_counts = stars.groupBy("star").agg(_blocks_needed(settings))
+    block_counts = stars.groupBy("star").agg(_blocks_needed(settings, _FIRST_PASS_SHARE))
     large = materialize_as_table(block_counts.where("blocks > 1"))
     members = lookup_join(stars, large, ["star"], "left")
-    # In a large star each document joins two blocks, and this overlap ties the blocks together.
-    two_blocks = F.array(*(_block(draw, 2 * F.col("blocks")) for draw in (1, 2)))
-    tasks = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(two_blocks)
-    links = links_within(members.withColumn("task", F.explode(F.array_distinct(tasks))))
-    found = connected_components(sets.select("doc_id"), links)
-    found = materialize_as_table(found.select(F.col("node").alias("doc_id"), "component"))
+    in_small, in_large = members.where("blocks IS NULL"), members.where("blocks IS NOT NULL")
+    tasks = in_small.selectExpr("star", "0L AS task", "doc_id").union(_two_blocks_each(in_large))
+    found = connected_components(sets.select("doc_id"), links_within(tasks))
+    found = materialize_side_table(found.withColumnRenamed("node", "doc_id"))
     if large.isEmpty():
         return found
 
-    unsettled = members.where("blocks IS NOT NULL").drop("blocks").join(found, "doc_id")
-    more_links = links_within(_stray_tasks(materialize_as_table(unsettled), settings))
-    merged = connected_components(sets.select("doc_id"), found.union(more_links))
-    return materialize_as_table(merged.select(F.col("node").alias("doc_id"), "component"))
+    unsettled = _stars_with_strays(lookup_join(in_large, found, ["doc_id"]))
+    hopeful = _within_reach(materialize_side_table(unsettled), sets, settings.min_percent)
+    more_links = links_within(_stray_tasks(materialize_side_table(hopeful), settings))
+    return _joined_by(materialize_as_table(more_links), found)
 
 
-def _stray_tasks(members: DataFrame, settings: MinMaxHash) -> DataFrame:
-    """Tasks in which every stray of a star meets every other member.
+def _two_blocks_each(members: DataFrame) -> DataFrame:
+    """Put each document in a block of its first two large stars. The overlap ties the blocks."""
+    own = members.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("star", "blocks"))).alias("stars")
+    )
+    two = F.posexplode(F.expr("array(stars[0], coalesce(get(stars, 1), stars[0]))"))
+    chosen = own.select("doc_id", two.alias("draw", "choice")).select("doc_id", "draw", "choice.*")
+    return chosen.select("star", _block(F.col("draw"), 2 * F.col("blocks")).alias("task"), "doc_id")
+
+
+def _stars_with_strays(members: DataFrame) -> DataFrame:
+    """The members of the stars that hold more than one component.
+
+    Those of a star's largest component, its core, need not meet each other any more; the rest are
+    strays. Stars that each hold much of the same component are merged, so that their strays meet
+    it once.
+    """
+    shares = members.groupBy("star", "component", "size").count()
+    cores = shares.groupBy("star").agg(
+        F.max(F.struct("count", "component", "size")).alias("core"), F.count("*").alias("parts")
+    )
+    members = lookup_join(members, materialize_as_table(cores.where("parts > 1")), ["star"])
+    holds_much = F.col("core.count") >= _MERGED_SHARE * F.col("core.size")
+    return members.select(
+        F.array("core.component", F.when(~holds_much, F.col("star"))).alias("star"),
+        *("doc_id", "n_shingles", "component"),
+        (F.col("component") != F.col("core.component")).alias("is_stray"),
+    ).distinct()
+
 
-    The members of a star's largest component need not meet each other any more. The rest are
-    strays, and each block of them gets a task with each block of the star.
+def _within_reach(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The members that could still be linked to another component of their star.
+
+    A document has at most as many shingles in common with a partner as it shares with all other
+    components together. This rules out documents that merely have a passage or template in common.
     """
-    sizes = members.groupBy("star", "component").count()
-    cores = sizes.groupBy("star").agg(F.expr("max(struct(count, component)).component AS core"))
-    members = lookup_join(members, materialize_as_table(cores), ["star"])
-    members = members.withColumn("is_stray", F.col("component") != F.col("core"))
+    held = lookup_join(sets, members, ["doc_id"]).select(
+        *members.columns, F.explode("shingles").alias("shingle")
+    )
+    holders = held.groupBy("star", "shingle").agg(
+        (F.min("component") < F.max("component")).alias("crosses"),
+        F.min("n_shingles").alias("smallest"),
+    )
+    crossing = materialize_side_table(holders.where("crosses"))
+    shared = lookup_join(held, crossing, ["star", "shingle"])
+    bounds = shared.groupBy(members.columns).agg(
+        F.count("*").alias("common"), F.min("smallest").alias("smallest")
+    )
+    least_union = F.expr("n_shingles + greatest(smallest - common, 0)")
+    return bounds.where(100 * F.col("common") >= min_percent * least_union)
+
+
+def _stray_tasks(members: DataFrame, settings: MinMaxHash) -> DataFrame:
+    """Give each block of a star's strays a task with each block of the star."""
     shapes = (
         members.groupBy("star", "is_stray")
         .agg(_blocks_needed(settings))
@@ -188,20 +237,34 @@ def _stray_tasks(members: DataFrame, settings: MinMaxHash) -> DataFrame:
     members = lookup_join(members, materialize_as_table(shapes.where("strays > 0")), ["star"])
     # The stray blocks have the lowest numbers.
     strays, blocks, is_stray = F.col("strays"), F.col("blocks"), F.col("is_stray")
-    own = F.when(is_stray, _block(0, strays)).otherwise(strays + _block(0, blocks - strays))
+    own = _block(is_stray, F.when(is_stray, strays).otherwise(blocks - strays))
+    own += F.when(is_stray, 0).otherwise(strays)
     partners = F.sequence(F.lit(0), F.when(is_stray, blocks).otherwise(strays) - 1)
     paired = members.select("star", "doc_id", own.alias("own"), F.explode(partners).alias("other"))
     return paired.withColumn("task", F.sort_array(F.array("own", "other")))
 
 
-def _blocks_needed(settings: MinMaxHash) -> Column:
+def _joined_by(links: DataFrame, found: DataFrame) -> DataFrame:
+    """The components once further links between documents have joined some of them."""
+    ends = [
+        Lookup(found.selectExpr(f"doc_id AS {end}", f"component AS of_{end}"), [end])
+        for end in links.columns
+    ]
+    bridges = lookup_joins(links, ends).drop(*links.columns).where("of_doc_id <> of_leader")
+    nodes = bridges.select(F.explode(F.array(*bridges.columns))).distinct()
+    joined = connected_components(nodes, bridges).toDF("component", "joined", "parts")
+    relabelled = lookup_join(found, materialize_as_table(joined), ["component"], "left")
+    return relabelled.select("doc_id", F.coalesce("joined", "component").alias("component"))
+
+
+def _blocks_needed(settings: MinMaxHash, share: float = 1) -> Column:
     by_documents = F.count("*") / settings.block_documents
     by_shingles = F.sum("n_shingles") / settings.block_shingles
-    return F.ceil(F.greatest(by_documents, by_shingles)).alias("blocks")
+    return F.ceil(F.greatest(by_documents, by_shingles) / share).alias("blocks")
 
 
-def _block(draw: int, count: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit(draw), "star", "doc_id"), count)
+def _block(draw: Column, count: Column) -> Column:
+    return F.pmod(F.xxhash64(draw, "star", "doc_id"), count)
 
 
 def _sketch(settings: MinMaxHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,19 +281,18 @@ def _sketch(settings: MinMaxHash, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _full_sets(settings: MinMaxHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        packed = [found.tobytes() for found in settings.shingle_sets(batch["text"])]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(packed)})
+        sets = settings.shingle_sets(batch["text"])
+        yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets.to_arrow()})
 
 
 def _spanning_forest(block: pa.Table, min_percent: int) -> pa.Table:
     """Link each document of a block to the smallest one that confirmed links lead to."""
     block = block.sort_by("doc_id")
-    sets = [np.frombuffer(packed, np.uint64) for packed in block["shingles"].to_pylist()]
-    sizes = np.array([len(found) for found in sets])
-    common = _intersection_sizes(np.concatenate(sets), sizes)
+    sizes = pc.list_value_length(block["shingles"]).to_numpy().astype(np.int64)
+    common = _intersection_sizes(pc.list_flatten(block["shingles"]).to_numpy(), sizes)
     is_linked = 100 * common >= min_percent * (sizes[:, None] + sizes - common)
-    leaders = np.full(len(sets), -1)
-    for leader in range(len(sets)):
+    leaders = np.full(len(block), -1)
+    for leader in range(len(block)):
         reached = [leader] if leaders[leader] < 0 else []
         while len(reached):
             leaders[reached] = leader

@@ -56,6 +56,7 @@ def texts() -> dict:
     [
         ("spark", MinMaxHash()),
         ("spark", MinMaxHash(shingle_words=2)),
+        ("spark", MinMaxHash(shingle_words=2, block_documents=40)),
         ("large_spark", MinMaxHash(shingle_words=2, block_documents=3)),
     ],
 )
