@@ -85,7 +85,8 @@ class OrderImport:
         new_lines, mark = source.read_after("entry_date", self.mark(), "order_number", self._ranges)
         run = len(runs) + 1
         self.staging.append(new_lines.withColumn("import_run", F.lit(run)), f"run-{run}")
-        self._save_mark(f"run-{run}", mark)
+        # A run that brought nothing gets the lowest mark, so that no reader looks at it.
+        self._save_mark(f"run-{run}", mark if mark > self.mark() else FIRST_MARK)
         log.info("order import %d: staged up to %s", run, mark)
 
     def mark(self) -> datetime:

@@ -89,9 +89,10 @@ class HotKeys:
             F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
             for keys in key_sets
         ]
-        inspected = rows.select(F.array(*hashes).alias("hashes")).sample(_INSPECTED_SHARE, seed=0)
         counts = (
-            inspected.select(F.posexplode("hashes").alias("join", "hash"))
+            rows.select(F.array(*hashes).alias("hashes"))
+            .sample(fraction=_INSPECTED_SHARE, seed=0)
+            .select(F.posexplode("hashes").alias("join", "hash"))
             .groupingSets([["join"], ["join", "hash"]], "join", "hash")
             .count()
         )
