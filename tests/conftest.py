@@ -13,7 +13,9 @@ from tests.support import LARGE_DATA_PLANS, session_with
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which the optimising compiler does not pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
