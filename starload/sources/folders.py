@@ -80,5 +80,11 @@ class Folder:
 
 
 def work_folder(spark: SparkSession, root: str | None = None) -> Folder:
-    """Where a job keeps its tables: ``root``, or else a new folder in the checkpoint folder."""
-    return Folder(spark, root or new_scratch_path(spark))
+    """Where a job keeps its tables: ``root``, or else a folder that ends with the application."""
+    if root:
+        return Folder(spark, root)
+    path = new_scratch_path(spark)
+    file_system, created = locate(spark, path)
+    file_system.mkdirs(created)
+    file_system.deleteOnExit(created)
+    return Folder(spark, path)
