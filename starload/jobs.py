@@ -30,7 +30,11 @@ from starload.maintenance.dimensions import (
     dimension_version_compaction,
     unused_version_purge,
 )
-from starload.maintenance.facts import fact_rekey_after_compaction, pair_fact_repair
+from starload.maintenance.facts import (
+    fact_rekey_after_compaction,
+    pair_fact_repair,
+    stale_fact_key_repair,
+)
 from starload.maintenance.migration import legacy_warehouse_migration
 from starload.maintenance.orders import (
     bucketed_order_tables,
@@ -161,6 +165,7 @@ JOBS = {
         bucketed_order_tables,
         fact_rekey_after_late_extract,
         fact_rekey_after_compaction,
+        stale_fact_key_repair,
         pair_fact_repair,
         dropped_lines_replay,
         legacy_warehouse_migration,

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from starload import schemas
 from starload.functions.money import as_total, total
 from starload.maintenance.dimensions import COMPACTION, compact_products, product_key_maps
-from starload.operators.lookup import lookup_join
+from starload.operators.lookup import Lookup, lookup_join, lookup_joins
+from starload.operators.point_in_time import Timeline, with_versions
 from starload.plans import star
 from starload.plans.facts import rebuild_pairs
 from starload.plans.logs import MaintenanceLog
 from starload.plans.warehouse import FACTS, Warehouse, open_warehouse
 from starload.runtime import materialize
+from starload.schemas import CUSTOMERS, PRODUCTS
 
 
 def rekey_products(warehouse: Warehouse, key_map: DataFrame) -> None:
@@ -21,11 +23,43 @@ def rekey_products(warehouse: Warehouse, key_map: DataFrame) -> None:
     affected = lookup_join(sales.read(), moves, ["product_sk"], "left_semi")
     days = [day for (day,) in affected.select("order_date").distinct().collect()]
     moved = lookup_join(sales.read(days), moves, ["product_sk"], "left")
-    rekeyed = moved.withColumn("product_sk", F.coalesce("kept_sk", "product_sk")).drop("kept_sk")
-    rekeyed = materialize(rekeyed)
+    rekeyed = moved.withColumn("product_sk", F.coalesce("kept_sk", "product_sk"))
+    _replace_days(warehouse, days, rekeyed)
+
+
+def refresh_stale_keys(warehouse: Warehouse) -> list[str]:
+    """Move facts whose version is not valid on their day to the member's version that is.
+
+    A key that leads to no row, or whose member has no version on that day, stays as it is. Only
+    the days affected are rewritten, in both facts; they are returned.
+    """
+    MaintenanceLog(warehouse.root).require_finished()
+    tables = {CUSTOMERS: warehouse.dim_customer, PRODUCTS: warehouse.dim_product}
+    named, valid, refreshed = [], [], {}
+    for dimension, table in tables.items():
+        key, versions = dimension.surrogate_key, table.read()
+        validity = [f"effective_date AS {key}_from", f"expiry_date AS {key}_until"]
+        is_stale = F.expr(f"order_day < {key}_from OR order_day >= {key}_until")
+        named.append(Lookup(versions.selectExpr(key, dimension.key, *validity), [key], is_stale))
+        valid.append(Timeline.of(versions, dimension).renamed(f"valid_{key}").materialized())
+        refreshed[key] = F.coalesce(f"valid_{key}", key)
+
+    def with_valid_keys(facts: DataFrame) -> DataFrame:
+        stale = lookup_joins(star.with_order_day(facts), named, "left")
+        return with_versions(stale, "order_day", valid, "left")
+
+    sales = warehouse.fact_sales_order
+    affected = with_valid_keys(sales.read()).dropna("all", subset=[f"valid_{k}" for k in refreshed])
+    days = sorted(day for (day,) in affected.select("order_date").distinct().collect())
+    _replace_days(warehouse, days, with_valid_keys(sales.read(days)).withColumns(refreshed))
+    return days
+
+
+def _replace_days(warehouse: Warehouse, days: list[str], rekeyed: DataFrame) -> None:
+    rekeyed = materialize(rekeyed.select(schemas.FACT_SALES_ORDER.names))
     # Pairs go first: while the sales still hold old keys, a rerun finds the same days again.
     rebuild_pairs(warehouse, days, rekeyed)
-    sales.replace_partitions(days, rekeyed)
+    warehouse.fact_sales_order.replace_partitions(days, rekeyed)
 
 
 def compact_and_rekey(warehouse: Warehouse) -> None:
@@ -99,6 +133,15 @@ def fact_rekey_after_compaction(
     return warehouse.fact_sales_order.read()
 
 
+def stale_fact_key_repair(
+    spark: SparkSession, data_dir: str, *, root: str | None = None
+) -> DataFrame:
+    """Give stored facts with outdated keys the versions valid on their day; return the sales."""
+    warehouse = open_warehouse(spark, data_dir, root, "dim_customer", "dim_product", *FACTS)
+    refresh_stale_keys(warehouse)
+    return warehouse.fact_sales_order.read()
+
+
 def pair_fact_repair(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Rebuild the days on which the bought-together fact disagrees with the sales fact."""
     return repair_pairs(open_warehouse(spark, data_dir, root, *FACTS))

@@ -36,6 +36,7 @@ RERUNNABLE = [
     "product_dimension_load",
     "sales_summary_upsert",
     "source_query_import",
+    "stale_fact_key_repair",
     "stream_customer_dimension",
     "stream_fact_load",
     "stream_hourly_sales",
