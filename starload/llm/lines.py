@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, islice
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.corpus import WORD, let, one_row_per_id, texts_of
+from starload.llm.corpus import let, one_row_per_id, texts_of
 from starload.llm.tokens import (
     KarpRabin,
     Sequences,
@@ -75,7 +76,7 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
     schema = "doc_id long, line int, digest binary, segments array<long>"
     lines = materialize_as_table(texts.mapInArrow(partial(_describe_lines, bound), schema))
     distinct = lines.groupBy("digest", "segments").agg(
-        F.min(_place()).alias("earlier"), F.count("*").alias("copies")
+        _first_place().alias("earlier"), F.count("*").alias("copies")
     )
     distinct = materialize_as_table(distinct)
     originals = distinct.where("copies > 1").select("digest", "earlier")
@@ -88,8 +89,8 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
 def remove_lines(docs: DataFrame, repeats: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every document without its ``repeated_lines``; the others keep their order and spelling.
 
-    Returns ``doc_id``, ``text``, the columns to ``carry``, ``n_lines`` (before), ``n_exact`` and
-    ``n_near`` (removed), and ``emptied`` if no word is left. A null text stays null.
+    Returns ``doc_id``, ``text``, the columns to ``carry``, the numbers of lines removed as
+    ``n_exact`` and ``n_near``, and ``emptied`` if that left no word. A null text stays null.
     """
     removals = repeats.groupBy("doc_id").agg(
         F.collect_list("line").alias("_removed"), F.count_if(F.col("distance") > 0).alias("_near")
@@ -107,18 +108,23 @@ def remove_lines(docs: DataFrame, repeats: DataFrame, carry: Sequence[str] = ())
         "doc_id",
         new_text.alias("text"),
         *carry,
-        F.zeroifnull(F.array_size(old_lines)).cast("long").alias("n_lines"),
         (F.zeroifnull(F.array_size(removed)) - near).alias("n_exact"),
         near.alias("n_near"),
     )
     has_lost = F.col("n_exact") + F.col("n_near") > 0
-    return cleaned.withColumn("emptied", has_lost & ~F.col("text").rlike(WORD))
+    return cleaned.withColumn("emptied", has_lost & (F.ltrim("text", F.lit(whitespace)) == ""))
 
 
 def _place() -> Column:
     return F.struct("doc_id", "line")
 
 
+def _first_place() -> Column:
+    """The least place of a group. Ordered by a number, unlike by a struct, it needs no sort."""
+    order = F.col("doc_id").cast("decimal(19,0)") * 2**31 + F.col("line")
+    return F.struct(*(F.min_by(name, order).alias(name) for name in ("doc_id", "line")))
+
+
 def _sharing_a_segment(distinct: DataFrame) -> DataFrame:
     segments = distinct.select("earlier.*", F.explode("segments").alias("segment"))
     shared = segments.groupBy("segment").count().where("count > 1").drop("count")

@@ -198,7 +198,7 @@ def _rake_in_spark(cells: DataFrame, dimensions: int, settings: Raking) -> DataF
 
 def _profile(topics: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        words = hash_words(batch["text"], pc.utf8_lower)
+        words = hash_words(pc.utf8_lower(batch["text"]))
         columns = {name: batch[name] for name in ("doc_id", "source", "lang")}
         yield pa.record_batch(
             {**columns, "topic": _dominant_groups(words, topics), "n_tokens": words.lengths}

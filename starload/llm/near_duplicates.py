@@ -67,7 +67,7 @@ class MinMaxHash:
 
     def shingle_sets(self, texts: pa.Array) -> Sequences:
         """The distinct shingles of each text as sorted 64-bit hashes, with A to Z lower-cased."""
-        words = hash_words(texts, pc.ascii_lower)
+        words = hash_words(pc.ascii_lower(texts))
         windows = Sequences(window_hashes(words.values, self.shingle_words), words.offsets)
         sets = []
         for tokens, shingles in zip(words, windows):

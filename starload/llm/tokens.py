@@ -12,6 +12,7 @@ import xxhash
 _SLICE_BYTES = 2**21
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,13 +111,33 @@ def hash_words(
     ``normalise`` rewrites the distinct words. Those that it empties are left out.
     """
     pieces = pc.ascii_split_whitespace(texts)
-    encoded = pieces.flatten().dictionary_encode()
-    vocabulary = normalise(encoded.dictionary) if normalise else encoded.dictionary
-    spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    tokens = hashes[encoded.indices.to_numpy()]
+    if normalise:
+        encoded = pieces.flatten().dictionary_encode()
+        tokens = _hash_strings(normalise(encoded.dictionary))[encoded.indices.to_numpy()]
+    else:
+        tokens = _hash_strings(pieces.flatten())
     words = Sequences.of_lengths(tokens, pc.list_value_length(pieces).to_numpy())
-    return words.only(np.flatnonzero(tokens != np.uint64(xxhash.xxh3_64_intdigest(b""))))
+    return words.only(np.flatnonzero(tokens != _hash_strings(pa.array([""]))))
+
+
+def _hash_strings(strings: pa.StringArray) -> np.ndarray:
+    """Short strings, which is nearly all, are hashed as two 64-bit words without a Python loop."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    padded = bytes(data or b"") + bytes(8)
+    eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+
+    def leading(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return eight_from[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
+
+    hashes = scramble(leading(starts, sizes) + sizes.astype(np.uint64) * np.uint64(_BASE))
+    longer = np.flatnonzero(sizes > 8)
+    hashes[longer] = scramble(hashes[longer] ^ leading(starts[longer] + 8, sizes[longer] - 8))
+    longest = longer[sizes[longer] > 16]
+    spans = zip(bounds[longest].tolist(), bounds[longest + 1].tolist())
+    hashes[longest] = np.array([xxhash.xxh3_64_intdigest(padded[a:b]) for a, b in spans], np.uint64)
+    return hashes
 
 
 def hash_characters(texts: pa.Array) -> Sequences:

@@ -83,12 +83,12 @@ def test_only_the_earliest_stays_of_long_lines_and_of_a_large_family(spark):
     docs = documents(spark, texts)
     assert bag(remove_lines(docs, repeated_lines(docs), carry=["lang"])) == bag(
         [
-            (1, texts[1], "en", 4, 0, 0, False),
-            (2, "\nits own", None, 4, 1, 1, False),
-            (3, family[0], "en", 3000, 0, 2999, False),
-            (4, "", None, 2, 1, 0, True),
-            (5, None, "en", 0, 0, 0, False),
-            (6, "", None, 1, 0, 0, False),
+            (1, texts[1], "en", 0, 0, False),
+            (2, "\nits own", None, 1, 1, False),
+            (3, family[0], "en", 0, 2999, False),
+            (4, "", None, 1, 0, True),
+            (5, None, "en", 0, 0, False),
+            (6, "", None, 0, 0, False),
         ]
     )
 
