@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starload import schemas
 from starload.functions.money import as_total, total
 from starload.maintenance.dimensions import COMPACTION, compact_products, product_key_maps
+from starload.operators.dimension import KeyMode
 from starload.operators.lookup import Lookup, lookup_join, lookup_joins
 from starload.operators.point_in_time import Timeline, with_versions
 from starload.plans import star
@@ -67,6 +68,7 @@ def compact_and_rekey(warehouse: Warehouse) -> None:
 
     A key map is applied once. Loads are refused until then, and after a stop this goes on there.
     """
+    warehouse.fix_key_mode(KeyMode.SEQUENCE)
     log, table = MaintenanceLog(warehouse.root), warehouse.dim_product
     label = log.unfinished() or ""
     if label.startswith(COMPACTION) and label in table.labels():

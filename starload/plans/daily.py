@@ -95,7 +95,7 @@ class DailyLoad:
 
     def run(self, until: Step | None = None) -> None:
         """Run the steps that have not finished: all of them, or ``until`` and those it needs."""
-        self._check_day_order()
+        self._check_may_run()
         if self.refuse_empty_extracts:
             self.staged.require_members()
         finished = self.finished_steps()
@@ -110,7 +110,7 @@ class DailyLoad:
 
     def redo(self) -> None:
         """Run every step again, for instance to take in orders that were staged since."""
-        self._check_day_order()
+        self._check_may_run()
         self._log.reopen(self.load_day)
         self.run()
 
@@ -121,7 +121,7 @@ class DailyLoad:
             LoadOrderError: a step it needs, the load before or maintenance has not finished, a
                 later day has been loaded, or an earlier one is missing.
         """
-        self._check_day_order()
+        self._check_may_run()
         finished = self.finished_steps()
         for stage in STAGES:
             if step in stage:
@@ -143,7 +143,8 @@ class DailyLoad:
         self._log.record(self.load_day, step)
         log.info("load of %s: %s is written", self.load_day, step)
 
-    def _check_day_order(self) -> None:
+    def _check_may_run(self) -> None:
+        self.warehouse.fix_key_mode(self.key_mode)
         MaintenanceLog(self.warehouse.root).require_finished()
         latest, due = last_loaded_day(self.warehouse), first_day_due(self.warehouse)
         if latest and latest > self.load_day:

@@ -23,6 +23,7 @@ def load_from_scratch(
 
     First versions begin with the calendar, so that orders of any age find them.
     """
+    warehouse.fix_key_mode(key_mode)
     window = ChangeWindow(CALENDAR_START)
     customers, products = (replace(each, key_mode=key_mode) for each in (CUSTOMERS, PRODUCTS))
     run_together(

@@ -7,7 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starload import schemas
+from starload.errors import StarloadError
 from starload.functions.dates import calendar
+from starload.operators.dimension import KeyMode
 from starload.operators.lookup import Lookup, lookup_joins
 from starload.operators.point_in_time import Timeline
 from starload.plans import star
@@ -62,6 +64,17 @@ class Warehouse:
         copies = [partial(getattr(self, name).start_from, rows) for name, rows in tables.items()]
         run_together(self.spark, *copies)
 
+    def fix_key_mode(self, mode: KeyMode) -> None:
+        """Record how this warehouse gives out keys, and refuse another way from then on.
+
+        Mixing the two would give one key to different members.
+        """
+        markers = self.root / "_key_mode"
+        if not (recorded := markers.find("[a-z]*")):
+            markers.touch(str(mode))
+        elif recorded != [(mode,)]:
+            raise StarloadError(f"this warehouse has {recorded[0][0]} keys, not {mode} ones")
+
     def fact_days(self) -> list[date]:
         """The days for which either fact has a partition, ascending."""
         days = {*self.fact_sales_order.partitions(), *self.com_sales_order.partitions()}

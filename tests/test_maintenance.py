@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from starload import schemas
-from starload.errors import ForeignTableError, InvalidExtractError, LoadOrderError
+from starload.errors import ForeignTableError, InvalidExtractError, LoadOrderError, StarloadError
 from starload.functions.dates import ONE_DAY, OPEN_END, days_from
 from starload.jobs import JOBS
 from starload.maintenance import facts as fact_maintenance
@@ -229,6 +229,8 @@ def test_a_load_with_natural_keys_leaves_the_legacy_rows_as_they_are(spark, fold
     load = DailyLoad(warehouse, staged(spark, FIRST, [10, 20]), FIRST, KeyMode.NATURAL)
     load.run()
     load.redo()
+    with pytest.raises(StarloadError, match="has natural keys"):
+        replace(load, key_mode=KeyMode.SEQUENCE, load_day=SECOND).run()
     closed = [(*stored[0][:-1], FIRST)] * 2
     added = (10, 10, "Lamp", "Light", "3", FIRST, OPEN_END)
     assert bag(warehouse.dim_product.read()) == bag([*closed, *stored[2:], added])
