@@ -1,13 +1,14 @@
-"""What counts as a document, and column expressions that several operators share."""
+"""What counts as a document, and the steps and expressions that several operators share."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.runtime import on_all_cores
+from starload.runtime import materialize_as_table, on_all_cores
 
 WORD = r"[^\x20\x09-\x0D]+"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def one_row_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -28,6 +29,20 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs, "doc_id", "text").fillna({"text": ""})
 
 
+def map_and_store(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """Store the result of ``mapInArrow``, giving it batches of a few megabytes.
+
+    Spark's default of 64 would be held several times over by each task, outside the JVM's heap.
+    """
+    conf = texts.sparkSession.conf
+    before = conf.get(_BATCH_BYTES)
+    conf.set(_BATCH_BYTES, "4m")
+    try:
+        return materialize_as_table(texts.mapInArrow(function, schema))
+    finally:
+        conf.set(_BATCH_BYTES, before)
+
+
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

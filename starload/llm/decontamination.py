@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.corpus import texts_of
+from starload.llm.corpus import map_and_store, texts_of
 from starload.llm.tokens import (
     KarpRabin,
     Sequences,
@@ -28,7 +28,7 @@ from starload.llm.tokens import (
     window_hashes,
 )
 from starload.operators.lookup import lookup_join
-from starload.runtime import materialize_as_table, materialize_side_table
+from starload.runtime import materialize_side_table
 from starload.sources.inputs import read_input
 
 # The seed filter never has more than this many 64-bit cells, which is 32 MiB.
@@ -80,11 +80,11 @@ def benchmark_overlaps(
         "item", F.size("item_words").alias("size"), F.posexplode("seeds").alias("start", "seed")
     )
     seed_filter = docs.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
-    excerpts = texts_of(docs).mapInArrow(
+    excerpts = map_and_store(
+        texts_of(docs),
         partial(_excerpts, settings, seed_filter),
         "doc_id long, doc_words array<long>, places array<long>, seeds array<long>",
     )
-    excerpts = materialize_as_table(excerpts)
     doc_seeds = excerpts.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
 
     probes = materialize_side_table(_decisive_seeds(item_seeds, doc_seeds, settings))

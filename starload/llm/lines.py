@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.corpus import let, one_row_per_id, texts_of
+from starload.llm.corpus import let, map_and_store, one_row_per_id, texts_of
 from starload.llm.tokens import (
     KarpRabin,
     Sequences,
@@ -74,7 +74,7 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
     """
     texts = texts_of(docs)
     schema = "doc_id long, line int, digest binary, segments array<long>"
-    lines = materialize_as_table(texts.mapInArrow(partial(_describe_lines, bound), schema))
+    lines = map_and_store(texts, partial(_describe_lines, bound), schema)
     distinct = lines.groupBy("digest", "segments").agg(
         _first_place().alias("earlier"), F.count("*").alias("copies")
     )

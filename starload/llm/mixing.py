@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starload import limits
 from starload.functions.draws import uniform_draw
-from starload.llm.corpus import one_row_per_id
+from starload.llm.corpus import map_and_store, one_row_per_id
 from starload.llm.tokens import Sequences, hash_words, small_batches
 from starload.operators.lookup import lookup_join, measure_bytes, salted_join
 from starload.runtime import materialize_as_table
@@ -68,7 +68,7 @@ def profile_documents(docs: DataFrame, topics: int = 8) -> DataFrame:
     """
     rows = one_row_per_id(docs, "doc_id", "text", "lang", "source").fillna({"text": ""})
     schema = "doc_id long, source string, lang string, topic long, n_tokens long"
-    return materialize_as_table(rows.mapInArrow(partial(_profile, topics), schema))
+    return map_and_store(rows, partial(_profile, topics), schema)
 
 
 def mix_documents(

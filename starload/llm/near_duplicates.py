@@ -21,13 +21,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.corpus import texts_of
+from starload.llm.corpus import map_and_store, texts_of
 from starload.llm.tokens import Sequences, hash_words, scramble, small_batches, window_hashes
 from starload.operators.components import connected_components
 from starload.operators.lookup import Lookup, lookup_join, lookup_joins
 from starload.runtime import materialize_as_table, materialize_side_table
 from starload.sources.inputs import read_input
 
+_SETS = "doc_id long, shingles array<long>"
 _LINKS = "doc_id long, leader long"
 _MATRIX_CELLS = 2**22
 # The size of a block in the first pass, as a share of the full size.
@@ -110,15 +111,15 @@ def near_duplicate_groups(docs: DataFrame, settings: MinMaxHash = MinMaxHash())
     """
     texts = texts_of(docs)
     schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
-    sketches = materialize_as_table(texts.mapInArrow(partial(_sketch, settings), schema))
+    sketches = map_and_store(texts, partial(_sketch, settings), schema)
     originals = _shared_by_several(sketches.where("n_shingles > 0"), "digest", "original")
     sketches = lookup_join(sketches, originals, ["digest"], "left")
     sketches = sketches.withColumn("original", F.coalesce("original", "doc_id"))
 
     stars = materialize_side_table(_stars(sketches.where("doc_id = original")))
     candidates = lookup_join(texts, stars.select("doc_id").distinct(), ["doc_id"])
-    sets = candidates.mapInArrow(partial(_full_sets, settings), "doc_id long, shingles array<long>")
-    components = _components(stars, materialize_as_table(sets), settings)
+    sets = map_and_store(candidates, partial(_full_sets, settings), _SETS)
+    components = _components(stars, sets, settings)
 
     labels = components.select(F.col("doc_id").alias("original"), "component")
     labelled = lookup_join(sketches, labels, ["original"], "left")
