@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from starload import limits
 from starload.functions.draws import uniform_draw
 from starload.llm.corpus import map_and_store, one_row_per_id
-from starload.llm.tokens import Sequences, hash_words, small_batches
+from starload.llm.tokens import hash_words, small_batches
+from starload.llm.topics import TopicModel, with_topics
 from starload.operators.lookup import lookup_join, measure_bytes, salted_join
 from starload.runtime import materialize_as_table
 from starload.sources.inputs import read_input
@@ -58,17 +59,17 @@ class Raking:
             raise ValueError(f"not usable settings: {self}")
 
 
-def profile_documents(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """``doc_id``, ``source``, ``lang``, ``topic`` and ``n_tokens`` (words) of each document.
+def profile_documents(docs: DataFrame, model: TopicModel = TopicModel()) -> DataFrame:
+    """``doc_id``, ``source``, ``lang``, ``n_tokens`` (words) and ``topic`` of each document.
 
-    The topic is for corpora that bring no labels of their own. The vocabulary is hashed into
-    ``topics`` groups, and a document gets the group that holds most of its distinct words, the
-    lowest in a tie. A null or empty text has no tokens and topic 0. Null and repeated ids follow
-    ``one_row_per_id``.
+    The topics are learned from the whole corpus, for tables that bring no labels of their own; see
+    ``with_topics``. A null or empty text has no tokens and topic 0, and a text of any length is
+    read whole. Null and repeated ids follow ``one_row_per_id``.
     """
     rows = one_row_per_id(docs, "doc_id", "text", "lang", "source").fillna({"text": ""})
-    schema = "doc_id long, source string, lang string, topic long, n_tokens long"
-    return map_and_store(rows, partial(_profile, topics), schema)
+    schema = "doc_id long, source string, lang string, n_tokens long, vector binary"
+    measured = map_and_store(rows, partial(_profile, model), schema)
+    return materialize_as_table(with_topics(measured, model))
 
 
 def mix_documents(
@@ -196,22 +197,11 @@ def _rake_in_spark(cells: DataFrame, dimensions: int, settings: Raking) -> DataF
     return cells.select("_cell", "_rate")
 
 
-def _profile(topics: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profile(model: TopicModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = hash_words(pc.utf8_lower(batch["text"]))
         columns = {name: batch[name] for name in ("doc_id", "source", "lang")}
-        yield pa.record_batch(
-            {**columns, "topic": _dominant_groups(words, topics), "n_tokens": words.lengths}
-        )
-
-
-def _dominant_groups(words: Sequences, groups: int) -> np.ndarray:
-    documents = len(words.lengths)
-    owners = np.repeat(np.arange(documents), words.lengths)
-    uses = np.sort(owners << 32 | words.values.astype(np.uint32))
-    uses = uses[np.diff(uses, prepend=-1) > 0]
-    votes = np.bincount((uses >> 32) * groups + uses % 2**32 % groups, minlength=documents * groups)
-    return votes.reshape(documents, groups).argmax(axis=1)
+        yield pa.record_batch(columns | {"n_tokens": words.lengths, "vector": model.vectors(words)})
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
