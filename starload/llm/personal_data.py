@@ -3,8 +3,11 @@
 Strict formats give seed entities. The words around them give lexical patterns such as
 ``call me _``. A pattern whose identifiers are mostly known to be of one kind vouches for its other
 identifiers, and these teach further patterns in the next pass (after Riloff and Jones, AAAI 1999).
+They also teach their spelling, such as ``<9999/9999999>``, which is scored like any other pattern
+and finds the new format in contexts never seen (after Collins and Singer, EMNLP 1999).
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -153,6 +156,9 @@ def _mentions(texts: DataFrame, min_chars: int) -> DataFrame:
     last_end = F.max(F.when(is_seed, F.col("end"))).over(document.orderBy("start"))
     next_start = F.min(F.when(is_seed, F.col("start"))).over(document.orderBy(F.desc("start")))
     overlaps = (last_end > F.col("start")) | (next_start < F.col("end"))
+    # A seed's format is known exactly, so its spelling would only let in what that format rejects.
+    spelling = F.when(~is_seed, _spelling(F.col("value")))
+    context = F.array_append(_context(F.col("before"), F.col("after")), spelling)
     return (
         spans.withColumn("overlaps", F.coalesce(overlaps, F.lit(False)))
         .where(is_seed | ~F.col("overlaps"))
@@ -161,7 +167,7 @@ def _mentions(texts: DataFrame, min_chars: int) -> DataFrame:
             F.when(is_seed, F.col("kind")).alias("kind"),
             # The stored graph holds digests, so that it is no list of personal data itself.
             F.sha2(F.lower("value"), 256).alias("identifier"),
-            _context(F.col("before"), F.col("after")).alias("context"),
+            F.array_compact(context).alias("context"),
         )
     )
 
@@ -186,8 +192,14 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
 
 
+def _spelling(value: Column) -> Column:
+    classes = "9" * len(string.digits) + "a" * len(string.ascii_letters)
+    spelled = F.translate(value, string.digits + string.ascii_letters, classes)
+    return F.concat(F.lit("<"), spelled, F.lit(">"))
+
+
 def _context(before: Column, after: Column) -> Column:
-    """The lexical patterns around a mention, from the words next to it on its line."""
+    """The lexical patterns around a mention; null where its line has too few words for one."""
 
     def words(line: Column) -> Column:
         return F.regexp_extract_all(F.lower(line), F.lit(r"\p{L}+"), 0)
@@ -195,13 +207,12 @@ def _context(before: Column, after: Column) -> Column:
     left = F.reverse(words(F.substring_index(before, "\n", -1)))
     right = words(F.substring_index(after, "\n", 1))
     slot, space = F.lit("_"), F.lit(" ")
-    patterns = F.array(
+    return F.array(
         F.concat(F.get(left, 0), space, slot),
         F.concat(F.get(left, 1), space, F.get(left, 0), space, slot),
         F.concat(F.get(left, 0), space, slot, space, F.get(right, 0)),
         F.concat(slot, space, F.get(right, 0), space, F.get(right, 1)),
     )
-    return F.array_compact(patterns)
 
 
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,8 @@ def phone_book() -> dict:
         *(f"mobile: {number}" for number in local),
         "mobile: 0160/5550199",
         "mobile: 0160/5550199 and again",
+        # Only its spelling gives this one away.
+        "overheard 0152/5550177 somewhere",
         *(f"invoice number 20240{number}" for number in range(9)),
         # One seed, however often it is copied, vouches for nothing.
         *["invoice number +1 202 555 0100"] * 40,
@@ -80,9 +82,9 @@ def phone_book() -> dict:
     return numbered(f"{prose(n, 6)} {line}\n{prose(-n, 3)}" for n, line in enumerate(lines))
 
 
-def test_contexts_of_seeds_reveal_other_formats_which_teach_further_contexts(any_spark, phone_book):
+def test_contexts_of_seeds_reveal_other_formats_which_teach_further_patterns(any_spark, phone_book):
     likely = {found for found in values_found(any_spark, phone_book) if found[0] != "phone"}
-    numbers = [*(f"0171/55501{number:02d}" for number in range(8)), "0160/5550199"]
+    numbers = [*(f"0171/55501{number:02d}" for number in range(8)), "0160/5550199", "0152/5550177"]
     assert likely == {("likely_phone", number) for number in numbers}
 
 
