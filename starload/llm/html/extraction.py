@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starload.llm.corpus import one_row_per_id
 from starload.llm.html.content import ContentRules, main_text
 from starload.llm.html.dom import parse_page
-from starload.llm.html.wrappers import Slot
+from starload.llm.html.wrappers import Slot, WrapperMemory
 from starload.operators.lookup import lookup_join
 from starload.runtime import materialize_as_table
 from starload.sources.inputs import read_input
@@ -22,7 +22,9 @@ from starload.sources.inputs import read_input
 _HOST = r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#]*)"
 
 
-def induce_wrappers(pages: DataFrame, fan_in: int = 256) -> DataFrame:
+def induce_wrappers(
+    pages: DataFrame, fan_in: int = 256, memory: WrapperMemory = WrapperMemory()
+) -> DataFrame:
     """``host`` and ``wrapper``, learned from all pages (``page_id``, ``url``, ``html``).
 
     Trees are merged in groups of about ``fan_in``, then the results likewise, until each host has
@@ -31,10 +33,14 @@ def induce_wrappers(pages: DataFrame, fan_in: int = 256) -> DataFrame:
     """
     if fan_in < 2:
         raise ValueError("merging needs groups of at least two")
+
+    def merge_groups(groups: pa.Array) -> pa.Array:
+        return pa.array([_merged(group.as_py(), memory) for group in groups], pa.string())
+
     hosted = _with_hosts(pages).where("host IS NOT NULL")
     trees = hosted.select("host", F.arrow_udf(_page_trees, "string")("html").alias("wrapper"))
     wrappers = materialize_as_table(trees.distinct())
-    merge = F.arrow_udf(_merge_groups, "string")
+    merge = F.arrow_udf(merge_groups, "string")
     while True:
         counts = wrappers.groupBy("host").agg(F.ceil(F.count("*") / fan_in).alias("groups"))
         large = materialize_as_table(counts.where("groups > 1"))
@@ -78,16 +84,13 @@ def _page_trees(pages: pa.Array) -> pa.Array:
     return pa.array([_tree_of(html).to_json() for html in pages], pa.string())
 
 
-def _merge_groups(groups: pa.Array) -> pa.Array:
-    merged = []
-    for group in groups:
-        parts = map(Slot.from_json, group.as_py())
-        wrapper = next(parts)
-        for part in parts:
-            wrapper.absorb(part)
-        wrapper.forget_the_rare()
-        merged.append(wrapper.to_json())
-    return pa.array(merged, pa.string())
+def _merged(group: list[str], memory: WrapperMemory) -> str:
+    parts = map(Slot.from_json, group)
+    wrapper = next(parts)
+    for part in parts:
+        wrapper.absorb(part)
+    wrapper.forget_the_rare(memory)
+    return wrapper.to_json()
 
 
 def _extract(rules: ContentRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,10 +19,21 @@ _PROSE_TAGS = HEADINGS - {"h1"} | {"p", "pre", "blockquote"}
 # Siblings of one label are a list and share a slot, but a few of these may be a page's regions.
 LAYOUT_TAGS = {"div", "center", "table", "tr", "td"}
 _MAX_REGIONS = 8
-# What a stored wrapper forgets. Forgotten slots and texts count as varying, so no text is lost.
-_MIN_SLOT_SHARE = 0.02
-_MIN_TEXT_SHARE = 0.5
-_MAX_TEXTS = 128
+
+
+@dataclass(frozen=True)
+class WrapperMemory:
+    """What a stored wrapper remembers. All else counts as varying, so no text is lost.
+
+    Either share bounds a wrapper by a multiple of its average page, however many pages there are.
+
+    Attributes:
+        slot_share: a slot is remembered if at least this share of the pages have it.
+        text_share: a text is remembered if more than this share of the pages with its slot have it.
+    """
+
+    slot_share: float = 0.02
+    text_share: float = 0.5
 
 
 def text_key(text: str) -> str:
@@ -116,12 +127,12 @@ class Slot:
             own_next, other_next = own + 1, theirs + 1
         self.children = merged + self.children[own_next:] + other.children[other_next:]
 
-    def forget_the_rare(self) -> None:
+    def forget_the_rare(self, memory: WrapperMemory) -> None:
         """Bound the wrapper's size, however many pages it stands for."""
         for slot in self.walk():
-            slot.children = [c for c in slot.children if c.pages >= _MIN_SLOT_SHARE * self.pages]
-            common = slot.texts.most_common(_MAX_TEXTS)
-            slot.texts = Counter({key: n for key, n in common if n > _MIN_TEXT_SHARE * slot.pages})
+            slot.children = [c for c in slot.children if c.pages >= memory.slot_share * self.pages]
+            rare = memory.text_share * slot.pages
+            slot.texts = Counter({key: pages for key, pages in slot.texts.items() if pages > rare})
 
 
 def _label(element: Element) -> str:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from starload.llm.html.content import ContentRules, main_text
 from starload.llm.html.dom import parse_page
 from starload.llm.html.extraction import extract_main_text, induce_wrappers
-from starload.llm.html.wrappers import Slot, match_trees
+from starload.llm.html.wrappers import Slot, WrapperMemory, match_trees
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import bag, frame
 
@@ -20,6 +20,7 @@ def extract_together(htmls: list[str]) -> list[str]:
     wrapper, *others = map(tree, htmls)
     for other in others:
         wrapper.absorb(other)
+    wrapper.forget_the_rare(WrapperMemory())
     return [main_text(tree(html), wrapper, ContentRules()) for html in htmls]
 
 
@@ -84,6 +85,12 @@ def test_near_copies_of_an_article_are_not_taken_for_a_template():
     assert extract_together(htmls) == ["\n".join(lines) for lines in articles]
 
 
+def test_a_template_of_any_length_is_remembered():
+    terms = "".join(f"<p>Clause {number} applies.</p>" for number in range(1000))
+    htmls = [f"<div><p>{'<p>'.join(article(n))}</div><div>{terms}</div>" for n in range(6)]
+    assert extract_together(htmls) == ["\n".join(article(n)) for n in range(6)]
+
+
 def test_a_wrapper_merged_in_small_groups_extracts_pages_it_has_not_seen(any_spark):
     rows = [(n, f"https://Site.example/{n}", unmarked_page(n)) for n in range(60)]
     wrappers = induce_wrappers(pages(any_spark, rows[:40]), fan_in=4)
