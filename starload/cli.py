@@ -21,6 +21,7 @@ from starload.jobs import JOBS
 from starload.maintenance.facts import compact_and_rekey
 from starload.maintenance.rollback import roll_back_warehouse
 from starload.operators.dimension import KeyMode
+from starload.plans.catalog_tables import clustered_database, publish_clustered
 from starload.plans.daily import DailyLoad, catch_up, first_day_due
 from starload.plans.initial import load_from_scratch
 from starload.plans.nightly import ImportFiles, NightlySource, SourceDatabase, take_in_late_orders
@@ -44,6 +45,7 @@ _SOURCE_KEYS = {
 }
 _JDBC_HELP = "JSON with url, other JDBC options, and under tables any other source table or query"
 _RANGES_HELP = "parallel ranges per source table; default: by its number of rows"
+_BUCKETS_HELP = "publish tables that are clustered into this many buckets, instead of views"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -86,6 +88,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--ranges", type=int, help=_RANGES_HELP)
     load.add_argument("--late", action="store_true", help="also rebuild days with late orders")
     load.add_argument("--database", help="publish the tables in this catalog database")
+    load.add_argument("--buckets", type=int, help=_BUCKETS_HELP)
+
+    publish = commands.add_parser("publish", help="bring a catalog database up to date")
+    publish.set_defaults(command=lambda options: _publish(_loaded_warehouse(options.root), options))
+    publish.add_argument("root", help="the warehouse's folder")
+    publish.add_argument("database")
+    publish.add_argument("--buckets", type=int, help=_BUCKETS_HELP)
 
     stage = commands.add_parser("import", help="stage the result of a query on the source")
     stage.set_defaults(command=_import_query)
@@ -145,6 +154,8 @@ def _parse_parameter(job: Callable, text: str) -> tuple[str, Any]:
 
 
 def _load_warehouse(options: argparse.Namespace) -> None:
+    if options.buckets and not options.database:
+        raise StarloadError("--buckets needs a --database to publish in")
     warehouse = Warehouse(Folder(build_session(), options.root))
     load_day = CALENDAR_START if options.initial else load_day_of(options.run_date)
     source = _source(warehouse.spark, options)
@@ -165,10 +176,18 @@ def _load_warehouse(options: argparse.Namespace) -> None:
     if options.late:
         print(f"rebuilt {len(take_in_late_orders(warehouse, source, load_day))} earlier day(s)")
     if options.database:
-        warehouse.publish_in(Database.create(warehouse.root / "catalog", options.database))
+        _publish(warehouse, options)
     print("loaded all history" if options.initial else f"loaded {load_day}")
 
 
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    if options.buckets:
+        database = clustered_database(warehouse, options.database)
+        publish_clustered(warehouse, database, options.buckets)
+    else:
+        warehouse.publish_in(Database.create(warehouse.root / "catalog", options.database))
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> NightlySource:
     if options.files:
         lines = [read_text_lines(spark, f"{options.files}/{name}") for name in _SOURCE_KEYS]

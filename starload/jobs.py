@@ -46,7 +46,7 @@ from starload.maintenance.replay import dropped_lines_replay
 from starload.models.customers import customer_segments, repeat_purchase_scores
 from starload.models.products import category_demand_forecast, product_category_suggestions
 from starload.models.recommendations import product_recommendations
-from starload.plans.catalog_tables import warehouse_catalog_init
+from starload.plans.catalog_tables import daily_load_to_catalog, warehouse_catalog_init
 from starload.plans.daily import daily_load_restart, daily_warehouse_load, missed_days_catch_up
 from starload.plans.dimensions import (
     configured_dimension_merge,
@@ -150,6 +150,7 @@ JOBS = {
         late_order_restatement,
         warehouse_initial_load,
         warehouse_catalog_init,
+        daily_load_to_catalog,
         daily_load_from_text,
         daily_load_from_source,
         sales_summary_upsert,

@@ -1,21 +1,28 @@
 """Staging and warehouse as typed, partitioned and clustered tables of Spark's catalog."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starload import schemas
+from starload import limits, schemas
 from starload.functions.dates import calendar
+from starload.functions.money import total
 from starload.functions.text import CONTROL_A, TAB
-from starload.plans.warehouse import DIMENSIONS, FACTS
+from starload.plans.daily import DailyLoad, StagedData
+from starload.plans.logs import MaintenanceLog
+from starload.plans.warehouse import DIMENSIONS, FACTS, Warehouse, open_warehouse
 from starload.runtime import run_together
 from starload.sources.catalog import Database, TableDefinition
 from starload.sources.folders import work_folder
 from starload.sources.inputs import latest_extract, read_input
+from starload.sources.tables import AppendTable
 
+LOAD_BATCH = "load_batch"
 STAGING_TABLES = (
     TableDefinition("customer", schemas.CUSTOMER, separator=TAB),
     TableDefinition("product", schemas.PRODUCT, separator=CONTROL_A),
@@ -38,6 +45,35 @@ def warehouse_tables(buckets: int) -> list[TableDefinition]:
     ]
 
 
+def publish_clustered(
+    warehouse: Warehouse, database: Database, buckets: int
+) -> dict[str, list[str]]:
+    """Bring the ``warehouse_tables`` of a database up to date with a warehouse.
+
+    Facts and orders are clustered alike, so they join and group by order without a shuffle. Only
+    what was written since the last time is copied: the days of the facts, and the batches of the
+    order dimension, which is partitioned by ``load_batch`` for this. The two other dimensions are
+    copied whole if they changed. Returns the parts that were copied, by table.
+
+    Raises:
+        LoadOrderError: maintenance is unfinished, so facts and dimensions do not agree.
+    """
+    MaintenanceLog(warehouse.root).require_finished()
+
+    def publish(table: TableDefinition) -> list[str]:
+        stored = getattr(warehouse, table.name)
+        read = stored.read if table.partition_by else lambda _: stored.read()
+        if isinstance(stored, AppendTable):
+            schema = StructType(list(table.schema)).add(LOAD_BATCH, schemas.TEXT)
+            table = replace(table, schema=schema, partition_by=LOAD_BATCH)
+            read = partial(stored.read_labelled, LOAD_BATCH)
+        return database.mirror(table, stored.parts(), read)
+
+    tables = warehouse_tables(buckets)
+    copied = run_together(warehouse.spark, *(partial(publish, table) for table in tables))
+    return {table.name: parts for table, parts in zip(tables, copied) if parts}
+
+
 @dataclass(frozen=True)
 class WarehouseCatalog:
     """A staging database and a warehouse database, with ten tables between them."""
@@ -113,3 +149,41 @@ def warehouse_catalog_init(
         | {"dim_date": calendar(spark)}
     )
     return catalog.describe()
+
+
+def daily_load_to_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    load_day: date = date(2024, 3, 1),
+    buckets: int | None = None,
+    database: str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Load a day, publish it in clustered catalog tables, and total its orders from those.
+
+    By default there is one bucket per shuffle partition.
+    """
+    warehouse = open_warehouse(spark, data_dir, root, *DIMENSIONS)
+    warehouse.ensure_calendar()
+    DailyLoad(warehouse, StagedData.from_inputs(spark, data_dir, load_day), load_day).run()
+    published = clustered_database(warehouse, database)
+    publish_clustered(warehouse, published, buckets or limits.shuffle_partitions(spark))
+    return order_totals(published, load_day)
+
+
+def clustered_database(warehouse: Warehouse, name: str | None = None) -> Database:
+    """A database for ``publish_clustered``. Each name has a folder, and so tables, of its own."""
+    return Database.create(warehouse.root / "clustered" / (name or "unnamed-database"), name)
+
+
+def order_totals(database: Database, day: date) -> DataFrame:
+    """The ``line_count`` and ``amount`` of each order on a day, from the published tables."""
+    table = database.folder.spark.table
+    facts = table(f"{database.name}.fact_sales_order").where(F.col("order_date") == str(day))
+    return (
+        facts.join(table(f"{database.name}.dim_order").hint("merge"), "order_sk")
+        .groupBy("order_sk", "order_number")
+        .agg(F.count("*").alias("line_count"), total("order_amount").alias("amount"))
+        .drop("order_sk")
+    )

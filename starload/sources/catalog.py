@@ -1,6 +1,7 @@
 """Tables and views that are known by name in Spark's catalog."""
 
 import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -71,6 +72,12 @@ def _gathered(rows: DataFrame, key: str, buckets: int, partition_by: str | None)
     return bucketed.hint("rebalance", *filter(None, [partition_by, "_bucket"])).drop("_bucket")
 
 
+def _copy_name(table: TableDefinition, part: str, files: Folder) -> str:
+    """Spark puts the id of each write into its files' names, so a rewrite gives another name."""
+    origin = [table.clauses(), part, *(name for (name,) in files.find("part-*"))]
+    return uuid.uuid5(uuid.NAMESPACE_URL, "/".join(origin)).hex
+
+
 @dataclass(frozen=True)
 class Database:
     """A catalog database whose tables lie in ``folder``."""
@@ -95,11 +102,42 @@ class Database:
         Each creation gets a folder of its own, so dropping the earlier table deletes no file.
         """
         name = self._own_name(table.name)
-        location = self.folder.claim(table.name) / uuid.uuid4().hex
-        location.touch("_created")
-        spark = self.folder.spark
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} {table.clauses()} LOCATION {_literal(location.path)}")
+        self._define(name, table, self.folder.claim(table.name) / uuid.uuid4().hex)
+
+    def mirror(
+        self,
+        table: TableDefinition,
+        parts: Mapping[str, Folder],
+        read: Callable[[list[str]], DataFrame],
+    ) -> list[str]:
+        """Make a table show copies, in its own layout, of the ``parts`` of a stored table.
+
+        Each part is one partition, or the whole of a table that has none. A copy is named after
+        the files that it was made from, so only new and rewritten parts are ``read``; their names
+        are returned. After a stop this can simply run again. Outdated copies are left in place.
+        """
+        name, folder = self._own_name(table.name), self.folder.claim(table.name)
+        copies = {part: _copy_name(table, part, files) for part, files in parts.items()}
+        changed = [part for part, copy in copies.items() if not folder.has(copy)]
+        if changed:
+            draft = self._write_draft(table, read(changed), folder)
+            for part in changed:
+                written = draft / f"{table.partition_by}={part}" if table.partition_by else draft
+                # Spark makes no folder for a partition without rows.
+                written.touch("_created")
+                written.move_to(folder / copies[part])
+        if not table.partition_by:
+            self._define(name, table, folder / max(copies.values(), default="empty"))
+            return changed
+        self._define(name, table, folder / "empty")
+        added = " ".join(
+            f"PARTITION ({table.partition_by} = {_literal(part)}) "
+            f"LOCATION {_literal((folder / copy).path)}"
+            for part, copy in copies.items()
+        )
+        if added:
+            self.folder.spark.sql(f"ALTER TABLE {name} ADD {added}")
+        return changed
 
     def insert(self, table: TableDefinition, rows: DataFrame) -> None:
         """Add the declared columns of ``rows`` to a table."""
@@ -120,6 +158,22 @@ class Database:
         writer.saveAsTable(table, format="orc", mode="overwrite", path=self.folder.claim(name).path)
         return spark.table(table)
 
+    def _define(self, name: str, table: TableDefinition, location: Folder) -> None:
+        location.touch("_created")
+        spark = self.folder.spark
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} {table.clauses()} LOCATION {_literal(location.path)}")
+
+    def _write_draft(self, table: TableDefinition, rows: DataFrame, folder: Folder) -> Folder:
+        """Spark writes buckets only through a table, so one stands in while the files are made."""
+        draft = f"draft_{uuid.uuid4().hex}"
+        self._define(f"{self.name}.{draft}", table, folder / draft)
+        try:
+            table.prepare(rows).write.insertInto(f"{self.name}.{draft}")
+        finally:
+            self.folder.spark.sql(f"DROP TABLE {self.name}.{draft}")
+        return folder / draft
+
     def _own_name(self, name: str) -> str:
         table = f"{self.name}.{_plain(name)}"
         if self.folder.spark.catalog.tableExists(table) and not self.folder.owns(name):

@@ -48,6 +48,10 @@ class StoredTable(ABC):
         """The current rows."""
         return self._read(self._current())
 
+    def parts(self) -> dict[str, Folder]:
+        """The folders of the current rows, each of which is written on its own, by name."""
+        return {f.path.removeprefix(f"{self.folder.path}/"): f for f in self._current()}
+
     def location(self) -> str | None:
         """A path or glob by which other readers find the current rows, if any are stored."""
         paths = [folder.path for folder in self._current()]
@@ -120,6 +124,10 @@ class PartitionedTable(StoredTable):
         """The partition values that have a folder, ascending."""
         return [name.partition("=")[2] for (name,) in self.folder.find(f"{self.partition_by}=*")]
 
+    def parts(self) -> dict[str, Folder]:
+        """The folder of each partition, by its value."""
+        return {value: self.folder / self._folder_name(value) for value in self.partitions()}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the others."""
         if partitions is None:
@@ -256,23 +264,29 @@ class AppendTable(_CommittedTable):
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """All batches, or those with the given labels."""
-        batches = self._batches()
+        batches = self.parts()
         wanted = batches.keys() if labels is None else batches.keys() & set(labels)
         return self._read([batches[label] for label in sorted(wanted)])
 
+    def read_labelled(self, column: str, labels: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with the label of each row's batch in a further ``column``."""
+        label = F.regexp_extract(F.input_file_name(), "/commit=[0-9]+_([^/]+)/[^/]+$", 1)
+        return self.read(labels).withColumn(column, label)
+
     def read_except(self, label: str) -> DataFrame:
         """All other batches: what a retry of the batch ``label`` must compare itself with."""
-        return self._read([folder for name, folder in self._batches().items() if name != label])
+        return self._read([folder for name, folder in self.parts().items() if name != label])
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add a batch. It supersedes an earlier one of the same label, so a retry adds nothing."""
         self._commit(rows, label or uuid.uuid4().hex)
 
-    def _batches(self) -> dict[str, Folder]:
+    def parts(self) -> dict[str, Folder]:
+        """The folder of each batch, by its label."""
         return {commit.label: self.folder / commit.folder_name for commit in self._commits()}
 
     def _current(self) -> list[Folder]:
-        return list(self._batches().values())
+        return list(self.parts().values())
 
 
 class UpsertTable(_CommittedTable):
