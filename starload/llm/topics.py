@@ -12,16 +12,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starload.llm.corpus import map_and_store
 from starload.llm.tokens import Sequences
-from starload.operators.lookup import lookup_join
-from starload.runtime import materialize_as_table, materialize_side_table
 
 # The lengths to which directions are scaled before rounding. A document's entries fit in a byte.
 _DOCUMENT_LENGTH = 127
 _CENTRE_LENGTH = 4096
+_SLICE_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -30,12 +30,15 @@ class TopicModel:
 
     Attributes:
         topics: how many there are at most.
+        languages: how many of the largest languages get a direction of their own. Documents in
+            any other are treated as in the nearest of those.
         dimensions: the entries, and so the bytes, of a document's vector.
         passes: the most passes over all vectors. The fit ends sooner if no centre moves.
         start_documents: the first centres are chosen among this many documents, drawn by a hash.
     """
 
     topics: int = 8
+    languages: int = 256
     dimensions: int = 256
     passes: int = 5
     start_documents: int = 1024
@@ -58,28 +61,41 @@ class TopicModel:
 def with_topics(rows: DataFrame, model: TopicModel) -> DataFrame:
     """Stored rows of ``doc_id``, ``lang`` and ``vector``, with ``topic`` in place of the vector.
 
-    Null is a language like any other. A document gets the nearest topic, and the lowest in a tie:
-    so 0 if it has no words, or none that set it apart in its language. Languages share the topics'
-    numbers, but a number stands for the same subject only as far as they share words.
+    The labels in ``lang``, null among them, only teach what languages look like. A document's topic
+    follows from its words alone. It is the nearest, and the lowest in a tie: so 0 if the document
+    has no words, or none that set it apart in its language. Languages share the topics' numbers,
+    but a number stands for the same subject only as far as they share words.
     """
 
-    def without_common(vectors: pa.Array, common: pa.Array) -> pa.Array:
-        own = _matrix(vectors)
-        shared = _scaled(common.flatten().to_numpy().reshape(own.shape), 1)
-        return _packed(np.rint(own - shared * (own * shared).sum(axis=1, keepdims=True)))
-
     def nearest(vectors: pa.Array) -> pa.Array:
         return pa.array(_nearest(vectors, centres), pa.int64())
 
-    keyed = rows.withColumn("key", F.xxhash64("lang"))
-    languages = _totals(keyed.select("key", "vector"), lambda batch: batch["key"].to_numpy())
-    joined = lookup_join(keyed, materialize_side_table(languages), ["key"])
-    residual = F.arrow_udf(without_common, "binary")("vector", "total")
-    rows = materialize_as_table(joined.withColumn("vector", residual).select(rows.columns))
+    languages = _languages(rows, model)
+    rows = map_and_store(rows, partial(_without_language, languages), rows.schema.toDDL())
     centres = _fit(rows, model)
     return rows.withColumn("topic", F.arrow_udf(nearest, "long")("vector")).drop("vector")
 
 
+def _languages(rows: DataFrame, model: TopicModel) -> np.ndarray:
+    labelled = rows.select(F.xxhash64("lang").alias("language"), "vector")
+    totals = _totals(labelled, lambda batch: batch["language"].to_numpy())
+    size = F.expr("aggregate(total, 0L, (size, entry) -> size + abs(entry))")
+    return _directions(totals.orderBy(size.desc(), "key").take(model.languages), model)
+
+
+def _without_language(
+    languages: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Take the direction of the nearest language out of each vector."""
+    units = _scaled(languages, 1)
+    for batch in batches:
+        for start in range(0, len(batch), _SLICE_ROWS):
+            rows = batch.slice(start, _SLICE_ROWS)
+            own, shared = _matrix(rows["vector"]), units[_nearest(rows["vector"], languages)]
+            rest = np.rint(own - shared * (own * shared).sum(axis=1, keepdims=True))
+            yield rows.set_column(rows.schema.get_field_index("vector"), "vector", _packed(rest))
+
+
 def _fit(rows: DataFrame, model: TopicModel) -> np.ndarray:
     """The centres. Nothing but they and the start documents is collected."""
     rows = rows.where(F.col("vector") != F.lit(bytes(model.dimensions)))
@@ -89,8 +105,7 @@ def _fit(rows: DataFrame, model: TopicModel) -> np.ndarray:
     centres = _first_centres(_matrix(pa.array([row.vector for row in starts])), model.topics)
     for _ in range(model.passes):
         totals = _totals(rows.select("vector"), lambda batch: _nearest(batch["vector"], centres))
-        members = np.array([total for _, total in sorted(totals.collect())])
-        before, centres = centres, np.rint(_scaled(members, _CENTRE_LENGTH))
+        before, centres = centres, _directions(sorted(totals.collect()), model)
         if np.array_equal(before, centres):
             break
     return centres
@@ -131,6 +146,12 @@ def _add_up(
         yield pa.record_batch({"key": distinct, "total": totals})
 
 
+def _directions(totals: list[Row], model: TopicModel) -> np.ndarray:
+    """Whole numbers, so small that their products with a document are exact in 32 bits."""
+    sums = np.array([row.total for row in totals]).reshape(-1, model.dimensions)
+    return np.rint(_scaled(sums, _CENTRE_LENGTH)).astype(np.float32)
+
+
 def _nearest(vectors: pa.Array, centres: np.ndarray) -> np.ndarray:
     return (_matrix(vectors) @ centres.T).argmax(axis=1)
 
