@@ -6,11 +6,14 @@ the edit distance is verified, and the earliest line stays.
 
 Two steps ahead of the join shrink it and lose nothing: copies of a line are collapsed into the
 first, and a line that shares none of its segments with another cannot have a neighbour.
+
+The bound grows with the length of the lines. Where it has grown, variants would be too many, and
+the candidates come from shared pieces instead (``long_lines``), again without losing any.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice
 from string import whitespace
 
@@ -22,6 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.corpus import let, map_and_store, one_row_per_id, texts_of
+from starload.llm.long_lines import (
+    as_earlier,
+    early_neighbours,
+    leading_pieces,
+    pieces_of,
+    rarest_pieces,
+)
 from starload.llm.tokens import (
     KarpRabin,
     Sequences,
@@ -35,6 +45,9 @@ from starload.runtime import materialize_as_table, materialize_side_table
 from starload.sources.inputs import read_input
 
 _VARIANTS_PER_BATCH = 2**18
+# Up to so many holders of a piece are all paired. It steers the plan only; more are searched.
+_FEW_HOLDERS = 8
+_LONGER_THAN_ANY_LINE = 2**31
 _TOKENISERS = {"word": hash_words, "character": hash_characters}
 
 
@@ -48,22 +61,47 @@ class EditBound:
         unit: the tokens, ``word`` or ``character``.
         min_tokens: shorter lines match only their exact copies. With the defaults, neighbours
             agree in at least four fifths of their words.
+        tokens_per_edit: if set, two lines may differ by one edit for every so many tokens of the
+            shorter one, where that is more than ``edits``.
     """
 
     edits: int = 1
     unit: str = "word"
     min_tokens: int = 5
+    tokens_per_edit: int | None = None
 
     def __post_init__(self):
         if self.unit not in _TOKENISERS or not 0 <= self.edits < self.min_tokens:
             raise ValueError(f"not a usable edit bound: {self}")
+        if self.tokens_per_edit is not None and self.tokens_per_edit < 2:
+            raise ValueError(f"an edit for every token would match everything: {self}")
+
+    @property
+    def grows_at(self) -> int:
+        """The least length at which more than ``edits`` are allowed."""
+        if self.tokens_per_edit is None:
+            return _LONGER_THAN_ANY_LINE
+        return max(self.min_tokens, (self.edits + 1) * self.tokens_per_edit)
+
+    @property
+    def piece_width(self) -> int:
+        """The width at which each line from ``grows_at`` on has more whole pieces than edits."""
+        return (self.edits + 1) * self.tokens_per_edit // (self.edits + 2)
+
+    def edits_at(self, length: Column) -> Column:
+        """The edits allowed between two lines of which the shorter has ``length`` tokens."""
+        grown = F.floor(length / (self.tokens_per_edit or _LONGER_THAN_ANY_LINE))
+        return F.greatest(F.lit(self.edits), grown)
 
     def tokens(self, lines: pa.Array) -> Sequences:
         """The hashed tokens of each line."""
         return _TOKENISERS[self.unit](lines)
 
 
-def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame:
+DEFAULT_BOUND = EditBound(tokens_per_edit=10)
+
+
+def repeated_lines(docs: DataFrame, bound: EditBound = DEFAULT_BOUND) -> DataFrame:
     """The lines that have an earlier line within ``bound``, whether or not that one stays.
 
     Lines end at ``\\n`` and are in the order of ``doc_id``, then of their number from 0. Returns
@@ -73,16 +111,18 @@ def repeated_lines(docs: DataFrame, bound: EditBound = EditBound()) -> DataFrame
     follow ``one_row_per_id``.
     """
     texts = texts_of(docs)
-    schema = "doc_id long, line int, digest binary, segments array<long>"
+    schema = "doc_id long, line int, digest binary, length int, segments array<long>"
     lines = map_and_store(texts, partial(_describe_lines, bound), schema)
-    distinct = lines.groupBy("digest", "segments").agg(
+    distinct = lines.groupBy("digest", "length", "segments").agg(
         _first_place().alias("earlier"), F.count("*").alias("copies")
     )
     distinct = materialize_as_table(distinct)
     originals = distinct.where("copies > 1").select("digest", "earlier")
     copies = lookup_join(lines, originals, ["digest"]).where(F.col("earlier") < _place())
-    suspects = materialize_as_table(_with_text(_sharing_a_segment(distinct), texts))
-    near = _verified(_join_variants(suspects, bound), suspects, bound)
+    sharing = materialize_side_table(_sharing_a_segment(distinct))
+    suspects = materialize_as_table(_with_text(sharing, texts))
+    neighbours = reduce(DataFrame.unionByName, _neighbours(sharing, suspects, bound))
+    near = _earliest(neighbours).select("place.*", "earlier", "distance")
     return copies.select("doc_id", "line", "earlier", F.lit(0).alias("distance")).union(near)
 
 
@@ -126,23 +166,57 @@ def _first_place() -> Column:
 
 
 def _sharing_a_segment(distinct: DataFrame) -> DataFrame:
-    segments = distinct.select("earlier.*", F.explode("segments").alias("segment"))
-    shared = segments.groupBy("segment").count().where("count > 1").drop("count")
-    return lookup_join(segments, materialize_side_table(shared), ["segment"], "left_semi")
+    segment = F.explode(F.array_distinct("segments")).alias("segment")
+    segments = distinct.select("earlier.*", "length", segment)
+    counts = segments.groupBy("segment").count()
+    return lookup_join(segments, materialize_side_table(counts.where("count > 1")), ["segment"])
 
 
 def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
     def chosen(lines: Column) -> Column:
-        return F.transform(
-            "wanted", lambda number: F.struct(number.alias("line"), lines[number].alias("text"))
-        )
+        return F.transform("wanted", lambda one: one.withField("text", lines[one["line"]]))
 
-    wanted = places.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
+    wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("line", "length")).alias("wanted"))
     return lookup_join(texts, materialize_side_table(wanted), ["doc_id"]).select(
         "doc_id", F.inline(let(F.split("text", "\n"), chosen))
     )
 
 
+def _neighbours(sharing: DataFrame, suspects: DataFrame, bound: EditBound) -> Iterator[DataFrame]:
+    """Tables of ``place``, ``earlier`` and ``distance`` that include each line's earliest."""
+    length, place = F.col("length"), _place().alias("place")
+
+    def close_in_length(pairs: DataFrame) -> DataFrame:
+        most = bound.edits_at(F.least(length, "earlier_length"))
+        fits = F.abs(length - F.col("earlier_length")) <= most
+        return pairs.where(fits).select("place", "earlier").distinct()
+
+    long = sharing.where(length >= bound.grows_at)
+    is_rare = F.col("count") <= _FEW_HOLDERS
+    rare = long.where(is_rare).select(place, length, F.col("segment").alias("piece"))
+    long_pairs = close_in_length(rare.join(as_earlier(rare), "piece").where("earlier < place"))
+    short_pairs = _join_variants(suspects.where(length < bound.grows_at + bound.edits), bound)
+    yield _verified(short_pairs.union(long_pairs), suspects, bound)
+
+    common = long.where(~is_rare)
+    if common.isEmpty():
+        return
+    # Narrower pieces let a smaller part of a line tell it from those with the same passage.
+    width = (bound.piece_width + 1) // 2
+
+    def all_pieces(texts: pa.Array) -> pa.Array:
+        return pieces_of(bound.tokens(texts), width).to_arrow()
+
+    crowd = suspects.join(common, ["doc_id", "line"], "left_semi")
+    crowd = crowd.withColumn("pieces", F.arrow_udf(all_pieces, "array<long>")("text"))
+    crowd = materialize_side_table(crowd)
+    lines = crowd.select(place, length, "pieces", (bound.edits_at(length) + 1).alias("needed"))
+    yield from early_neighbours(
+        materialize_side_table(rarest_pieces(lines, width)),
+        lambda pairs: _verified(close_in_length(pairs), crowd, bound),
+    )
+
+
 def _join_variants(suspects: DataFrame, bound: EditBound) -> DataFrame:
     """Pair each line with the earliest lines that share a variant in a way that fits the bound.
 
@@ -172,35 +246,51 @@ def _join_variants(suspects: DataFrame, bound: EditBound) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, suspects: DataFrame, bound: EditBound) -> DataFrame:
-    def distances(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(bound.tokens(ones), bound.tokens(others))
-        return pa.array([edit_distance(*pair, bound.edits) for pair in pairs], pa.int32())
+    def distances(ones: pa.Array, others: pa.Array, limits: pa.Array) -> pa.Array:
+        pairs = zip(bound.tokens(ones), bound.tokens(others), limits.to_pylist())
+        found = pa.array([edit_distance(*pair) for pair in pairs], pa.int32())
+        return pc.if_else(pc.less_equal(found, limits), found, None)
 
-    earlier_texts = suspects.select(_place().alias("earlier"), F.col("text").alias("earlier_text"))
-    pairs = salted_join(materialize_side_table(candidates), earlier_texts, ["earlier"]).join(
-        suspects.select(_place().alias("place"), "text"), "place"
-    )
+    texts = suspects.select(_place().alias("place"), "text", "length")
+    earlier_texts = texts.toDF("earlier", "earlier_text", "earlier_length")
+    pairs = salted_join(materialize_side_table(candidates), earlier_texts, ["earlier"])
+    most = bound.edits_at(F.least("length", "earlier_length"))
+    distance = F.arrow_udf(distances, "int")("text", "earlier_text", most)
+    return _earliest(pairs.join(texts, "place").withColumn("distance", distance))
+
+
+def _earliest(pairs: DataFrame) -> DataFrame:
     return (
-        pairs.withColumn("distance", F.arrow_udf(distances, "int")("text", "earlier_text"))
-        .groupBy("place")
-        .agg(F.expr(f"min(struct(earlier, distance)) FILTER (WHERE distance <= {bound.edits})"))
+        pairs.groupBy("place")
+        .agg(F.expr("min(struct(earlier, distance)) FILTER (WHERE distance IS NOT NULL)"))
         .toDF("place", "neighbour")
         .where("neighbour IS NOT NULL")
-        .select("place.*", "neighbour.*")
+        .select("place", "neighbour.*")
     )
 
 
 def edit_distance(one: np.ndarray, other: np.ndarray, most: int) -> int:
-    """The Levenshtein distance of two token arrays, or ``most + 1`` if it is greater."""
-    shorter = min(len(one), len(other))
-    differences = np.flatnonzero(one[:shorter] != other[:shorter])
-    if not len(differences):
-        return min(abs(len(one) - len(other)), most + 1)
-    if most == 0:
-        return 1
-    one, other = one[differences[0] :], other[differences[0] :]
-    rests = ((one[1:], other[1:]), (one[1:], other), (one, other[1:]))
-    return 1 + min(edit_distance(*rest, most - 1) for rest in rests)
+    """The Levenshtein distance of two token arrays, or ``most + 1`` if it is greater.
+
+    Each further edit extends how far every diagonal of the table is reached (Ukkonen, 1985).
+    """
+    one, other = one.tolist(), other.tolist()
+    goal = len(other) - len(one)
+    if abs(goal) > most or len(set(one).difference(other)) > most:
+        return most + 1
+    reach = {0: -1}
+    for edits in range(most + 1):
+        before, reach, spare = reach.get, {}, most - edits
+        lowest, highest = max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare)
+        for shift in range(lowest, highest + 1):
+            end = min(len(one), len(other) - shift)
+            at = max(before(shift, -2) + 1, before(shift + 1, -2) + 1, before(shift - 1, -2))
+            while at < end and one[at] == other[at + shift]:
+                at += 1
+            reach[shift] = min(at, end)
+        if reach.get(goal) == len(one):
+            return edits
+    return most + 1
 
 
 def _describe_lines(
@@ -214,20 +304,33 @@ def _describe_lines(
             "doc_id": batch["doc_id"].take(parents),
             "line": (np.arange(len(texts)) - split.offsets.to_numpy()[parents]).astype(np.int32),
             "digest": pa.array([xxhash.xxh3_128_digest(line) for line in lines], pa.binary()),
-            "segments": _segment_keys(lines, bound).to_arrow(),
+            "length": lines.lengths.astype(np.int32),
+            "segments": _keys(lines, bound).to_arrow(),
         }
         yield pa.record_batch(described).filter(pc.not_equal(pc.ascii_trim_whitespace(texts), ""))
 
 
+def _keys(lines: Sequences, bound: EditBound) -> Sequences:
+    """Keys of which any two lines within the bound share one."""
+    segments = _segment_keys(lines, bound)
+    if bound.tokens_per_edit is None:
+        return segments
+    needed = (lines.lengths // bound.tokens_per_edit + 1) * (lines.lengths >= bound.grows_at)
+    pieces = leading_pieces(lines, bound.piece_width, needed)
+    places = np.repeat(pieces.offsets[:-1], segments.lengths)
+    both = np.insert(pieces.values, places, segments.values)
+    return Sequences(both, pieces.offsets + segments.offsets)
+
+
 def _segment_keys(lines: Sequences, bound: EditBound) -> Sequences:
-    """Keys of which any two lines within the bound share one.
+    """Keys of which two neighbours share one, if the bound has not grown for the shorter.
 
     Cut the shorter line into one segment more than there are edits. Some segment then recurs in
     the longer line, moved by no more than the number of segments on either side of it allows
     (Li, Deng, Wang and Feng, VLDB 2011).
     """
-    is_long = lines.lengths >= bound.min_tokens
-    starts, lengths = lines.offsets[:-1][is_long], lines.lengths[is_long]
+    is_cut = (lines.lengths >= bound.min_tokens) & (lines.lengths < bound.grows_at + bound.edits)
+    starts, lengths = lines.offsets[:-1][is_cut], lines.lengths[is_cut]
     hashes, parts, keys = KarpRabin(lines.values), bound.edits + 1, []
     for surplus in range(parts):
         shorter = lengths - surplus
@@ -237,7 +340,7 @@ def _segment_keys(lines: Sequences, bound: EditBound) -> Sequences:
             for shift in range(max(-part, surplus - after), min(part, surplus + after) + 1):
                 label = scramble(shorter * parts + part)
                 keys.append(hashes.of(start + shift, stop + shift) + label)
-    return Sequences.of_lengths(np.stack(keys, axis=1).ravel(), is_long * len(keys))
+    return Sequences.of_lengths(np.stack(keys, axis=1).ravel(), is_cut * len(keys))
 
 
 def _emit_variants(bound: EditBound, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,6 +380,6 @@ def _deletions(lines: Sequences, count: int) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every document without the lines that repeat an earlier one up to one word."""
+    """Return every document without the lines that repeat an earlier one up to a word in ten."""
     docs = read_input(spark, data_dir, "documents")
     return remove_lines(docs, repeated_lines(docs))

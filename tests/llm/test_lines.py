@@ -93,6 +93,53 @@ def test_only_the_earliest_stays_of_long_lines_and_of_a_large_family(spark):
     )
 
 
+def edited(words: list[str], edits: int, dice: random.Random) -> list[str]:
+    """A deliberately corrupted copy, made up for the tests."""
+    words = list(words)
+    for _ in range(edits):
+        at = dice.randrange(len(words))
+        removed, added = dice.choice([(1, 0), (0, 1), (1, 1)])
+        words[at : at + removed] = [f"typo{dice.randrange(3)}"] * added
+    return words
+
+
+def test_a_near_copy_with_several_edits_in_each_line_goes_whole(spark):
+    dice = random.Random(1)
+    lines = [prose(size, size).split() for size in (25, 60, 130, 147, 3000)]
+    copies = [edited(words, len(words) // 12, dice) for words in lines]
+    texts = {1: "\n".join(map(" ".join, lines)), 2: "\n".join(map(" ".join, copies))}
+    docs = documents(spark, texts)
+    assert bag(remove_lines(docs, repeated_lines(docs))) == bag(
+        [(1, texts[1], 0, 0, False), (2, "", 0, 5, True)]
+    )
+
+
+def test_a_growing_bound_finds_the_repeats_of_all_pairs(any_spark):
+    dice = random.Random(2)
+    families = [(19, 15), (21, 25), (31, 90), (50, 12), *((size, 3) for size in range(22, 45))]
+    lines = [
+        edited(prose(seed, size).split(), dice.randint(1, size // 10 + 1), dice)
+        for seed, (size, members) in enumerate(families)
+        for _ in range(members)
+    ]
+    lines += [f"{prose(99, 30)} {prose(100 + n, 1 + n % 7)}".split() for n in range(50)]
+    lines += [edited(["over", "again"] * 16, 1 + n % 4, dice) for n in range(20)]
+    dice.shuffle(lines)
+    expected = []
+    for index, words in enumerate(lines):
+        matches = [
+            (distance > 0, (earlier, 0), distance)
+            for earlier, others in enumerate(lines[:index])
+            if len(set(words) - set(others)) <= (most := min(len(words), len(others)) // 10)
+            and (distance := levenshtein(words, others)) <= most
+        ]
+        if matches:
+            expected.append((index, 0, *min(matches)[1:]))
+    assert {distance for *_, distance in expected} >= {1, 2, 3, 4}
+    docs = documents(any_spark, dict(enumerate(map(" ".join, lines))))
+    assert bag(repeated_lines(docs)) == bag(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, {})
     assert remove_lines(docs, repeated_lines(docs)).isEmpty()

@@ -1,5 +1,7 @@
 """The stages in sequence, on a corpus with one made-up case for each of them."""
 
+import textwrap
+
 import pytest
 
 import corpus_pipeline
@@ -16,6 +18,7 @@ PLANTED = {
     103: f"two more {CLEAN[3]} words here",
     104: f"{prose(104, 90)} {ITEM}",
     105: None,
+    106: textwrap.fill(CLEAN[4], 300),
 }
 
 
@@ -37,7 +40,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, data_dir):
         kept = {row.doc_id: row for row in docs.collect()}
         removed.append(ids - kept.keys())
         ids = set(kept)
-    assert removed == [{100, 105}, {101}, {103}, {104}]
+    assert removed == [{100, 105}, {101, 103}, {106}, {104}]
     assert {doc_id: row.text for doc_id, row in kept.items()} == CLEAN | {102: prose(102, 40)}
     assert all(row.n_chars == len(row.text) for row in kept.values())
 
