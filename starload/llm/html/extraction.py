@@ -1,9 +1,11 @@
 """Extracting the main text of pages by wrapper induction.
 
-The first pass reduces each page to its tree and merges the trees of each host into a wrapper. The
-second aligns each page with that wrapper: constant nodes are template, varying slots are content.
+The first pass reduces each page to its tree, merges the trees of each host into an outline, and
+counts what each of its slots holds. That is the wrapper. The second pass aligns each page with it:
+constant nodes are template, varying slots are content.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,9 +16,9 @@ from pyspark.sql import functions as F
 from starload.llm.corpus import one_row_per_id
 from starload.llm.html.content import ContentRules, main_text
 from starload.llm.html.dom import parse_page
-from starload.llm.html.wrappers import Slot, WrapperMemory
+from starload.llm.html.wrappers import Slot, WrapperMemory, match_trees
 from starload.operators.lookup import lookup_join
-from starload.runtime import materialize_as_table
+from starload.runtime import materialize_as_table, materialize_side_table
 from starload.sources.inputs import read_input
 
 _HOST = r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#]*)"
@@ -27,19 +29,52 @@ def induce_wrappers(
 ) -> DataFrame:
     """``host`` and ``wrapper``, learned from all pages (``page_id``, ``url``, ``html``).
 
-    Trees are merged in groups of about ``fan_in``, then the results likewise, until each host has
-    one. So a host of any size is spread over many tasks. Pages with the same text count once,
-    and pages without a host teach nothing.
+    A host of any size is spread over many tasks, in groups of about ``fan_in`` pages. What is
+    remembered follows from totals over the whole host, so a small section keeps its own slots.
+    Pages with the same text count once, and pages without a host teach nothing.
     """
     if fan_in < 2:
         raise ValueError("merging needs groups of at least two")
+    hosted = _with_hosts(pages).where("host IS NOT NULL")
+    trees = hosted.select("host", F.arrow_udf(_page_trees, "string")("html").alias("tree"))
+    trees = materialize_as_table(trees.distinct())
+    outlines = _outlines(_without_stray_slots(trees, memory), fan_in, memory)
+    return _with_totals(outlines, trees, memory)
+
+
+def _without_stray_slots(trees: DataFrame, memory: WrapperMemory) -> DataFrame:
+    """Each tree as a ``wrapper``, without the slots whose labels too few pages of the host have.
+
+    They could never be remembered, and would make an outline grow with every page.
+    """
+
+    def paths_of(trees: pa.Array) -> pa.Array:
+        paths = [list(dict(Slot.from_json(tree).paths())) for tree in trees.to_pylist()]
+        return pa.array(paths, pa.list_(pa.int64()))
+
+    def pruned(trees: pa.Array, strays: pa.Array) -> pa.Array:
+        return pa.array(map(_pruned, trees.to_pylist(), strays.to_pylist()), pa.string())
+
+    trees = trees.withColumn("page", F.xxhash64("host", "tree"))
+    path = F.explode(F.arrow_udf(paths_of, "array<long>")("tree"))
+    paths = materialize_as_table(trees.select("host", "page", path.alias("path")))
+    rare = paths.groupBy("host", "path").count().where(F.col("count") < memory.slot_pages)
+    strays = lookup_join(paths, materialize_side_table(rare), ["host", "path"], "left_semi")
+    strays = strays.groupBy("page").agg(F.collect_list("path").alias("paths"))
+    marked = lookup_join(trees, materialize_side_table(strays), ["page"], "left")
+    wrapper = F.arrow_udf(pruned, "string")("tree", "paths").alias("wrapper")
+    return materialize_as_table(marked.select("host", wrapper))
+
+
+def _outlines(wrappers: DataFrame, fan_in: int, memory: WrapperMemory) -> DataFrame:
+    """Merge wrappers in groups, then the results likewise, until each host has one.
+
+    No slot is lost on the way. The texts that remain only help to align like siblings.
+    """
 
     def merge_groups(groups: pa.Array) -> pa.Array:
         return pa.array([_merged(group.as_py(), memory) for group in groups], pa.string())
 
-    hosted = _with_hosts(pages).where("host IS NOT NULL")
-    trees = hosted.select("host", F.arrow_udf(_page_trees, "string")("html").alias("wrapper"))
-    wrappers = materialize_as_table(trees.distinct())
     merge = F.arrow_udf(merge_groups, "string")
     while True:
         counts = wrappers.groupBy("host").agg(F.ceil(F.count("*") / fan_in).alias("groups"))
@@ -56,6 +91,33 @@ def induce_wrappers(
             return wrappers
 
 
+def _with_totals(outlines: DataFrame, trees: DataFrame, memory: WrapperMemory) -> DataFrame:
+    """Align every tree with its host's outline, and count the slots and their texts as rows."""
+
+    def fill(outlines: pa.Array, totals: pa.Array) -> pa.Array:
+        hosts = zip(outlines.to_pylist(), totals)
+        return pa.array([_filled(one, rows.as_py(), memory) for one, rows in hosts], pa.string())
+
+    schema = "host string, slot long, chars long, link_chars long, texts array<string>"
+    seen = materialize_as_table(lookup_join(trees, outlines, ["host"]).mapInArrow(_align, schema))
+    pages = F.count("*").alias("pages")
+    sizes = (F.sum(name).alias(name) for name in ("chars", "link_chars"))
+    slots = materialize_side_table(seen.groupBy("host", "slot").agg(pages, *sizes))
+    texts = seen.select("host", "slot", F.explode("texts").alias("text"))
+    usual = lookup_join(
+        texts.groupBy("host", "slot", "text").agg(pages),
+        slots.select("host", "slot", (F.col("pages") * memory.text_share).alias("rare")),
+        ["host", "slot"],
+        "left_semi",
+        where=F.expr("pages > rare"),
+    )
+    total = F.struct("slot", "text", "pages", "chars", "link_chars")
+    totals = slots.unionByName(usual, allowMissingColumns=True).groupBy("host")
+    totals = totals.agg(F.sort_array(F.collect_list(total)).alias("totals"))
+    wrapper = F.arrow_udf(fill, "string")("wrapper", "totals").alias("wrapper")
+    return materialize_as_table(outlines.join(totals, "host").select("host", wrapper))
+
+
 def extract_main_text(
     pages: DataFrame, wrappers: DataFrame, rules: ContentRules = ContentRules()
 ) -> DataFrame:
@@ -84,11 +146,54 @@ def _page_trees(pages: pa.Array) -> pa.Array:
     return pa.array([_tree_of(html).to_json() for html in pages], pa.string())
 
 
+def _pruned(tree: str, strays: list[int] | None) -> str:
+    if not strays:
+        return tree
+    root, unwanted = Slot.from_json(tree), set(strays)
+    dropped = {id(slot) for path, slot in root.paths() if path in unwanted}
+    for slot in root.walk():
+        slot.children = [child for child in slot.children if id(child) not in dropped]
+    return root.to_json()
+
+
 def _merged(group: list[str], memory: WrapperMemory) -> str:
     parts = map(Slot.from_json, group)
     wrapper = next(parts)
     for part in parts:
         wrapper.absorb(part)
+    wrapper.forget_varying_texts(memory)
+    return wrapper.to_json()
+
+
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = [(name, pa.int64()) for name in ("slot", "chars", "link_chars")]
+    sighting = pa.struct([("host", pa.string()), *counts, ("texts", pa.list_(pa.string()))])
+    for batch in batches:
+        encoded = batch["wrapper"].dictionary_encode()
+        outlines = [Slot.from_json(outline) for outline in encoded.dictionary.to_pylist()]
+        numbers = {id(slot): n for outline in outlines for n, slot in enumerate(outline.walk())}
+        rows = []
+        for host, tree, index in zip(batch["host"].to_pylist(), batch["tree"], encoded.indices):
+            page, outline = Slot.from_json(tree.as_py()), outlines[index.as_py()]
+            rows += [
+                (host, numbers[id(known)], slot.chars, slot.link_chars, list(slot.texts))
+                for slot, known in page.partners(outline, match_trees(page, outline))
+            ]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, sighting))
+
+
+def _filled(outline: str, totals: list[dict], memory: WrapperMemory) -> str:
+    wrapper = Slot.from_json(outline)
+    slots = list(wrapper.walk())
+    for slot in slots:
+        slot.pages, slot.texts = 0, Counter()
+    for total in totals:
+        slot = slots[total["slot"]]
+        if total["text"] is None:
+            slot.pages, slot.chars = total["pages"], total["chars"]
+            slot.link_chars = total["link_chars"]
+        else:
+            slot.texts[total["text"]] = total["pages"]
     wrapper.forget_the_rare(memory)
     return wrapper.to_json()
 

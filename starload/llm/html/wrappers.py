@@ -23,16 +23,15 @@ _MAX_REGIONS = 8
 
 @dataclass(frozen=True)
 class WrapperMemory:
-    """What a stored wrapper remembers. All else counts as varying, so no text is lost.
-
-    Either share bounds a wrapper by a multiple of its average page, however many pages there are.
+    """What a stored wrapper remembers, by the totals of its host. All else counts as varying.
 
     Attributes:
-        slot_share: a slot is remembered if at least this share of the pages have it.
+        slot_pages: a slot is remembered if so many pages have it, however large the host is.
+            Nothing is constant on fewer than two.
         text_share: a text is remembered if more than this share of the pages with its slot have it.
     """
 
-    slot_share: float = 0.02
+    slot_pages: int = 2
     text_share: float = 0.5
 
 
@@ -111,6 +110,19 @@ class Slot:
         for child in self.children:
             yield from child.walk()
 
+    def paths(self, above: int = 0) -> Iterator[tuple[int, "Slot"]]:
+        """This slot and all below it, each with a hash of the labels that lead to it."""
+        path = xxhash.xxh3_64_intdigest(self.label.encode(), above) >> 1
+        yield path, self
+        for child in self.children:
+            yield from child.paths(path)
+
+    def partners(self, other: "Slot", matching: "Matching") -> Iterator[tuple["Slot", "Slot"]]:
+        """The slots of the two trees that ``matching`` pairs."""
+        yield self, other
+        for own, theirs, below in matching.pairs:
+            yield from self.children[own].partners(other.children[theirs], below)
+
     def absorb(self, other: "Slot") -> None:
         """Add another wrapper: counts where the trees match, and its other slots in their place."""
         self._absorb(other, match_trees(self, other))
@@ -128,9 +140,14 @@ class Slot:
         self.children = merged + self.children[own_next:] + other.children[other_next:]
 
     def forget_the_rare(self, memory: WrapperMemory) -> None:
-        """Bound the wrapper's size, however many pages it stands for."""
+        """Drop what cannot be template. The counts must be those of all pages of the host."""
+        for slot in self.walk():
+            slot.children = [child for child in slot.children if child.pages >= memory.slot_pages]
+        self.forget_varying_texts(memory)
+
+    def forget_varying_texts(self, memory: WrapperMemory) -> None:
+        """Keep every slot, but only its usual texts."""
         for slot in self.walk():
-            slot.children = [c for c in slot.children if c.pages >= memory.slot_share * self.pages]
             rare = memory.text_share * slot.pages
             slot.texts = Counter({key: pages for key, pages in slot.texts.items() if pages > rare})
 

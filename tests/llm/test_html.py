@@ -100,6 +100,22 @@ def test_a_wrapper_merged_in_small_groups_extracts_pages_it_has_not_seen(any_spa
     )
 
 
+def test_a_small_section_with_its_own_layout_gets_its_template(any_spark):
+    def section_page(number: int) -> str:
+        body, terms = "<p>".join(article(number)), prose(8888, 600)
+        return f"<table><tr><td><p>{body}</td><td>{terms}</td></tr></table>"
+
+    htmls = [section_page(n) if n < 6 else unmarked_page(n) for n in range(400)]
+    rows = [(n, f"https://site.example/{n}", html) for n, html in enumerate(htmls)]
+    table = pages(any_spark, [*rows, (400, "https://site.example/", "<dl><dd>One of a kind</dl>")])
+    wrappers = induce_wrappers(table)
+    slots = Slot.from_json(wrappers.first().wrapper).children
+    assert [(slot.label, slot.pages) for slot in slots if slot.label != "div"] == [("table", 6)]
+    assert bag(extract_main_text(table, wrappers).select("page_id", "text")) == bag(
+        [*((n, "\n".join(article(n))) for n in range(400)), (400, "One of a kind")]
+    )
+
+
 def test_odd_rows_each_get_their_text(spark):
     lines = [prose(line, 20) for line in range(3000)]
     expected = [
