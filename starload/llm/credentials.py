@@ -24,7 +24,7 @@ SHAPES = {
     "hex": r"[0-9a-f]{16,}+",
 }
 MIN_ASSIGNED_CHARS = 12
-_CONFIRMATION = pa.struct([("kind", pa.string()), ("length", pa.int64())])
+_CONFIRMATION = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -40,9 +40,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     kind, value = F.col("kind"), F.col("value")
     is_encoded = kind == "encoded"
-    parse = F.arrow_udf(_confirm_all, "kind string, length long")
+    parse = F.arrow_udf(_confirm_all, "array<struct<kind: string, start: long, end: long>>")
     spans = find_spans(texts_of(docs), {**SHAPES, "encoded": CANDIDATE})
-    parsed = spans.withColumn("parsed", parse(F.when(is_encoded, value)))
+    parsed = spans.withColumn("parsed", F.explode_outer(parse(F.when(is_encoded, value))))
     assigned_chars = F.length(F.regexp_extract(value, SHAPES["assign"], 1))
     holds = (
         F.when(is_encoded, F.col("parsed.kind").isNotNull())
@@ -52,16 +52,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return parsed.where(holds).select(
         "doc_id",
         F.coalesce("parsed.kind", "kind").alias("kind"),
-        "start",
-        F.coalesce(F.col("start") + F.col("parsed.length"), "end").alias("end"),
+        (F.col("start") + F.zeroifnull("parsed.start")).alias("start"),
+        F.coalesce(F.col("start") + F.col("parsed.end"), "end").alias("end"),
         is_encoded.alias("confirmed"),
     )
 
 
 def _confirm_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for candidates in batches:
-        found = [text and confirm(text) or (None, None) for text in candidates.to_pylist()]
-        yield pa.array(found, _CONFIRMATION)
+        found = [confirm(text) if text else None for text in candidates.to_pylist()]
+        yield pa.array(found, pa.list_(_CONFIRMATION))
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

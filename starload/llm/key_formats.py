@@ -5,6 +5,7 @@ import json
 import re
 from collections.abc import Iterator
 from contextlib import suppress
+from itertools import accumulate, groupby, product
 
 _ARMOR_HEADER = r"[\w-]{1,40}+: [^\n]{0,200}+\n"
 _ARMOR = (
@@ -17,8 +18,14 @@ _PACKAGING = (
     r"|\n=[\w+/]{4}|\\[rn]|[\s\\]"
 )
 _TOKEN = r"(?<![\w-])e[wy][\w-]{10,}+\.[\w-]*+\.[\w-]{20,}+"
-# Base64 in either alphabet, which includes hex, on one line or wrapped over several.
-_BLOB = r"(?<![\w+/-])(?=[\w+/-]{60})(?:[\w+/-]{60,}+\r?\n(?=[\w+/-]))*+[\w+/-]++={0,2}"
+_MIN_BLOB_CHARS = 60
+_BREAK = r"[\x20\t]*+\r?\n[\x20\t]*+"
+# Base64 in either alphabet, which includes hex, on one line or wrapped at any width and indented.
+_BLOB = (
+    rf"(?<![\w+/-])(?=[\w+/-]{{{_MIN_BLOB_CHARS}}}|[\w+/-]++{_BREAK})"
+    rf"(?=(?:[\w+/-](?:{_BREAK})?+){{{_MIN_BLOB_CHARS}}})"
+    rf"[\w+/-]++(?:{_BREAK}(?!-----BEGIN |{_TOKEN})[\w+/-]++)*+(?:(?:{_BREAK})?+=){{0,2}}"
+)
 # Valid both in Python and in Spark's regular expressions.
 CANDIDATE = f"{_ARMOR}|{_TOKEN}|{_BLOB}"
 
@@ -44,13 +51,61 @@ _SIGNATURE_BYTES = {
 _MALFORMED = (ValueError, RecursionError)
 
 
-def confirm(candidate: str) -> tuple[str, int] | None:
-    """The format of the secret that a ``CANDIDATE`` match begins with, and its length, if any."""
-    # A wrapped blob that ends on a full line takes the next line's first word along.
-    for text in (candidate, candidate.rpartition("\n")[0].rstrip("\r")):
-        if text and (found := _signed_token(text) or _encoded_secret(text)):
-            return found, len(text)
-    return None
+def confirm(candidate: str) -> list[tuple[str, int, int]] | None:
+    """The format, start and end of each secret in a ``CANDIDATE`` match, if it has any."""
+    secrets, covered = [], 0
+    for start, end in _readings(candidate):
+        if start >= covered:
+            text = candidate[start:end]
+            if found := _signed_token(text) or _encoded_secret(text):
+                secrets.append((found, start, end))
+                covered = end
+    return secrets or None
+
+
+def _readings(candidate: str) -> Iterator[tuple[int, int]]:
+    """The stretches that may be one secret, from left to right and the longer first.
+
+    A wrapped blob takes along the words, and the other blobs, that adjoin it across a line break.
+    """
+    if "\n" not in candidate or candidate.startswith("-----BEGIN "):
+        yield 0, len(candidate)
+        return
+    lines = list(re.finditer(r"[\w+/-]+", candidate))
+    offsets = [0, *accumulate(len(line[0]) for line in lines)]
+    pads = [pad.end() for pad in re.finditer("=", candidate)]
+    ranges = set(_line_ranges([line[0] for line in lines], offsets))
+    for first, stop in sorted(ranges, key=lambda bounds: (bounds[0], -bounds[1])):
+        chars = offsets[stop] - offsets[first] if 0 <= first < stop <= len(lines) else 0
+        if chars >= _MIN_BLOB_CHARS:
+            padding = pads[: -chars % 4] if stop == len(lines) else []
+            yield lines[first].start(), max([lines[stop - 1].end(), *padding])
+
+
+def _line_ranges(lines: list[str], offsets: list[int]) -> Iterator[tuple[int, int]]:
+    """Single lines, the lines that a DER header claims, and runs of like lines give or take one."""
+    line_at = {offset: number for number, offset in enumerate(offsets)}
+    joined = "".join(lines)
+    for number, offset in enumerate(offsets[:-1]):
+        yield number, number + 1
+        for chars in _declared_chars(joined[offset : offset + 12]):
+            if offset + chars in line_at:
+                yield number, line_at[offset + chars]
+    for likeness in (len, lambda line: len(line) >= _MIN_BLOB_CHARS, bool):
+        stop = 0
+        for _, run in groupby(lines, likeness):
+            first, stop = stop, stop + len(list(run))
+            yield from product(range(first - 1, first + 2), range(stop - 1, stop + 2))
+
+
+def _declared_chars(head: str) -> Iterator[int]:
+    """How long the DER sequence that begins with ``head`` is, in hex and in unpadded base64."""
+    for data in _decodings(head):
+        if len(data) > 1 and data[0] == _SEQUENCE:
+            length_bytes = max(data[1] - 0x80, 0)
+            size = 2 + length_bytes + (int.from_bytes(data[2 : 2 + length_bytes]) or data[1])
+            yield 2 * size + 2 * head.startswith("0x")
+            yield (4 * size + 2) // 3
 
 
 def _signed_token(text: str) -> str | None:
@@ -177,4 +232,4 @@ def _web_key(data: bytes) -> str | None:
 def _nested_secret(data: bytes) -> str | None:
     """A secret that was encoded once more. Each decoding shortens the text, so this ends."""
     candidates = re.findall(CANDIDATE, data.decode(), re.ASCII)
-    return next((found[0] for found in map(confirm, candidates) if found), None)
+    return next((found[0][0] for found in map(confirm, candidates) if found), None)

@@ -124,6 +124,38 @@ def test_only_what_parses_is_reported_and_with_its_exact_span(spark):
     assert bag(found) == bag([*SECRETS.items(), (PKCS8, "pkcs8_private_key")])
 
 
+def test_bare_keys_are_found_at_any_width_and_indentation(spark):
+    def wrapped(text: str, width: int, line_break: str) -> str:
+        return line_break.join(text[at : at + width] for at in range(0, len(text), width))
+
+    layouts = [(32, "\n"), (48, "\r\n"), (64, "\n    "), (76, "\n\t"), (7, " \n  "), (1, "\n")]
+    keys = {
+        RSA.hex(): "rsa_private_key",
+        b64(ELLIPTIC): "ec_private_key",
+        b64(OPENSSH): "openssh_private_key",
+        b64(PKCS8.encode()): "pkcs8_private_key",
+        b64(RSA[:-9]): None,
+        noise(300).hex(): None,
+    }
+    cases = [
+        (f"{before}{key}{after}", [(key, kind)] if kind else [])
+        for text, kind in keys.items()
+        for key in (wrapped(text, *layout) for layout in layouts)
+        for before, after in [("key: |\n    ", "\nnext: 1"), ("😀 my key\n", "\nRegards\nBob")]
+    ]
+    key, signed, word = wrapped(ELLIPTIC.hex(), 31, "\n  "), token("HS256", 32), "x" * 55
+    cases += [
+        (f"{key}\n  {key}", [(key, "ec_private_key")] * 2),
+        (f"{word}\n  {signed}", [(signed, "signed_token")]),
+        (f"{word}\n{PKCS8}", [(PKCS8, "pkcs8_private_key")]),
+        ("word\n" * 20_000, []),
+    ]
+    texts = dict(enumerate(text for text, _ in cases))
+    spans = find_secrets(documents(spark, texts)).where("confirmed").collect()
+    found = [(span.doc_id, texts[span.doc_id][span.start : span.end], span.kind) for span in spans]
+    assert bag(found) == bag((n, *secret) for n, (_, held) in enumerate(cases) for secret in held)
+
+
 @pytest.mark.parametrize("start", [b"", b"\x30", b"\x30\x82", b"openssh-key-v1\0", b"[" * 5000])
 @given(rest=st.binary(max_size=80))
 def test_damaged_bytes_never_raise(start, rest):
