@@ -254,7 +254,9 @@ def in_key_range_of(table: DataFrame, table_key: str, rows: DataFrame, key: str)
     """The rows of ``table`` whose key lies between the least and greatest key of ``rows``.
 
     Use it ahead of a join of a day's rows to all of history. Where keys rise over time, the
-    file statistics then let the scan skip nearly all of the table.
+    file statistics then let the scan skip nearly all of the table. One old key among the rows
+    brings in all of it, though, so give that join a ``merge`` hint: rising keys compress so well
+    that Spark takes millions of them for a table small enough to broadcast.
     """
     low, high = rows.agg(F.min(key), F.max(key)).first()
     return table.where(F.col(table_key).between(F.lit(low), F.lit(high)))

@@ -76,8 +76,8 @@ def load_orders(dim_order: AppendTable, lines: DataFrame, load_day: date | None
     """
     known = in_key_range_of(dim_order.read(), "order_sk", lines, "order_number")
     label = load_day and f"{load_label(load_day)}-{uuid.uuid4().hex}"
-    new_orders = order_rows(lines).join(known.select("order_sk"), "order_sk", "left_anti")
-    dim_order.append(new_orders, label)
+    known_keys = known.select("order_sk").hint("merge")
+    dim_order.append(order_rows(lines).join(known_keys, "order_sk", "left_anti"), label)
 
 
 def add_inferred_members(

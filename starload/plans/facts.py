@@ -34,7 +34,7 @@ def facts_of_day(
         lambda: star.timelines_of_day(dim_customer, dim_product, window.load_day),
     )
     resolved = with_versions(star.with_order_day(day_lines), "order_day", dimensions)
-    return star.sales_facts(resolved).join(orders, "order_sk", "left_semi")
+    return star.sales_facts(resolved).join(orders.hint("merge"), "order_sk", "left_semi")
 
 
 def rebuild_all_days(

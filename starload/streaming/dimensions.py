@@ -54,8 +54,8 @@ class OrderDimensionSink:
                 ELSE 'lowered'
             END
         """)
-        compared = order_rows(lines).join(stored, "order_sk", "left").withColumn("change", change)
-        self.changes.append(compared.dropna(subset="change"), label)
+        compared = order_rows(lines).join(stored.hint("merge"), "order_sk", "left")
+        self.changes.append(compared.withColumn("change", change).dropna(subset="change"), label)
 
 
 class ExtractMergeSink:

@@ -32,7 +32,7 @@ class OrderStagingSink:
     def _stage(self, valid: DataFrame, label: str) -> None:
         names = schemas.SALES_ORDER.names
         staged = self.staging.read_except(label)
-        nearby = in_key_range_of(staged, "order_number", valid, "order_number")
+        nearby = in_key_range_of(staged, "order_number", valid, "order_number").hint("merge")
         self.staging.append(valid.select(names).distinct().join(nearby, names, "left_anti"), label)
 
 
