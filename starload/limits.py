@@ -9,6 +9,7 @@ BROADCAST_BYTES = "spark.starload.broadcastBytes"
 WINDOW_ROWS = "spark.starload.windowRows"
 PAIR_ROWS = "spark.starload.pairRows"
 HOT_ROWS = "spark.starload.hotRows"
+TASK_ROWS = "spark.starload.taskRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -33,6 +34,11 @@ def hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS, "2000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The most rows that the tasks of a large join or grouping should get on average."""
+    return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

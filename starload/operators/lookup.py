@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 )
 
 from starload import limits
-from starload.runtime import cached
+from starload.runtime import cached, in_bounded_tasks
 from starload.sources.literals import literal_rows
 
 # The share of rows inspected to find hot keys. It steers the plan only; every row is joined.
@@ -64,10 +64,14 @@ def measure_bytes(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that would overfill a task, by hash, each with the number of salts it needs."""
+    """The keys that would overfill a task, by hash, each with the number of salts it needs.
+
+    ``row_count`` is an estimate of all rows, hot or not.
+    """
 
     key_hash: Column
     salts: dict[int, int]
+    row_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -100,6 +104,7 @@ class HotKeys:
         largest = counts.orderBy(F.desc("count"), "hash").take(len(key_sets) * (half_tasks + 1))
         for join, key, count in largest:
             frequent[join][key] = count
+        row_count = round(frequent[0].get(None, 0) / _INSPECTED_SHARE)
         least_count = limits.hot_rows(spark) * _INSPECTED_SHARE
 
         def salts(inspected_rows: dict[int | None, int]) -> dict[int, int]:
@@ -110,7 +115,7 @@ class HotKeys:
                 if count >= least_count and half_tasks * count > total
             }
 
-        return [cls(key_hash, salts(found)) for key_hash, found in zip(hashes, frequent)]
+        return [cls(key_hash, salts(found), row_count) for key_hash, found in zip(hashes, frequent)]
 
     def with_one_salt(self, rows: DataFrame) -> DataFrame:
         """Give each row one ``_salt`` of its key.
@@ -171,7 +176,8 @@ def lookup_joins(
     for index, lookup in enumerate(lookups):
         if hot := hot_keys.get(index):
             table, keys = _unbroadcast(hot, lookup.table), [*lookup.keys, "_salt"]
-            rows = _join(hot.with_one_salt(rows), table, keys, how, lookup.where)
+            dealt = in_bounded_tasks(hot.with_one_salt(rows), hot.row_count, *keys)
+            rows = _join(dealt, table, keys, how, lookup.where)
         else:
             rows = _join(rows, F.broadcast(lookup.table), lookup.keys, how, lookup.where)
     return rows

@@ -116,6 +116,11 @@ def read_sales(
     return resolve_lines(read_input(spark, data_dir, "sales_order"), dimensions)
 
 
+def count_lines(spark: SparkSession, data_dir: str) -> int:
+    """The number of input lines, which bounds the rows of ``read_sales``."""
+    return read_input(spark, data_dir, "sales_order").count()
+
+
 def read_categorised_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolved lines whose product had a ``product_category`` when it was ordered."""
     sales = read_sales(spark, data_dir, product_attributes=["product_category"])

@@ -11,8 +11,8 @@ from starload.functions.dates import month_of
 from starload.functions.money import as_total, total
 from starload.operators.dimension import latest_versions
 from starload.operators.ordering import top_per_group
-from starload.plans.star import read_categorised_sales, read_sales
-from starload.runtime import materialize
+from starload.plans.star import count_lines, read_categorised_sales, read_sales
+from starload.runtime import in_bounded_tasks, materialize
 from starload.schemas import BIGINT, DAY, PRODUCTS, TOTAL, columns
 from starload.sources.folders import work_folder
 from starload.sources.inputs import read_input
@@ -23,11 +23,12 @@ PRODUCT_MONTHS = columns(
 )
 
 
-def calendar_rollup(sales: DataFrame) -> DataFrame:
+def calendar_rollup(sales: DataFrame, line_count: int = 0) -> DataFrame:
     """Lines, distinct orders, distinct customers and amount by month, quarter, year and in all.
 
     Distinct counts do not add up across months. Rather than count afresh on each level, an
-    order or customer counts in the month that is its first of the level's period.
+    order or customer counts in the month that is its first of the level's period. ``line_count``,
+    a known bound on the rows of ``sales``, only sizes the tasks.
     """
     parties = sales.selectExpr(
         "order_day",
@@ -35,8 +36,9 @@ def calendar_rollup(sales: DataFrame) -> DataFrame:
             AS (is_order, id, order_amount)""",
     )
     in_order = Window.partitionBy("is_order", "id").orderBy("order_month")
+    party_months = _sum_lines(parties, "is_order", "id", "order_month")
     months = (
-        _sum_lines(parties, "is_order", "id", "order_month")
+        in_bounded_tasks(party_months, line_count, "is_order", "id")
         .withColumn("earlier_month", F.lag("order_month").over(in_order))
         .groupBy("is_order", "order_month", "earlier_month")
         .agg(
@@ -171,7 +173,7 @@ def _sum_lines(sales: DataFrame, *keys: str) -> DataFrame:
 
 def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lines, orders, customers and sales by month, quarter, year and in total."""
-    return calendar_rollup(read_sales(spark, data_dir))
+    return calendar_rollup(read_sales(spark, data_dir), count_lines(spark, data_dir))
 
 
 def sales_state_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Checkpoints, caching and concurrent actions, all safe against the loss of an executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -10,6 +11,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starload import limits
 from starload.errors import StarloadError
 
 
@@ -84,6 +86,19 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def in_bounded_tasks(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Rows dealt by ``keys`` for a join or grouping on them that handles about ``row_count`` rows.
+
+    Spark sizes such tasks by compressed bytes, which lets millions of narrow rows into one sort
+    or hash table. Here their number grows with the rows instead. Few rows pass through unchanged.
+    """
+    spark = rows.sparkSession
+    needed, usual = math.ceil(row_count / limits.task_rows(spark)), limits.shuffle_partitions(spark)
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows
+    return rows.repartition(max(needed, usual), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block. Lost blocks are recomputed."""

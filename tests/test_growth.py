@@ -1,19 +1,24 @@
 """What must stay bounded as the tables grow: broadcasts, the rows of one task, and files."""
 
+import re
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starload import limits
+from starload.jobs import JOBS
+from starload.operators.lookup import lookup_join
 from starload.plans import star
 from starload.plans.dimensions import load_orders
 from starload.plans.facts import facts_of_day
 from starload.plans.warehouse import Warehouse
 from starload.plans.window import ChangeWindow
 from starload.sources.inputs import read_input
-from tests.support import bag, day, plan_of, write_inputs
+from tests.support import bag, day, plan_of, session_with, write_inputs
 
-LINES = 6_000
+LINES, TASK_ROWS = 6_000, 500
 
 
 def order_lines(spark: SparkSession) -> DataFrame:
@@ -40,6 +45,27 @@ def shop(spark, tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def tight_spark(spark) -> SparkSession:
+    """A session for which the shop is far too large to fit into its two shuffle partitions."""
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        limits.TASK_ROWS: str(TASK_ROWS),
+    }
+    return session_with(spark, settings)
+
+
+def fullest_task(rows: DataFrame) -> int:
+    return max(bag(rows.select(F.spark_partition_id())).values())
+
+
+def tasks_by(plan: str, *keys: str) -> set[int]:
+    """The task counts of a plan's shuffles on exactly ``keys``."""
+    columns = "".join(rf"{key}#\w+, " for key in keys)
+    return set(map(int, re.findall(rf"hashpartitioning\({columns}(\d+)\)", plan)))
+
+
 def test_the_history_of_orders_is_not_broadcast_for_its_small_files(spark, shop, folder, capsys):
     lines, *dimensions = (
         read_input(spark, shop, name) for name in ("sales_order", "dim_customer", "dim_product")
@@ -53,3 +79,17 @@ def test_the_history_of_orders_is_not_broadcast_for_its_small_files(spark, shop,
     assert bag(added.select("order_sk")) == bag([(7,)]) and facts.count() == 60
     assert "SortMergeJoin LeftAnti" in plan_of(added, capsys)
     assert "SortMergeJoin LeftSemi" in plan_of(facts, capsys)
+
+
+@pytest.mark.parametrize("count", [4_000, 16_000])
+def test_a_shuffled_lookup_adds_tasks_as_the_rows_grow(tight_spark, count):
+    rows = tight_spark.range(count)
+    joined = lookup_join(rows, rows.selectExpr("id", "-id AS value"), ["id"])
+    assert joined.where("value = -id").count() == count
+    assert fullest_task(joined) < 2 * TASK_ROWS
+
+
+def test_the_calendar_rollup_sizes_its_tasks_by_the_lines(spark, tight_spark, shop, capsys):
+    report = JOBS["sales_calendar_rollup"](tight_spark, shop)
+    assert tasks_by(plan_of(report, capsys), "is_order", "id") == {LINES // TASK_ROWS}
+    assert bag(report) == bag(JOBS["sales_calendar_rollup"](spark, shop))
