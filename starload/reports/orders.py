@@ -11,7 +11,7 @@ from starload.operators.point_in_time import with_versions
 from starload.plans import star
 from starload.runtime import materialize, on_all_cores
 from starload.sources.folders import work_folder
-from starload.sources.formats import QUOTED_CSV
+from starload.sources.formats import GZIPPED_CSV, QUOTED_CSV
 from starload.sources.inputs import read_input
 from starload.sources.tables import Table
 
@@ -58,16 +58,19 @@ def order_amount_outliers(spark: SparkSession, data_dir: str, *, factor: int = 5
 
 
 def order_lines_flat_export(
-    spark: SparkSession, data_dir: str, *, root: str | None = None
+    spark: SparkSession, data_dir: str, *, compressed: bool = True, root: str | None = None
 ) -> DataFrame:
     """Export every order line as CSV with the attributes valid when it was ordered.
 
     A line without a customer or product version is kept, with nulls. Returns the export read back.
+    Every line repeats those attributes, so the files are ``compressed`` with gzip by default.
     """
-    dimensions = star.read_timelines(
+    customers, products = star.read_timelines(
         spark, data_dir, EXPORTED_CUSTOMER_COLUMNS, EXPORTED_PRODUCT_COLUMNS
     )
     lines = star.with_order_day(on_all_cores(read_input(spark, data_dir, "sales_order")))
-    export = Table(work_folder(spark, root), "order_lines_export", FLAT_ORDER_LINES, QUOTED_CSV)
-    export.replace(with_versions(lines, "order_day", dimensions, "left"))
+    text = GZIPPED_CSV if compressed else QUOTED_CSV
+    export = Table(work_folder(spark, root), "order_lines_export", FLAT_ORDER_LINES, text)
+    # Customers add the most text. They come last, so that no shuffle of the lines carries it.
+    export.replace(with_versions(lines, "order_day", [products, customers], "left"))
     return export.read()

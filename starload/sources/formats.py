@@ -70,6 +70,7 @@ class DelimitedText:
         return value.cast(field.dataType).alias(field.name)
 
 
+@dataclass(frozen=True)
 class QuotedCsv:
     """RFC 4180 text that keeps every value exactly.
 
@@ -77,6 +78,8 @@ class QuotedCsv:
     so files are kept to a size that one task reads comfortably.
     """
 
+    compression: str = "none"
+
     ROWS_PER_FILE = 1_000_000
     OPTIONS = {
         "escape": '"',
@@ -88,8 +91,9 @@ class QuotedCsv:
     }
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(
-            maxRecordsPerFile=self.ROWS_PER_FILE, **self.OPTIONS
+        writer = rows.write.format("csv").option("zlib.compress.level", "BEST_SPEED")
+        return writer.options(
+            maxRecordsPerFile=self.ROWS_PER_FILE, compression=self.compression, **self.OPTIONS
         )
 
     def read(self, reader: DataFrameReader, paths: list[str], schema: StructType) -> DataFrame:
@@ -105,3 +109,4 @@ TAB_TEXT = DelimitedText(TAB)
 COMMA_TEXT = DelimitedText(",")
 CONTROL_A_TEXT = DelimitedText(CONTROL_A)
 QUOTED_CSV = QuotedCsv()
+GZIPPED_CSV = QuotedCsv("gzip")

@@ -1,5 +1,6 @@
 """What must stay bounded as the tables grow: broadcasts, the rows of one task, and files."""
 
+import gzip
 import re
 from unittest.mock import Mock
 
@@ -93,3 +94,14 @@ def test_the_calendar_rollup_sizes_its_tasks_by_the_lines(spark, tight_spark, sh
     report = JOBS["sales_calendar_rollup"](tight_spark, shop)
     assert tasks_by(plan_of(report, capsys), "is_order", "id") == {LINES // TASK_ROWS}
     assert bag(report) == bag(JOBS["sales_calendar_rollup"](spark, shop))
+
+
+def test_the_export_holds_the_same_text_in_a_fraction_of_the_space(spark, shop, tmp_path):
+    export = JOBS["order_lines_flat_export"]
+    rows = export(spark, shop, root=str(tmp_path / "packed"))
+    packed = [file.read_bytes() for file in (tmp_path / "packed").rglob("part-*")]
+    lines = b"".join(map(gzip.decompress, packed)).splitlines()
+    assert len(lines) == LINES and 3 * sum(map(len, packed)) < sum(map(len, lines))
+    assert bag(rows) == bag(export(spark, shop, compressed=False, root=str(tmp_path / "plain")))
+    plain = b"".join(file.read_bytes() for file in (tmp_path / "plain").rglob("part-*"))
+    assert sorted(lines) == sorted(plain.splitlines())
