@@ -44,7 +44,8 @@ def page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     even_share = 1 / max(product_count, 1)
     new_score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
     scores = products.select("product_code", F.lit(even_share).alias("score"))
-    with repeated_lookup(shares, ["product_code"], size_bytes, "partner") as with_shares:
+    lookups = repeated_lookup(shares, ["product_code"], size_bytes, "partner", times=iterations)
+    with lookups as with_shares:
         for remaining in reversed(range(iterations)):
             handed = with_shares(scores).selectExpr(
                 "partner AS product_code", "score * share AS received"

@@ -30,6 +30,7 @@ from starload.sources.literals import literal_rows
 # The share of rows inspected to find hot keys. It steers the plan only; every row is joined.
 _INSPECTED_SHARE = 0.01
 _ROWS_PER_TASK = 1_000_000
+_TABLE_BYTES_PER_TILE = 32 * 2**20
 _SALT_COUNTS = StructType().add("_key_hash", LongType()).add("_salts", IntegerType())
 
 
@@ -89,10 +90,7 @@ class HotKeys:
             return []
         spark = rows.sparkSession
         half_tasks = 2 * limits.shuffle_partitions(spark)
-        hashes = [
-            F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-            for keys in key_sets
-        ]
+        hashes = [_key_hash(rows, keys) for keys in key_sets]
         counts = (
             rows.select(F.array(*hashes).alias("hashes"))
             .sample(fraction=_INSPECTED_SHARE, seed=0)
@@ -211,29 +209,43 @@ def salted_join(
 
 @contextmanager
 def repeated_lookup(
-    rows: DataFrame, keys: Sequence[str], table_bytes: int, then_grouped_by: str
+    rows: DataFrame, keys: Sequence[str], table_bytes: int, then_grouped_by: str, times: int = 1
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """An inner ``lookup_join`` of the same rows to one table after another, as iterations need.
+    """An inner ``lookup_join`` of the same rows to ``times`` tables in turn, as iterations need.
 
-    The rows are laid out once and cached, so that only the tables move. Broadcast tables leave
-    that layout free, and it then serves the grouping that follows each join. A group must hold
-    each key at most once, so that it is no larger than the table.
+    The rows are laid out once and cached, so that only the tables move. Those are broadcast if
+    all of them together are within the limit. That leaves the layout free, and it then serves the
+    grouping that follows each join. A group must hold each key at most once, so that it is no
+    larger than the table.
+
+    Otherwise the rows lie in a square of tiles, by key one way and by group the other. A table row
+    then goes to one line of tiles and a group is gathered from one, however many rows they have.
     """
     spark = rows.sparkSession
-    # Spark does not merge the small partitions of a cache, so their number is chosen here.
-    wanted_tasks = max(spark.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_TASK)
-    tasks = min(wanted_tasks, limits.shuffle_partitions(spark))
-
-    def laid_out(side: DataFrame, *by: str) -> DataFrame:
-        return side.repartition(tasks, *by).sortWithinPartitions(*by)
-
-    if table_bytes <= limits.broadcast_bytes(spark):
-        with cached(laid_out(rows, then_grouped_by)) as grouped:
+    cores, most_tasks = spark.sparkContext.defaultParallelism, limits.shuffle_partitions(spark)
+    if times * table_bytes <= limits.broadcast_bytes(spark):
+        # Spark does not merge the small partitions of a cache, so their number is chosen here.
+        tasks = min(max(cores, rows.count() // _ROWS_PER_TASK), most_tasks)
+        by_group = rows.repartition(tasks, then_grouped_by).sortWithinPartitions(then_grouped_by)
+        with cached(by_group) as grouped:
             yield lambda table: _join(grouped, F.broadcast(table), keys)
         return
-    hot, salted_keys = HotKeys.of(rows, keys), [*keys, "_salt"]
-    with cached(laid_out(hot.with_one_salt(rows), *salted_keys)) as salted:
-        yield lambda table: _join(salted, _unbroadcast(hot, table), salted_keys)
+    wanted_side = math.ceil(max(math.sqrt(2 * cores), table_bytes / _TABLE_BYTES_PER_TILE))
+    side = min(wanted_side, math.isqrt(most_tasks))
+    first_tile, tile_keys = F.pmod(_key_hash(rows, keys), side) * side, ["_salt", *keys]
+
+    def tiled(part: DataFrame, offset: Column) -> DataFrame:
+        tile = (first_tile + F.col("_salt")).cast("int")
+        placed = part.withColumn("_salt", offset).withColumn("_salt", tile)
+        return placed.repartitionById(side * side, "_salt").sortWithinPartitions(*tile_keys)
+
+    every_offset = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
+    with cached(tiled(rows, F.pmod(F.xxhash64(then_grouped_by), side))) as tiles:
+        yield lambda table: _join(tiles, tiled(table, every_offset).hint("merge"), tile_keys)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
 def _unbroadcast(hot: HotKeys, table: DataFrame) -> DataFrame:

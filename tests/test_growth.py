@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starload import limits
 from starload.jobs import JOBS
-from starload.operators.lookup import lookup_join
+from starload.operators.lookup import lookup_join, repeated_lookup
 from starload.plans import star
 from starload.plans.dimensions import load_orders
 from starload.plans.facts import facts_of_day
@@ -105,3 +105,17 @@ def test_the_export_holds_the_same_text_in_a_fraction_of_the_space(spark, shop,
     assert bag(rows) == bag(export(spark, shop, compressed=False, root=str(tmp_path / "plain")))
     plain = b"".join(file.read_bytes() for file in (tmp_path / "plain").rglob("part-*"))
     assert sorted(lines) == sorted(plain.splitlines())
+
+
+def test_many_lookups_share_one_broadcast_limit_and_leave_their_rows_in_place(spark, capsys):
+    links = spark.range(10_000).selectExpr("id % 100 AS key", "id div 100 AS partner")
+    scores = spark.range(100).selectExpr("int(id) AS key", "id AS score")
+    size_bytes = limits.broadcast_bytes(spark) // 10
+    with repeated_lookup(links, ["key"], size_bytes, "partner", times=20) as join:
+        received = join(scores).groupBy("partner").sum("score")
+        assert bag(received) == bag((partner, 4950) for partner in range(100))
+        plan = plan_of(received, capsys)
+    executed = plan.partition("\n+- == Initial Plan ==")[0]
+    above_the_cache = executed.partition("SortMergeJoin")[2].partition("InMemoryTableScan")[0]
+    assert "Broadcast" not in plan
+    assert above_the_cache and not re.search("Exchange|Sort", above_the_cache)
