@@ -13,30 +13,35 @@ from starload import limits
 from starload.baskets.giants import MAX_GIANTS, Giants
 from starload.operators.lookup import lookup_join, measure_bytes
 from starload.operators.pairs import pairs_within
-from starload.runtime import materialize, run_together
+from starload.runtime import in_bounded_tasks, materialize
 from starload.sources.inputs import read_input
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """One row per order and product, the ``count`` of baskets and a bound on the ``largest``."""
+    """One row per order and product, the ``count`` of baskets and a bound on the ``largest``.
+
+    ``work_rows`` estimates those rows and their pairs together. It only sizes the tasks.
+    """
 
     items: DataFrame
     count: int
     largest: int
+    work_rows: int = 0
 
     @classmethod
     def of(cls, lines: DataFrame) -> Self:
         """The baskets of order lines. Repeated lines count once, and null products not at all."""
         listed = lines.select("order_number", "product_code").dropna()
         # An order's lines lie together in staging, so counting there shuffles far fewer rows.
-        sizes = listed.groupBy("order_number").count()
-        items, (count, largest) = run_together(
-            lines.sparkSession,
-            lambda: materialize(listed.distinct()),
-            sizes.selectExpr("count(*)", "max(count)").first,
-        )
-        return cls(items, count, largest or 0)
+        sizes = listed.groupBy("order_number").agg(F.count("*").alias("n"))
+        partners = f"least(n - 1, {limits.pair_rows(lines.sparkSession)})"
+        totals = ("count(*)", "max(n)", "sum(n)", f"sum(n * {partners} div 2)")
+        count, largest, line_count, pair_count = sizes.selectExpr(
+            *(f"zeroifnull({total})" for total in totals)
+        ).first()
+        items = materialize(in_bounded_tasks(listed, line_count, *listed.columns).distinct())
+        return cls(items, count, largest, line_count + pair_count)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -65,8 +70,12 @@ class Baskets:
         items = self.items
         if giants:
             items = items.where(~F.col("order_number").isin(*giants.orders))
+        largest = None if giants else self.largest
+        together = pairs_within(
+            items, ["order_number"], "product_code", largest, work_rows=self.work_rows
+        )
         pairs = (
-            pairs_within(items, ["order_number"], "product_code", None if giants else self.largest)
+            in_bounded_tasks(together, self.work_rows, "product_code1", "product_code2")
             .groupBy("product_code1", "product_code2")
             .agg(F.count("*").alias("pair_orders"))
         )

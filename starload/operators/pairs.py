@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starload import limits
 from starload.operators.copies import READ_POSITION, numbered_copies, with_read_position
 from starload.operators.lookup import lookup_join, measure_bytes
-from starload.runtime import materialize
+from starload.runtime import in_bounded_tasks, materialize
 
 
 def pairs_within(
@@ -23,6 +23,7 @@ def pairs_within(
     item: str,
     largest_group: int | None = None,
     layout: Sequence[str] = (),
+    work_rows: int = 0,
 ) -> DataFrame:
     """Every two rows of a group with ``item1 < item2``. Repeated rows multiply pairs.
 
@@ -32,15 +33,18 @@ def pairs_within(
         largest_group: a known bound on the size of a group, which saves counting them.
         layout: some of the group's columns, by which the pairs should be spread over tasks. The
             rows are then shuffled that way before they are paired, so the pairs need not be.
+        work_rows: an estimate of the rows and their pairs together, which sizes the tasks.
     """
     limit = limits.pair_rows(rows.sparkSession)
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
     if largest_group is None:
         largest_group = sizes.agg(F.max("_size")).first()[0] or 0
     if largest_group <= limit and layout:
-        return _pair_in_place(rows.repartition(*layout), group, item)
+        laid_out = in_bounded_tasks(rows.repartition(*layout), work_rows, *layout)
+        return _pair_in_place(laid_out, group, item)
     if largest_group <= limit:
-        return _join(_side(rows, group, 1), _side(rows, group, 2), group, item)
+        dealt = in_bounded_tasks(rows, work_rows, *group)
+        return _join(_side(dealt, group, 1), _side(dealt, group, 2), group, item)
 
     large_groups = materialize(sizes.where(f"_size > {limit}").drop("_size"))
     size_bytes = measure_bytes(large_groups)
@@ -49,7 +53,7 @@ def pairs_within(
         for how in ("left_anti", "left_semi")
     )
     tiled = _pair_in_tiles(materialize(large), group, item, limit)
-    return pairs_within(small, group, item, limit, layout).unionByName(tiled)
+    return pairs_within(small, group, item, limit, layout, work_rows).unionByName(tiled)
 
 
 def pairs_gained(new: DataFrame, old: DataFrame, group: Sequence[str], item: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import limits
+from starload.baskets.cooccurrence import Baskets
 from starload.jobs import JOBS
 from starload.operators.lookup import lookup_join, repeated_lookup
 from starload.plans import star
@@ -119,3 +120,12 @@ def test_many_lookups_share_one_broadcast_limit_and_leave_their_rows_in_place(sp
     above_the_cache = executed.partition("SortMergeJoin")[2].partition("InMemoryTableScan")[0]
     assert "Broadcast" not in plan
     assert above_the_cache and not re.search("Exchange|Sort", above_the_cache)
+
+
+def test_baskets_are_formed_paired_and_counted_in_bounded_tasks(tight_spark, capsys):
+    lines = tight_spark.range(LINES).selectExpr("id div 3 AS order_number", "id AS product_code")
+    baskets = Baskets.of(lines)
+    pairs = baskets.pairs_beside(None)
+    assert bag(pairs.groupBy("pair_orders").count()) == bag([(1, LINES)])
+    assert tasks_by(plan_of(pairs, capsys), "order_number") == {2 * LINES // TASK_ROWS}
+    assert max(fullest_task(baskets.items), fullest_task(pairs)) < 2 * TASK_ROWS
