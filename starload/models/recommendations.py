@@ -11,7 +11,7 @@ from starload.baskets.rules import pair_rules
 from starload.functions.dates import moment
 from starload.operators.lookup import lookup_join
 from starload.operators.ordering import number_rows, top_per_group
-from starload.runtime import materialize, run_together
+from starload.runtime import in_bounded_tasks, materialize, run_together
 from starload.sources.inputs import read_input
 
 # Confidence is counted in whole votes, whose sum does not depend on the order of adding them.
@@ -42,7 +42,8 @@ def recommend(lines: DataFrame, offers: int, settings: RuleSettings = RuleSettin
     those gives the same offers as scoring the whole catalogue for everyone.
     """
     spark = lines.sparkSession
-    owned = materialize(lines.select("customer_number", "product_code").distinct())
+    offer = ["customer_number", "product_code"]
+    owned = materialize(in_bounded_tasks(lines.select(offer), lines.count(), *offer).distinct())
     buyers = owned.groupBy("product_code").agg(F.count("*").alias("buyers"))
     products, customers, rules, purchase_count = run_together(
         spark,
@@ -55,11 +56,15 @@ def recommend(lines: DataFrame, offers: int, settings: RuleSettings = RuleSettin
     places = _places_to_try(_described(owned, products, customers), customers, offers)
     popular = lookup_join(places, products, ["place"])
 
-    offer = ["customer_number", "product_code"]
-    unbought = (
+    candidates = (
         related.selectExpr(*offer, "votes", "false AS is_owned")
         .union(popular.selectExpr(*offer, "0", "false"))
         .union(owned.selectExpr(*offer, "0", "true"))
+    )
+    # An estimate, in which a purchase leads to one related product. It only sizes the tasks.
+    candidate_count = 2 * purchase_count + offers * customers.count()
+    unbought = (
+        in_bounded_tasks(candidates, candidate_count, *offer)
         .groupBy(*offer)
         .agg(F.sum("votes").alias("votes"), F.bool_or("is_owned").alias("is_owned"))
         .where("NOT is_owned")

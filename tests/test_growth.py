@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starload import limits
 from starload.baskets.cooccurrence import Baskets
 from starload.jobs import JOBS
+from starload.models import recommendations
 from starload.operators.lookup import lookup_join, repeated_lookup
 from starload.plans import star
 from starload.plans.dimensions import load_orders
@@ -129,3 +130,13 @@ def test_baskets_are_formed_paired_and_counted_in_bounded_tasks(tight_spark, cap
     assert bag(pairs.groupBy("pair_orders").count()) == bag([(1, LINES)])
     assert tasks_by(plan_of(pairs, capsys), "order_number") == {2 * LINES // TASK_ROWS}
     assert max(fullest_task(baskets.items), fullest_task(pairs)) < 2 * TASK_ROWS
+
+
+def test_purchases_and_offers_are_grouped_in_bounded_tasks(spark, monkeypatch):
+    expected = bag(recommendations.recommend(order_lines(spark), 10))
+    settings = {"spark.sql.shuffle.partitions": "2", limits.TASK_ROWS: str(TASK_ROWS)}
+    stored = Mock(wraps=recommendations.materialize)
+    monkeypatch.setattr(recommendations, "materialize", stored)
+    offers = recommendations.recommend(order_lines(session_with(spark, settings)), 10)
+    assert bag(offers) == expected
+    assert max(fullest_task(call.args[0]) for call in stored.call_args_list) < 2 * TASK_ROWS
