@@ -163,18 +163,19 @@ def pair_facts_by_day(facts: DataFrame) -> DataFrame:
     """
     sizes = facts.groupBy(*BASKET).agg(F.count("*").alias("n"))
     days = sizes.groupBy("order_date").agg(
-        F.ceil(F.expr("sum(n * (n + 1) / 2)") / _PAIRS_PER_PART).alias("parts"), F.max("n")
+        F.expr("sum(n * (n + 1) div 2) AS work_rows"), F.max("n").alias("largest")
     )
-    shapes = days.collect()
+    shapes = days.withColumn("parts", F.ceil(F.col("work_rows") / _PAIRS_PER_PART)).collect()
     parts = F.lit(1)
-    if split := [f"'{day}', {count}L" for day, count, _ in shapes if count > 1]:
+    if split := [f"'{day.order_date}', {day.parts}L" for day in shapes if day.parts > 1]:
         parts = F.expr(f"coalesce(try_element_at(map({', '.join(split)}), order_date), 1)")
     pairs = pairs_within(
         facts.withColumn("part", F.pmod(F.xxhash64("order_sk"), parts)),
         [*BASKET, "part"],
         "product_sk",
-        largest_group=max((largest for _, _, largest in shapes), default=0),
+        largest_group=max((day.largest for day in shapes), default=0),
         layout=["order_date", "part"],
+        work_rows=sum(day.work_rows for day in shapes),
     )
     return _as_pair_facts(pairs)
 

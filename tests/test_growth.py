@@ -140,3 +140,11 @@ def test_purchases_and_offers_are_grouped_in_bounded_tasks(spark, monkeypatch):
     offers = recommendations.recommend(order_lines(session_with(spark, settings)), 10)
     assert bag(offers) == expected
     assert max(fullest_task(call.args[0]) for call in stored.call_args_list) < 2 * TASK_ROWS
+
+
+def test_the_pairs_of_many_days_are_not_gathered_in_a_few_tasks(tight_spark):
+    keys = {"customer_number": "customer_sk", "product_code": "product_sk"}
+    facts = star.sales_facts(star.with_order_day(order_lines(tight_spark)).withColumnsRenamed(keys))
+    pairs = star.pair_facts_by_day(facts)
+    assert bag(pairs) == bag(star.pair_facts(facts))
+    assert fullest_task(pairs) < 2 * TASK_ROWS
