@@ -117,8 +117,12 @@ def best_sellers(sales: DataFrame, top: int) -> DataFrame:
     return ranked.select(*group, "sales_rank", "product_code", "line_count", "amount")
 
 
-def product_months(sales: DataFrame) -> DataFrame:
-    """A row per product and month, from its first sale through the last sale of any product."""
+def product_months(sales: DataFrame, line_count: int = 0) -> DataFrame:
+    """A row per product and month, from its first sale through the last sale of any product.
+
+    ``line_count``, a known bound on the rows of ``sales``, only sizes the tasks.
+    """
+    sales = in_bounded_tasks(sales, line_count, "product_code", "order_number")
     active_months = materialize(
         sales.groupBy("product_code", month_of("order_day").alias("month")).agg(
             F.count_distinct("order_number").alias("orders"), total("order_amount").alias("sold")
@@ -202,7 +206,7 @@ def product_monthly_snapshot_fact(
     table = PartitionedTable(
         work_folder(spark, root), "fact_product_month", PRODUCT_MONTHS, partition_by="order_month"
     )
-    table.replace(product_months(read_sales(spark, data_dir)))
+    table.replace(product_months(read_sales(spark, data_dir), count_lines(spark, data_dir)))
     return table.read()
 
 

@@ -18,6 +18,7 @@ from starload.plans.dimensions import load_orders
 from starload.plans.facts import facts_of_day
 from starload.plans.warehouse import Warehouse
 from starload.plans.window import ChangeWindow
+from starload.reports.sales import product_months
 from starload.sources.inputs import read_input
 from tests.support import bag, day, plan_of, session_with, write_inputs
 
@@ -148,3 +149,11 @@ def test_the_pairs_of_many_days_are_not_gathered_in_a_few_tasks(tight_spark):
     pairs = star.pair_facts_by_day(facts)
     assert bag(pairs) == bag(star.pair_facts(facts))
     assert fullest_task(pairs) < 2 * TASK_ROWS
+
+
+def test_the_orders_of_products_are_counted_in_bounded_tasks(tight_spark, monkeypatch, capsys):
+    sales = star.with_order_day(order_lines(tight_spark))
+    monkeypatch.setattr("starload.reports.sales.materialize", lambda rows: rows)
+    months = product_months(sales, LINES)
+    assert tasks_by(plan_of(months, capsys), "product_code", "order_number") == {LINES // TASK_ROWS}
+    assert bag(months) == bag(product_months(sales))
