@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from starload.functions.dates import month_of
 from starload.functions.money import as_total, total
 from starload.operators.ordering import OrderedGroups, exact_quantiles
-from starload.plans.star import read_sales
-from starload.runtime import materialize
+from starload.plans.star import count_lines, read_sales
+from starload.runtime import in_bounded_tasks, materialize
 from starload.sources.inputs import read_input
 
 
-def customer_value(sales: DataFrame, reporting_day: date) -> DataFrame:
-    """Recency, frequency and spending of each customer, from the sales before a day."""
+def customer_value(sales: DataFrame, reporting_day: date, line_count: int = 0) -> DataFrame:
+    """Recency, frequency and spending of each customer, from the sales before a day.
+
+    ``line_count``, a known bound on the rows of ``sales``, only sizes the tasks.
+    """
     earlier = sales.where(F.col("order_day") < reporting_day)
+    earlier = in_bounded_tasks(earlier, line_count, "customer_number", "order_number")
     return earlier.groupBy("customer_number").agg(
         F.datediff(F.lit(reporting_day), F.max("order_day")).alias("recency_days"),
         F.count_distinct("order_number").alias("order_count"),
@@ -86,7 +90,8 @@ def customer_rfm_scores(
     spark: SparkSession, data_dir: str, *, reporting_day: date = date(2024, 3, 6)
 ) -> DataFrame:
     """Score every buying customer from 1 to 5 on recency, frequency and money spent."""
-    return with_rfm_scores(customer_value(read_sales(spark, data_dir), reporting_day))
+    sales = read_sales(spark, data_dir)
+    return with_rfm_scores(customer_value(sales, reporting_day, count_lines(spark, data_dir)))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

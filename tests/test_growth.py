@@ -18,6 +18,7 @@ from starload.plans.dimensions import load_orders
 from starload.plans.facts import facts_of_day
 from starload.plans.warehouse import Warehouse
 from starload.plans.window import ChangeWindow
+from starload.reports.customers import customer_value
 from starload.reports.sales import product_months
 from starload.sources.inputs import read_input
 from tests.support import bag, day, plan_of, session_with, write_inputs
@@ -157,3 +158,11 @@ def test_the_orders_of_products_are_counted_in_bounded_tasks(tight_spark, monkey
     months = product_months(sales, LINES)
     assert tasks_by(plan_of(months, capsys), "product_code", "order_number") == {LINES // TASK_ROWS}
     assert bag(months) == bag(product_months(sales))
+
+
+def test_the_orders_of_customers_are_counted_in_bounded_tasks(tight_spark, capsys):
+    sales, reporting_day = star.with_order_day(order_lines(tight_spark)), day("2024-03-06")
+    values = customer_value(sales, reporting_day, LINES)
+    plan = plan_of(values, capsys)
+    assert tasks_by(plan, "customer_number", "order_number") == {LINES // TASK_ROWS}
+    assert bag(values) == bag(customer_value(sales, reporting_day))
