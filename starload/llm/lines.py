@@ -29,6 +29,7 @@ from starload.llm.long_lines import (
     as_earlier,
     early_neighbours,
     leading_pieces,
+    parities_of,
     pieces_of,
     rarest_pieces,
 )
@@ -207,12 +208,21 @@ def _neighbours(sharing: DataFrame, suspects: DataFrame, bound: EditBound) -> It
     def all_pieces(texts: pa.Array) -> pa.Array:
         return pieces_of(bound.tokens(texts), width).to_arrow()
 
+    def parity(texts: pa.Array) -> pa.Array:
+        return parities_of(bound.tokens(texts)).to_arrow()
+
     crowd = suspects.join(common, ["doc_id", "line"], "left_semi")
-    crowd = crowd.withColumn("pieces", F.arrow_udf(all_pieces, "array<long>")("text"))
+    crowd = crowd.select(
+        "*",
+        F.arrow_udf(all_pieces, "array<long>")("text").alias("pieces"),
+        F.arrow_udf(parity, "array<long>")("text").alias("parity"),
+    )
     crowd = materialize_side_table(crowd)
     lines = crowd.select(place, length, "pieces", (bound.edits_at(length) + 1).alias("needed"))
     yield from early_neighbours(
         materialize_side_table(rarest_pieces(lines, width)),
+        crowd.select(place, "parity"),
+        bound.edits_at,
         lambda pairs: _verified(close_in_length(pairs), crowd, bound),
     )
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.tokens import Sequences, window_hashes
@@ -18,6 +18,7 @@ from starload.operators.lookup import lookup_join
 from starload.runtime import materialize_side_table
 
 _RANK_BITS = 5
+_PARITY_WORDS = 8
 # In each pass, a line meets so many early holders of each of its pieces; at last all that are left.
 _RIVALS_PER_PASS = (1, 32, None)
 
@@ -28,6 +29,19 @@ def pieces_of(lines: Sequences, width: int) -> Sequences:
     return hashes.only(np.flatnonzero(lines.has_room(width)))
 
 
+def parities_of(lines: Sequences) -> Sequences:
+    """A few words of bits per line, of which each token flips the one that its hash names.
+
+    What two lines have in common cancels out between their parities, however long it is.
+    """
+    sizes = np.full(len(lines.lengths), _PARITY_WORDS)
+    parities = Sequences.of_lengths(np.zeros(sizes.sum(), np.uint64), sizes)
+    word, bit = np.divmod(lines.values % np.uint64(64 * _PARITY_WORDS), np.uint64(64))
+    places = np.repeat(parities.offsets[:-1], lines.lengths) + word.astype(np.int64)
+    np.bitwise_xor.at(parities.values, places, np.uint64(1) << bit)
+    return parities
+
+
 def leading_pieces(lines: Sequences, width: int, needed: np.ndarray) -> Sequences:
     """Each line's first pieces in an order of their content, ``needed`` of them lying apart.
 
@@ -72,24 +86,33 @@ def rarest_pieces(lines: DataFrame, width: int) -> DataFrame:
 
 
 def early_neighbours(
-    pieces: DataFrame, verify: Callable[[DataFrame], DataFrame]
+    pieces: DataFrame,
+    parities: DataFrame,
+    edits_at: Callable[[Column], Column],
+    verify: Callable[[DataFrame], DataFrame],
 ) -> Iterator[DataFrame]:
     """Tables of neighbours among the holders of a piece, which include each line's earliest.
 
     A line leaves the search only when no untried holder precedes its best neighbour so far. So a
-    family of near copies is settled by its first members, without pairing all with all.
+    family of near copies is settled by its first members, without pairing all with all. Lines that
+    merely have a passage in common are told apart by their ``parities``, without their texts.
     """
     seekers = pieces.withColumn("best", F.col("place"))
     rivals = as_earlier(pieces)
     for count in _RIVALS_PER_PASS:
         if seekers.isEmpty():
             return
+        if count != 1:
+            rivals = lookup_join(rivals, seekers.select("piece").distinct(), ["piece"], "left_semi")
         tried = rivals
         if count:
             lots = rivals.groupBy("piece", F.pmod(F.xxhash64("earlier"), F.lit(count)))
             firsts = lots.agg(F.min(F.struct("earlier", "earlier_length")).alias("first"))
             tried = materialize_side_table(firsts.select("piece", "first.*"))
-        pairs = lookup_join(seekers, tried, ["piece"], where=F.expr("earlier < best"))
+        if count == 1:
+            pairs = lookup_join(seekers, tried, ["piece"], where=F.expr("earlier < best"))
+        else:
+            pairs = _plausible_pairs(seekers, tried, parities, edits_at)
         found = materialize_side_table(verify(pairs))
         yield found
         if count:
@@ -103,6 +126,25 @@ def early_neighbours(
             )
 
 
+def _plausible_pairs(
+    seekers: DataFrame, rivals: DataFrame, parities: DataFrame, edits_at: Callable[[Column], Column]
+) -> DataFrame:
+    """Each seeker with the earlier holders of its pieces that could be within the bound.
+
+    A replacement flips two bits at most. Any other edit flips one and moves the length by one.
+    """
+    most = edits_at(F.least("length", "earlier_length"))
+    surplus = F.expr("abs(length - earlier_length)")
+    flipped = sum(
+        F.expr(f"bit_count(parity[{word}] ^ earlier_parity[{word}])")
+        for word in range(_PARITY_WORDS)
+    )
+    fits = F.expr("earlier < best") & (surplus <= most) & (flipped + surplus <= 2 * most)
+    rivals = rivals.join(parities.toDF("earlier", "earlier_parity").hint("merge"), "earlier")
+    seekers = seekers.join(parities.hint("merge"), "place")
+    return lookup_join(seekers, materialize_side_table(rivals), ["piece"], where=fits)
+
+
 def as_earlier(pieces: DataFrame) -> DataFrame:
     """The holders of pieces, named as the earlier side of a pair."""
     return pieces.selectExpr("piece", "place AS earlier", "length AS earlier_length")

@@ -1,13 +1,14 @@
 """Line deduplication against a comparison of every line with every earlier one."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from starload.llm.lines import EditBound, edit_distance, remove_lines, repeated_lines
+from starload.llm.lines import EditBound, _verified, edit_distance, remove_lines, repeated_lines
 from tests.llm.corpora import documents, numbered, prose, words_of
 from tests.support import bag
 
@@ -148,3 +149,13 @@ def test_an_empty_table_stays_empty(spark):
 def test_a_bound_that_would_match_everything_is_refused():
     with pytest.raises(ValueError):
         EditBound(edits=2, min_tokens=2)
+
+
+def test_lines_that_only_share_a_passage_are_not_verified_in_all_pairs(spark, monkeypatch):
+    verify = Mock(wraps=_verified)
+    monkeypatch.setattr("starload.llm.lines._verified", verify)
+    openings = [[f"own{number}x{place}" for place in range(12)] for number in range(200)]
+    openings.append(openings[150][:5] + ["other"] * 7)
+    texts = {number: " ".join([*words, prose(7, 60)]) for number, words in enumerate(openings)}
+    assert bag(repeated_lines(documents(spark, texts))) == bag([(200, 0, (150, 0), 7)])
+    assert sum(call.args[0].count() for call in verify.call_args_list) < 5 * len(texts)
