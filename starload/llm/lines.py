@@ -41,7 +41,7 @@ from starload.llm.tokens import (
     scramble,
     small_batches,
 )
-from starload.operators.lookup import lookup_join, salted_join
+from starload.operators.lookup import Lookup, fixed_width_bytes, lookup_join, salted_join
 from starload.runtime import materialize_as_table, materialize_side_table
 from starload.sources.inputs import read_input
 
@@ -261,14 +261,25 @@ def _verified(candidates: DataFrame, suspects: DataFrame, bound: EditBound) -> D
         found = pa.array([edit_distance(*pair) for pair in pairs], pa.int32())
         return pc.if_else(pc.less_equal(found, limits), found, None)
 
-    texts = suspects.select(_place().alias("place"), "text", "length")
+    candidates = materialize_side_table(candidates)
+    texts = _texts_for(candidates, suspects)
     earlier_texts = texts.toDF("earlier", "earlier_text", "earlier_length")
-    pairs = salted_join(materialize_side_table(candidates), earlier_texts, ["earlier"])
+    pairs = salted_join(candidates, earlier_texts, ["earlier"])
     most = bound.edits_at(F.least("length", "earlier_length"))
     distance = F.arrow_udf(distances, "int")("text", "earlier_text", most)
     return _earliest(pairs.join(texts, "place").withColumn("distance", distance))
 
 
+def _texts_for(candidates: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The suspects' texts by ``place``. For few candidates only their own, to spare a shuffle."""
+    texts = suspects.select(_place().alias("place"), "text", "length")
+    named = candidates.select(F.explode(F.array("place", "earlier")).alias("place"))
+    size_bytes = fixed_width_bytes(2 * candidates.count(), 4)
+    if Lookup(named, ["place"], table_bytes=size_bytes).fits_a_broadcast():
+        return lookup_join(texts, named, ["place"], "left_semi", table_bytes=size_bytes)
+    return texts
+
+
 def _earliest(pairs: DataFrame) -> DataFrame:
     return (
         pairs.groupBy("place")

@@ -8,7 +8,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from starload.llm.lines import EditBound, _verified, edit_distance, remove_lines, repeated_lines
+from starload.llm.lines import (
+    EditBound,
+    _texts_for,
+    _verified,
+    edit_distance,
+    remove_lines,
+    repeated_lines,
+)
 from tests.llm.corpora import documents, numbered, prose, words_of
 from tests.support import bag
 
@@ -159,3 +166,11 @@ def test_lines_that_only_share_a_passage_are_not_verified_in_all_pairs(spark, mo
     texts = {number: " ".join([*words, prose(7, 60)]) for number, words in enumerate(openings)}
     assert bag(repeated_lines(documents(spark, texts))) == bag([(200, 0, (150, 0), 7)])
     assert sum(call.args[0].count() for call in verify.call_args_list) < 5 * len(texts)
+
+
+def test_only_the_texts_of_candidates_are_shuffled_to_be_verified(spark):
+    suspects = spark.range(100).selectExpr("id AS doc_id", "0 AS line", "'a' text", "1 AS length")
+    candidates = suspects.where("doc_id IN (5, 9)").selectExpr(
+        "struct(doc_id, line) AS place", "struct(2L AS doc_id, line) AS earlier"
+    )
+    assert bag(_texts_for(candidates, suspects).select("place.doc_id")) == bag([(2,), (5,), (9,)])
