@@ -210,19 +210,31 @@ def _within_reach(members: DataFrame, sets: DataFrame, min_percent: int) -> Data
 
     A document has at most as many shingles in common with a partner as it shares with all other
     components together. This rules out documents that merely have a passage or template in common.
+    So its shingles count less those that it alone holds, and less those that exactly the members of
+    its component hold. Both follow from one grouping, and no shingle is joined back to its holders.
     """
     held = lookup_join(sets, members, ["doc_id"]).select(
-        *members.columns, F.explode("shingles").alias("shingle")
+        "star", "component", "doc_id", F.explode("shingles").alias("shingle")
     )
     holders = held.groupBy("star", "shingle").agg(
-        (F.min("component") < F.max("component")).alias("crosses"),
-        F.min("n_shingles").alias("smallest"),
-    )
-    crossing = materialize_side_table(holders.where("crosses"))
-    shared = lookup_join(held, crossing, ["star", "shingle"])
-    bounds = shared.groupBy(members.columns).agg(
-        F.count("*").alias("common"), F.min("smallest").alias("smallest")
+        F.min("component").alias("component"),
+        F.max("component").alias("last_component"),
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("holders"),
     )
+    part = ["star", "component"]
+    private = holders.where("component = last_component").groupBy(*part, "doc_id", "holders")
+    private = materialize_side_table(private.count())
+    sizes = members.groupBy(part).agg(F.count("*").alias("holders"))
+    of_one = private.where("holders = 1").selectExpr("star", "doc_id", "count AS of_one")
+    of_all = private.where("holders > 1").join(sizes, [*part, "holders"])
+    lookups = [
+        Lookup(of_one, ["star", "doc_id"]),
+        Lookup(of_all.selectExpr(*part, "count AS of_all"), part),
+        Lookup(members.groupBy("star").agg(F.min("n_shingles").alias("smallest")), ["star"]),
+    ]
+    common = F.expr("n_shingles - zeroifnull(of_one) - zeroifnull(of_all)")
+    bounds = lookup_joins(members, lookups, "left").withColumn("common", common)
     least_union = F.expr("n_shingles + greatest(smallest - common, 0)")
     return bounds.where(100 * F.col("common") >= min_percent * least_union)
 

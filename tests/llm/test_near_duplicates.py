@@ -2,12 +2,14 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from starload.llm.near_duplicates import MinMaxHash, near_duplicate_groups
+from starload.llm.near_duplicates import MinMaxHash, _within_reach, near_duplicate_groups
+from starload.operators.lookup import lookup_join
 from tests.llm.corpora import documents, numbered, prose
 from tests.support import bag
 
@@ -82,3 +84,20 @@ def test_minima_and_maxima_each_estimate_the_similarity_and_bands_collide_as_pre
 @pytest.mark.parametrize("rows", [{}, numbered([])], ids=["no-rows", "no-words"])
 def test_without_words_nothing_is_linked(spark, rows):
     assert bag(near_duplicate_groups(documents(spark, rows))) == bag((i, 0, i, True) for i in rows)
+
+
+def test_a_shared_template_is_ruled_out_without_a_join_on_shingles(spark, monkeypatch):
+    joins = Mock(wraps=lookup_join)
+    monkeypatch.setattr("starload.llm.near_duplicates.lookup_join", joins)
+    # All share 16 of 20 shingles. 0 and 1 are equal; so are 2 and 3, which are linked already.
+    sets = spark.range(8).selectExpr("id AS doc_id", "100 + 10 * if(id < 4, id div 2, id) AS own")
+    sets = sets.selectExpr("doc_id", "sequence(1L, 16L) || sequence(own, own + 3) AS shingles")
+    members = spark.range(8).selectExpr(
+        "array(2L, NULL) AS star",
+        "id AS doc_id",
+        "20L AS n_shingles",
+        "if(id = 3, 2, id) AS component",
+        "id NOT IN (2, 3) AS is_stray",
+    )
+    assert bag(_within_reach(members, sets, 80).select("doc_id")) == bag([(0,), (1,)])
+    assert not any("shingle" in call.args[2] for call in joins.call_args_list)
