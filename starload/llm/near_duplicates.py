@@ -30,6 +30,9 @@ from starload.sources.inputs import read_input
 
 _SETS = "doc_id long, shingles array<long>"
 _LINKS = "doc_id long, leader long"
+_HOLDERS = (
+    "star array<long>, shingle long, component long, last_component long, doc_id long, holders long"
+)
 _MATRIX_CELLS = 2**22
 # The size of a block in the first pass, as a share of the full size.
 _FIRST_PASS_SHARE = 1 / 8
@@ -170,7 +173,7 @@ def _components(stars: DataFrame, sets: DataFrame, settings: MinMaxHash) -> Data
         return found
 
     unsettled = _stars_with_strays(lookup_join(in_large, found, ["doc_id"]))
-    hopeful = _within_reach(materialize_side_table(unsettled), sets, settings.min_percent)
+    hopeful = _within_reach(materialize_side_table(unsettled), sets, settings.min_percent, settings)
     more_links = links_within(_stray_tasks(materialize_side_table(hopeful), settings))
     return _joined_by(materialize_as_table(more_links), found)
 
@@ -205,7 +208,9 @@ def _stars_with_strays(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _within_reach(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def _within_reach(
+    members: DataFrame, sets: DataFrame, min_percent: int, block_sizes: MinMaxHash = MinMaxHash()
+) -> DataFrame:
     """The members that could still be linked to another component of their star.
 
     A document has at most as many shingles in common with a partner as it shares with all other
@@ -213,14 +218,12 @@ def _within_reach(members: DataFrame, sets: DataFrame, min_percent: int) -> Data
     So its shingles count less those that it alone holds, and less those that exactly the members of
     its component hold. Both follow from one grouping, and no shingle is joined back to its holders.
     """
-    held = lookup_join(sets, members, ["doc_id"]).select(
-        "star", "component", "doc_id", F.explode("shingles").alias("shingle")
-    )
-    holders = held.groupBy("star", "shingle").agg(
+    holders = _holders_by_block(members, sets, block_sizes).groupBy("star", "shingle")
+    holders = holders.agg(
         F.min("component").alias("component"),
-        F.max("component").alias("last_component"),
+        F.max("last_component").alias("last_component"),
         F.min("doc_id").alias("doc_id"),
-        F.count("*").alias("holders"),
+        F.sum("holders").alias("holders"),
     )
     part = ["star", "component"]
     private = holders.where("component = last_component").groupBy(*part, "doc_id", "holders")
@@ -239,6 +242,19 @@ def _within_reach(members: DataFrame, sets: DataFrame, min_percent: int) -> Data
     return bounds.where(100 * F.col("common") >= min_percent * least_union)
 
 
+def _holders_by_block(members: DataFrame, sets: DataFrame, settings: MinMaxHash) -> DataFrame:
+    """Who holds each shingle, summed up over bounded blocks of a star's members.
+
+    Near copies hold almost the same shingles, so a block gives few more rows than one member.
+    """
+    block_counts = materialize_as_table(members.groupBy("star").agg(_blocks_needed(settings)))
+    placed = lookup_join(members, block_counts, ["star"]).select(
+        "star", "component", "doc_id", _block(F.lit(0), F.col("blocks")).alias("block")
+    )
+    held = lookup_join(sets, placed, ["doc_id"])
+    return held.groupBy("star", "block").applyInArrow(_count_holders, _HOLDERS)
+
+
 def _stray_tasks(members: DataFrame, settings: MinMaxHash) -> DataFrame:
     """Give each block of a star's strays a task with each block of the star."""
     shapes = (
@@ -298,6 +314,24 @@ def _full_sets(settings: MinMaxHash, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets.to_arrow()})
 
 
+def _count_holders(block: pa.Table) -> pa.Table:
+    """One row per distinct shingle of a block: its range of components, first holder and count."""
+    held = block.select(["component", "doc_id"]).take(pc.list_parent_indices(block["shingles"]))
+    held = held.append_column("shingle", pc.list_flatten(block["shingles"]))
+    totals = held.group_by("shingle", use_threads=False).aggregate(
+        [("component", "min"), ("component", "max"), ("doc_id", "min"), ("doc_id", "count")]
+    )
+    holders = {
+        "star": block["star"].take(np.zeros(len(totals), np.int64)),
+        "shingle": totals["shingle"],
+        "component": totals["component_min"],
+        "last_component": totals["component_max"],
+        "doc_id": totals["doc_id_min"],
+        "holders": totals["doc_id_count"],
+    }
+    return pa.table(holders)
+
+
 def _spanning_forest(block: pa.Table, min_percent: int) -> pa.Table:
     """Link each document of a block to the smallest one that confirmed links lead to."""
     block = block.sort_by("doc_id")

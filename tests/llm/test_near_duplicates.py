@@ -10,8 +10,9 @@ import pytest
 
 from starload.llm.near_duplicates import MinMaxHash, _within_reach, near_duplicate_groups
 from starload.operators.lookup import lookup_join
+from starload.runtime import materialize_side_table
 from tests.llm.corpora import documents, numbered, prose
-from tests.support import bag
+from tests.support import bag, session_with
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -101,3 +102,29 @@ def test_a_shared_template_is_ruled_out_without_a_join_on_shingles(spark, monkey
     )
     assert bag(_within_reach(members, sets, 80).select("doc_id")) == bag([(0,), (1,)])
     assert not any("shingle" in call.args[2] for call in joins.call_args_list)
+
+
+def most_rows(plan) -> int:
+    """The most rows that any step of an executed plan has made."""
+    made, children = plan.metrics().get("numOutputRows"), plan.children()
+    below = [most_rows(children.apply(index)) for index in range(children.size())]
+    return max([made.get().value() if made.isDefined() else 0, *below])
+
+
+def test_near_copies_do_not_each_make_a_row_for_every_common_shingle(spark, monkeypatch):
+    stored = Mock(wraps=materialize_side_table)
+    monkeypatch.setattr("starload.llm.near_duplicates.materialize_side_table", stored)
+    copies = session_with(spark, {"spark.sql.adaptive.enabled": "false"}).range(300)
+    # All share 200 shingles, and each has one of its own.
+    sets = copies.selectExpr("id AS doc_id", "sequence(1L, 200L) || array(1000 + id) AS shingles")
+    members = copies.selectExpr(
+        "array(0L, NULL) AS star",
+        "id AS doc_id",
+        "201L AS n_shingles",
+        "if(id < 290, 0, id) AS component",
+        "id >= 290 AS is_stray",
+    )
+    assert _within_reach(members, sets, 80).count() == 300
+    private = stored.call_args.args[0]
+    assert len(private.collect()) == 300
+    assert most_rows(private._jdf.queryExecution().executedPlan()) == 200 + 300
