@@ -1,5 +1,7 @@
 """Loading quarantined order lines once the dimensions have caught up."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,10 +91,13 @@ def _with_outcomes(classified: DataFrame, basket_facts: DataFrame) -> DataFrame:
     ).dropna()
     alike = materialize(products.groupBy(*basket, "product_sk").agg(F.count("*").alias("alike")))
     sizes = alike.groupBy(*basket).agg(F.sum("alike").alias("size"))
-    loaded = lookup_joins(
-        classified.where("reason IS NULL"),
-        [Lookup(alike, [*basket, "product_sk"]), Lookup(sizes, basket)],
-    ).selectExpr("*", "'loaded' AS outcome", "size - alike AS pair_count")
+    # Both counts grow like the lines, so a broadcast would pass as much through the driver.
+    counts = [
+        Lookup(alike, [*basket, "product_sk"], table_bytes=math.inf),
+        Lookup(sizes, basket, table_bytes=math.inf),
+    ]
+    loaded = lookup_joins(classified.where("reason IS NULL"), counts)
+    loaded = loaded.selectExpr("*", "'loaded' AS outcome", "size - alike AS pair_count")
     waiting = classified.where("reason IS NOT NULL")
     waiting = waiting.selectExpr(*schemas.SALES_ORDER.names, "reason AS outcome")
     return loaded.unionByName(waiting, allowMissingColumns=True)

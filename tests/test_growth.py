@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starload import limits
 from starload.baskets.cooccurrence import Baskets
 from starload.jobs import JOBS
+from starload.maintenance.replay import _with_outcomes
 from starload.models import recommendations
 from starload.operators.lookup import lookup_join, repeated_lookup
 from starload.plans import star
@@ -86,6 +87,18 @@ def test_the_history_of_orders_is_not_broadcast_for_its_small_files(spark, shop,
     assert "SortMergeJoin LeftSemi" in plan_of(facts, capsys)
 
 
+def test_the_pair_counts_of_replayed_lines_are_not_broadcast(spark, capsys):
+    classified = star.with_order_day(order_lines(spark)).selectExpr(
+        "*",
+        "customer_number AS customer_sk",
+        "product_code AS product_sk",
+        "string(NULL) AS reason",
+    )
+    outcomes = _with_outcomes(classified, star.sales_facts(classified))
+    assert bag(outcomes.select("outcome", "pair_count")) == bag([("loaded", 2)] * LINES)
+    assert plan_of(outcomes, capsys).count("SortMergeJoin Inner") == 2
+
+
 @pytest.mark.parametrize("count", [4_000, 16_000])
 def test_a_shuffled_lookup_adds_tasks_as_the_rows_grow(tight_spark, count):
     rows = tight_spark.range(count)
