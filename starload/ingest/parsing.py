@@ -87,8 +87,10 @@ def reject_repeated_keys(parsed: DataFrame, record: StructType) -> DataFrame:
     """Mark as ``duplicate`` all but the first ``ok`` line of a key, the record's first column."""
     accepted = parsed.where(F.col("status") == OK)
     first_lines = accepted.groupBy(record.names[0]).agg(F.min("line_id").alias("line_id"))
+    # Line ids compress so well that Spark would take those of a whole extract for a small table.
+    marks = first_lines.selectExpr("line_id", "true AS is_first").hint("merge")
     # Joining back on the unique line id, not on the key, keeps a much repeated key harmless.
-    marked = parsed.join(first_lines.selectExpr("line_id", "true AS is_first"), "line_id", "left")
+    marked = parsed.join(marks, "line_id", "left")
     status = F.expr(f"if(status = '{OK}' AND is_first IS NULL, 'duplicate', status)")
     return _typed(marked.withColumn("status", status).drop("is_first"), record)
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload import limits
+from starload import limits, schemas
 from starload.baskets.cooccurrence import Baskets
+from starload.ingest.parsing import reject_repeated_keys
 from starload.jobs import JOBS
 from starload.maintenance.replay import _with_outcomes
 from starload.models import recommendations
@@ -99,6 +100,20 @@ def test_the_pair_counts_of_replayed_lines_are_not_broadcast(spark, capsys):
     assert plan_of(outcomes, capsys).count("SortMergeJoin Inner") == 2
 
 
+def test_the_line_ids_of_an_extract_are_not_broadcast(spark, capsys):
+    parsed = spark.range(LINES).selectExpr(
+        "id AS line_id",
+        "'products' AS file_name",
+        "string(id div 3) AS line_text",
+        "'ok' AS status",
+        "id div 3 AS product_code",
+    )
+    checked = reject_repeated_keys(parsed, schemas.columns(product_code=schemas.BIGINT))
+    accepted = [line.line_id for line in checked.collect() if line.status == "ok"]
+    assert sorted(accepted) == list(range(0, LINES, 3))
+    assert "Broadcast" not in plan_of(checked, capsys)
+
+
 @pytest.mark.parametrize("count", [4_000, 16_000])
 def test_a_shuffled_lookup_adds_tasks_as_the_rows_grow(tight_spark, count):
     rows = tight_spark.range(count)
