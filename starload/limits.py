@@ -19,6 +19,15 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
+def recurring_broadcast_bytes(spark: SparkSession) -> int:
+    """The part of ``broadcast_bytes`` that is left to a lookup made anew for every load.
+
+    The driver needs several times a table's size to build its broadcast, builds those of one load
+    side by side, and frees them only when it next collects its garbage.
+    """
+    return broadcast_bytes(spark) // 8
+
+
 def window_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may put in order."""
     return int(spark.conf.get(WINDOW_ROWS, "50000"))

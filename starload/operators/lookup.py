@@ -137,18 +137,21 @@ class HotKeys:
 class Lookup:
     """A table to join on ``keys`` and on the further condition ``where``.
 
-    ``table_bytes`` is a known bound on the table's size, which saves measuring it.
+    ``table_bytes`` is a known bound on the table's size, which saves measuring it. A ``recurring``
+    lookup is one of many that the same driver makes, so it has a lower broadcast limit.
     """
 
     table: DataFrame
     keys: Sequence[str]
     where: Column | None = None
     table_bytes: float | None = None
+    recurring: bool = False
 
     def fits_a_broadcast(self) -> bool:
         """Whether the table is within the session's broadcast limit."""
         size = measure_bytes(self.table) if self.table_bytes is None else self.table_bytes
-        return size <= limits.broadcast_bytes(self.table.sparkSession)
+        limit = limits.recurring_broadcast_bytes if self.recurring else limits.broadcast_bytes
+        return size <= limit(self.table.sparkSession)
 
 
 def lookup_joins(

@@ -22,11 +22,14 @@ class Timeline:
     dimension, once, means that a lookup never multiplies a fact and needs no pass over the
     facts to undo it. It also leaves a member at most one period per day, however many versions
     it has.
+
+    A ``recurring`` timeline is made anew for every load, and so is its ``Lookup``.
     """
 
     dimension: Dimension
     periods: DataFrame
     size_bytes: int
+    recurring: bool = False
 
     @classmethod
     def of(
@@ -61,7 +64,7 @@ class Timeline:
             F.lit(day + ONE_DAY).alias("_until"),
             F.max(dimension.surrogate_key).alias(dimension.surrogate_key),
         )
-        return cls(dimension, periods, measure_bytes(valid))
+        return cls(dimension, periods, measure_bytes(valid), recurring=True)
 
     def renamed(self, surrogate_key: str) -> Self:
         """The same timeline supplying its key under another name, for a second role."""
@@ -86,7 +89,8 @@ def with_versions(
         start, end = f"_from{index}", f"_until{index}"
         periods = timeline.periods.withColumnsRenamed({"_from": start, "_until": end})
         in_period = F.expr(f"{start} <= `{day}` AND `{day}` < {end}")
-        lookups.append(Lookup(periods, [timeline.dimension.key], in_period, timeline.size_bytes))
+        keys = [timeline.dimension.key]
+        lookups.append(Lookup(periods, keys, in_period, timeline.size_bytes, timeline.recurring))
         bounds += [start, end]
     return lookup_joins(rows, lookups, how).drop(*bounds)
 

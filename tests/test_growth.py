@@ -63,6 +63,18 @@ def tight_spark(spark) -> SparkSession:
     return session_with(spark, settings)
 
 
+@pytest.fixture(scope="module")
+def frugal_spark(spark) -> SparkSession:
+    """A session in which each of the shop's dimensions takes much of the broadcast limit."""
+    return session_with(spark, {limits.BROADCAST_BYTES: "40000"})
+
+
+def broadcast_keys(plan: str) -> set[str]:
+    """The keys of the lookup tables that a plan broadcasts."""
+    joins = [part for part in plan.split("\n\n") if re.match(r"\(\d+\) BroadcastHashJoin", part)]
+    return set(re.findall(r"_table_(\w+)#", "".join(joins)))
+
+
 def fullest_task(rows: DataFrame) -> int:
     return max(bag(rows.select(F.spark_partition_id())).values())
 
@@ -88,6 +100,19 @@ def test_the_history_of_orders_is_not_broadcast_for_its_small_files(spark, shop,
     assert "SortMergeJoin LeftSemi" in plan_of(facts, capsys)
 
 
+def test_a_night_broadcasts_only_small_dimensions(spark, frugal_spark, shop, capsys):
+    def facts_in(session: SparkSession) -> DataFrame:
+        names = ("sales_order", "dim_customer", "dim_product")
+        lines, *dimensions = (read_input(session, shop, name) for name in names)
+        window = ChangeWindow(day("2023-11-01"))
+        return facts_of_day(lines, window, star.order_rows(lines), *dimensions)
+
+    roomy, frugal = facts_in(spark), facts_in(frugal_spark)
+    assert broadcast_keys(plan_of(roomy, capsys)) == {"customer_number", "product_code"}
+    assert broadcast_keys(plan_of(frugal, capsys)) == set()
+    assert frugal.count() == 60 and bag(frugal) == bag(roomy)
+
+
 def test_the_pair_counts_of_replayed_lines_are_not_broadcast(spark, capsys):
     classified = star.with_order_day(order_lines(spark)).selectExpr(
         "*",
