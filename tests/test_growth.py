@@ -26,6 +26,7 @@ from starload.sources.inputs import read_input
 from tests.support import bag, day, plan_of, session_with, write_inputs
 
 LINES, TASK_ROWS = 6_000, 500
+FIRST_DAY = day("2023-11-01")
 
 
 def order_lines(spark: SparkSession) -> DataFrame:
@@ -49,6 +50,11 @@ def shop(spark, tmp_path_factory) -> str:
         sales_order=order_lines(spark).collect(),
         dim_customer=[(n, n, f"Shop {n}", f"{n} High St", 1, "A", "B", *valid) for n in range(500)],
         dim_product=[(n, n, f"Product {n}", "Kitchen", *valid) for n in range(300)],
+        customer_snapshot=[
+            (n, f"Shop {n}", f"{n} High St" if n % 5 else f"{n} Low St", 1, "A", "B", FIRST_DAY)
+            for n in range(500)
+        ],
+        product_snapshot=[(n, f"Product {n}", "Kitchen", FIRST_DAY) for n in range(300)],
     )
 
 
@@ -104,8 +110,7 @@ def test_a_night_broadcasts_only_small_dimensions(spark, frugal_spark, shop, cap
     def facts_in(session: SparkSession) -> DataFrame:
         names = ("sales_order", "dim_customer", "dim_product")
         lines, *dimensions = (read_input(session, shop, name) for name in names)
-        window = ChangeWindow(day("2023-11-01"))
-        return facts_of_day(lines, window, star.order_rows(lines), *dimensions)
+        return facts_of_day(lines, ChangeWindow(FIRST_DAY), star.order_rows(lines), *dimensions)
 
     roomy, frugal = facts_in(spark), facts_in(frugal_spark)
     assert broadcast_keys(plan_of(roomy, capsys)) == {"customer_number", "product_code"}
@@ -113,6 +118,23 @@ def test_a_night_broadcasts_only_small_dimensions(spark, frugal_spark, shop, cap
     assert frugal.count() == 60 and bag(frugal) == bag(roomy)
 
 
+def test_a_published_night_does_not_broadcast_its_dimensions(
+    frugal_spark, shop, monkeypatch, capsys
+):
+    plans = []
+
+    def noting_the_plan(*tables) -> DataFrame:
+        facts = facts_of_day(*tables)
+        plans.append(plan_of(facts, capsys))
+        return facts
+
+    monkeypatch.setattr("starload.plans.daily.facts_of_day", noting_the_plan)
+    totals = JOBS["daily_load_to_catalog"](frugal_spark, shop, load_day=FIRST_DAY)
+    assert bag(totals) == bag((order, 3, 9 * order + 3) for order in range(20))
+    assert list(map(broadcast_keys, plans)) == [set()]
+    assert "Broadcast" not in plan_of(totals, capsys)
+
+
 def test_the_pair_counts_of_replayed_lines_are_not_broadcast(spark, capsys):
     classified = star.with_order_day(order_lines(spark)).selectExpr(
         "*",
