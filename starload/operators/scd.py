@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starload.errors import InvalidExtractError, LoadOrderError
 from starload.functions.dates import OPEN_END
 from starload.operators.dimension import Dimension, KeyMode, is_open, version_number
-from starload.operators.lookup import bytes_of, lookup_join
+from starload.operators.lookup import Lookup, bytes_of, lookup_joins
 from starload.operators.ordering import greatest_key, number_rows
 from starload.runtime import materialize, run_together
 
@@ -142,8 +142,10 @@ class Differences:
         return on_stored.unionByName(added, allowMissingColumns=True)
 
     def _beside_source(self, versions: DataFrame, how: str) -> DataFrame:
-        keys = [self.dimension.key]
-        return lookup_join(versions, self.members, keys, how, table_bytes=self.size_bytes)
+        changed = Lookup(
+            self.members, [self.dimension.key], table_bytes=self.size_bytes, recurring=True
+        )
+        return lookup_joins(versions, [changed], how)
 
     def _updated(self, changes: dict[str, Column]) -> DataFrame:
         updated = self._beside_source(self.versions, "left").withColumns(changes)

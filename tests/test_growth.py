@@ -15,6 +15,7 @@ from starload.jobs import JOBS
 from starload.maintenance.replay import _with_outcomes
 from starload.models import recommendations
 from starload.operators.lookup import lookup_join, repeated_lookup
+from starload.operators.scd import merge_extract
 from starload.plans import star
 from starload.plans.dimensions import load_orders
 from starload.plans.facts import facts_of_day
@@ -22,7 +23,7 @@ from starload.plans.warehouse import Warehouse
 from starload.plans.window import ChangeWindow
 from starload.reports.customers import customer_value
 from starload.reports.sales import product_months
-from starload.sources.inputs import read_input
+from starload.sources.inputs import extract_of, read_input
 from tests.support import bag, day, plan_of, session_with, write_inputs
 
 LINES, TASK_ROWS = 6_000, 500
@@ -135,6 +136,18 @@ def test_a_published_night_does_not_broadcast_its_dimensions(
     assert "Broadcast" not in plan_of(totals, capsys)
 
 
+def test_a_merge_broadcasts_its_changed_members_only_if_few(spark, frugal_spark, shop, capsys):
+    def merged_in(session: SparkSession) -> DataFrame:
+        extract = extract_of(read_input(session, shop, "customer_snapshot"), FIRST_DAY)
+        versions = read_input(session, shop, "dim_customer")
+        return merge_extract(versions, extract, schemas.CUSTOMERS, FIRST_DAY)
+
+    roomy, frugal = merged_in(spark), merged_in(frugal_spark)
+    assert broadcast_keys(plan_of(roomy, capsys)) == {"customer_number"}
+    assert broadcast_keys(plan_of(frugal, capsys)) == set()
+    assert frugal.count() == 600 and bag(frugal) == bag(roomy)
+
+
 def test_the_pair_counts_of_replayed_lines_are_not_broadcast(spark, capsys):
     classified = star.with_order_day(order_lines(spark)).selectExpr(
         "*",
