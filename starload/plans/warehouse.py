@@ -95,7 +95,11 @@ class Warehouse:
         """The stored sales facts with the natural keys and attributes that their keys point to."""
         customers = self.dim_customer.read()["customer_sk", "customer_number", *customer_attributes]
         products = self.dim_product.read()["product_sk", "product_code", *product_attributes]
-        lookups = [Lookup(customers, ["customer_sk"]), Lookup(products, ["product_sk"])]
+        # These tables hold every version, and are looked up anew after each load or rollback.
+        lookups = [
+            Lookup(customers, ["customer_sk"], recurring=True),
+            Lookup(products, ["product_sk"], recurring=True),
+        ]
         return lookup_joins(self.fact_sales_order.read(), lookups)
 
     def sales(

@@ -23,6 +23,7 @@ from starload.plans.warehouse import Warehouse
 from starload.plans.window import ChangeWindow
 from starload.reports.customers import customer_value
 from starload.reports.sales import product_months
+from starload.sources.folders import Folder
 from starload.sources.inputs import extract_of, read_input
 from tests.support import bag, day, plan_of, session_with, write_inputs
 
@@ -148,6 +149,21 @@ def test_a_merge_broadcasts_its_changed_members_only_if_few(spark, frugal_spark,
     assert frugal.count() == 600 and bag(frugal) == bag(roomy)
 
 
+def test_stored_facts_are_described_without_broadcasting_all_versions(
+    frugal_spark, shop, tmp_path, capsys
+):
+    warehouse = Warehouse(Folder(frugal_spark, str(tmp_path / "tables")))
+    warehouse.adopt(
+        dim_customer=read_input(frugal_spark, shop, "dim_customer"),
+        dim_product=read_input(frugal_spark, shop, "dim_product"),
+    )
+    sales = star.read_sales(frugal_spark, shop).where(F.col("order_day") == FIRST_DAY)
+    warehouse.fact_sales_order.replace(star.sales_facts(sales))
+    described = warehouse.described_facts().select("order_sk", "customer_number", "product_code")
+    assert broadcast_keys(plan_of(described, capsys)) == set()
+    assert bag(described) == bag((line // 3, line // 3, line) for line in range(60))
+
+
 def test_the_pair_counts_of_replayed_lines_are_not_broadcast(spark, capsys):
     classified = star.with_order_day(order_lines(spark)).selectExpr(
         "*",
