@@ -115,7 +115,7 @@ def repair_pairs(warehouse: Warehouse) -> DataFrame:
             F.expr("sum(greatest(excess, 0)) AS surplus_pairs"),
         )
     )
-    rebuild_pairs(warehouse, days, sales.read(days))
+    rebuild_pairs(warehouse, days, sales.read_in_bounded_tasks(days))
     amount = as_total(total("amount1") + total("amount2")).alias("amount_after")
     after = pairs.read().groupBy("order_date").agg(F.count("*").alias("pairs_after"), amount)
     report = balances.join(faults, "order_date", "left").join(after, "order_date", "left")

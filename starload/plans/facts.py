@@ -43,7 +43,7 @@ def rebuild_all_days(
     """Replace both facts with those of ``lines``. The pairs are made from the stored sales."""
     MaintenanceLog(warehouse.root).require_finished()
     warehouse.fact_sales_order.replace(star.sales_facts(star.resolve_lines(lines, dimensions)))
-    pairs = star.pair_facts_by_day(warehouse.fact_sales_order.read())
+    pairs = star.pair_facts_by_day(warehouse.fact_sales_order.read_in_bounded_tasks())
     warehouse.com_sales_order.replace(pairs, laid_out=True)
 
 
@@ -60,7 +60,8 @@ def rebuild_days(
     facts = star.sales_facts(star.resolve_lines(of_days, dimensions))
     partitions = [str(day) for day in days]
     warehouse.fact_sales_order.replace_partitions(partitions, facts)
-    rebuild_pairs(warehouse, partitions, warehouse.fact_sales_order.read(partitions))
+    stored = warehouse.fact_sales_order.read_in_bounded_tasks(partitions)
+    rebuild_pairs(warehouse, partitions, stored)
 
 
 def rebuild_pairs(warehouse: Warehouse, days: Collection[str], facts: DataFrame) -> None:
@@ -182,5 +183,5 @@ def late_order_restatement(
         on_time = lines.where(F.col("entry_date") < moment(since))
         sales.replace(star.sales_facts(star.resolve_lines(on_time, dimensions)))
     if not pairs.partitions():
-        pairs.replace(star.pair_facts_by_day(sales.read()), laid_out=True)
+        pairs.replace(star.pair_facts_by_day(sales.read_in_bounded_tasks()), laid_out=True)
     return restate_late_orders(warehouse, lines, dimensions, since)

@@ -6,16 +6,19 @@ cannot: every write goes to a new ``commit=<number>_<label>`` folder, which coun
 left its ``_SUCCESS`` file there. A table has one writer at a time.
 """
 
+import math
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starload import limits
 from starload.errors import IncompleteTableError
 from starload.sources.folders import Folder
 from starload.sources.formats import ORC, FileFormat
@@ -135,6 +138,21 @@ class PartitionedTable(StoredTable):
         names = [self._folder_name(value) for value in partitions]
         return self._read([self.folder / name for name in names if self.folder.has(name)])
 
+    def read_in_bounded_tasks(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, ahead of a grouping or shuffle that holds a task's rows in memory.
+
+        Spark splits a scan over the cores, and further only by compressed bytes, which lets
+        millions of narrow rows into one task. Here the partitions are dealt over as many scans
+        as their rows call for. Few rows stay in a single scan.
+        """
+        spark, rows = self.root.spark, self.read(partitions)
+        values = self.partitions() if partitions is None else sorted(partitions)
+        scan_rows = limits.task_rows(spark) * spark.sparkContext.defaultParallelism
+        scans = min(math.ceil(rows.count() / scan_rows), len(values))
+        if scans <= 1:
+            return rows
+        return reduce(DataFrame.union, (self.read(values[first::scans]) for first in range(scans)))
+
     def start_from(self, rows: DataFrame) -> None:
         """Store ``rows`` as the first contents, unless the table holds a finished write."""
         if not self.partitions() or self.folder.has("_temporary"):

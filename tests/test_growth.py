@@ -18,7 +18,7 @@ from starload.operators.lookup import lookup_join, repeated_lookup
 from starload.operators.scd import merge_extract
 from starload.plans import star
 from starload.plans.dimensions import load_orders
-from starload.plans.facts import facts_of_day
+from starload.plans.facts import facts_of_day, rebuild_all_days
 from starload.plans.warehouse import Warehouse
 from starload.plans.window import ChangeWindow
 from starload.reports.customers import customer_value
@@ -256,6 +256,27 @@ def test_the_pairs_of_many_days_are_not_gathered_in_a_few_tasks(tight_spark):
     assert fullest_task(pairs) < 2 * TASK_ROWS
 
 
+def test_stored_sales_are_read_for_pairing_in_bounded_tasks(spark, shop, tmp_path, monkeypatch):
+    day_rows, days = 20, 5 * spark.sparkContext.defaultParallelism
+    session = session_with(spark, {limits.TASK_ROWS: str(day_rows)})
+    lines = session.range(day_rows * days).selectExpr(
+        "id div 2 AS order_number",
+        "id div 2 % 500 AS customer_number",
+        "id % 300 AS product_code",
+        f"CAST(DATE '{FIRST_DAY}' + int(id div {day_rows}) AS TIMESTAMP_NTZ) AS order_date",
+        "TIMESTAMP_NTZ '2040-01-01' AS entry_date",
+        "CAST(1 AS DECIMAL(18, 2)) AS order_amount",
+    )
+    pairing = Mock(wraps=star.pair_facts_by_day)
+    monkeypatch.setattr(star, "pair_facts_by_day", pairing)
+    warehouse = Warehouse(Folder(session, str(tmp_path / "tables")))
+    rebuild_all_days(warehouse, lines, star.read_timelines(session, shop))
+    (sales,) = pairing.call_args.args
+    assert bag(sales) == bag(warehouse.fact_sales_order.read())
+    assert warehouse.com_sales_order.read().count() == day_rows * days // 2
+    assert fullest_task(sales) <= 2 * day_rows
+
+
 def test_the_orders_of_products_are_counted_in_bounded_tasks(tight_spark, monkeypatch, capsys):
     sales = star.with_order_day(order_lines(tight_spark))
     monkeypatch.setattr("starload.reports.sales.materialize", lambda rows: rows)
