@@ -9,7 +9,7 @@ dimension is then rewritten in a scan, without being shuffled again.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starload.errors import InvalidExtractError, LoadOrderError
 from starload.functions.dates import OPEN_END
 from starload.operators.dimension import Dimension, KeyMode, is_open, version_number
-from starload.operators.lookup import Lookup, bytes_of, lookup_joins
+from starload.operators.lookup import Lookup, bytes_of, lookup_joins, measure_bytes
 from starload.operators.ordering import greatest_key, number_rows
 from starload.runtime import materialize, run_together
 
@@ -168,10 +168,13 @@ class Differences:
     def _decide_by_open_rows(self) -> DataFrame:
         """``members``, with the undecided ones checked against each of their open rows."""
         key = self.dimension.key
-        open_rows = self._beside_source(self.versions.where(is_open()), "inner")
+        members = self.members.where("_needs_version IS NULL")
+        undecided = replace(self, members=members, size_bytes=measure_bytes(members))
+        open_rows = undecided._beside_source(self.versions.where(is_open()), "inner")
         matched = open_rows.where(~self._is_outdated()).selectExpr(key, "true AS _is_matched")
         needs_version = F.expr("coalesce(_needs_version, _is_matched IS NULL)")
-        decided = self.members.join(matched.distinct(), key, "left")
+        lookup = Lookup(matched.distinct(), [key], table_bytes=undecided.size_bytes, recurring=True)
+        decided = lookup_joins(self.members, [lookup], "left")
         return materialize(decided.withColumn("_needs_version", needs_version).drop("_is_matched"))
 
 

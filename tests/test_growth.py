@@ -14,6 +14,7 @@ from starload.ingest.parsing import reject_repeated_keys
 from starload.jobs import JOBS
 from starload.maintenance.replay import _with_outcomes
 from starload.models import recommendations
+from starload.operators import scd
 from starload.operators.lookup import lookup_join, repeated_lookup
 from starload.operators.scd import merge_extract
 from starload.plans import star
@@ -149,6 +150,37 @@ def test_a_merge_broadcasts_its_changed_members_only_if_few(spark, frugal_spark,
     assert frugal.count() == 600 and bag(frugal) == bag(roomy)
 
 
+def customers_due_a_version(spark: SparkSession, shop: str, damaged: int) -> DataFrame:
+    """All customers are renamed, and the first ``damaged`` have three different open rows."""
+    # The damage is made up for the tests: addresses that sort before and after every other one.
+    stored = read_input(spark, shop, "dim_customer")
+    further = stored.where(F.col("customer_number") < damaged).withColumn(
+        "customer_street_address", F.explode(F.lit(["!", "~"]))
+    )
+    extract = extract_of(read_input(spark, shop, "customer_snapshot"), FIRST_DAY)
+    renamed = extract.withColumn("customer_name", F.upper("customer_name"))
+    differences = scd.Differences.between(stored.union(further), renamed, schemas.CUSTOMERS)
+    return differences.next_versions(FIRST_DAY).select("customer_number")
+
+
+def test_only_damaged_members_are_checked_against_their_open_rows(spark, shop, monkeypatch):
+    joins = Mock(wraps=scd.lookup_joins)
+    monkeypatch.setattr(scd, "lookup_joins", joins)
+    due = customers_due_a_version(spark, shop, damaged=3)
+    assert bag(due) == bag((n,) for n in range(0, 500, 5))
+    tables = [lookup.table for call in joins.call_args_list for lookup in call.args[1]]
+    assert [table.count() for table in tables] == [3, 2]
+
+
+def test_many_damaged_members_are_not_broadcast(frugal_spark, shop, monkeypatch, capsys):
+    stored = Mock(wraps=scd.materialize)
+    monkeypatch.setattr(scd, "materialize", stored)
+    due = customers_due_a_version(frugal_spark, shop, damaged=400)
+    assert bag(due) == bag((n,) for n in range(0, 500, 5))
+    plan = plan_of(stored.call_args.args[0], capsys)
+    assert "_is_matched" in plan and "Broadcast" not in plan
+
+
 def test_stored_facts_are_described_without_broadcasting_all_versions(
     frugal_spark, shop, tmp_path, capsys
 ):
