category_pair_sales: shuffle the order lines once

Symptom: The summary shuffled about six times the size of its input.
Evidence: For 4.6 million lines (79 MB of input), grouping by product, grouping by category, sizing baskets, the two sides of the pairing and counting orders shuffled 116, 118, 20, 2 x 70 and 86 MB.
Fix: Deal the lines once by order and month, over tasks that grow with the lines, and total, pair and count them there. A very large order is still summed by many tasks. Nothing more is broadcast.
Effect: at 1 GB of input CPU 935 -> 928 s, shuffle 6.85 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 772 -> 126 MB; at 6 GB of input CPU 4619 -> 3800 s, shuffle 42.42 -> 17.21 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 7.46 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 1108 -> 899 s, shuffle 6.87 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 940 -> 168 MB.

@@ -1,13 +1,19 @@
 """Which product categories are bought together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starload import limits
 from starload.functions.dates import month_of
-from starload.functions.money import total
+from starload.functions.money import as_total, total
+from starload.operators.lookup import HotKeys
 from starload.operators.pairs import pairs_within
 from starload.plans.star import read_categorised_sales
-from starload.runtime import materialize
+from starload.runtime import in_bounded_tasks, materialize
+
+# An order counts once a month, so every step but the last sum can work within this key.
+_ORDER = ["order_number", "order_month"]
+_BASKET = [*_ORDER, "order_day"]
 
 
 def category_pairs(sales: DataFrame) -> DataFrame:
@@ -15,12 +21,64 @@ def category_pairs(sales: DataFrame) -> DataFrame:
 
     The line pairs are never formed. Their totals follow from each order's line counts and
     amounts per category, less what lines of the same product would contribute.
+
+    The lines are shuffled once, by order, and are totalled, paired and counted where they land.
+    Windows do that, since groupings would keep several hash tables in one task at a time. An
+    order that would overfill a task is totalled by many tasks instead.
     """
-    basket = ["order_number", "order_day"]
-    categories = materialize(
-        sales.groupBy(*basket, F.col("product_category").alias("category"), "product_code")
+    lines = materialize(
+        sales.select(
+            "order_number",
+            "order_day",
+            F.col("product_category").alias("category"),
+            "product_code",
+            "order_amount",
+        )
+    ).withColumn("order_month", month_of("order_day"))
+    hot = HotKeys.of(lines, _ORDER)
+    is_hot = hot.key_hash.isin(list(hot.salts))
+    # A task holds its lines, and then their pairs of categories.
+    work_rows = 2 * hot.row_count
+    ordinary = in_bounded_tasks(lines.where(~is_hot).repartition(*_ORDER), work_rows, *_ORDER)
+    categories = _totals_in_place(ordinary)
+    if hot.salts:
+        categories = categories.unionByName(_totals_over_many_tasks(lines.where(is_hot)))
+    days = Window.partitionBy(*_ORDER, "category1", "category2").orderBy("order_day")
+    return (
+        _basket_pairs(categories, lines.select("category").distinct().count(), work_rows)
+        .withColumn("is_first_day", F.row_number().over(days) == 1)
+        .groupBy("order_month", "category1", "category2")
+        .agg(
+            F.sum("pairs").alias("pair_count"),
+            F.expr("count(order_number) FILTER (WHERE is_first_day)").alias("order_count"),
+            total("amount").alias("amount"),
+        )
+    )
+
+
+def _totals_in_place(lines: DataFrame) -> DataFrame:
+    """Per basket and category: its lines, the pairs among them, and the amounts of both."""
+    product = Window.partitionBy(*_BASKET, "category", "product_code")
+    in_order = Window.partitionBy(*_BASKET, "category").orderBy("product_code")
+    category = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = lines.withColumn("repeats", F.count("*").over(product)).select(
+        *_BASKET,
+        "category",
+        F.row_number().over(in_order).alias("place"),
+        F.count("*").over(category).alias("lines"),
+        as_total(F.sum("order_amount").over(category)).alias("amount"),
+        F.sum("repeats").over(category).alias("same_product_pairs"),
+        F.sum(F.expr("repeats * order_amount")).over(category).alias("same_product_amount"),
+    )
+    return _with_own_pairs(totals.where("place = 1"))
+
+
+def _totals_over_many_tasks(lines: DataFrame) -> DataFrame:
+    """The same as ``_totals_in_place``, without gathering the lines of a basket anywhere."""
+    return _with_own_pairs(
+        lines.groupBy(*_BASKET, "category", "product_code")
         .agg(F.count("*").alias("lines"), total("order_amount").alias("amount"))
-        .groupBy(*basket, "category")
+        .groupBy(*_BASKET, "category")
         .agg(
             F.expr("sum(lines) AS lines"),
             F.expr("sum(amount) AS amount"),
@@ -28,29 +86,48 @@ def category_pairs(sales: DataFrame) -> DataFrame:
             F.expr("sum(lines * amount) AS same_product_amount"),
         )
     )
-    within_category = categories.selectExpr(
-        *basket,
-        "category AS category1",
-        "category AS category2",
-        "(CAST(lines AS DECIMAL(18)) * lines - same_product_pairs) div 2 AS pairs",
-        "lines * amount - same_product_amount AS amount",
+
+
+def _with_own_pairs(totals: DataFrame) -> DataFrame:
+    return totals.selectExpr(
+        *_BASKET,
+        "category",
+        "lines",
+        "amount",
+        "(CAST(lines AS DECIMAL(18)) * lines - same_product_pairs) div 2 AS own_pairs",
+        "lines * amount - same_product_amount AS own_amount",
     )
-    across_categories = pairs_within(
-        categories.select(*basket, "category", "lines", "amount"), basket, "category"
-    ).selectExpr(
-        *basket,
-        "category1",
-        "category2",
-        "lines1 * lines2 AS pairs",
-        "amount1 * lines2 + amount2 * lines1 AS amount",
+
+
+def _basket_pairs(categories: DataFrame, category_count: int, work_rows: int) -> DataFrame:
+    """The line ``pairs`` and their ``amount`` per basket and two categories, equal ones included.
+
+    A category with pairs of its own gets a copy to pair with, so that one pass yields both kinds.
+    """
+    copies = F.expr("explode(if(own_pairs > 0, array(false, true), array(false)))")
+    items = (
+        categories.withColumn("is_copy", copies)
+        .withColumn("item", F.struct("category", "is_copy"))
+        .drop("category", "is_copy")
     )
+    largest_basket = 2 * category_count
+    if largest_basket > limits.pair_rows(categories.sparkSession):
+        # The pairing then takes further passes, to look for baskets that it must cut into tiles.
+        items, largest_basket = materialize(items), None
+    across = """
+        NOT item1.is_copy AND category1 < category2
+        AND order_number IS NOT NULL AND order_day IS NOT NULL
+    """
     return (
-        across_categories.unionByName(within_category.where("pairs > 0"))
-        .groupBy(month_of("order_day").alias("order_month"), "category1", "category2")
-        .agg(
-            F.sum("pairs").alias("pair_count"),
-            F.count_distinct("order_number").alias("order_count"),
-            total("amount").alias("amount"),
+        pairs_within(items, _BASKET, "item", largest_basket, _ORDER, work_rows)
+        .selectExpr("*", "item1.category AS category1", "item2.category AS category2")
+        .where(f"if(item2.is_copy, category1 <=> category2, {across})")
+        .selectExpr(
+            *_BASKET,
+            "category1",
+            "category2",
+            "if(item2.is_copy, own_pairs1, lines1 * lines2) AS pairs",
+            "if(item2.is_copy, own_amount1, amount1 * lines2 + amount2 * lines1) AS amount",
         )
     )
 
