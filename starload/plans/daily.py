warehouse_rollback: read the staged orders once per catch-up

Symptom: Loading several nights, as before and after a rollback, scanned the staged order table again for every night.
Evidence: Seven nights scanned the same 45,399 lines seven times, which was 317,793 of the 623,694 rows read.
Fix: A day's change window contains those of later days, so a catch-up keeps the window that its first night cached and serves the others from it. It reads again when a night brings other files or another source.
Effect: at 1 GB of input CPU 1707 -> 1414 s, shuffle 5.29 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 6.01 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 231 -> 231 MB; at 6 GB of input CPU 5458 -> 4932 s, shuffle 33.76 -> 33.76 GB, spill 10.19 -> 10.52 GB, read 51.46 -> 35.58 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 1608 -> 1265 s, shuffle 5.58 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 6.02 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 231 -> 231 MB.

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import StrEnum
@@ -100,7 +101,8 @@ class DailyLoad:
             self.staged.require_members()
         finished = self.finished_steps()
         # The steps that select this window from staging all find it in the cache.
-        with cached(ChangeWindow(self.load_day).select(self.staged.orders)):
+        window_lines = ChangeWindow(self.load_day).select(self.staged.orders)
+        with nullcontext() if self.staged.orders.is_cached else cached(window_lines):
             for stage in STAGES:
                 steps = [until] if until in stage else stage
                 pending = [partial(self._run_step, step) for step in steps if step not in finished]
@@ -210,12 +212,29 @@ def catch_up(
 ) -> None:
     """Load a range of days in order, resuming at the first one that has not finished.
 
+    A day's change window contains those of all later days. So the staged orders are read once, and
+    again only when a day brings other ones.
+
     ``options`` are further attributes of each ``DailyLoad``.
     """
-    for day in days_from(first_day, last_day):
-        load = DailyLoad(warehouse, staged_on(day), day, **options)
-        if load.finished_steps() != set(Step):
-            load.run()
+    source = None
+    with ExitStack() as cache:
+        for day in days_from(first_day, last_day):
+            staged = staged_on(day)
+            load = DailyLoad(warehouse, staged, day, **options)
+            if load.finished_steps() == set(Step):
+                continue
+            if source is None or not _are_same_stored_rows(source, staged.orders):
+                cache.close()
+                source = staged.orders
+                window_lines = cache.enter_context(cached(ChangeWindow(day).select(source)))
+            replace(load, staged=replace(staged, orders=window_lines)).run()
+
+
+def _are_same_stored_rows(first: DataFrame, second: DataFrame) -> bool:
+    # Spark takes two reads of a folder for the same, also if files have arrived in between.
+    files = set(first.inputFiles())
+    return bool(files) and first.sameSemantics(second) and files == set(second.inputFiles())
 
 
 def first_day_due(warehouse: Warehouse) -> date | None:
