@@ -55,12 +55,9 @@ class SalesFactSink:
 
     def __call__(self, lines: DataFrame, label: str) -> None:
         with cached(star.classify_lines(lines, self._dimensions)) as classified:
-            facts = star.sales_facts(classified.where("reason IS NULL"))
-            run_together(
-                lines.sparkSession,
-                lambda: self.facts.append(facts, label),
-                lambda: self.dropped.append(classified.where("reason IS NOT NULL"), label),
-            )
+            # Side by side, both writes would find the cache empty and resolve the batch.
+            self.facts.append(star.sales_facts(classified.where("reason IS NULL")), label)
+            self.dropped.append(classified.where("reason IS NOT NULL"), label)
 
 
 class ProductPairSink:

@@ -9,7 +9,7 @@ from starload import schemas
 from starload.plans import star
 from starload.sources.folders import Folder
 from starload.sources.inputs import INPUT_SCHEMAS, read_input
-from starload.sources.tables import VersionedTable
+from starload.sources.tables import AppendTable, VersionedTable
 from starload.sqltext import statement
 from starload.streaming.dimensions import ExtractMergeSink, OrderDimensionSink, with_extract_rows
 from starload.streaming.facts import HourlySalesSink, ProductPairSink, SalesFactSink
@@ -17,7 +17,7 @@ from starload.streaming.running import FileStream
 from starload.streaming.staging import OrderStagingSink
 from tests.awkward_data import awkward_tables
 from tests.shop import line
-from tests.support import Stop, assert_same_table, bag, frame, run_sql, stop, write_inputs
+from tests.support import Stop, assert_same_table, bag, frame, plan_of, run_sql, stop, write_inputs
 
 TABLES = awkward_tables(seed=4)
 
@@ -78,6 +78,24 @@ def test_sales_facts(spark, folder, data_dir):
     assert_matches(sink.dropped.read(), "dropped_lines_report", data_dir)
 
 
+def test_a_batch_is_resolved_once_for_both_of_its_tables(
+    spark, folder, data_dir, monkeypatch, capsys
+):
+    dimensions = [read_input(spark, data_dir, name) for name in ("dim_customer", "dim_product")]
+    sink = SalesFactSink(folder, star.timelines_with_gaps(*dimensions))
+    append = AppendTable.append
+
+    def append_from_the_filled_cache(table, rows, label):
+        assert sink.facts.labels() == [label]
+        assert "InMemoryTableScan" in plan_of(rows, capsys)
+        append(table, rows, label)
+
+    monkeypatch.setattr(AppendTable, "append", append_from_the_filled_cache)
+    sink(read_input(spark, data_dir, "sales_order"), "batch-0")
+    assert_matches(sink.facts.read(), "stream_fact_load", data_dir)
+    assert_matches(sink.dropped.read(), "dropped_lines_report", data_dir)
+
+
 def test_product_pairs(folder, data_dir):
     sink = ProductPairSink(folder)
     stream_in_random_order(folder, "sales_order", sink)
